@@ -1,0 +1,146 @@
+"""Drafting, recording and building the tables of report requests."""
+
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tierhouse.catalog.store import store_catalog
+from tierhouse.conventions import LANDED_LAYER, STANDARD_TYPES, WIDE_LAYERS, Day, as_date, standard_type_name
+from tierhouse.drafting import reports, subjects, wide
+from tierhouse.drafting.parts import DATE_PARAMETER, SOURCE_COLUMN
+from tierhouse.operators.landing import EXISTING, NEW, landed_model
+from tierhouse.operators.loading import publish_table
+from tierhouse.operators.projection import conform_types
+from tierhouse.operators.unions import union_group
+from tierhouse.runtime import materialize, run_together
+from tierhouse.sources.declared import SourceTable
+from tierhouse.sources.endpoints import Source
+from tierhouse.sources.model import Join, Model
+from tierhouse.sources.warehouse import Warehouse
+
+UNRESOLVED = "UNRESOLVED"
+DRAFTED_CATALOG = "meta_drafted_catalog"
+DRAFTED_SCRIPTS = Model(
+    "meta_drafted_script", "为报表需求起草的脚本", {"path": "脚本路径", "content": "脚本全文"}, partition_by=None, order_by=["path"]
+)
+
+
+@dataclass(frozen=True)
+class LayerPlan:
+    """What the requests need: ``steps`` per request and table, the ``sources`` to land, the drafted ``models``."""
+
+    steps: DataFrame
+    sources: DataFrame
+    models: DataFrame
+
+
+def plan_requests(requests: DataFrame, catalog: DataFrame, vectors: DataFrame) -> LayerPlan:
+    """Decide the landed, wide and report tables of every request, and draft them. Nothing is built."""
+    catalog = materialize(catalog.drop("record"))
+    sources = materialize(subjects.source_tables(catalog))
+    links = materialize(subjects.source_links(sources))
+    wording = subjects.read_wording(requests)
+    found = materialize(subjects.find_subjects(requests, vectors, catalog, sources))
+    finest = materialize(subjects.finest_subjects(found, links))
+
+    roots = materialize(wide.assign_wide_tables(finest, sources, catalog))
+    wishes = finest.join(wording.where("kind = 'add_field'"), "request_id").select("subject", "wanted_field")
+    wide_tables = wide.draft_wide_tables(roots, wide.name_lookups(roots, wishes, sources, links), sources, links, catalog)
+    outlines = materialize(reports.outline_reports(finest, wording, roots, wide_tables))
+    models = wide_tables.tables.unionByName(reports.draft_reports(outlines, catalog).tables)
+
+    needed = sources.join(models.selectExpr("explode(reads) AS table_name"), "table_name", "left_semi")
+    return LayerPlan(_steps(wording, outlines, wide_tables.parts, needed, models), needed, models)
+
+
+def _steps(wording: DataFrame, outlines: DataFrame, wide_parts: DataFrame, sources: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per request and table, with what the table reads for that request."""
+    chains = (
+        outlines.selectExpr("request_id", "table_name AS report", "wide", "subject AS part")
+        .join(wide_parts.selectExpr("part", "explode(lineage.`table`) AS landed"), "part")
+        .join(sources.selectExpr("table_name AS landed", "concat_ws('.', source_db, source_table) AS origin"), "landed")
+    )
+    reads = chains.selectExpr(
+        "request_id",
+        f"stack(3, '{LANDED_LAYER}', landed, origin, 'DWD', wide, landed, upper(left(report, 3)), report, wide)"
+        " AS (layer, table_name, source)",
+    )
+    statuses = models.select("table_name", "status").union(
+        sources.select("table_name", F.when(F.col("is_landed"), EXISTING).otherwise(NEW))
+    )
+    tables = (
+        reads.groupBy("request_id", "layer", "table_name")
+        .agg(F.array_join(F.array_sort(F.collect_set("source")), ",").alias("source_tables"))
+        .join(statuses, "table_name")
+    )
+    steps = wording.selectExpr("request_id", "kind AS request_kind").join(tables, "request_id", "left")
+    return steps.fillna({"status": UNRESOLVED}).select(
+        "request_id", "request_kind", "layer", "table_name", "status", "source_tables"
+    )
+
+
+def record_plan(warehouse: Warehouse, plan: LayerPlan) -> None:
+    """Store the drafted tables' catalog records and scripts, in the form that the audits read."""
+    scripts = plan.models.selectExpr("inline(scripts)")
+    writes = [partial(store_catalog, warehouse, plan.models, DRAFTED_CATALOG), partial(warehouse.replace, DRAFTED_SCRIPTS, scripts)]
+    run_together(warehouse.spark, writes)
+
+
+def build_plan(warehouse: Warehouse, plan: LayerPlan, databases: Mapping[str, Source], bizdate: Day) -> dict[str, int]:
+    """Build, layer by layer, every planned table whose sources are in ``databases``; return their row counts.
+
+    Landed tables are left as they are if they exist. A hand-made table is never changed, and
+    nothing is built on it. Only one table's description is fetched at a time.
+    """
+    built: dict[str, int] = {}
+    for source in plan.sources.where(F.col("source_db").isin(*databases)).toLocalIterator():
+        if not warehouse.is_loaded(source.table_name):
+            table = _declared(source)
+            rows = databases[source.source_db].read(warehouse.spark, table)
+            warehouse.replace(landed_model(source.table_name, table), conform_types(rows))
+        built[source.table_name] = warehouse.read(source.table_name).count()
+    if not built:
+        return built
+    wide_tables_first = F.col("table_name").rlike("^(dws|ads)_")
+    for draft in plan.models.where("NOT hand_made").orderBy(wide_tables_first).toLocalIterator():
+        if all(name in built for name in draft.reads):
+            built[draft.table_name] = _build_model(warehouse, draft, bizdate).count()
+    return built
+
+
+def _declared(source: Row) -> SourceTable:
+    def spark_type(declared: str) -> str:
+        if declared.lower() in ("double", "float", "date"):
+            return declared.lower()
+        return STANDARD_TYPES[standard_type_name(declared) or "String"].simpleString()
+
+    columns = [(c.name, spark_type(c.type or ""), (c.comment or "").strip() or c.name) for c in source.columns if c and c.name]
+    return SourceTable(source.source_table, source.summary, columns, source.group, source.key)
+
+
+def _build_model(warehouse: Warehouse, draft: Row, bizdate: Day) -> DataFrame:
+    """Run a table's scripts for one date. Stored rows of subjects that weren't drafted this time stay."""
+    inputs = ", ".join(f"`{name}` AS (TABLE {warehouse.sql_name(name)})" for name in draft.reads)
+    parts = [
+        conform_types(warehouse.spark.sql(f"WITH {inputs}\n{script.content.replace(DATE_PARAMETER, str(as_date(bizdate)))}"))
+        for script in draft.scripts
+    ]
+    record = json.loads(draft.record)
+    model = Model(
+        draft.table_name,
+        record["logic_summary"],
+        {column["name"]: column["comment"] for column in record["columns"]},
+        group=record["group"],
+        base_table=record["base_table"],
+        joins=[Join(**join) for join in record["joins"]],
+    )
+    if warehouse.exists(model.name):
+        is_wide = model.layer in WIDE_LAYERS
+        kept = warehouse.scan_partition(model.name, bizdate).where(~F.col(SOURCE_COLUMN).isin(draft.parts) & is_wide)
+        parts.insert(0, kept)
+        warehouse.add_columns(model, union_group(parts).schema)
+    return publish_table(warehouse, model, union_group(parts), bizdate)

@@ -57,3 +57,8 @@ def reversed_cardinality(cardinality: Column | str) -> Column:
 def landed_name_of(database: Column, table: Column) -> Column:
     """The name of a source table's raw copy."""
     return F.concat(F.lit("ods_"), database, F.lit("_"), table)
+
+
+def snake_case(text: Column | str) -> Column:
+    """The text's ASCII letters and digits as lower-case words joined by underscores, from its first letter."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), "^[^a-z]+|_$", "")

@@ -83,6 +83,14 @@ def embed_tables(catalog: DataFrame, encoder: Encoder | None = None, dim: int =
     return measured.select(F.xxhash64("table_name").alias("id"), "table_name", unit.alias("embedding"))
 
 
+def embed_requests(requests: DataFrame, encoder: Encoder | None = None, dim: int = DIMENSION) -> DataFrame:
+    """Give ``(request_id, request_text, terms)`` rows their ``embedding``, and ``entities`` for their terms."""
+    terms = embed_texts(requests.select("request_id", F.posexplode("terms").alias("pos", "entity")), "entity", dim, encoder)
+    in_order = F.array_sort(F.collect_list(F.struct("pos", F.struct("entity", "embedding").alias("item"))))
+    entities = terms.groupBy("request_id").agg(in_order["item"].alias("entities"))
+    return embed_texts(requests.drop("terms"), "request_text", dim, encoder).join(entities, "request_id", "left")
+
+
 def search_by_wording(
     catalog: DataFrame,
     requests: DataFrame,

@@ -197,4 +197,5 @@ LINE_TO_ORDER = Relation(ORDER_LINES.name, "order_id", "n:1", ORDERS.name, "id")
 DETAIL_TO_LINE = Relation(LINE_DETAILS.name, "order_item_id", "1:1", ORDER_LINES.name, "id")
 SHIPPED_TO_SHIPMENT = Relation(SHIPMENT_LINES.name, "shipments_id", "n:1", SHIPMENTS.name, "id")
 SHIPPED_TO_LINE = Relation(SHIPMENT_LINES.name, "order_item_id", "n:1", ORDER_LINES.name, "id")
-RELATIONS = (LINE_TO_ORDER, DETAIL_TO_LINE, SHIPPED_TO_SHIPMENT, SHIPPED_TO_LINE)
+ORDER_TO_CREATOR = Relation(ORDERS.name, "creator", "n:1", USERS.name, "id")
+RELATIONS = (LINE_TO_ORDER, DETAIL_TO_LINE, SHIPPED_TO_SHIPMENT, SHIPPED_TO_LINE, ORDER_TO_CREATOR)

@@ -25,6 +25,7 @@ from tierhouse.conventions import PARTITION_COLUMN, Day, as_date, layer_of
 from tierhouse.runtime import scratch_folder
 from tierhouse.sources.folder import Folder
 from tierhouse.sources.model import Model
+from tierhouse.sources.workspace import METADATA_FOLDER, read_file_tree
 
 LOAD_MARKER = "_LOADED"
 
@@ -58,6 +59,12 @@ class Warehouse:
             raise LookupError(f"no table {table} in {self.location}")
         return self._records[table]
 
+    def record_files(self) -> DataFrame:
+        """The records of all tables as ``(path, content)`` workspace files, for the catalog jobs to read."""
+        if not self._folder.exists(METADATA_FOLDER):
+            return self.spark.sql("SELECT '' AS path, '' AS content WHERE false")
+        return read_file_tree(self.spark, self.location).select("path", "content")
+
     def create(self, model: Model, schema: T.StructType) -> bool:
         """Create the table if it is absent, and tell whether it was. An existing one must fit ``schema``."""
         record = model.record(schema)
@@ -205,7 +212,7 @@ class Warehouse:
 
 
 def _record_path(table: str) -> str:
-    return f"metadata/{layer_of(table).lower()}/{table}.json"
+    return f"{METADATA_FOLDER}{layer_of(table).lower()}/{table}.json"
 
 
 def _layout(record: dict) -> set[tuple[str, str, bool]]:
