@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.conventions import DEFAULT_GROUP_ID, STANDARD_NAME_OF, TYPE_WORD, UNKNOWN_LAYER
 from tierhouse.functions.json_text import is_object, parse_document
-from tierhouse.functions.text import is_blank, label_of, length_of, non_empty, or_default
+from tierhouse.functions.text import is_blank, length_of, look_up, non_empty, or_default
 from tierhouse.sources.workspace import LANDED_FOLDER, METADATA_FOLDER, SOURCE_FOLDER
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,7 @@ RECORD_SCHEMA = """
 """
 DEFAULT_COLUMN_TYPE = "String"
 DEFAULT_CARDINALITY = "1:n"
+CODE_LIST = r"\{([^}]*)\}"
 _LOGGED_PROBLEMS = 50
 
 
@@ -152,26 +153,27 @@ def list_columns(catalog: DataFrame) -> DataFrame:
 
 def warehouse_type(source_type: Column) -> Column:
     """The standard type for a declared one such as ``varchar(64)``; null if there is none."""
-    return label_of(F.upper(F.regexp_extract(source_type, TYPE_WORD, 0)), STANDARD_NAME_OF)
+    return look_up(F.upper(F.regexp_extract(source_type, TYPE_WORD, 0)), STANDARD_NAME_OF)
+
+
+def listed_codes(comment: Column) -> Column:
+    """The ``(code, label)`` pairs that a comment lists as ``{0:open,1:closed}``, in ASCII or full width."""
+
+    def pair(piece: Column) -> Column:
+        halves = F.split(piece, "[:：]", 2)
+        return F.struct(F.trim(F.get(halves, 0)).alias("code"), F.trim(F.get(halves, 1)).alias("label"))
+
+    pieces = F.split(F.regexp_extract(comment, CODE_LIST, 1), "[,，]")
+    pairs = F.filter(F.transform(pieces, pair), lambda entry: (entry.code != "") & (entry.label != ""))
+    return F.when(comment.contains("{"), pairs)
 
 
 def enum_codes(catalog: DataFrame) -> DataFrame:
-    """The codes and labels that column comments list as ``{0:open,1:closed}``; a code's first label wins."""
-    listed = F.regexp_extract("col.comment", r"\{([^}]*)\}", 1)
-    pieces = (
+    """The codes and labels that column comments list; of a repeated code the first label wins."""
+    return (
         catalog.select("table_name", F.posexplode("columns"))
         .where("col.name != ''")
-        .select(
-            "table_name",
-            F.col("col.name").alias("column_name"),
-            "pos",
-            F.posexplode(F.split(listed, "[,，]")).alias("place", "piece"),
-        )
-    )
-    halves = F.split("piece", "[:：]", 2)
-    return (
-        pieces.withColumns({"code": F.trim(F.get(halves, 0)), "label": F.trim(F.get(halves, 1))})
-        .where("code != '' AND label != ''")
-        .groupBy("table_name", "column_name", "code")
-        .agg(F.min_by("label", F.struct("pos", "place")).alias("label"))
+        .select("*", F.posexplode(listed_codes(F.col("col.comment"))).alias("place", "pair"))
+        .groupBy("table_name", F.col("col.name").alias("column_name"), "pair.code")
+        .agg(F.min_by("pair.label", F.struct("pos", "place")).alias("label"))
     )

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tierhouse.catalog.store import store_catalog
 from tierhouse.conventions import LANDED_LAYER, STANDARD_TYPES, WIDE_LAYERS, Day, as_date, standard_type_name
-from tierhouse.drafting import reports, subjects, wide
-from tierhouse.drafting.parts import DATE_PARAMETER, SOURCE_COLUMN
+from tierhouse.drafting.parts import DATE_PARAMETER, PART_COLUMNS, SOURCE_COLUMN, assemble
+from tierhouse.drafting.reports import report_parts
+from tierhouse.drafting.subjects import find_subjects, read_wording, source_links, source_tables
+from tierhouse.drafting.wide import assign_wide_tables, wide_parts
 from tierhouse.operators.landing import EXISTING, NEW, landed_model
 from tierhouse.operators.loading import publish_table
 from tierhouse.operators.projection import conform_types
 from tierhouse.operators.unions import union_group
+from tierhouse.retrieval.search import HITS_PER_ENTITY, entity_queries, knn_search
 from tierhouse.runtime import materialize, run_together
 from tierhouse.sources.declared import SourceTable
 from tierhouse.sources.endpoints import Source
@@ -40,46 +43,53 @@ class LayerPlan:
 
 def plan_requests(requests: DataFrame, catalog: DataFrame, vectors: DataFrame) -> LayerPlan:
     """Decide the landed, wide and report tables of every request, and draft them. Nothing is built."""
-    catalog = materialize(catalog.drop("record"))
-    sources = materialize(subjects.source_tables(catalog))
-    links = materialize(subjects.source_links(sources))
-    wording = subjects.read_wording(requests)
-    found = materialize(subjects.find_subjects(requests, vectors, catalog, sources))
-    finest = materialize(subjects.finest_subjects(found, links))
-
-    roots = materialize(wide.assign_wide_tables(finest, sources, catalog))
-    wishes = finest.join(wording.where("kind = 'add_field'"), "request_id").select("subject", "wanted_field")
-    wide_tables = wide.draft_wide_tables(roots, wide.name_lookups(roots, wishes, sources, links), sources, links, catalog)
-    outlines = materialize(reports.outline_reports(finest, wording, roots, wide_tables))
-    models = wide_tables.tables.unionByName(reports.draft_reports(outlines, catalog).tables)
 
+    def describe() -> tuple[DataFrame, DataFrame, DataFrame]:
+        tables = materialize(catalog.drop("record"))
+        described = materialize(source_tables(tables))
+        return tables, described, materialize(source_links(described))
+
+    def search() -> DataFrame:
+        named = vectors.select("id", "table_name", "embedding")
+        return materialize(knn_search(named, entity_queries(requests), HITS_PER_ENTITY))
+
+    (tables, sources, links), hits = run_together(requests.sparkSession, [describe, search])
+    wording = read_wording(requests)
+    subjects = materialize(find_subjects(hits, tables, sources, links).join(wording, "request_id"))
+    wide = materialize(wide_parts(materialize(assign_wide_tables(subjects, sources, tables)), sources, links))
+    reports = materialize(report_parts(subjects, wide))
+    models = materialize(assemble(wide.select(*PART_COLUMNS).union(reports.select(*PART_COLUMNS)), tables))
     needed = sources.join(models.selectExpr("explode(reads) AS table_name"), "table_name", "left_semi")
-    return LayerPlan(_steps(wording, outlines, wide_tables.parts, needed, models), needed, models)
+    return LayerPlan(_steps(wording, reports, sources, models), needed, models)
 
 
-def _steps(wording: DataFrame, outlines: DataFrame, wide_parts: DataFrame, sources: DataFrame, models: DataFrame) -> DataFrame:
+def _steps(wording: DataFrame, reports: DataFrame, sources: DataFrame, models: DataFrame) -> DataFrame:
     """One row per request and table, with what the table reads for that request."""
-    chains = (
-        outlines.selectExpr("request_id", "table_name AS report", "wide", "subject AS part")
-        .join(wide_parts.selectExpr("part", "explode(lineage.`table`) AS landed"), "part")
-        .join(sources.selectExpr("table_name AS landed", "concat_ws('.', source_db, source_table) AS origin"), "landed")
-    )
-    reads = chains.selectExpr(
+    reads = reports.selectExpr("*", "explode(wide_lineage.`table`) AS landed").selectExpr(
         "request_id",
-        f"stack(3, '{LANDED_LAYER}', landed, origin, 'DWD', wide, landed, upper(left(report, 3)), report, wide)"
-        " AS (layer, table_name, source)",
+        f"""stack(3,
+            '{LANDED_LAYER}', landed, NULL,
+            'DWD', wide, landed,
+            upper(left(table_name, 3)), table_name, wide
+        ) AS (layer, table_name, source)""",
     )
-    statuses = models.select("table_name", "status").union(
-        sources.select("table_name", F.when(F.col("is_landed"), EXISTING).otherwise(NEW))
+    landed = sources.select(
+        "table_name",
+        F.when(F.col("is_landed"), EXISTING).otherwise(NEW).alias("status"),
+        F.concat_ws(".", "source_db", "source_table").alias("origin"),
     )
     tables = (
         reads.groupBy("request_id", "layer", "table_name")
-        .agg(F.array_join(F.array_sort(F.collect_set("source")), ",").alias("source_tables"))
-        .join(statuses, "table_name")
+        .agg(F.array_join(F.array_sort(F.collect_set("source")), ",").alias("reads"))
+        .join(union_group([landed, models.select("table_name", "status")]), "table_name")
     )
-    steps = wording.selectExpr("request_id", "kind AS request_kind").join(tables, "request_id", "left")
-    return steps.fillna({"status": UNRESOLVED}).select(
-        "request_id", "request_kind", "layer", "table_name", "status", "source_tables"
+    return wording.join(tables, "request_id", "left").selectExpr(
+        "request_id",
+        "kind AS request_kind",
+        "layer",
+        "table_name",
+        f"coalesce(status, '{UNRESOLVED}') AS status",
+        "coalesce(origin, reads) AS source_tables",
     )
 
 

@@ -1,135 +1,130 @@
 """Putting drafted tables together from their parts.
 
-A table is a stack of *parts*, each one ``SELECT``, that are matched by column name.
-
-* ``parts`` has a row per part: ``table_name, part, group, summary, lineage, clauses``.
-* ``cells`` has a row per column of a part: ``table_name, part, place, name, type, comment, expression``.
+A table is a stack of *parts* that are matched by column name. A part is one ``SELECT``, held in a
+row of ``PART_COLUMNS``: its ``cells`` are the select list and its ``clauses`` the rest.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse import conventions as rules
 from tierhouse.catalog.records import DEFAULT_COLUMN_TYPE, warehouse_type
 from tierhouse.catalog.store import filed_under
-from tierhouse.functions.script_text import quoted_name
-from tierhouse.functions.text import label_of, non_empty, or_default
+from tierhouse.functions.text import look_up, non_empty
 from tierhouse.operators.landing import EXISTING, NEW
-from tierhouse.runtime import materialize
 from tierhouse.sources.workspace import SCRIPT_FOLDER
 
 UPDATE = "UPDATE"
 SOURCE_COLUMN = "record_source"
 DATE_PARAMETER = "${bizdate}"
+DECIMAL = "Decimal(30,10)"
+PART_COLUMNS = ("table_name", "part", "group", "summary", "lineage", "cells", "clauses")
 
 _SQL_TYPES = {name: kind.simpleString().upper() for name, kind in rules.STANDARD_TYPES.items()}
 
+Value = Column | str
 
-@dataclass(frozen=True)
-class Drafts:
-    """Drafted tables, their parts, and their cells with the types that the parts agreed on.
-
-    ``tables`` has ``table_name, status, hand_made, reads, path, record, parts, scripts``.
-    A hand-made table exists already and was not drafted here, so only its owner should change it.
-    """
 
-    tables: DataFrame
-    parts: DataFrame
-    cells: DataFrame
-
-
-def cell(place: Column | int, name: Column | str, kind: Column | str, comment: Column | str, expression: Column | str) -> Column:
-    """One cell, from columns or constants."""
-    values = {"place": place, "name": name, "type": kind, "comment": comment, "expression": expression}
+def cell(name: Value, kind: Value, comment: Value, expression: Value) -> Column:
+    """One output column of a part, from columns or constant texts."""
+    values = {"name": name, "type": kind, "comment": comment, "expression": expression}
     return F.struct(*(F.lit(value).alias(field) for field, value in values.items()))
 
 
-def leading_cells(tenant: Column | str = rules.TENANT_COLUMN, source: Column | str = SOURCE_COLUMN) -> list[Column]:
+def leading_cells(tenant: Value = rules.TENANT_COLUMN, source: Value = SOURCE_COLUMN) -> Column:
     """The cells that every part starts with: business date, tenant, and the source table of the row."""
     day, owner = rules.LEADING_COLUMNS
-    return [
-        cell(-3, day, "Date", rules.LEADING_COMMENTS[day], f"DATE '{DATE_PARAMETER}'"),
-        cell(-2, owner, "String", rules.LEADING_COMMENTS[owner], tenant),
-        cell(-1, SOURCE_COLUMN, "String", "来源表", source),
-    ]
+    return F.array(
+        cell(day, "Date", rules.LEADING_COMMENTS[day], f"DATE '{DATE_PARAMETER}'"),
+        cell(owner, "String", rules.LEADING_COMMENTS[owner], tenant),
+        cell(SOURCE_COLUMN, "String", "来源表", source),
+    )
 
 
-def cells_of(parts: DataFrame, *cells: Column) -> DataFrame:
-    """The given cells for each row of ``parts``; a null cell is left out."""
-    return parts.select("table_name", "part", F.inline(F.array_compact(F.array(*cells))))
+def stacked_on(column: str) -> Column:
+    """The lineage entry for the table, named in ``column``, whose rows a part stacks."""
+    return F.expr(f"struct({column} AS `table`, '' AS `on`, 'UNION' AS type)")
 
 
-def assemble(parts: DataFrame, cells: DataFrame, catalog: DataFrame) -> Drafts:
-    """Write each part's script and each table's record, which keeps all that the catalog has on it."""
-    parts = materialize(parts)
-    known = catalog.join(parts, "table_name", "left_semi").selectExpr(
-        "table_name", "columns AS known_columns", "base_table AS known_base", "joins AS known_joins", "reads AS known_reads"
-    )
-    cells = materialize(_with_agreed_types(cells, known))
-
-    item = F.format_string("    %s AS %s", "expression", quoted_name("name"))
-    listed = F.array_sort(F.collect_list(F.struct("place", "name", "type", "comment", item.alias("item"))))
-    layer = F.substring_index("table_name", "_", 1)
-    script = F.struct(
-        F.format_string(f"{SCRIPT_FOLDER}%s/%s/%s.sql", layer, "part", "table_name").alias("path"),
-        F.format_string("SELECT\n%s\n%s\n", F.array_join("cells.item", ",\n"), "clauses").alias("content"),
+def first_of_each_name(column: str) -> Column:
+    """The list in ``column`` without entries whose name came before."""
+    return F.expr(f"transform(array_distinct({column}.name), n -> element_at({column}, int(array_position({column}.name, n))))")
+
+
+def assemble(parts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per drafted table: ``status, hand_made, reads, parts, scripts, path, record``.
+
+    The record keeps the columns and lineage that the catalog has for the table. A hand-made table
+    exists already but wasn't drafted here, so that only its owner should change it.
+    """
+    known = catalog.select(
+        "table_name",
+        F.expr("transform(columns, c -> struct(c.name, c.type, c.comment))").alias("known_columns"),
+        F.col("base_table").alias("known_base"),
+        F.col("joins").alias("known_joins"),
+        F.col("reads").alias("known_reads"),
     )
-    whole_part = F.struct("part", "group", "summary", "lineage", "cells", script.alias("script"))
     tables = (
-        parts.join(cells.groupBy("table_name", "part").agg(listed.alias("cells")), ["table_name", "part"])
-        .groupBy("table_name")
-        .agg(F.array_sort(F.collect_list(whole_part)).alias("parts"))
+        parts.groupBy("table_name")
+        .agg(F.array_sort(F.collect_set(F.struct(*PART_COLUMNS[1:]))).alias("parts"))
         .join(known, "table_name", "left")
         .withColumns({"cells": F.flatten("parts.cells"), "lineage": F.flatten("parts.lineage")})
+        .transform(_with_agreed_columns)
     )
-
-    is_known, known_names = F.col("known_reads").isNotNull(), non_empty("known_columns.name")
+    layer, is_known = F.substring_index("table_name", "_", 1), F.col("known_reads").isNotNull()
+    known_names = non_empty("known_columns.name")
     additions = F.concat(F.array_except("cells.name", known_names), F.array_except("lineage.table", "known_reads"))
-    described = tables.select(
+    return tables.select(
         "table_name",
         F.when(~is_known, NEW).when(F.size(additions) > 0, UPDATE).otherwise(EXISTING).alias("status"),
         (is_known & ~F.array_contains(known_names, SOURCE_COLUMN)).alias("hand_made"),
         F.array_distinct("lineage.table").alias("reads"),
+        F.col("parts.part").alias("parts"),
+        F.transform("parts", lambda part: _script(part, layer)).alias("scripts"),
         filed_under(layer).alias("path"),
         F.to_json(_record(layer)).alias("record"),
-        F.col("parts.part").alias("parts"),
-        F.col("parts.script").alias("scripts"),
     )
-    return Drafts(materialize(described), parts, cells)
 
 
-def _with_agreed_types(cells: DataFrame, known: DataFrame) -> DataFrame:
-    """Give same-named cells one type: the stored column's, else their common one, else text."""
-    stored = known.select("table_name", F.inline("known_columns")).select(
-        "table_name", "name", warehouse_type(F.col("type")).alias("stored_type")
-    )
-    per_name = (
-        cells.unionByName(stored, allowMissingColumns=True)
-        .groupBy("table_name", "name", "part")
-        .agg(F.min(F.struct("place", "type", "comment", "expression")).alias("first"), F.max("stored_type").alias("stored_type"))
-        .select("table_name", "part", "name", "first.*", "stored_type")
-    )
-    column = "OVER (PARTITION BY table_name, name)"
-    common = F.expr(f"if(min(type) {column} = max(type) {column}, type, NULL)")
-    agreed = or_default(F.coalesce(F.expr(f"max(stored_type) {column}"), common), DEFAULT_COLUMN_TYPE)
-    cast = F.format_string("CAST(%s AS %s)", "expression", label_of(F.col("agreed"), _SQL_TYPES))
+def _with_agreed_columns(tables: DataFrame) -> DataFrame:
+    """Add ``columns`` and their ``types`` by name: the stored column's, else the parts' common one, else text."""
+
+    def stored(column: Column) -> Column:
+        return column.withField("type", F.coalesce(warehouse_type(column.type), column.type))
+
+    def drafted(column: Column) -> Column:
+        common = F.when(~F.array_contains("disputed", column["name"]), column.type)
+        return column.withField("type", F.coalesce(common, F.lit(DEFAULT_COLUMN_TYPE))).dropFields("expression")
+
+    every = F.concat(F.coalesce(F.transform("known_columns", stored), F.array()), F.transform("firsts", drafted))
+    # Each step goes through a one-row explode, which keeps it from being recomputed per list element.
     return (
-        per_name.withColumn("agreed", agreed)
-        .where("part IS NOT NULL")
-        .withColumn("expression", F.when(F.col("type") == F.col("agreed"), F.col("expression")).otherwise(cast))
-        .selectExpr("table_name", "part", "place", "name", "agreed AS type", "comment", "expression")
+        tables.select("*", F.explode(F.array(first_of_each_name("cells"))).alias("firsts"))
+        .selectExpr(
+            "*",
+            """explode(array(
+                array_except(arrays_zip(cells.name, cells.type), arrays_zip(firsts.name, firsts.type)).name
+            )) AS disputed""",
+        )
+        .select("*", F.explode(F.array(F.filter(every, lambda column: column["name"] != ""))).alias("every"))
+        .withColumn("columns", first_of_each_name("every"))
+        .selectExpr("*", "explode(array(map_from_arrays(columns.name, columns.type))) AS types")
     )
 
 
-def _record(layer: Column) -> Column:
-    def plain(columns: str) -> Column:
-        fields = ("name", "type", "comment")
-        return F.coalesce(F.transform(columns, lambda c: F.struct(*(c[name].alias(name) for name in fields))), F.array())
+def _script(part: Column, layer: Column) -> Column:
+    def item(column: Column) -> Column:
+        agreed = F.col("types")[column["name"]]
+        cast = F.format_string("CAST(%s AS %s)", column.expression, look_up(agreed, _SQL_TYPES))
+        value = F.when(column.type == agreed, column.expression).otherwise(cast)
+        return F.concat_ws(" AS ", F.nullif(value, column["name"]), column["name"])
+
+    path = F.format_string(f"{SCRIPT_FOLDER}%s/%s/%s.sql", layer, part.part, "table_name")
+    items = F.array_join(F.transform(part.cells, item), ",\n    ")
+    return F.struct(path.alias("path"), F.format_string("SELECT\n    %s\n%s\n", items, part.clauses).alias("content"))
+
 
-    columns = F.concat(plain("known_columns"), plain("cells"))
-    names = F.concat(F.coalesce("known_columns.name", F.array()), "cells.name")
+def _record(layer: Column) -> Column:
     base = F.coalesce("known_base", F.get("lineage.table", 0))
     joins = F.array_union(F.coalesce("known_joins", F.array()), "lineage")
     return F.struct(
@@ -138,11 +133,5 @@ def _record(layer: Column) -> Column:
         F.get("parts.group", 0).alias("group"),
         base.alias("base_table"),
         F.filter(joins, lambda join: ~(join.table.eqNullSafe(base) & join.type.eqNullSafe("UNION"))).alias("joins"),
-        F.filter(columns, lambda column, i: F.array_position(names, column["name"]) == i + 1).alias("columns"),
+        "columns",
     )
-
-
-def stacked_on(table: Column | str) -> Column:
-    """The lineage entry for a table whose rows a part stacks."""
-    table = F.col(table) if isinstance(table, str) else table
-    return F.struct(table.alias("table"), F.lit("").alias("on"), F.lit("UNION").alias("type"))

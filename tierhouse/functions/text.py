@@ -1,5 +1,6 @@
 """Text and list expressions."""
 
+import json
 from collections.abc import Hashable, Mapping
 from functools import reduce
 from operator import or_
@@ -24,6 +25,11 @@ def label_of(code: Column, labels: Mapping[Hashable, str], default: str | None =
     return choice.otherwise(default)
 
 
+def look_up(key: Column, table: Mapping[str, object], value_type: str = "string") -> Column:
+    """The entry of a small constant table for a computed text, which is evaluated once; null if it has none."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), f"map<string, {value_type}>"), key)
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text is null or has nothing but spaces, tabs and line breaks."""
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
@@ -60,5 +66,6 @@ def landed_name_of(database: Column, table: Column) -> Column:
 
 
 def snake_case(text: Column | str) -> Column:
-    """The text's ASCII letters and digits as lower-case words joined by underscores, from its first letter."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), "^[^a-z]+|_$", "")
+    """The text's ASCII words in lower case, joined by underscores; null if it has no letter to start with."""
+    joined = F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_")
+    return F.regexp_substr(joined, F.lit("[a-z](?:[a-z0-9_]*[a-z0-9])?"))
