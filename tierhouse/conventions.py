@@ -31,7 +31,6 @@ INCREMENT_SUFFIX = "_di"
 SNAKE_CASE = "[a-z][a-z0-9_]*"
 
 STANDARD_DECIMAL = T.DecimalType(30, 10)
-CENTS = T.DecimalType(18, 2)
 
 # The five standard column types and the Spark type that stores each.
 STANDARD_TYPES = {

@@ -14,10 +14,10 @@ def or_default(value: Column | str, default: object = "") -> Column:
     return F.coalesce(value, F.lit(default))
 
 
-def label_of(code: Column, labels: Mapping[Hashable, str], default: str | None = None) -> Column:
+def label_of(code: Column, labels: Mapping[Hashable, object], default: object) -> Column:
     """The label listed for exactly this code; null and unlisted codes get the default."""
     if not labels:
-        return F.lit(default).cast("string")
+        return F.lit(default)
     (first_code, first_label), *others = labels.items()
     choice = F.when(code == first_code, first_label)
     for other_code, label in others:

@@ -1,42 +1,49 @@
 """Equi-joins that stay balanced when a key is null or very frequent.
 
-No join here forces a broadcast: Spark chooses one from the measured size of a side and otherwise
-shuffles both. Every join names its keys, so none can become a Cartesian product.
+A right side is broadcast only if its size is checked to be small. Otherwise the join is shuffled,
+with the left side's null and frequent keys salted. Every join names its keys, so none can become
+a Cartesian product.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierhouse.conventions import PARTITION_COLUMN, TENANT_COLUMN, Day, as_date
+from tierhouse.functions.text import label_of
 from tierhouse.operators.aggregation import Metrics, aggregate_metrics
-from tierhouse.operators.profiling import frequent_values
 from tierhouse.operators.projection import Selection, as_mapping, require_columns
 from tierhouse.operators.scalars import fill_defaults
+from tierhouse.runtime import fits_broadcast
 
 # A column that both sides share, several of them, or left columns mapped to right ones.
 JoinKeys = str | Selection
 
+# A key is salted from this share of the rows on, as seen in a sample of this fraction of them.
 HOT_KEY_SHARE = 0.005
+KEY_SAMPLE = 0.01
+# All salted keys together are cut into about this many parts per shuffle partition.
+PARTS_PER_PARTITION = 16
+
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "left", row_key: str | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: JoinKeys,
+    how: str = "left",
+    row_key: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A plain equi-join, without the right side's key columns, that hot keys cannot unbalance.
-
-    Left rows with a null key match nothing, so they are scattered by ``row_key``. The extra join
-    key that does so also gives both sides a shuffle of their own, which is the shape that adaptive
-    execution needs in order to split a frequent key's partition over many tasks.
-    """
+    """An equi-join without the right side's key columns: broadcast if that side is small, else salted."""
     keys = _checked_keys(left, right, on, how)
-    any_null = F.greatest(F.lit(False), *(F.col(name).isNull() for name in keys))
-    left_salt = F.when(any_null, _row_hash(left, row_key)).otherwise(F.xxhash64(*keys))
-    right_salt = F.xxhash64(*(F.col(name).try_cast(left.schema[key].dataType) for key, name in keys.items()))
-    return _join_on_salt(left, right, keys, how, left_salt, right_salt)
+    if fits_broadcast(right):
+        return _join(left, F.broadcast(right), keys, how)
+    return null_salted_join(left, right, keys, how, row_key=row_key, keys_from=keys_from)
 
 
 def null_salted_join(
@@ -46,30 +53,50 @@ def null_salted_join(
     how: str = "left",
     buckets: int | None = None,
     row_key: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``spread_join`` on one key, salted ahead of time instead of split while running.
+    """The rows of the plain join, with null and frequent left keys spread over many tasks.
 
-    A first pass over the key finds at most 200 frequent values. Their left rows, and those with a
-    null key, are dealt into ``buckets`` parts (one per core by default), and only their right rows
-    are repeated for each part. The salt is a hash, so retried tasks deal the same way.
+    Rows with a null key match nothing and are scattered freely. The rows of a frequent key are dealt
+    into its share of ``buckets`` parts, and only its right rows are repeated for each part. Rows are
+    dealt by a hash of ``row_key`` (by default ``id``, or else the whole row), so a retried task
+    deals the same way. Frequent keys are found in a sample of ``keys_from``, a cheaper table with
+    the same keys as ``left``, if given. Adaptive execution can still split any that it misses.
     """
     keys = _checked_keys(left, right, on, how)
-    if len(keys) != 1:
-        raise ValueError("a salted join takes exactly one key")
-    ((left_key, right_key),) = keys.items()
-    buckets = buckets or left.sparkSession.sparkContext.defaultParallelism
-    hot = frequent_values(left, [left_key], HOT_KEY_SHARE)[left_key]
-    dealt = F.pmod(_row_hash(left, row_key), F.lit(buckets)).cast("int")
-    left_salt = F.when(F.col(left_key).isNull() | F.col(left_key).isin(hot), dealt).otherwise(0)
-    right_salt = F.explode(F.sequence(F.lit(0), F.when(F.col(right_key).isin(hot), buckets - 1).otherwise(0)))
-    return _join_on_salt(left, right, keys, how, left_salt, right_salt)
+    row_key = row_key or ("id" if "id" in left.columns else None)
+    buckets = buckets or PARTS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = {} if row_key in keys else _frequent_hashes(left if keys_from is None else keys_from, list(keys))
+    parts = {key_hash: math.ceil(share * buckets) for key_hash, share in shares.items()}
+
+    row_hash = F.xxhash64(*([row_key] if row_key else left.columns))
+    any_null = F.greatest(F.lit(False), *(F.col(name).isNull() for name in keys))
+    left_salt = F.when(any_null, row_hash).otherwise(F.pmod(row_hash, label_of(F.xxhash64(*keys), parts, 1)))
+    right_hash = F.xxhash64(*(F.col(name).try_cast(left.schema[key].dataType) for key, name in keys.items()))
+    right_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), label_of(right_hash, parts, 1) - 1))
+    salted = left.withColumn("_salt", left_salt), right.withColumn("_salt", right_salt)
+    return _join(*salted, keys | {"_salt": "_salt"}, how).drop("_salt")
+
+
+def _frequent_hashes(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of at most ``1 / HOT_KEY_SHARE`` frequent non-null keys, each with its share of the rows."""
+    sample = df.select(*keys).sample(KEY_SAMPLE, seed=0).dropna().select(F.xxhash64(*keys).alias("key"))
+    # The rollup adds one row, with a null key, that counts the whole sample.
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(int(1 / HOT_KEY_SHARE) + 1))
+    total = counts.pop(None, 0)
+    return {key: count / total for key, count in counts.items() if count > max(1, total * HOT_KEY_SHARE)}
 
 
 def join_dimension(
-    fact: DataFrame, dim: DataFrame, on: JoinKeys, columns: Selection, row_key: str | None = None
+    fact: DataFrame,
+    dim: DataFrame,
+    on: JoinKeys,
+    columns: Selection,
+    row_key: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add attributes of a dimension that holds each key once. Unmatched facts stay, with nulls."""
-    return _look_up(fact, dim, on, columns, "left", row_key)
+    return spread_join(fact, *_narrowed(dim, on, columns), "left", row_key, keys_from)
 
 
 def join_header(
@@ -87,16 +114,17 @@ def join_header(
     """
     if PARTITION_COLUMN in header.columns:
         header = header.where(F.col(PARTITION_COLUMN) == as_date(bizdate))
-    return _look_up(lines, header, on, columns, "left" if keep_orphans else "inner", row_key)
+    return spread_join(lines, *_narrowed(header, on, columns), "left" if keep_orphans else "inner", row_key)
 
 
 def resolve_names(
     df: DataFrame, lookup: DataFrame, id_columns: Sequence[str], key: str = "id", name: str = "name"
 ) -> DataFrame:
     """Add ``<column>_name`` for each id column; a null or unknown id gives a null name."""
+    named = df
     for column in id_columns:
-        df = join_dimension(df, lookup, {column: key}, {f"{column}_name": name})
-    return df
+        named = join_dimension(named, lookup, {column: key}, {f"{column}_name": name}, keys_from=df)
+    return named
 
 
 def join_domains(left: DataFrame, right: DataFrame, on: JoinKeys, measures: Metrics) -> DataFrame:
@@ -126,35 +154,18 @@ def _checked_keys(left: DataFrame, right: DataFrame, on: JoinKeys, how: str) ->
     return keys
 
 
-def _row_hash(df: DataFrame, row_key: str | None) -> Column:
-    """A hash that tells rows apart: of the given key, else of ``id``, else of the whole row."""
-    if row_key or "id" in df.columns:
-        return F.xxhash64(row_key or "id")
-    return F.xxhash64(*df.columns)
+def _narrowed(right: DataFrame, on: JoinKeys, columns: Selection) -> tuple[DataFrame, dict[str, str]]:
+    """Only the wanted columns of a right side, under their new names, and the keys to join it on."""
+    keys, wanted = as_mapping(on), as_mapping(columns)
+    require_columns(right, [*keys.values(), *wanted.values()])
+    aliases = {name: f"_lookup_{name}" for name in keys}
+    sources = {aliases[name]: source for name, source in keys.items()} | wanted
+    return right.selectExpr(*(f"`{source}` AS `{name}`" for name, source in sources.items())), aliases
 
 
-def _look_up(
-    left: DataFrame, right: DataFrame, on: JoinKeys, columns: Selection, how: str, row_key: str | None
-) -> DataFrame:
-    keys, wanted = _checked_keys(left, right, on, how), as_mapping(columns)
-    require_columns(right, wanted.values())
-    lookup_keys = {name: f"_lookup_{name}" for name in keys}
-    narrow = right.selectExpr(
-        *(f"`{keys[name]}` AS `{alias}`" for name, alias in lookup_keys.items()),
-        *(f"`{source}` AS `{name}`" for name, source in wanted.items()),
-    )
-    return spread_join(left, narrow, lookup_keys, how, row_key)
-
-
-def _join_on_salt(
-    left: DataFrame, right: DataFrame, keys: dict[str, str], how: str, left_salt: Column, right_salt: Column
-) -> DataFrame:
-    payload = [name for name in right.columns if name not in keys.values()]
-    if how in ("inner", "left") and (clashing := sorted(set(payload) & set(left.columns))):
+def _join(left: DataFrame, right: DataFrame, keys: dict[str, str], how: str) -> DataFrame:
+    added = [name for name in right.columns if name not in keys.values() and how in ("inner", "left")]
+    if clashing := sorted(set(added) & set(left.columns)):
         raise ValueError(f"both sides of the join have the columns {', '.join(clashing)}")
-    aligned = right.select(
-        *(F.col(name).alias(key) for key, name in keys.items()), *payload, right_salt.alias("_salt")
-    )
-    joined = left.withColumn("_salt", left_salt).join(aligned, [*keys, "_salt"], how)
-    added = [name for name in payload if how in ("inner", "left")]
-    return joined.selectExpr(*(f"`{name}`" for name in (*left.columns, *added)))
+    aligned = right.selectExpr(*(f"`{name}` AS `{key}`" for key, name in (keys | as_mapping(added)).items()))
+    return left.join(aligned, list(keys), how).selectExpr(*(f"`{name}`" for name in (*left.columns, *added)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierhouse.conventions import CENTS, UNKNOWN_LABEL
+from tierhouse.conventions import UNKNOWN_LABEL
 from tierhouse.functions.numeric import or_zero, ratio, wide_product
 from tierhouse.functions.text import label_of
 from tierhouse.operators.projection import require_columns
@@ -50,9 +50,7 @@ def safe_ratio(df: DataFrame, numerator: str, denominator: str, name: str) -> Da
     return df.withColumn(name, ratio(F.col(numerator), F.col(denominator)))
 
 
-def line_amount(
-    df: DataFrame, price: str, quantity: str, name: str, result_type: T.DecimalType = CENTS
-) -> DataFrame:
+def line_amount(df: DataFrame, price: str, quantity: str, name: str, precision: int = 18) -> DataFrame:
     """Add the exact price × quantity, null counted as 0, rounded half away from zero to cents.
 
     Each line is rounded before any sum, so that totals agree with the lines people see.
@@ -60,7 +58,7 @@ def line_amount(
     digits = sum(getattr(df.schema[column].dataType, "precision", 20) for column in (price, quantity))
     left, right = or_zero(price), or_zero(quantity)
     product = left * right if digits < _MAX_PRECISION else wide_product(left, right)
-    return df.withColumn(name, F.round(product, 2).cast(result_type))
+    return df.withColumn(name, product.cast(f"decimal({precision},2)"))
 
 
 def _replace(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ready-to-run jobs, one package per subject.
 
-Every job takes ``(spark, source_dir)`` and returns a DataFrame. A job that stores tables also takes
-a warehouse ``location``; without one it uses a new folder under ``spark.checkpoint.dir``. Each
-package's ``sql`` module states the same results in DuckDB SQL, for the tests to compare with.
+A module's ``__all__`` lists its jobs. A job takes ``(spark, source_dir)`` and returns a DataFrame.
+One that stores tables also takes a warehouse ``location``; without it, it uses a new folder under
+``spark.checkpoint.dir``. Each package's ``sql`` module states the same results in DuckDB SQL, for
+the tests to compare with.
 """

@@ -34,6 +34,15 @@ from tierhouse.sources.purchasing import (
 )
 from tierhouse.sources.warehouse import Warehouse
 
+__all__ = [
+    "order_audit_columns",
+    "order_increment_load",
+    "order_merge_by_key",
+    "order_snapshot_diff",
+    "order_snapshot_load",
+    "summary_backfill",
+]
+
 # A backfill commits this many dates at a time: all from one pass, yet a stop loses no more.
 BACKFILL_DATES_PER_PASS = 31
 

@@ -13,6 +13,8 @@ from tierhouse.sources.model import Model
 from tierhouse.sources.purchasing import LAST_EXTRACT_DATE, ORDER_EXTRACTS, ORDER_GROUP
 from tierhouse.sources.warehouse import Warehouse
 
+__all__ = ["expire_table", "partition_rerun_overwrite", "partition_retention", "partition_scan_day"]
+
 DELIVERY_LOG = Model("ods_trade_order_delivery", "按送达日期存放的订单变更", group=ORDER_GROUP)
 
 _LOGGED = ("version", "status", "tax_included_amount", "modify_time", "is_deleted")
@@ -60,6 +62,21 @@ def partition_rerun_overwrite(
     return warehouse.read(DELIVERY_LOG.name).drop("modify_time")
 
 
+def expire_table(
+    spark: SparkSession, location: str, table: str, as_of: Day, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Remove the old dates of any dated warehouse table, and count each date's stored rows before and after."""
+    warehouse = Warehouse(spark, location)
+
+    def rows_per_date(name: str) -> DataFrame:
+        return warehouse.read(table).groupBy(PARTITION_COLUMN).agg(F.count("*").alias(name))
+
+    before = materialize(rows_per_date("rows_before"))
+    expired = F.col(PARTITION_COLUMN).isin(expire_partitions(warehouse, table, as_of, days))
+    both = before.join(rows_per_date("rows_after"), PARTITION_COLUMN, "left").fillna(0)
+    return both.select(PARTITION_COLUMN, expired.alias("expired"), "rows_before", "rows_after")
+
+
 def partition_retention(
     spark: SparkSession,
     source_dir: str,
@@ -67,13 +84,6 @@ def partition_retention(
     as_of: Day = LAST_EXTRACT_DATE,
     days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Store the delivery log, expire its old dates, and count each date's stored rows before and after."""
+    """Store the delivery log and apply the retention rule to it."""
     warehouse = store_delivery_log(spark, source_dir, location)
-
-    def rows_per_date(name: str) -> DataFrame:
-        return warehouse.read(DELIVERY_LOG.name).groupBy(PARTITION_COLUMN).agg(F.count("*").alias(name))
-
-    before = materialize(rows_per_date("rows_before"))
-    expired = F.col(PARTITION_COLUMN).isin(expire_partitions(warehouse, DELIVERY_LOG.name, as_of, days))
-    both = before.join(rows_per_date("rows_after"), PARTITION_COLUMN, "left").fillna(0)
-    return both.select(PARTITION_COLUMN, expired.alias("expired"), "rows_before", "rows_after")
+    return expire_table(spark, warehouse.location, DELIVERY_LOG.name, as_of, days)

@@ -16,6 +16,8 @@ from tierhouse.sources.model import Model
 from tierhouse.sources.purchasing import DATABASE, ORDERS, PRODUCTS, SHIPPING_GROUP, TABLES, USERS
 from tierhouse.sources.warehouse import Warehouse
 
+__all__ = ["land_shipment_export", "ods_copy_orders", "ods_sync_tables", "product_standard_types"]
+
 # The source columns of the order copy, each with the target column in its position.
 ORDER_COPY_COLUMNS = {
     "id": "order_id",

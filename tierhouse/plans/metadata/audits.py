@@ -6,6 +6,16 @@ from tierhouse.catalog import audits, scripts
 from tierhouse.plans.metadata.catalog import load_catalog
 from tierhouse.sources.workspace import read_workspace
 
+__all__ = [
+    "broken_column_refs",
+    "broken_relations",
+    "comment_gaps",
+    "convention_violations",
+    "group_violations",
+    "layering_violations",
+    "script_smells",
+]
+
 
 def layering_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reads that break the layer rules or name a table that doesn't exist."""

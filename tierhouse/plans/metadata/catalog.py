@@ -9,6 +9,18 @@ from tierhouse.catalog import harvest, records, rendering
 from tierhouse.functions.text import length_of
 from tierhouse.sources.workspace import COLUMN_LISTING, read_workspace
 
+__all__ = [
+    "catalog_columns",
+    "catalog_dictionary",
+    "catalog_digest",
+    "catalog_enum_codes",
+    "catalog_file_report",
+    "catalog_read",
+    "catalog_schema_drift",
+    "catalog_search_text",
+    "ods_landing_plan",
+]
+
 
 def load_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalog of a workspace."""

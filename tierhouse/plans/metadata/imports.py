@@ -15,6 +15,8 @@ from tierhouse.sources.purchasing import ORDER_GROUP
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import COLUMN_LISTING, read_workspace
 
+__all__ = ["catalog_write_back", "er_import_relations", "er_import_tables", "harvest_source_catalog"]
+
 ER_CATALOG = "meta_er_catalog"
 ER_SKIPPED = "meta_er_skipped"
 HARVESTED_CATALOG = "meta_harvested_catalog"

@@ -6,6 +6,17 @@ from tierhouse.catalog import lineage, scripts
 from tierhouse.plans.metadata.catalog import load_catalog
 from tierhouse.sources.workspace import read_workspace
 
+__all__ = [
+    "field_origin_trace",
+    "lineage_build_order",
+    "lineage_impact",
+    "lineage_upstream_closure",
+    "model_source_scope",
+    "relation_clusters",
+    "relation_join_reach",
+    "script_lineage",
+]
+
 
 def script_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table that each load script writes and the tables it reads."""

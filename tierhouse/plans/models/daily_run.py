@@ -20,6 +20,8 @@ from tierhouse.sources.endpoints import FileSource, Source
 from tierhouse.sources.purchasing import FULL_COPY_DATE
 from tierhouse.sources.warehouse import Warehouse
 
+__all__ = ["warehouse_daily_run"]
+
 log = logging.getLogger(__name__)
 
 _AMOUNT_COLUMNS = {

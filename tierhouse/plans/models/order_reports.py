@@ -27,6 +27,8 @@ from tierhouse.sources.purchasing import (
 )
 from tierhouse.sources.warehouse import Warehouse
 
+__all__ = ["add_creator_name", "new_order_detail_report"]
+
 
 def _lines_with_headers(name: str, comment: str) -> Model:
     base = landed_name(DATABASE, ORDER_LINES.name)
@@ -86,7 +88,7 @@ def add_creator_name(
     """
     warehouse, day = Warehouse(spark, location), as_date(bizdate)
     sync_tables(warehouse, source_dir, [USERS.name])
-    lines, orders = ORDER_LINES.read(spark, source_dir), ORDERS.read(spark, source_dir)
+    lines, orders = ORDER_LINES.read_spread(spark, source_dir), ORDERS.read(spark, source_dir)
 
     eve = day - timedelta(days=1)
     has_field = warehouse.exists(CREATOR_WIDE.name) and CREATOR_NAME.name in warehouse.read(CREATOR_WIDE.name).columns

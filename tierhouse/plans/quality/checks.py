@@ -13,6 +13,14 @@ from tierhouse.sources import purchasing
 from tierhouse.sources.declared import Relation
 from tierhouse.sources.purchasing import LINE_DETAILS, ORDER_EXTRACTS, ORDER_LINES, SHIPMENT_LINES
 
+__all__ = [
+    "approx_distinct_summary",
+    "approx_hot_join_keys",
+    "approx_line_amount_quantiles",
+    "audit_join_cardinality",
+    "audit_tenant_isolation",
+]
+
 CHECKED_JOINS = {
     "order_lines": purchasing.LINE_TO_ORDER.reversed(),
     "shipment_lines": purchasing.SHIPPED_TO_SHIPMENT.reversed(),

@@ -31,6 +31,18 @@ from tierhouse.sources.purchasing import (
     USERS,
 )
 
+__all__ = [
+    "line_amounts_and_ratios",
+    "line_movement_ledger",
+    "lines_with_day_header",
+    "null_heavy_product_join",
+    "open_order_list",
+    "order_enum_labels",
+    "order_sources_union",
+    "order_user_names",
+    "shipment_tracking_numbers",
+]
+
 # An order is open once it is approved and until it is fully shipped.
 OPEN_ORDER = {"status": ["NEW", "CONFIRMED", "PROCESSED"], "audit_status": 3, "send_status": [0, 1]}
 

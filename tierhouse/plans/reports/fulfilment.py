@@ -12,6 +12,8 @@ from tierhouse.operators.scalars import fill_defaults, line_amount, safe_ratio
 from tierhouse.plans.reports.summaries import priced_lines
 from tierhouse.sources.purchasing import FULL_COPY_DATE, SHIPMENT_LINES, SHIPMENTS
 
+__all__ = ["delivery_timeliness", "ordered_vs_shipped", "supplier_fulfilment_summary"]
+
 SECONDS_PER_HOUR = 3600
 
 

@@ -2,22 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tierhouse.conventions import TENANT_COLUMN, Day
 from tierhouse.functions.json_text import parse_object
 from tierhouse.functions.numeric import month_of
 from tierhouse.functions.text import or_default
 from tierhouse.operators.aggregation import Metric, aggregate_metrics, salted_aggregate, summarize_levels, to_key_value
-from tierhouse.operators.joins import join_dimension, spread_join
+from tierhouse.operators.joins import spread_join
 from tierhouse.operators.projection import conform_types, drop_deleted, with_standard_columns, with_tenant
 from tierhouse.operators.reports import top_n
 from tierhouse.operators.scalars import fill_defaults, line_amount
 from tierhouse.plans.models.sales import read_sales_lines
 from tierhouse.sources.purchasing import FULL_COPY_DATE, ORDER_LINES, ORDERS, PRODUCTS
 
-# An amount times an exchange rate has up to twenty whole digits.
-_BASE_AMOUNT = T.DecimalType(22, 2)
+__all__ = [
+    "null_heavy_product_summary",
+    "order_amount_reconcile",
+    "sales_summary_levels",
+    "spend_by_extension_field",
+    "tenant_metrics_key_value",
+    "tenant_monthly_spend",
+    "top_orders_overall",
+    "top_products_per_tenant",
+]
+
+# An amount times an exchange rate has up to twenty whole digits, and two for the cents.
+_BASE_AMOUNT_DIGITS = 22
 
 
 def priced_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,7 +43,7 @@ def _live_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def _in_base_currency(orders: DataFrame) -> DataFrame:
     """Add ``base_amount``, and ``converted``: whether the order has an amount and a positive rate to get it from."""
     converted = or_default(F.col("tax_included_amount").isNotNull() & (F.col("base_exchange_rate") > 0), False)
-    priced = line_amount(orders, "tax_included_amount", "base_exchange_rate", "base_amount", _BASE_AMOUNT)
+    priced = line_amount(orders, "tax_included_amount", "base_exchange_rate", "base_amount", _BASE_AMOUNT_DIGITS)
     return priced.withColumns({"converted": converted, "base_amount": F.when(converted, F.col("base_amount"))})
 
 
@@ -84,7 +94,7 @@ def top_products_per_tenant(spark: SparkSession, source_dir: str, n: int = 10) -
     metrics = {"total_sales_amount": Metric.total("amount"), "total_orders": Metric.distinct("order_id")}
     totals = aggregate_metrics(sold, [TENANT_COLUMN, "product_id"], metrics)
     best = top_n(totals, [F.desc("total_sales_amount"), "product_id"], n, per=[TENANT_COLUMN], rank="sales_rank")
-    named = join_dimension(best, PRODUCTS.read(spark, source_dir), {"product_id": "id"}, ["product_name"])
+    named = best.join(PRODUCTS.read(spark, source_dir).withColumnRenamed("id", "product_id"), "product_id", "left")
     return conform_types(named.select(TENANT_COLUMN, "sales_rank", "product_id", "product_name", *metrics))
 
 

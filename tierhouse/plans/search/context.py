@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.plans.metadata.catalog import load_catalog
-from tierhouse.retrieval import context, knowledge
+from tierhouse.retrieval import context, knowledge, wording
 from tierhouse.retrieval.embedding import Encoder
+from tierhouse.retrieval.search import HITS_PER_REQUEST
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import REQUESTS, TABLE_VECTORS, read_workspace
 
+__all__ = [
+    "find_tables",
+    "knowledge_index_rebuild",
+    "request_context",
+    "request_context_by_group",
+    "text_table_search",
+]
+
 
 def knowledge_index_rebuild(
     spark: SparkSession, source_dir: str, location: str | None = None, encoder: Encoder | None = None
@@ -16,10 +25,16 @@ def knowledge_index_rebuild(
     return knowledge.rebuild_knowledge_base(Warehouse(spark, location), read_workspace(spark, source_dir), encoder)
 
 
+def find_tables(spark: SparkSession, location: str, text: str, k: int = HITS_PER_REQUEST) -> DataFrame:
+    """Search a warehouse's stored knowledge base for the tables nearest to one text."""
+    request = spark.createDataFrame([(1, text)], "request_id bigint, request_text string")
+    return knowledge.search_knowledge_base(Warehouse(spark, location), request, k).drop("request_id")
+
+
 def text_table_search(spark: SparkSession, source_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """The five catalog tables that best match each request's wording; no stored vectors are needed."""
-    catalog, requests = load_catalog(spark, source_dir), REQUESTS.read(spark, source_dir)
-    return knowledge.search_by_wording(catalog, requests, encoder=encoder)
+    requests = REQUESTS.read(spark, source_dir).selectExpr("request_id", "request_text", "entities.entity AS terms")
+    return wording.search_by_wording(load_catalog(spark, source_dir), requests, encoder=encoder)
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

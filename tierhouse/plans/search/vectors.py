@@ -9,6 +9,15 @@ from tierhouse.retrieval.index import IvfIndex, build_ivf_index, save_index
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import DOCUMENTS, REQUESTS, TABLE_VECTORS
 
+__all__ = [
+    "embed_documents",
+    "entity_table_search",
+    "exact_table_search",
+    "ivf_index_build",
+    "ivf_recall_curve",
+    "ivf_table_search",
+]
+
 TABLE_INDEX = "meta_table_index"
 MEASURED_PROBES = (1, 2, 5, 10, 20, 128)
 

@@ -19,6 +19,7 @@ _UNSPACED = (
     r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
     r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 )
+_MAY_BE_UNSPACED = r"[\x{0E00}-\x{3FFFF}]"
 _WORD_OR_SIGN = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]++|[^ \t\r\n]"
 _CHARACTER_PAIR = rf"(?=([{_UNSPACED}]{{2}}))"
 
@@ -35,7 +36,8 @@ def hashing_encoder(dimension: int = DIMENSION) -> Encoder:
 
     def encode(text: Column) -> Column:
         words = F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_SIGN), 0)
-        pairs = F.regexp_extract_all(text, F.lit(_CHARACTER_PAIR), 1)
+        unspaced = F.when(text.rlike(_MAY_BE_UNSPACED), text).otherwise("")
+        pairs = F.regexp_extract_all(unspaced, F.lit(_CHARACTER_PAIR), 1)
         return fold(F.transform(F.concat(words, pairs), lambda token: F.xxhash64(token)))
 
     return encode

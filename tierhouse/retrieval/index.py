@@ -16,7 +16,7 @@ from tierhouse.sources.warehouse import Warehouse
 LIST_COUNT = 128
 SEED_SAMPLE = 1024
 MAX_PASSES = 8
-MIN_GAIN = 0.02
+MIN_GAIN = 0.03
 
 _COMMENTS = {
     "id": "向量ID",
@@ -70,16 +70,16 @@ def learn_centres(vectors: DataFrame, count: int) -> np.ndarray:
     sample = vectors.where(drawn).select("embedding").limit(2 * sample_size).toArrow()
     if not sample.num_rows:
         return np.empty((0, 0))
-    centres, cost = seed_centres(as_matrix(sample["embedding"]), count), np.inf
+    centres = seed_centres(as_matrix(sample["embedding"]), count)
     for _ in range(MAX_PASSES):
-        earlier, (centres, cost) = cost, _move_centres(vectors, centres)
-        if cost >= (1 - MIN_GAIN) * earlier:
+        centres, gain = _move_centres(vectors, centres)
+        if gain < MIN_GAIN:
             break
     return centres
 
 
 def _move_centres(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """One k-means pass: the mean of each centre's vectors, and their summed squared distance before it.
+    """One k-means pass: the mean of each centre's vectors, and the share of squared distance that moving saves.
 
     Each task sends one partial sum per centre, and those are added up by centre, so that only the
     totals leave the cluster.
@@ -111,9 +111,11 @@ def _move_centres(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
     partial = vectors.select("embedding").mapInArrow(sum_vectors, schema)
     result = partial.repartition("list_id").mapInArrow(sum_totals, schema).toArrow()
     shared.destroy()
-    totals, moved = as_matrix(result["total"]), centres.copy()
-    moved[result["list_id"].to_numpy()] = totals[:, :-2] / totals[:, -1:]
-    return moved, max(totals[:, -2].sum(), 0.0)
+    lists, totals, moved = result["list_id"].to_numpy(), as_matrix(result["total"]), centres.copy()
+    sums, cost, counts = totals[:, :-2], totals[:, -2].sum(), totals[:, -1]
+    moved[lists] = sums / counts[:, None]
+    saved = counts @ ((moved - centres)[lists] ** 2).sum(axis=1)
+    return moved, saved / cost if cost > 0 else 0.0
 
 
 def _models(name: str) -> tuple[Model, Model]:

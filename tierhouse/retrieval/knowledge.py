@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.catalog.records import bad_files, read_catalog
-from tierhouse.catalog.rendering import render_search_text, summary
+from tierhouse.catalog.rendering import render_search_text
 from tierhouse.catalog.store import as_document, store_problems
 from tierhouse.retrieval.embedding import DIMENSION, Encoder, embed_texts
 from tierhouse.retrieval.index import build_ivf_index, load_index, save_index
-from tierhouse.retrieval.search import HITS_PER_REQUEST, ivf_search, knn_search
+from tierhouse.retrieval.search import HITS_PER_REQUEST, ivf_search
 from tierhouse.runtime import materialize, run_together
 from tierhouse.sources.warehouse import Warehouse
 
 KNOWLEDGE_BASE = "meta_knowledge"
 MAX_TEXT_BYTES = 65_535
-# How much more a table's name and purpose count in a search by wording than its full text.
-HEADING_WEIGHT = 3.0
 
 
 def rebuild_knowledge_base(
@@ -62,43 +60,3 @@ def search_knowledge_base(
     queries = embed_texts(requests.select("request_id", "request_text"), "request_text", dim, encoder)
     hits = ivf_search(load_index(warehouse, KNOWLEDGE_BASE), queries.drop("request_text"), k)
     return hits.select("request_id", "hit_rank", "table_name", "distance", "metadata_json")
-
-
-def embed_tables(catalog: DataFrame, encoder: Encoder | None = None, dim: int = DIMENSION) -> DataFrame:
-    """``(id, table_name, embedding)`` for matching requests with tables by wording.
-
-    Most of a table's text is a column list that it shares with many others, while a request names
-    a subject. So the unit vector leans toward the table's heading: its name and purpose.
-    """
-    name_words = F.array_join(F.array_distinct(F.split("table_name", r"[_\-0-9]+")), " ")
-    heading = F.concat_ws(" ", name_words, summary())
-    texts = render_search_text(catalog).select("table_name", "search_text", heading.alias("heading"))
-    texts = texts.repartition(catalog.sparkSession.sparkContext.defaultParallelism, "table_name")
-    headed = embed_texts(texts, "heading", dim, encoder).withColumnRenamed("embedding", "of_heading")
-    both = embed_texts(headed, "search_text", dim, encoder)
-    blend = F.zip_with(F.coalesce("of_heading", "embedding"), "embedding", lambda a, b: a * HEADING_WEIGHT + b)
-    length = F.sqrt(F.aggregate("blend", F.lit(0.0), lambda total, value: total + value * value))
-    measured = both.withColumn("blend", blend).select("table_name", "blend", F.explode(F.array(length)).alias("length"))
-    unit = F.transform("blend", lambda value: F.coalesce(F.try_divide(value, "length"), value).cast("float"))
-    return measured.select(F.xxhash64("table_name").alias("id"), "table_name", unit.alias("embedding"))
-
-
-def embed_requests(requests: DataFrame, encoder: Encoder | None = None, dim: int = DIMENSION) -> DataFrame:
-    """Give ``(request_id, request_text, terms)`` rows their ``embedding``, and ``entities`` for their terms."""
-    terms = embed_texts(requests.select("request_id", F.posexplode("terms").alias("pos", "entity")), "entity", dim, encoder)
-    in_order = F.array_sort(F.collect_list(F.struct("pos", F.struct("entity", "embedding").alias("item"))))
-    entities = terms.groupBy("request_id").agg(in_order["item"].alias("entities"))
-    return embed_texts(requests.drop("terms"), "request_text", dim, encoder).join(entities, "request_id", "left")
-
-
-def search_by_wording(
-    catalog: DataFrame,
-    requests: DataFrame,
-    k: int = HITS_PER_REQUEST,
-    encoder: Encoder | None = None,
-    dim: int = DIMENSION,
-) -> DataFrame:
-    """The ``k`` catalog tables that best match each ``request_text``, with one encoder for both sides."""
-    queries = embed_texts(requests.select("request_id", "request_text"), "request_text", dim, encoder)
-    hits = knn_search(embed_tables(catalog, encoder, dim), queries.drop("request_text"), k)
-    return hits.select("request_id", "hit_rank", "table_name", "distance")

@@ -1,4 +1,4 @@
-"""Session set-up, shared scratch space and concurrent steps."""
+"""Session set-up, shared scratch space, size checks and concurrent steps."""
 
 import atexit
 import shutil
@@ -63,6 +63,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``, from the sizes of its files. No job is run."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps side by side; once all have ended, raise the first failure if any."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:

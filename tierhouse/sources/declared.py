@@ -5,7 +5,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.sources.folder import Folder
+from tierhouse.runtime import estimated_bytes
+
+MEGABYTE = 2**20
+TINY_TABLE_BYTES = MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class SourceTable:
     """A table whose columns, each a ``(name, type, comment)``, are known before it is read.
 
     ``labels`` decode its status columns. ``formats`` are patterns that columns must match when the
-    table arrives as text.
+    table arrives as text. ``split_bytes`` is about the least that one task can read of its files.
     """
 
     name: str
@@ -47,6 +50,7 @@ class SourceTable:
     key: str = "id"
     labels: Mapping[str, Mapping[Hashable, str]] = field(default_factory=dict)
     formats: Mapping[str, str] = field(default_factory=dict)
+    split_bytes: int = 2 * MEGABYTE
 
     @property
     def ddl(self) -> str:
@@ -63,13 +67,13 @@ class SourceTable:
         return spark.read.schema(self.ddl).parquet(f"{folder}/{self.name}.parquet")
 
     def read_spread(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table spread over all cores, for work that costs far more than reading.
+        """The table for work that costs far more than reading, such as parsing or storing it.
 
-        A table of a few files may be a few row groups, and so a few tasks. One of many files is
-        parallel as it is and is not shuffled.
+        A table too small to be split among all cores is dealt out to them. A larger one is parallel
+        as it is and is not shuffled, and neither is a tiny one.
         """
         rows, cores = self.read(spark, folder), spark.sparkContext.defaultParallelism
-        if Folder(spark, folder).count_entries(f"{self.name}.parquet") < cores:
+        if TINY_TABLE_BYTES < estimated_bytes(rows) < cores * self.split_bytes:
             return rows.repartition(cores, self.key)
         return rows
 

@@ -34,10 +34,6 @@ class Folder:
             return None
         return self._system.getFileStatus(self._path(path)).getModificationTime()
 
-    def count_entries(self, path: str) -> int:
-        """How many files and folders a folder holds; 1 for a file."""
-        return len(self._system.listStatus(self._path(path)))
-
     def first_match(self, pattern: str) -> str | None:
         """The first name, in order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.sources.declared import SourceTable
+from tierhouse.sources.declared import MEGABYTE, SourceTable
 from tierhouse.sources.folder import Folder
 
 # Where a workspace keeps each kind of file.
@@ -14,11 +14,15 @@ EXPORT_FOLDER = "exports/"
 CONFIG_FOLDER = "config/"
 SCRIPT_FOLDER = "output/"
 
+# Long texts and vectors fill whole Parquet row groups with few rows, and a row group cannot be split.
+_ROW_GROUP_BYTES = 128 * MEGABYTE
+
 FILES = SourceTable(
     "meta_file",
     "工作区文件",
     [("path", "string", "相对路径"), ("content", "string", "文件全文"), ("modified_at", "timestamp_ntz", "修改时间")],
     key="path",
+    split_bytes=_ROW_GROUP_BYTES,
 )
 
 COLUMN_LISTING = SourceTable(
@@ -57,14 +61,18 @@ REQUESTS = SourceTable(
 )
 
 DOCUMENTS = SourceTable(
-    "documents", "文本", [("doc_id", "bigint", "文本ID"), ("text", "string", "正文")], key="doc_id"
+    "documents",
+    "文本",
+    [("doc_id", "bigint", "文本ID"), ("text", "string", "正文")],
+    key="doc_id",
+    split_bytes=_ROW_GROUP_BYTES,
 )
 
 
 def read_workspace(spark: SparkSession, folder: str) -> DataFrame:
     """A workspace as ``(path, content, modified_at)``: the folder's ``meta_file`` table, or else its tree."""
     if Folder(spark, folder).exists(f"{FILES.name}.parquet"):
-        return FILES.read(spark, folder)
+        return FILES.read_spread(spark, folder)
     return read_file_tree(spark, folder)
 
 

@@ -13,6 +13,8 @@ from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import FILES
 from tierhouse.streaming.runner import run_stream
 
+__all__ = ["stream_catalog_refresh"]
+
 LIVE_CATALOG = Model(
     "meta_live_catalog",
     "随文件到达而更新的元数据目录",

@@ -12,6 +12,8 @@ from tierhouse.sources.purchasing import ORDER_EXTRACTS, ORDER_GROUP, ORDERS
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.runner import run_stream
 
+__all__ = ["stream_increment_landing", "stream_order_state"]
+
 LANDED_EXTRACTS = Model("ods_trade_order_version", "持续落地的订单变更", {"delay_days": "送达延迟天数"}, group=ORDER_GROUP)
 CURRENT_ORDERS = order_model("dwd_po_order_current_df", "每个订单的最新状态", pt="送达日期")
 

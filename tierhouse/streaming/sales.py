@@ -13,6 +13,8 @@ from tierhouse.sources.purchasing import ORDER_LINES, ORDERS, PRODUCTS
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.streaming.runner import run_stream
 
+__all__ = ["stream_sales_summary"]
+
 DAILY_SALES = Model(
     "ads_mall_daily_sales_df",
     "持续更新的每日销售汇总",
