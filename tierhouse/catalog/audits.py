@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tierhouse import conventions as rules
 from tierhouse.catalog.records import DEFAULT_CARDINALITY
+from tierhouse.functions.general import length_of, or_default
 from tierhouse.functions.numeric import ratio
-from tierhouse.functions.text import is_blank, length_of, non_empty, or_default, reversed_cardinality
+from tierhouse.functions.text import is_blank, non_empty, reversed_cardinality
 from tierhouse.runtime import materialize
 
 _QUALIFIED_COLUMN = r"(?<!\w)\w++\.\w++"

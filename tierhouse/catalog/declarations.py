@@ -23,7 +23,11 @@ def describe_sources(
 
     def relation(way: Relation) -> dict:
         own, target = landed_name(database, way.table), landed_name(database, way.target)
-        return {"target": target, "on": f"{own}.{way.column} = {target}.{way.target_column}", "cardinality": way.cardinality}
+        return {
+            "target": target,
+            "on": f"{own}.{way.column} = {target}.{way.target_column}",
+            "cardinality": way.cardinality,
+        }
 
     def file(table: SourceTable) -> tuple[str, str]:
         name = landed_name(database, table.name)

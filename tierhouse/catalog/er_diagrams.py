@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tierhouse.catalog.records import DEFAULT_CARDINALITY, json_files
 from tierhouse.catalog.store import filed_under
 from tierhouse.conventions import LANDED_LAYER
+from tierhouse.functions.general import length_of, or_default
 from tierhouse.functions.json_text import parse_object
-from tierhouse.functions.text import landed_name_of, length_of, or_default, reversed_cardinality
+from tierhouse.functions.text import landed_name_of, reversed_cardinality
 from tierhouse.operators.unions import latest_per_key
 from tierhouse.sources.workspace import EXPORT_FOLDER
 
@@ -61,7 +62,11 @@ def import_er_relations(exports: DataFrame) -> DataFrame:
 
     def parsed(edge: Column) -> Column:
         cardinality = or_default(F.replace(edge.label.text, F.lit(" ")), DEFAULT_CARDINALITY)
-        return F.struct(end(edge.source.port).alias("source"), end(edge.target.port).alias("target"), cardinality.alias("cardinality"))
+        return F.struct(
+            end(edge.source.port).alias("source"),
+            end(edge.target.port).alias("target"),
+            cardinality.alias("cardinality"),
+        )
 
     def relation(direction: str, own: Column, other: Column, cardinality: Column) -> Column:
         join_on = F.format_string("%s.%s = %s.%s", own["name"], own.field, other["name"], other.field)

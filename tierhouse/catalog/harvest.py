@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.catalog.records import json_files, read_catalog
 from tierhouse.catalog.store import filed_under
+from tierhouse.functions.general import length_of, or_default
 from tierhouse.functions.json_text import parse_object
-from tierhouse.functions.text import landed_name_of, length_of, non_empty, or_default
+from tierhouse.functions.text import landed_name_of, non_empty
 from tierhouse.operators.landing import EXISTING, NEW
 from tierhouse.runtime import materialize
 from tierhouse.sources.workspace import CONFIG_FOLDER, LANDED_FOLDER, SOURCE_FOLDER
@@ -63,7 +64,9 @@ def harvest_catalog(info_columns: DataFrame, selection: DataFrame, source_type:
         .groupBy("table_name", *_SOURCE)
         .agg(F.sort_array(F.collect_list(placed))["column"].alias("columns"))
     )
-    source = F.struct(F.lit(source_type).alias("type"), F.col("source_db").alias("db"), F.col("source_table").alias("table"))
+    source = F.struct(
+        F.lit(source_type).alias("type"), F.col("source_db").alias("db"), F.col("source_table").alias("table")
+    )
     record = F.to_json(F.struct(source.alias("source"), "columns"), {"ignoreNullFields": "true"})
     return tables.select("table_name", filed_under(F.lit("source_db")).alias("path"), record.alias("record"))
 
@@ -105,9 +108,13 @@ def schema_drift(catalog: DataFrame, info_columns: DataFrame) -> DataFrame:
         .agg(F.min("described").alias("described"), F.min("served").alias("served"))
         .withColumn("change", change)
         .where("change IS NOT NULL")
-        .selectExpr("table_name", "column_name", "change", "described.type AS catalog_type", "served.type AS server_type")
+        .selectExpr(
+            "table_name", "column_name", "change", "described.type AS catalog_type", "served.type AS server_type"
+        )
+    )
+    dropped = checked.where("on_server IS NULL").selectExpr(
+        "table_name", "'' AS column_name", "'table_dropped' AS change"
     )
-    dropped = checked.where("on_server IS NULL").selectExpr("table_name", "'' AS column_name", "'table_dropped' AS change")
     return columns.unionByName(dropped, allowMissingColumns=True)
 
 

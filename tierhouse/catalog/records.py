@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.conventions import DEFAULT_GROUP_ID, STANDARD_NAME_OF, TYPE_WORD, UNKNOWN_LAYER
+from tierhouse.functions.general import length_of, look_up, once, or_default
 from tierhouse.functions.json_text import is_object, parse_document
-from tierhouse.functions.text import is_blank, length_of, look_up, non_empty, or_default
+from tierhouse.functions.text import is_blank, non_empty
 from tierhouse.sources.workspace import LANDED_FOLDER, METADATA_FOLDER, SOURCE_FOLDER
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,15 @@ def _is_good(content: Column) -> Column:
 
 def _entries(content: Column) -> Column:
     """A good file's ``(key, value)`` pairs: table names with their records as JSON text. Else null."""
-    return F.when(_is_good(content), F.map_entries(F.from_json(content, "map<string, string>")))
+
+    def last_of_each_name(entries: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(entries.key, index + 2, F.size(entries)), entry.key)
+
+        return F.when(F.array_distinct(entries.key) == entries.key, entries).otherwise(F.filter(entries, is_last))
+
+    entries = F.map_entries(F.from_json(content, "map<string, string>"))
+    return F.when(_is_good(content), once(entries, last_of_each_name))
 
 
 def _problem(content: Column) -> Column:
@@ -54,16 +63,16 @@ def _problem(content: Column) -> Column:
 
 
 def file_records(files: DataFrame, folder: str = METADATA_FOLDER) -> DataFrame:
-    """One row per record of each good file: the file's columns, ``position``, ``table_name``, ``record``."""
+    """One row per record of each good file: the file's other columns, ``table_name`` and ``record``."""
     kept = [name for name in files.columns if name != "content"]
-    entries = json_files(files, folder).select(*kept, F.posexplode(_entries(F.col("content"))))
-    return entries.selectExpr(*kept, "pos AS position", "col.key AS table_name", "col.value AS record")
+    return json_files(files, folder).select(*kept, F.inline(_entries(F.col("content"))).alias("table_name", "record"))
 
 
 def bad_files(files: DataFrame) -> DataFrame:
     """``(path, problem)`` for each metadata file that cannot be loaded."""
     content = F.col("content")
-    return json_files(files, METADATA_FOLDER).where(~_is_good(content)).select("path", _problem(content).alias("problem"))
+    bad = json_files(files, METADATA_FOLDER).where(~_is_good(content))
+    return bad.select("path", _problem(content).alias("problem"))
 
 
 def log_problems(problems: DataFrame) -> None:
@@ -88,7 +97,7 @@ def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER) -> DataFrame:
         "is_source": F.bool_or(path.startswith(SOURCE_FOLDER)),
         "is_landed": F.bool_or(path.startswith(LANDED_FOLDER)),
     }
-    winner = F.max(F.struct("path", "position", "record")).alias("winner")
+    winner = F.max(F.struct("path", "record")).alias("winner")
     tables = file_records(files, folder).groupBy("table_name").agg(winner, *(f.alias(n) for n, f in facts.items()))
     return with_record_fields(tables.select("table_name", "winner.path", "winner.record", *facts))
 
@@ -118,7 +127,7 @@ def file_report(files: DataFrame) -> DataFrame:
     """Whether each metadata file is ``loaded``, ``bad`` or ``ignored``, and how many of its records count."""
     content, is_json = F.col("content"), F.col("path").endswith(".json")
     parsed = files.where(F.col("path").startswith(METADATA_FOLDER)).withColumn(
-        "names", F.when(is_json, F.array_distinct(_entries(content)["key"]))
+        "names", F.when(is_json, _entries(content)["key"])
     )
     status = F.when(~is_json, "ignored").when(F.col("names").isNull(), "bad").otherwise("loaded")
     described = parsed.select(

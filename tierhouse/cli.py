@@ -50,7 +50,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         command.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")

@@ -96,7 +96,10 @@ def _steps(wording: DataFrame, reports: DataFrame, sources: DataFrame, models: D
 def record_plan(warehouse: Warehouse, plan: LayerPlan) -> None:
     """Store the drafted tables' catalog records and scripts, in the form that the audits read."""
     scripts = plan.models.selectExpr("inline(scripts)")
-    writes = [partial(store_catalog, warehouse, plan.models, DRAFTED_CATALOG), partial(warehouse.replace, DRAFTED_SCRIPTS, scripts)]
+    writes = [
+        partial(store_catalog, warehouse, plan.models, DRAFTED_CATALOG),
+        partial(warehouse.replace, DRAFTED_SCRIPTS, scripts),
+    ]
     run_together(warehouse.spark, writes)
 
 
@@ -128,17 +131,17 @@ def _declared(source: Row) -> SourceTable:
             return declared.lower()
         return STANDARD_TYPES[standard_type_name(declared) or "String"].simpleString()
 
-    columns = [(c.name, spark_type(c.type or ""), (c.comment or "").strip() or c.name) for c in source.columns if c and c.name]
+    columns = [
+        (c.name, spark_type(c.type or ""), (c.comment or "").strip() or c.name) for c in source.columns if c and c.name
+    ]
     return SourceTable(source.source_table, source.summary, columns, source.group, source.key)
 
 
 def _build_model(warehouse: Warehouse, draft: Row, bizdate: Day) -> DataFrame:
     """Run a table's scripts for one date. Stored rows of subjects that weren't drafted this time stay."""
     inputs = ", ".join(f"`{name}` AS (TABLE {warehouse.sql_name(name)})" for name in draft.reads)
-    parts = [
-        conform_types(warehouse.spark.sql(f"WITH {inputs}\n{script.content.replace(DATE_PARAMETER, str(as_date(bizdate)))}"))
-        for script in draft.scripts
-    ]
+    selects = [script.content.replace(DATE_PARAMETER, str(as_date(bizdate))) for script in draft.scripts]
+    parts = [conform_types(warehouse.spark.sql(f"WITH {inputs}\n{select}")) for select in selects]
     record = json.loads(draft.record)
     model = Model(
         draft.table_name,

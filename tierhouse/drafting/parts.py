@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tierhouse import conventions as rules
 from tierhouse.catalog.records import DEFAULT_COLUMN_TYPE, warehouse_type
 from tierhouse.catalog.store import filed_under
-from tierhouse.functions.text import look_up, non_empty
+from tierhouse.functions.general import look_up
+from tierhouse.functions.text import non_empty
 from tierhouse.operators.landing import EXISTING, NEW
 from tierhouse.sources.workspace import SCRIPT_FOLDER
 
@@ -48,7 +49,9 @@ def stacked_on(column: str) -> Column:
 
 def first_of_each_name(column: str) -> Column:
     """The list in ``column`` without entries whose name came before."""
-    return F.expr(f"transform(array_distinct({column}.name), n -> element_at({column}, int(array_position({column}.name, n))))")
+    return F.expr(
+        f"transform(array_distinct({column}.name), n -> element_at({column}, int(array_position({column}.name, n))))"
+    )
 
 
 def assemble(parts: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ quotes, ignores whatever follows the first value and returns the readable start
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierhouse.functions.general import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,8 +24,7 @@ def parse_document(text: Column, schema: str) -> Column:
     def only_document(result: Column) -> Column:
         return F.when(result.reached_end & (F.size(result.documents) == 1), F.get(result.documents, 0))
 
-    # Passing the result through a one-element list lets it be inspected three times but parsed once.
-    return F.get(F.transform(F.array(parsed), only_document), 0)
+    return once(parsed, only_document)
 
 
 def is_object(text: Column) -> Column:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.conventions import STANDARD_DECIMAL
 
-# Below this size the JVM prints a double with the fewest digits that identify it.
-_PRINTED_SHORTEST_BELOW = 1e15
+_WHOLE_DOUBLES_FROM = 2.0**53
 
 
 def or_zero(value: Column | str) -> Column:
@@ -37,10 +36,16 @@ def _parts(value: Column) -> tuple[Column, Column]:
 
 
 def decimal_from_float(value: Column) -> Column:
-    """The shortest decimal that reads back as the same float or double; null if it doesn't fit."""
-    spellings = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in spellings))
-    text = F.when(F.abs(value) < _PRINTED_SHORTEST_BELOW, value.cast("string")).otherwise(shortest)
+    """The shortest decimal that reads back as the same double; null if it doesn't fit.
+
+    For ordinary sizes that is how the JVM prints it. Larger doubles are whole numbers that it
+    prints with surplus digits, so their exact value is shortened for as long as it reads back.
+    """
+    sixteens = (value / 16).try_cast("bigint").cast("decimal(19,0)")
+    exact = sixteens * 16 + (value % 16).try_cast("int")
+    shortened = [F.bround(exact, -zeros) for zeros in range(5, -1, -1)]
+    shortest = F.coalesce(*(F.when(number.cast("double") == value, number) for number in shortened))
+    text = F.when(F.abs(value) < _WHOLE_DOUBLES_FROM, value.cast("string")).otherwise(shortest.cast("string"))
     return text.try_cast(STANDARD_DECIMAL)
 
 

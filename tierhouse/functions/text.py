@@ -1,7 +1,5 @@
-"""Text and list expressions."""
+"""Expressions for texts and lists of texts."""
 
-import json
-from collections.abc import Hashable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -9,27 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_default(value: Column | str, default: object = "") -> Column:
-    """The value, or a constant for null. Empty text is a value and stays."""
-    return F.coalesce(value, F.lit(default))
-
-
-def label_of(code: Column, labels: Mapping[Hashable, object], default: object) -> Column:
-    """The label listed for exactly this code; null and unlisted codes get the default."""
-    if not labels:
-        return F.lit(default)
-    (first_code, first_label), *others = labels.items()
-    choice = F.when(code == first_code, first_label)
-    for other_code, label in others:
-        choice = choice.when(code == other_code, label)
-    return choice.otherwise(default)
-
-
-def look_up(key: Column, table: Mapping[str, object], value_type: str = "string") -> Column:
-    """The entry of a small constant table for a computed text, which is evaluated once; null if it has none."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), f"map<string, {value_type}>"), key)
-
-
 def is_blank(text: Column) -> Column:
     """Whether the text is null or has nothing but spaces, tabs and line breaks."""
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
@@ -40,11 +17,6 @@ def starts_with_any(text: Column, *prefixes: str) -> Column:
     return reduce(or_, (text.startswith(prefix) for prefix in prefixes))
 
 
-def length_of(items: Column | str) -> Column:
-    """The length of a list, 0 if it is null."""
-    return or_default(F.array_size(items), 0)
-
-
 def non_empty(texts: Column | str) -> Column:
     """The list without its null and empty texts; an empty list if it is null."""
     return F.filter(F.coalesce(texts, F.array()), lambda text: text != "")

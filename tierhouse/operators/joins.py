@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierhouse.conventions import PARTITION_COLUMN, TENANT_COLUMN, Day, as_date
-from tierhouse.functions.text import label_of
+from tierhouse.functions.general import label_of
 from tierhouse.operators.aggregation import Metrics, aggregate_metrics
 from tierhouse.operators.projection import Selection, as_mapping, require_columns
 from tierhouse.operators.scalars import fill_defaults

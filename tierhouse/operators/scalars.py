@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierhouse.conventions import UNKNOWN_LABEL
+from tierhouse.functions.general import label_of
 from tierhouse.functions.numeric import or_zero, ratio, wide_product
-from tierhouse.functions.text import label_of
 from tierhouse.operators.projection import require_columns
 
 LABEL_SUFFIX = "_desc"

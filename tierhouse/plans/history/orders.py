@@ -164,7 +164,8 @@ def merge_extracts(warehouse: Warehouse, full_copy: DataFrame, extracts: DataFra
     newest = latest_per_key(extracts, ["id"], ["pt", "version"])
     delivered = conform_types(newest.selectExpr(*columns, "pt AS source_pt", "'inserted' AS action"))
     merged = merge_by_key([table.read() if table.is_loaded() else unchanged, delivered], ["id"], keep_first=["action"])
-    table.rewrite(merged.withColumn("action", F.expr("if(action = 'kept' AND source_pt IS NOT NULL, 'replaced', action)")))
+    action = F.expr("if(action = 'kept' AND source_pt IS NOT NULL, 'replaced', action)")
+    table.rewrite(merged.withColumn("action", action))
     return table.read()
 
 

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog import harvest, records, rendering
-from tierhouse.functions.text import length_of
+from tierhouse.functions.general import length_of
 from tierhouse.sources.workspace import COLUMN_LISTING, read_workspace
 
 __all__ = [

@@ -71,7 +71,9 @@ def line_amounts_and_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
         .transform(safe_ratio, "cancel_count", "quantity", "cancel_ratio")
         .transform(safe_ratio, "line_amount", "tax_factor", "tax_excluded_amount")
         .transform(cast_columns, {"quantity": "bigint"})
-        .selectExpr("id AS order_item_id", "line_amount", "quantity AS whole_quantity", "cancel_ratio", "tax_excluded_amount")
+        .selectExpr(
+            "id AS order_item_id", "line_amount", "quantity AS whole_quantity", "cancel_ratio", "tax_excluded_amount"
+        )
     )
 
 
@@ -82,7 +84,9 @@ def lines_with_day_header(spark: SparkSession, source_dir: str, bizdate: Day = d
     headers = latest_per_key(extracts, [PARTITION_COLUMN, "id"], ["version"])
     columns = {"order_version": "version", "order_status": "status"} | as_mapping(["customer_id", "order_time"])
     joined = join_header(lines, headers, {"order_id": "id"}, {"header_id": "id"} | columns, bizdate, keep_orphans=True)
-    return joined.selectExpr(TENANT_COLUMN, "id AS order_item_id", "order_id", "header_id IS NOT NULL AS has_header", *columns)
+    return joined.selectExpr(
+        TENANT_COLUMN, "id AS order_item_id", "order_id", "header_id IS NOT NULL AS has_header", *columns
+    )
 
 
 def order_user_names(spark: SparkSession, source_dir: str) -> DataFrame:

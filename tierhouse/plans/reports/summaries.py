@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.conventions import TENANT_COLUMN, Day
+from tierhouse.functions.general import or_default
 from tierhouse.functions.json_text import parse_object
 from tierhouse.functions.numeric import month_of
-from tierhouse.functions.text import or_default
 from tierhouse.operators.aggregation import Metric, aggregate_metrics, salted_aggregate, summarize_levels, to_key_value
 from tierhouse.operators.joins import spread_join
 from tierhouse.operators.projection import conform_types, drop_deleted, with_standard_columns, with_tenant
@@ -127,7 +127,9 @@ def order_amount_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live orders whose header amount differs from the sum of their live lines."""
     metrics = {"lines_amount": Metric.total("amount"), "line_count": Metric.rows()}
     sums = aggregate_metrics(priced_lines(spark, source_dir), ["order_id"], metrics)
-    headers = _live_orders(spark, source_dir).selectExpr(TENANT_COLUMN, "id AS order_id", "tax_included_amount AS header_amount")
+    headers = _live_orders(spark, source_dir).selectExpr(
+        TENANT_COLUMN, "id AS order_id", "tax_included_amount AS header_amount"
+    )
     compared = fill_defaults(headers.join(sums, "order_id", "left"), dict.fromkeys(["header_amount", *metrics], 0))
     differing = compared.selectExpr(*headers.columns, *metrics, "header_amount - lines_amount AS difference")
     return conform_types(differing.where("difference != 0"))

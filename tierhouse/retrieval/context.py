@@ -72,7 +72,9 @@ def classify_hits(hits: DataFrame, tables: DataFrame) -> DataFrame:
     return hits.join(flags, "table_name").select(*hits.columns, "is_source", "is_ods", is_wide.alias("is_wide"))
 
 
-def retrieve_context(catalog: DataFrame, vectors: DataFrame, requests: DataFrame, k: int = HITS_PER_ENTITY) -> DataFrame:
+def retrieve_context(
+    catalog: DataFrame, vectors: DataFrame, requests: DataFrame, k: int = HITS_PER_ENTITY
+) -> DataFrame:
     """The classified tables behind each request: vector hits, their siblings by name, and base tables."""
     tables = table_outline(catalog)
     hits = materialize(search_hits(tables, vectors, requests, k))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.catalog.rendering import render_search_text, summary
-from tierhouse.functions.text import length_of, non_empty
+from tierhouse.functions.general import length_of
+from tierhouse.functions.text import non_empty
 from tierhouse.functions.vectors import as_matrix, as_vectors
 from tierhouse.operators.reports import top_n
 from tierhouse.retrieval.embedding import DIMENSION, Encoder, embed_texts

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_CHECKPOINT_BYTES = 2**40
 MAX_CONCURRENT_STEPS = 8
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -58,9 +60,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor.
+
+    A result that Spark takes to be huge is written as Parquet instead of as a checkpoint. That
+    compresses it if it is huge, and tells Spark its true size if it is not: a checkpoint keeps the
+    old estimate, which every join of a loop multiplies until planning stalls.
+    """
+    spark = df.sparkSession
+    if estimated_bytes(df) <= MAX_CHECKPOINT_BYTES:
+        shared_folder(spark)
+        return df.checkpoint()
+    path = scratch_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def estimated_bytes(df: DataFrame) -> int:

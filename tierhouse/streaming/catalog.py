@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog.records import bad_files, file_records, log_problems, with_record_fields
-from tierhouse.functions.text import length_of
+from tierhouse.functions.general import length_of
 from tierhouse.operators.keyed_table import KeyedTable
 from tierhouse.runtime import run_together
 from tierhouse.sources.model import Model
@@ -18,7 +18,7 @@ __all__ = ["stream_catalog_refresh"]
 LIVE_CATALOG = Model(
     "meta_live_catalog",
     "随文件到达而更新的元数据目录",
-    {"position": "在文件中的位置", "table_name": "表名", "record": "完整的元数据记录"},
+    {"table_name": "表名", "record": "完整的元数据记录"},
     order_by=["table_name"],
 )
 
@@ -28,7 +28,7 @@ def stream_catalog_refresh(
 ) -> DataFrame:
     """Keep each table's most recently modified record stored, whole. Bad files are logged and skipped."""
     warehouse, files = Warehouse(spark, location), FILES.read_stream(spark, source_dir)
-    table = KeyedTable(warehouse, LIVE_CATALOG, ["table_name"], order_by=["modified_at", "path", "position"])
+    table = KeyedTable(warehouse, LIVE_CATALOG, ["table_name"], order_by=["modified_at", "path"])
     table.create(file_records(files))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
