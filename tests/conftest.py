@@ -9,14 +9,14 @@ from tierhouse import Warehouse, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once, in a time zone on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -16,7 +16,7 @@ from tierhouse.plans.metadata.catalog import load_catalog
 from tierhouse.plans.metadata.sql import SEARCH_TEXTS
 from tierhouse.plans.search import context, sql, vectors
 from tierhouse.retrieval import search
-from tierhouse.retrieval.embedding import embed_texts, model_encoder
+from tierhouse.retrieval.embedding import embed_texts
 from tierhouse.retrieval.index import build_ivf_index, load_index, save_index
 from tierhouse.retrieval.knowledge import KNOWLEDGE_BASE, rebuild_knowledge_base
 from tierhouse.retrieval.wording import search_by_wording
@@ -66,7 +66,9 @@ class TestEmbedding:
         assert near < far / 2
 
     def test_an_encoder_can_be_replaced_but_must_keep_the_length(self, spark):
-        encoder = model_encoder(lambda texts: np.array([[len(text), 1.0] for text in texts]))
+        def encoder(texts):
+            return np.array([[len(text), 1.0] for text in texts])
+
         assert self.embed(spark, ["abc", " ", None], dim=2, encoder=encoder) == [[3.0, 1.0], None, None]
         with pytest.raises(PySparkException, match="length 3"):
             self.embed(spark, ["abc"], dim=3, encoder=encoder)

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -84,6 +85,17 @@ def test_a_failed_rerun_leaves_the_stored_date_as_it_was(warehouse, publish):
     assert counts(warehouse) == {MONDAY: 50}
 
 
+def test_retried_tasks_write_each_row_once(spark, warehouse):
+    def fail_late_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up failure")
+
+    state = spark.range(200_000, numPartitions=4).selectExpr("id", "'a' AS pur_id")
+    load_snapshot(warehouse, replace(MODEL, order_by=()), state.mapInArrow(fail_late_at_first, state.schema), MONDAY)
+    assert counts(warehouse) == {MONDAY: 200_000}
+
+
 def test_rows_of_another_date_cannot_overwrite_it(warehouse, publish):
     stray = publish(MONDAY, 3).limit(1)
     with pytest.raises(PySparkException, match="outside the partitions"):

@@ -8,6 +8,7 @@ from tierhouse.catalog.records import DEFAULT_CARDINALITY
 from tierhouse.functions.general import length_of, or_default
 from tierhouse.functions.numeric import ratio
 from tierhouse.functions.text import is_blank, non_empty, reversed_cardinality
+from tierhouse.operators.joins import join_dimension, spread_join
 from tierhouse.runtime import materialize
 
 _QUALIFIED_COLUMN = r"(?<!\w)\w++\.\w++"
@@ -16,9 +17,8 @@ _QUALIFIED_COLUMN = r"(?<!\w)\w++\.\w++"
 def audit_layering(catalog: DataFrame) -> DataFrame:
     """Reads of unknown tables, of anything but ODS by a wide table, or of anything but DWD or DIM by a report."""
     tables = materialize(catalog.select("table_name", "layer", "reads"))
-    reads = tables.selectExpr("table_name", "layer", "explode(reads) AS upstream_table").join(
-        tables.selectExpr("table_name AS upstream_table", "layer AS upstream_layer"), "upstream_table", "left"
-    )
+    reads = tables.selectExpr("table_name", "layer", "explode(reads) AS upstream_table")
+    reads = join_dimension(reads, tables, {"upstream_table": "table_name"}, {"upstream_layer": "layer"})
     upstream, is_report = F.col("upstream_layer"), F.col("layer").isin(*rules.REPORT_LAYERS)
     violation = (
         F.when(upstream.isNull(), "missing_upstream")
@@ -35,12 +35,8 @@ def audit_groups(catalog: DataFrame) -> DataFrame:
     tables = materialize(catalog.select("table_name", "layer", "group_id", "reads"))
     is_wide, has_group = F.col("layer").isin(*rules.WIDE_LAYERS), F.col("group_id") != rules.DEFAULT_GROUP_ID
     landed = tables.where((F.col("layer") == rules.LANDED_LAYER) & has_group)
-    groups_read = (
-        tables.where(is_wide)
-        .selectExpr("'mixed_groups' AS violation", "table_name AS subject", "explode(reads) AS source")
-        .join(landed.selectExpr("table_name AS source", "group_id AS member"), "source")
-        .drop("source")
-    )
+    reads = tables.where(is_wide).selectExpr("'mixed_groups' AS violation", "table_name AS subject", "explode(reads)")
+    groups_read = join_dimension(reads, landed, {"col": "table_name"}, {"member": "group_id"}).drop("col")
     wide_tables = tables.where(is_wide & has_group).selectExpr(
         "'several_wide_tables' AS violation", "group_id AS subject", "table_name AS member"
     )
@@ -117,7 +113,7 @@ def audit_column_refs(refs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(F.col("names").isNull(), "unknown_table")
         .when(~F.array_contains("names", F.col("ref_column")), "unknown_column")
     )
-    checked = refs.join(tables, "ref_table", "left").withColumn("violation", violation)
+    checked = spread_join(refs, tables, "ref_table").withColumn("violation", violation)
     return checked.where("violation IS NOT NULL").select("model", "ref_table", "ref_column", "violation")
 
 
@@ -140,7 +136,7 @@ def audit_relations(catalog: DataFrame) -> DataFrame:
         .when(~F.array_contains("mirrored", F.col("cardinality")), "cardinality_clash")
     )
     return (
-        declared.join(tables.selectExpr("table_name AS target_table", "true AS known"), "target_table", "left")
+        join_dimension(declared, tables, {"target_table": "table_name"}, {"known": "table_name"})
         .join(mirrors, ["table_name", "target_table"], "left")
         .select("table_name", "position", "target_table", "cardinality", violation.alias("violation"))
         .where("violation IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse.conventions import DEFAULT_GROUP_ID, STANDARD_NAME_OF, TYPE_WORD, UNKNOWN_LAYER
 from tierhouse.functions.general import length_of, look_up, once, or_default
 from tierhouse.functions.json_text import is_object, parse_document
-from tierhouse.functions.text import is_blank, non_empty
+from tierhouse.functions.text import is_blank
 from tierhouse.sources.workspace import LANDED_FOLDER, METADATA_FOLDER, SOURCE_FOLDER
 
 log = logging.getLogger(__name__)
@@ -103,24 +103,24 @@ def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER) -> DataFrame:
 
 
 def with_record_fields(records: DataFrame) -> DataFrame:
-    """Add the fields of each JSON ``record``, as written, and three that are derived from them.
+    """Add the fields of each JSON ``record``, in one form for both dialects.
 
-    ``layer`` is ``UNKNOWN`` where ``declared_layer`` is missing, ``group_id`` is the part of
-    ``group`` after its last dash, and ``reads`` lists the distinct base and joined tables.
+    ``layer``, ``source_db`` and ``source_table`` have fallbacks; the ``declared_`` columns hold them
+    as written. ``group_id`` is the part of ``group`` after its last dash, and ``reads`` lists the
+    distinct base and joined tables.
     """
-    parsed = records.withColumn("fields", F.from_json("record", RECORD_SCHEMA))
-    written = ("logic_summary", "description", "`group`", "base_table", "source", "columns", "relations", "joins")
+    # A generator parses each record once, however many filters later use its fields.
+    parsed = records.select("*", F.inline(F.array(F.from_json("record", RECORD_SCHEMA))))
     return parsed.selectExpr(
         *records.columns,
-        "fields.layer AS declared_layer",
-        f"coalesce(fields.layer, '{UNKNOWN_LAYER}') AS layer",
-        "fields.source_db AS declared_db",
-        "fields.source_table AS declared_table",
-        "coalesce(fields.source_db, fields.source.db) AS source_db",
-        "coalesce(fields.source_table, fields.source.`table`) AS source_table",
-        f"coalesce(nullif(substring_index(fields.`group`, '-', -1), ''), '{DEFAULT_GROUP_ID}') AS group_id",
-        *(f"fields.{name}" for name in written),
-    ).withColumn("reads", F.array_distinct(F.concat(non_empty(F.array("base_table")), non_empty("joins.table"))))
+        *("logic_summary", "description", "`group`", "base_table", "source", "columns", "relations", "joins"),
+        *("layer AS declared_layer", "source_db AS declared_db", "source_table AS declared_table"),
+        f"coalesce(layer, '{UNKNOWN_LAYER}') AS layer",
+        "coalesce(source_db, source.db) AS source_db",
+        "coalesce(source_table, source.`table`) AS source_table",
+        f"coalesce(nullif(substring_index(`group`, '-', -1), ''), '{DEFAULT_GROUP_ID}') AS group_id",
+        "array_except(concat(array(base_table), coalesce(joins.`table`, array())), array('', NULL)) AS reads",
+    )
 
 
 def file_report(files: DataFrame) -> DataFrame:

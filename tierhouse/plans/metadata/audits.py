@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog import audits, scripts
 from tierhouse.plans.metadata.catalog import load_catalog
+from tierhouse.runtime import materialize
 from tierhouse.sources.workspace import read_workspace
 
 __all__ = [
@@ -39,7 +40,7 @@ def comment_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def broken_column_refs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tables and columns that join conditions mention but the catalog doesn't have."""
-    catalog = load_catalog(spark, source_dir)
+    catalog = materialize(load_catalog(spark, source_dir).select("table_name", "columns", "joins"))
     return audits.audit_column_refs(audits.column_refs(catalog), catalog)
 
 

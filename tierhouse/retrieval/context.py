@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse import conventions as rules
-from tierhouse.catalog.lineage import read_edges
+from tierhouse.catalog.lineage import read_edges, within_catalog
 from tierhouse.functions.text import starts_with_any
 from tierhouse.operators.graph import shortest_paths
+from tierhouse.operators.joins import spread_join
 from tierhouse.retrieval.search import HITS_PER_ENTITY, entity_queries, knn_search
 from tierhouse.runtime import materialize
 
@@ -48,21 +49,21 @@ def expand_siblings(hits: DataFrame, tables: DataFrame, by: Literal["prefix", "g
         own_family, families = F.col("group_id"), F.array("group_id")
     else:
         raise ValueError(f"siblings are found by 'prefix' or 'group', not by {by!r}")
-    wanted = hits.join(related, "table_name").select("request_id", own_family.alias("family")).distinct()
-    siblings = wanted.join(related.select("table_name", F.explode(families).alias("family")), "family")
+    wanted = materialize(hits.join(related, "table_name").select("request_id", own_family.alias("family")).distinct())
+    siblings = spread_join(related.select("table_name", F.explode(families).alias("family")), wanted, "family", "inner")
     return _merged(hits, siblings.selectExpr("request_id", "table_name", "'sibling' AS reason", "0 AS hops"))
 
 
 def expand_base_tables(hits: DataFrame, tables: DataFrame) -> DataFrame:
     """Add the base table of each wide table and report among the hits, if the catalog has it."""
     derived = tables.where(F.col("layer").isin(*rules.WIDE_LAYERS, *rules.REPORT_LAYERS))
-    steps = _within(derived.selectExpr("table_name AS src", "base_table AS dst", "1 AS hops"), tables)
+    steps = within_catalog(derived.selectExpr("table_name AS src", "base_table AS dst", "1 AS hops"), tables)
     return _with_upstream(hits, steps)
 
 
 def expand_lineage(hits: DataFrame, tables: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Add every catalog table that the hits read, through at most ``max_hops`` steps if given."""
-    return _with_upstream(hits, shortest_paths(_within(read_edges(tables), tables), max_hops))
+    return _with_upstream(hits, shortest_paths(within_catalog(read_edges(tables), tables), max_hops))
 
 
 def classify_hits(hits: DataFrame, tables: DataFrame) -> DataFrame:
@@ -90,10 +91,6 @@ def retrieve_group_context(
     return expand_lineage(expand_siblings(hits, tables, by="group"), tables)
 
 
-def _within(edges: DataFrame, tables: DataFrame) -> DataFrame:
-    return edges.join(tables.selectExpr("table_name AS dst"), "dst", "left_semi")
-
-
 def _with_upstream(hits: DataFrame, paths: DataFrame) -> DataFrame:
     upstream = hits.selectExpr("request_id", "table_name AS src").join(paths, "src")
     return _merged(hits, upstream.selectExpr("request_id", "dst AS table_name", "'lineage' AS reason", "hops"))

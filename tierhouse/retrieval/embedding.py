@@ -1,67 +1,36 @@
 """Turning texts into vectors."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.text import is_blank
-from tierhouse.functions.vectors import fold_hashes
+from tierhouse.functions.word_hashing import hash_words
 
 DIMENSION = 768
 
-# Maps a column of texts to a column of float vectors, and null to null.
-Encoder = Callable[[Column], Column]
+# Maps a batch of non-blank texts to one vector each. It runs on the executors.
+Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
 
-# Scripts written without spaces: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
-_UNSPACED = (
-    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
-    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
-)
-_MAY_BE_UNSPACED = r"[\x{0E00}-\x{3FFFF}]"
-_WORD_OR_SIGN = rf"[a-z0-9[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]++|[^ \t\r\n]"
-_CHARACTER_PAIR = rf"(?=([{_UNSPACED}]{{2}}))"
 
+def embed_texts(df: DataFrame, text_col: str, dim: int = DIMENSION, encoder: Encoder | None = None) -> DataFrame:
+    """Add each whole text's ``embedding``, null for a blank text. A vector that isn't ``dim`` long fails the job.
 
-def hashing_encoder(dimension: int = DIMENSION) -> Encoder:
-    """The offline encoder: unit vectors of a whole text's hashed words. It matches wording, not meaning.
-
-    Scripts written without spaces count by single characters and pairs of neighbours.
+    The default encoder works offline and matches wording, not meaning.
     """
+    encode = encoder or partial(hash_words, dimension=dim)
 
     @F.arrow_udf("array<float>")
-    def fold(hashes: pa.Array) -> pa.Array:
-        return fold_hashes(hashes, dimension)
-
-    def encode(text: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(text), F.lit(_WORD_OR_SIGN), 0)
-        unspaced = F.when(text.rlike(_MAY_BE_UNSPACED), text).otherwise("")
-        pairs = F.regexp_extract_all(unspaced, F.lit(_CHARACTER_PAIR), 1)
-        return fold(F.transform(F.concat(words, pairs), lambda token: F.xxhash64(token)))
-
-    return encode
-
-
-def model_encoder(encode_batch: Callable[[list[str]], Sequence[Sequence[float]]]) -> Encoder:
-    """An encoder from a function that embeds a list of texts, such as a client of a hosted model."""
-
-    @F.arrow_udf("array<float>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def embed(texts: pa.Array) -> pa.Array:
         present = texts.drop_null().to_pylist()
-        vectors = list(encode_batch(present)) if present else []
-        if len(vectors) != len(present):
-            raise ValueError(f"the encoder returned {len(vectors)} vectors for {len(present)} texts")
+        vectors = encode(present) if present else []
+        if len(vectors) != len(present) or any(len(vector) != dim for vector in vectors):
+            raise ValueError(f"the encoder must return one vector of length {dim} for each text")
         remaining = iter(vectors)
         return pa.array([next(remaining) if text.is_valid else None for text in texts], pa.list_(pa.float32()))
 
-    return encode
-
-
-def embed_texts(df: DataFrame, text_col: str, dim: int = DIMENSION, encoder: Encoder | None = None) -> DataFrame:
-    """Add each text's ``embedding``, null for a blank text. A vector that isn't ``dim`` long fails the job."""
-    text, vector = F.col(text_col), F.col("embedding")
-    encoded = df.withColumn("embedding", (encoder or hashing_encoder(dim))(F.when(~is_blank(text), text)))
-    refusal = F.raise_error(F.lit(f"the encoder must return vectors of length {dim}"))
-    checked = F.when(F.array_size(vector).eqNullSafe(dim), vector.cast("array<float>")).otherwise(refusal)
-    return encoded.withColumn("embedding", F.when(~is_blank(text), checked))
+    text = F.col(text_col)
+    return df.withColumn("embedding", embed(F.when(~is_blank(text), text)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CHECKPOINT_BYTES = 2**40
+MAX_CHECKPOINT_BYTES = 8 * 2**20
 MAX_CONCURRENT_STEPS = 8
 
 SESSION_DEFAULTS = {
@@ -62,9 +62,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor.
 
-    A result that Spark takes to be huge is written as Parquet instead of as a checkpoint. That
-    compresses it if it is huge, and tells Spark its true size if it is not: a checkpoint keeps the
-    old estimate, which every join of a loop multiplies until planning stalls.
+    A small result is checkpointed. Any other is written as Parquet, which compresses it and tells
+    Spark its true size; a checkpoint would keep the old estimate, which every join of a loop
+    multiplies until planning stalls.
     """
     spark = df.sparkSession
     if estimated_bytes(df) <= MAX_CHECKPOINT_BYTES:

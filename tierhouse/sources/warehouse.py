@@ -151,11 +151,12 @@ class Warehouse:
         self.create(model, rows.schema)
         self._insert(model.name, rows, overwrite=False)
 
-    def drop_partitions(self, table: str, values: Iterable[PartitionValue]) -> None:
+    def drop_partitions(self, table: str, values: Sequence[PartitionValue]) -> None:
         """Remove partitions from storage and from the catalog; the others are not touched."""
         for value in values:
             self._empty(table, value)
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {self._clause(table, value)}")
+        if clauses := ", ".join(self._clause(table, value) for value in values):
+            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {clauses}")
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         record = self.record(table)
