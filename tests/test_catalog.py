@@ -8,9 +8,10 @@ import pytest
 from tests.support import assert_matches_sql, data_files, rows, workspace
 from tierhouse.catalog import er_diagrams, scripts
 from tierhouse.catalog.records import bad_files, file_report, read_catalog
+from tierhouse.catalog.statements import render_create_statements
 from tierhouse.catalog.store import CATALOG_TABLE, store_catalog, stored_files, write_catalog
 from tierhouse.plans.metadata import imports, sql
-from tierhouse.plans.metadata.catalog import catalog_read
+from tierhouse.plans.metadata.catalog import catalog_create_statements, catalog_read
 
 
 def stored_documents(warehouse, table) -> dict:
@@ -89,6 +90,7 @@ def test_harvested_records_omit_what_is_empty(spark, warehouse, medium_dir):
     assert {record["source"]["type"] for record in records} == {"mysql"}
     assert {column.get("nullable") for column in columns} == {True, None}
     assert all(column.get("comment") != "" and None not in column.values() for column in columns)
+    assert warehouse.read(imports.HARVEST_SKIPPED).where("problem LIKE 'the database % is unknown'").count() > 0
 
 
 def test_writing_back_keeps_every_field_and_can_be_repeated_in_place(spark, warehouse):
@@ -114,3 +116,37 @@ def test_storing_a_catalog_leaves_nothing_of_the_earlier_one(spark, warehouse):
     for path, name in (("metadata/ods/a.json", "a"), ("metadata/dwd/b.json", "b")):
         stored = store_catalog(warehouse, read_catalog(workspace(spark, {path: {name: {}}})))
     assert rows(stored.select("table_name")) == [("b",)]
+
+
+def test_a_create_statement_yields_the_table_it_describes(spark, warehouse):
+    tricky = "it's \\ ${x}\n{0:否}"
+    columns = [
+        {"name": "id", "type": "smallint(4)", "comment": tricky},
+        {"name": "ID"},
+        {"name": "a`b", "type": "blob"},
+        {},
+    ]
+    records = {"ods_a": {"layer": "ODS", "columns": columns, "description": tricky}, "ods_empty": {}}
+    records["dwd_a_df"] = {"layer": "DWD", "columns": [{"name": "amount", "type": "double"}, {"name": "pur_id"}]}
+    catalog = read_catalog(workspace(spark, {"metadata/a.json": records}))
+    created = {}
+    for name, _, statement in render_create_statements(catalog, warehouse.database).collect():
+        spark.sql(statement)
+        listed = spark.catalog.listColumns(warehouse.sql_name(name))
+        created[name] = [(c.name, c.dataType, c.description, c.isPartition) for c in listed]
+    assert spark.catalog.getTable(warehouse.sql_name("ods_a")).description == tricky
+    assert created == {
+        "ods_a": [("id", "bigint", tricky, False), ("a`b", "string", "a`b", False)],
+        "dwd_a_df": [
+            ("pur_id", "string", "租户标识", False),
+            ("amount", "decimal(30,10)", "amount", False),
+            ("_pt", "date", "业务日期", True),
+        ],
+    }
+
+
+def test_every_create_statement_of_a_workspace_runs(spark, warehouse, medium_dir):
+    statements = catalog_create_statements(spark, medium_dir, warehouse.database).collect()
+    for row in statements:
+        spark.sql(row.statement)
+    assert spark.sql(f"SHOW TABLES IN {warehouse.database}").count() == len(statements) > 200

@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from tests import awkward
-from tests.support import assert_matches_sql, data_files, folder_of, rows
+from tests.support import assert_matches_sql, data_files, folder_of, reopened, rows
+from tierhouse.operators import loading
 from tierhouse.operators.history import with_audit_columns
 from tierhouse.plans.history import orders, sql
 from tierhouse.sources.purchasing import ORDER_EXTRACTS, ORDERS
@@ -47,6 +48,22 @@ def test_a_late_row_rewrites_only_its_own_date(spark, warehouse, folder):
     assert {path.parent.name for path in replaced} == {f"_pt={day}"}
 
 
+def test_a_stop_while_a_date_is_swapped_loses_no_earlier_delivery(spark, warehouse, folder, monkeypatch):
+    def lose_the_dates(warehouse, model, rows, dates):
+        warehouse.drop_partitions(model.name, dates)
+        raise RuntimeError("made-up stop")
+
+    extracts = ORDER_EXTRACTS.read(spark, folder)
+    is_last = extracts.pt == DELIVERIES[-1]
+    orders.load_order_changes(warehouse, extracts.where(~is_last))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up"):
+        patched.setattr(loading, "publish_dates", lose_the_dates)
+        orders.load_order_changes(warehouse, extracts.where(is_last))
+    restarted = reopened(warehouse)
+    orders.load_order_changes(restarted, extracts.where(is_last))
+    assert_matches_sql(restarted.read(orders.ORDER_CHANGES.name), folder, sql.ORDER_INCREMENTS)
+
+
 def test_snapshot_dates_can_be_loaded_in_any_order(spark, warehouse, awkward_dir):
     for day in ("2024-07-14", "2024-07-12", "2024-07-13", "2024-07-12"):
         orders.order_snapshot_load(spark, awkward_dir, warehouse.location, day, day)

@@ -96,6 +96,15 @@ def test_retried_tasks_write_each_row_once(spark, warehouse):
     assert counts(warehouse) == {MONDAY: 200_000}
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(warehouse, publish):
+    extra = publish(MONDAY, 3).limit(1)
+    abandoned = folder_of(warehouse, MODEL.name) / "_temporary/0/task_1_0001_m_000000" / f"_pt={MONDAY}"
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-abandoned.parquet").write_bytes(data_files(warehouse, MODEL.name)[0].read_bytes())
+    warehouse.append(MODEL, extra.withColumn("_pt", F.lit(TUESDAY)))
+    assert counts(warehouse) == {MONDAY: 3, TUESDAY: 1}
+
+
 def test_rows_of_another_date_cannot_overwrite_it(warehouse, publish):
     stray = publish(MONDAY, 3).limit(1)
     with pytest.raises(PySparkException, match="outside the partitions"):

@@ -9,6 +9,7 @@ from tierhouse.functions.general import length_of, or_default
 from tierhouse.functions.numeric import ratio
 from tierhouse.functions.text import is_blank, non_empty, reversed_cardinality
 from tierhouse.operators.joins import join_dimension, spread_join
+from tierhouse.operators.unions import merge_by_key
 from tierhouse.runtime import materialize
 
 _QUALIFIED_COLUMN = r"(?<!\w)\w++\.\w++"
@@ -17,8 +18,23 @@ _QUALIFIED_COLUMN = r"(?<!\w)\w++\.\w++"
 def audit_layering(catalog: DataFrame) -> DataFrame:
     """Reads of unknown tables, of anything but ODS by a wide table, or of anything but DWD or DIM by a report."""
     tables = materialize(catalog.select("table_name", "layer", "reads"))
-    reads = tables.selectExpr("table_name", "layer", "explode(reads) AS upstream_table")
-    reads = join_dimension(reads, tables, {"upstream_table": "table_name"}, {"upstream_layer": "layer"})
+    reads = tables.selectExpr("table_name", "explode(reads) AS upstream_table", "layer")
+    return _banned_reads(reads, tables)
+
+
+def audit_script_layering(script_reads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rules of ``audit_layering`` for load scripts, before they run or reach the catalog.
+
+    A script's layer is the prefix of the table it writes. A table that only another script builds
+    counts as known.
+    """
+    layer = F.upper(F.substring_index("table_name", "_", 1)).alias("layer")
+    reads = materialize(script_reads.select("path", "table_name", "upstream_table", layer))
+    known = merge_by_key([table.select("table_name", "layer") for table in (catalog, reads)], ["table_name"])
+    return _banned_reads(reads, known)
+
+
+def _banned_reads(reads: DataFrame, tables: DataFrame) -> DataFrame:
     upstream, is_report = F.col("upstream_layer"), F.col("layer").isin(*rules.REPORT_LAYERS)
     violation = (
         F.when(upstream.isNull(), "missing_upstream")
@@ -26,8 +42,8 @@ def audit_layering(catalog: DataFrame) -> DataFrame:
         .when(is_report & (upstream == rules.LANDED_LAYER), "report_on_ods")
         .when(is_report & ~upstream.isin(*rules.REPORT_INPUT_LAYERS), "report_not_on_wide")
     )
-    checked = reads.select("table_name", "upstream_table", "layer", "upstream_layer", violation.alias("violation"))
-    return checked.where("violation IS NOT NULL")
+    layered = join_dimension(reads, tables, {"upstream_table": "table_name"}, {"upstream_layer": "layer"})
+    return layered.withColumn("violation", violation).where("violation IS NOT NULL")
 
 
 def audit_groups(catalog: DataFrame) -> DataFrame:

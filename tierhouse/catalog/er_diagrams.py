@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.catalog.records import DEFAULT_CARDINALITY, json_files
+from tierhouse.catalog.records import DEFAULT_CARDINALITY, NOT_AN_OBJECT, json_files
 from tierhouse.catalog.store import filed_under
 from tierhouse.conventions import LANDED_LAYER
 from tierhouse.functions.general import length_of, or_default
@@ -28,7 +28,7 @@ def read_exports(files: DataFrame) -> DataFrame:
     )
     database, content = F.col("document.data.dbName"), F.col("document.data.umlContent")
     problem = (
-        F.when(F.col("document").isNull(), "the file is not one complete JSON object")
+        F.when(F.col("document").isNull(), NOT_AN_OBJECT)
         .when(or_default(database) == "", "the export names no database")
         .when(length_of(content.tables) == 0, "the export lists no table")
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.catalog.records import json_files, read_catalog
+from tierhouse.catalog.records import NOT_AN_OBJECT, json_files, order_key, read_catalog
 from tierhouse.catalog.store import filed_under
-from tierhouse.functions.general import length_of, or_default
-from tierhouse.functions.json_text import parse_object
+from tierhouse.functions.general import length_of
+from tierhouse.functions.json_text import is_object, parse_object
 from tierhouse.functions.text import landed_name_of, non_empty
 from tierhouse.operators.landing import EXISTING, NEW
 from tierhouse.runtime import materialize
@@ -27,6 +27,15 @@ def read_selection(files: DataFrame) -> DataFrame:
     )
 
 
+def unusable_selections(files: DataFrame, info_columns: DataFrame) -> DataFrame:
+    """``(path, problem)`` for each damaged configuration file and each database that the listing lacks."""
+    configs = json_files(files, CONFIG_FOLDER)
+    damaged = configs.where(~is_object(F.col("content"))).select("path", F.lit(NOT_AN_OBJECT).alias("problem"))
+    named = configs.select("path", F.inline(parse_object(F.col("content"), CONFIG_SCHEMA).databases))
+    unknown = named.join(info_columns.selectExpr("table_schema AS name").distinct(), "name", "left_anti")
+    return damaged.union(unknown.select("path", F.format_string("the database %s is unknown", "name")))
+
+
 def _by_source(info_columns: DataFrame) -> DataFrame:
     return info_columns.withColumnsRenamed({"table_schema": "source_db", "table_name": "source_table"})
 
@@ -122,7 +131,6 @@ def landing_plan(files: DataFrame) -> DataFrame:
     """For each described source table: whether it is landed, what to extract, and how to order it."""
     landed = read_catalog(files, LANDED_FOLDER).select("table_name", non_empty("columns.name").alias("landed"))
     names = non_empty("columns.name")
-    keys = non_empty(F.filter("columns", lambda column: column.primary_key | column.is_primary)["name"])
     missing = F.filter(names, lambda name: ~F.array_contains("landed", name))
     is_landed = F.col("landed").isNotNull()
     return (
@@ -134,7 +142,7 @@ def landing_plan(files: DataFrame) -> DataFrame:
             F.col("declared_db").alias("source_db"),
             F.col("declared_table").alias("source_table"),
             F.array_join(names, ",").alias("column_list"),
-            or_default(F.nullif(F.array_join(keys, ","), F.lit("")), "id").alias("order_key"),
+            order_key().alias("order_key"),
             F.when(is_landed, F.array_join(missing, ",")).alias("missing_columns"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierhouse.conventions import DEFAULT_GROUP_ID, STANDARD_NAME_OF, TYPE_WORD, UNKNOWN_LAYER
 from tierhouse.functions.general import length_of, look_up, once, or_default
 from tierhouse.functions.json_text import is_object, parse_document
-from tierhouse.functions.text import is_blank
+from tierhouse.functions.text import is_blank, non_empty
 from tierhouse.sources.workspace import LANDED_FOLDER, METADATA_FOLDER, SOURCE_FOLDER
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ RECORD_SCHEMA = """
 DEFAULT_COLUMN_TYPE = "String"
 DEFAULT_CARDINALITY = "1:n"
 CODE_LIST = r"\{([^}]*)\}"
+NOT_AN_OBJECT = "the file is not one complete JSON object"
 _LOGGED_PROBLEMS = 50
 
 
@@ -58,7 +59,7 @@ def _problem(content: Column) -> Column:
     return (
         F.when(is_blank(content), "the file is empty")
         .when(is_object(content), "a table's record is not a JSON object")
-        .otherwise("the file is not one complete JSON object")
+        .otherwise(NOT_AN_OBJECT)
     )
 
 
@@ -160,6 +161,16 @@ def list_columns(catalog: DataFrame) -> DataFrame:
     )
 
 
+def key_columns() -> Column:
+    """The names of a record's primary-key columns, in either dialect."""
+    return non_empty(F.expr("filter(columns, c -> c.primary_key OR c.is_primary).name"))
+
+
+def order_key() -> Column:
+    """What a landed table is ordered by: its primary-key columns between commas, or ``id`` if it declares none."""
+    return or_default(F.nullif(F.array_join(key_columns(), ","), F.lit("")), "id")
+
+
 def warehouse_type(source_type: Column) -> Column:
     """The standard type for a declared one such as ``varchar(64)``; null if there is none."""
     return look_up(F.upper(F.regexp_extract(source_type, TYPE_WORD, 0)), STANDARD_NAME_OF)

@@ -40,6 +40,7 @@ STANDARD_TYPES = {
     "String": T.StringType(),
     "DateTime": T.TimestampNTZType(),
 }
+SQL_TYPES = {name: kind.simpleString().upper() for name, kind in STANDARD_TYPES.items()}
 
 # The declared source types that each standard type stands for.
 SOURCE_TYPES = {

@@ -1,25 +1,35 @@
 """Drafting, recording and building the tables of report requests."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierhouse.catalog.store import store_catalog
-from tierhouse.conventions import LANDED_LAYER, STANDARD_TYPES, WIDE_LAYERS, Day, as_date, standard_type_name
+from tierhouse.conventions import (
+    LANDED_LAYER,
+    STANDARD_TYPES,
+    WIDE_LAYERS,
+    WIDE_PREFIXES,
+    Day,
+    as_date,
+    standard_type_name,
+)
 from tierhouse.drafting.parts import DATE_PARAMETER, PART_COLUMNS, SOURCE_COLUMN, assemble
 from tierhouse.drafting.reports import report_parts
 from tierhouse.drafting.subjects import find_subjects, read_wording, source_links, source_tables
 from tierhouse.drafting.wide import assign_wide_tables, wide_parts
+from tierhouse.functions.text import starts_with_any
 from tierhouse.operators.landing import EXISTING, NEW, landed_model
 from tierhouse.operators.loading import publish_table
 from tierhouse.operators.projection import conform_types
 from tierhouse.operators.unions import union_group
 from tierhouse.retrieval.search import HITS_PER_ENTITY, entity_queries, knn_search
-from tierhouse.runtime import materialize, run_together
+from tierhouse.runtime import MAX_CONCURRENT_STEPS, materialize, run_together
 from tierhouse.sources.declared import SourceTable
 from tierhouse.sources.endpoints import Source
 from tierhouse.sources.model import Join, Model
@@ -107,21 +117,32 @@ def build_plan(warehouse: Warehouse, plan: LayerPlan, databases: Mapping[str, So
     """Build, layer by layer, every planned table whose sources are in ``databases``; return their row counts.
 
     Landed tables are left as they are if they exist. A hand-made table is never changed, and
-    nothing is built on it. Only one table's description is fetched at a time.
+    nothing is built on it.
     """
     built: dict[str, int] = {}
-    for source in plan.sources.where(F.col("source_db").isin(*databases)).toLocalIterator():
+
+    def land(source: Row) -> int:
         if not warehouse.is_loaded(source.table_name):
             table = _declared(source)
             rows = databases[source.source_db].read(warehouse.spark, table)
             warehouse.replace(landed_model(source.table_name, table), conform_types(rows))
-        built[source.table_name] = warehouse.read(source.table_name).count()
-    if not built:
-        return built
-    wide_tables_first = F.col("table_name").rlike("^(dws|ads)_")
-    for draft in plan.models.where("NOT hand_made").orderBy(wide_tables_first).toLocalIterator():
-        if all(name in built for name in draft.reads):
-            built[draft.table_name] = _build_model(warehouse, draft, bizdate).count()
+        return warehouse.read(source.table_name).count()
+
+    def load(draft: Row) -> int | None:
+        return _build_model(warehouse, draft, bizdate).count() if built.keys() >= set(draft.reads) else None
+
+    def build_layer(descriptions: DataFrame, build: Callable[[Row], int | None]) -> None:
+        """Fetch and build only a few tables at a time."""
+        waiting = descriptions.toLocalIterator()
+        while batch := list(islice(waiting, MAX_CONCURRENT_STEPS)):
+            counts = run_together(warehouse.spark, [partial(build, row) for row in batch])
+            built.update({row.table_name: count for row, count in zip(batch, counts) if count is not None})
+
+    build_layer(plan.sources.where(F.col("source_db").isin(*databases)), land)
+    if built:
+        drafts, is_wide = plan.models.where("NOT hand_made"), starts_with_any(F.col("table_name"), *WIDE_PREFIXES)
+        build_layer(drafts.where(is_wide), load)
+        build_layer(drafts.where(~is_wide), load)
     return built
 
 

@@ -21,8 +21,6 @@ DATE_PARAMETER = "${bizdate}"
 DECIMAL = "Decimal(30,10)"
 PART_COLUMNS = ("table_name", "part", "group", "summary", "lineage", "cells", "clauses")
 
-_SQL_TYPES = {name: kind.simpleString().upper() for name, kind in rules.STANDARD_TYPES.items()}
-
 Value = Column | str
 
 
@@ -118,7 +116,7 @@ def _with_agreed_columns(tables: DataFrame) -> DataFrame:
 def _script(part: Column, layer: Column) -> Column:
     def item(column: Column) -> Column:
         agreed = F.col("types")[column["name"]]
-        cast = F.format_string("CAST(%s AS %s)", column.expression, look_up(agreed, _SQL_TYPES))
+        cast = F.format_string("CAST(%s AS %s)", column.expression, look_up(agreed, rules.SQL_TYPES))
         value = F.when(column.type == agreed, column.expression).otherwise(cast)
         return F.concat_ws(" AS ", F.nullif(value, column["name"]), column["name"])
 

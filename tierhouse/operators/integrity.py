@@ -1,6 +1,8 @@
-"""Checks of declared joins against the real rows."""
+"""Checks of declared joins and code lists against the real rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Hashable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.conventions import DELETED_FLAG
@@ -58,3 +60,14 @@ def audit_link(
         .select("child_id", violation.alias("violation"), "parent_id", "child_tenant", "parent_tenant")
         .where(F.col("violation").isNotNull())
     )
+
+
+def audit_codes(df: DataFrame, labels: Mapping[str, Mapping[Hashable, str]]) -> DataFrame:
+    """The values of coded columns, null included, that have no label and would be decoded as unknown."""
+
+    def cell(name: str) -> Column:
+        is_unlisted = F.col(name).isNull() | ~F.col(name).isin(*labels[name])
+        return F.when(is_unlisted, F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("code")))
+
+    unlisted = df.select(F.inline(F.array_compact(F.array(*map(cell, labels)))))
+    return unlisted.groupBy("column_name", "code").agg(F.count("*").alias("row_count"))

@@ -61,12 +61,15 @@ def null_salted_join(
     into its share of ``buckets`` parts, and only its right rows are repeated for each part. Rows are
     dealt by a hash of ``row_key`` (by default ``id``, or else the whole row), so a retried task
     deals the same way. Frequent keys are found in a sample of ``keys_from``, a cheaper table with
-    the same keys as ``left``, if given. Adaptive execution can still split any that it misses.
+    the same keys as ``left``, if given. Adaptive execution can still split any that it misses. A
+    join on ``row_key`` itself is even as it is and gets no salt.
     """
     keys = _checked_keys(left, right, on, how)
-    row_key = row_key or ("id" if "id" in left.columns else None)
+    if row_key in keys:
+        return _join(left, right, keys, how)
+    row_key = row_key or ("id" if "id" in left.columns and "id" not in keys else None)
     buckets = buckets or PARTS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = {} if row_key in keys else _frequent_hashes(left if keys_from is None else keys_from, list(keys))
+    shares = _frequent_hashes(left if keys_from is None else keys_from, list(keys))
     parts = {key_hash: math.ceil(share * buckets) for key_hash, share in shares.items()}
 
     row_hash = F.xxhash64(*([row_key] if row_key else left.columns))

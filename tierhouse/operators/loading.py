@@ -85,13 +85,33 @@ def load_increment(
     _require_suffix(model, INCREMENT_SUFFIX)
     dated = conform_types(with_standard_columns(changes, F.to_date(change_col)))
     dated = dated.where(F.col(PARTITION_COLUMN).between(as_date(first), as_date(last)))
-    touched = sorted(row[0] for row in dated.select(PARTITION_COLUMN).distinct().collect())
     check_model(model, dated.columns)
-    if not warehouse.create(model, dated.schema):
-        dated = union_group([dated, warehouse.scan_dates(model.name, touched)])
-    if touched:
-        publish_dates(warehouse, model, latest_per_key(dated, [PARTITION_COLUMN, *keys], order_by), touched)
-    return touched
+    warehouse.create(model, dated.schema)
+    touched = {row[0] for row in dated.select(PARTITION_COLUMN).distinct().collect()}
+
+    backup = Model(f"tmp_{model.name}_backup", f"{model.comment}（改写前的副本）", model.comments)
+    saved = _back_up(warehouse, model, backup, touched)
+    dates = sorted(touched.union(saved))
+    if saved:
+        dated = union_group([dated, *(warehouse.scan_dates(table.name, saved) for table in (model, backup))])
+    if dates:
+        publish_dates(warehouse, model, latest_per_key(dated, [PARTITION_COLUMN, *keys], order_by), dates)
+    warehouse.drop_partitions(backup.name, saved)
+    return dates
+
+
+def _back_up(warehouse: Warehouse, model: Model, backup: Model, dates: set[date]) -> list[date]:
+    """Copy stored dates that are about to be rewritten from themselves; return all dates that have a copy.
+
+    A stop while a date is being swapped would otherwise lose the rows of earlier deliveries. A copy
+    that such a stop left behind is kept, and so finds its way back.
+    """
+    copies = map(as_date, warehouse.partitions(backup.name) if warehouse.exists(backup.name) else [])
+    left_behind = {day for day in copies if warehouse.is_loaded(backup.name, day)}
+    due = sorted(day for day in dates - left_behind if warehouse.is_loaded(model.name, day))
+    if due:
+        warehouse.overwrite_partitions(backup, warehouse.scan_dates(model.name, due), due)
+    return sorted(left_behind.union(due))
 
 
 def expire_partitions(warehouse: Warehouse, table: str, as_of: Day, days: int = RETENTION_DAYS) -> list[date]:

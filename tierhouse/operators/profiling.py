@@ -13,7 +13,7 @@ _DIGITS_OF_A_DOUBLE = 15
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> dict[str, list]:
-    """Per column, at most ``1 / share`` non-null values that include all holding more than that share."""
+    """Per column, at most ``1 / share`` non-null values that include all holding that share."""
     candidates = df.stat.freqItems(list(columns), support=share).first()
     return {name: [value for value in values if value is not None] for name, values in zip(columns, candidates)}
 
@@ -24,7 +24,7 @@ def hot_keys(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> Data
     One pass finds a bounded list of candidates and a second counts only those, so no shuffle
     carries the columns' other values. The columns must have a common type.
     """
-    candidates = frequent_values(df, columns, share / 2)
+    candidates = frequent_values(df, columns, share)
 
     def cell(name: str) -> Column:
         listed = F.col(name).isNull() | F.col(name).isin(candidates[name])

@@ -14,6 +14,7 @@ __all__ = [
     "convention_violations",
     "group_violations",
     "layering_violations",
+    "script_layering_violations",
     "script_smells",
 ]
 
@@ -49,6 +50,12 @@ def broken_relations(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.audit_relations(load_catalog(spark, source_dir))
 
 
+def script_layering_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load scripts that read an invented table or skip a layer, found before they run."""
+    reads = scripts.table_lineage(scripts.read_scripts(read_workspace(spark, source_dir)))
+    return audits.audit_script_layering(reads, load_catalog(spark, source_dir))
+
+
 def script_smells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load scripts that select all columns, join without a condition, skip the date filter or use non-ASCII names."""
     return scripts.audit_scripts(scripts.read_scripts(read_workspace(spark, source_dir)))

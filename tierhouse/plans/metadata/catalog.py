@@ -5,12 +5,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.catalog import harvest, records, rendering
+from tierhouse.catalog import harvest, records, rendering, statements
 from tierhouse.functions.general import length_of
 from tierhouse.sources.workspace import COLUMN_LISTING, read_workspace
 
 __all__ = [
     "catalog_columns",
+    "catalog_create_statements",
     "catalog_dictionary",
     "catalog_digest",
     "catalog_enum_codes",
@@ -77,6 +78,11 @@ def catalog_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     return rendering.render_digest(load_catalog(spark, source_dir)).select("table_name", "digest")
 
 
+def catalog_create_statements(spark: SparkSession, source_dir: str, database: str = "dw") -> DataFrame:
+    """The statement that creates each described table in Spark, with standard types and full comments."""
+    return statements.render_create_statements(load_catalog(spark, source_dir), database)
+
+
 def catalog_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The changes on the source servers that the catalog hasn't seen and that would break a sync job."""
     return harvest.schema_drift(load_catalog(spark, source_dir), COLUMN_LISTING.read(spark, source_dir))

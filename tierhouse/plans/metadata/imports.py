@@ -20,6 +20,7 @@ __all__ = ["catalog_write_back", "er_import_relations", "er_import_tables", "har
 ER_CATALOG = "meta_er_catalog"
 ER_SKIPPED = "meta_er_skipped"
 HARVESTED_CATALOG = "meta_harvested_catalog"
+HARVEST_SKIPPED = "meta_harvest_skipped"
 
 ER_RELATIONS = Model(
     "meta_er_relation",
@@ -78,9 +79,13 @@ def er_import_relations(spark: SparkSession, source_dir: str, location: str | No
 
 def harvest_source_catalog(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Store a record for each configured table of the servers' column listing, and list the stored columns."""
-    selection = harvest.read_selection(read_workspace(spark, source_dir))
-    harvested = harvest.harvest_catalog(COLUMN_LISTING.read(spark, source_dir), selection)
-    return _by_column(store_catalog(Warehouse(spark, location), harvested, HARVESTED_CATALOG)).selectExpr(
+    warehouse = Warehouse(spark, location)
+    files, listing = read_workspace(spark, source_dir), COLUMN_LISTING.read(spark, source_dir)
+    harvested = harvest.harvest_catalog(listing, harvest.read_selection(files))
+    store = partial(store_catalog, warehouse, harvested, HARVESTED_CATALOG)
+    report = partial(store_problems, warehouse, harvest.unusable_selections(files, listing), HARVEST_SKIPPED)
+    stored, _ = run_together(spark, [store, report])
+    return _by_column(stored).selectExpr(
         "table_name",
         "position",
         "source_db",

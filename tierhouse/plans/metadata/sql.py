@@ -360,17 +360,29 @@ WHERE m.table_name[:4] IN ('dwd_', 'dwm_') AND starts_with(s.path, 'metadata/sou
 QUALIFY r.upstream IS NOT NULL OR NOT narrowed
 """
 
+_BANNED_READ = """CASE WHEN u.layer IS NULL THEN 'missing_upstream'
+    WHEN t.layer IN ('DWD', 'DWM') AND u.layer != 'ODS' THEN 'wide_not_on_ods'
+    WHEN t.layer IN ('DWS', 'ADS') AND u.layer = 'ODS' THEN 'report_on_ods'
+    WHEN t.layer IN ('DWS', 'ADS') AND u.layer NOT IN ('DWD', 'DWM', 'DIM') THEN 'report_not_on_wide' END"""
+
 LAYERING_VIOLATIONS = f"""{WITH_CATALOG}
-SELECT t.table_name, upstream AS upstream_table, t.layer, u.layer AS upstream_layer,
-       CASE WHEN u.layer IS NULL THEN 'missing_upstream'
-            WHEN t.layer IN ('DWD', 'DWM') AND u.layer != 'ODS' THEN 'wide_not_on_ods'
-            WHEN t.layer IN ('DWS', 'ADS') AND u.layer = 'ODS' THEN 'report_on_ods'
-            WHEN t.layer IN ('DWS', 'ADS') AND u.layer NOT IN ('DWD', 'DWM', 'DIM') THEN 'report_not_on_wide'
-       END AS violation
+SELECT t.table_name, upstream AS upstream_table, t.layer, u.layer AS upstream_layer, {_BANNED_READ} AS violation
 FROM reads JOIN catalog t USING (table_name) LEFT JOIN catalog u ON u.table_name = upstream
 WHERE violation IS NOT NULL
 """
 
+SCRIPT_LAYERING_VIOLATIONS = f"""{WITH_CATALOG}{_SCRIPTS}, script_reads AS (
+    SELECT DISTINCT path, table_name, unnest(upstream) AS upstream_table,
+           upper(string_split(table_name, '_')[1]) AS layer
+    FROM script_tables
+), known AS (
+    SELECT table_name, layer FROM script_reads
+    UNION SELECT table_name, layer FROM catalog ANTI JOIN script_reads USING (table_name)
+)
+SELECT t.*, u.layer AS upstream_layer, {_BANNED_READ} AS violation
+FROM script_reads t LEFT JOIN known u ON u.table_name = upstream_table WHERE violation IS NOT NULL
+"""
+
 GROUP_VIOLATIONS = f"""{WITH_CATALOG}, memberships(violation, subject, member) AS (
     SELECT 'mixed_groups', w.table_name, u.group_id
     FROM reads JOIN catalog w USING (table_name) JOIN catalog u ON u.table_name = upstream

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.conventions import TENANT_COLUMN
 from tierhouse.functions.numeric import month_of
-from tierhouse.operators.integrity import audit_join, audit_link
+from tierhouse.operators.integrity import audit_codes, audit_join, audit_link
 from tierhouse.operators.profiling import estimate_distinct, estimate_quantiles, hot_keys
+from tierhouse.operators.projection import drop_deleted
 from tierhouse.operators.unions import union_group
 from tierhouse.plans.reports.summaries import priced_lines
 from tierhouse.sources import purchasing
@@ -19,6 +20,7 @@ __all__ = [
     "approx_line_amount_quantiles",
     "audit_join_cardinality",
     "audit_tenant_isolation",
+    "audit_unlisted_codes",
 ]
 
 CHECKED_JOINS = {
@@ -65,6 +67,18 @@ def audit_tenant_isolation(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_group(findings)
 
 
+def audit_unlisted_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status codes of live rows that the label lists miss, so that reports would show them as unknown."""
+    findings = [
+        audit_codes(drop_deleted(table.read(spark, source_dir)), table.labels).selectExpr(
+            f"'{name}' AS table_name", "*"
+        )
+        for name, table in purchasing.TABLES.items()
+        if table.labels
+    ]
+    return union_group(findings)
+
+
 def approx_hot_join_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The key values of order lines, null included, that hold 1% of the rows or more and so need salting."""
     return hot_keys(ORDER_LINES.read(spark, source_dir), PROFILED_KEYS)

@@ -52,3 +52,22 @@ WITH cells AS (
 SELECT key_column, key_value, count(*) AS row_estimate, (SELECT count(*) FROM po_order_item) AS total_rows
 FROM cells GROUP BY key_column, key_value HAVING 100 * count(*) >= (SELECT count(*) FROM po_order_item)
 """
+
+_UNLISTED = """
+SELECT '{table}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS code, count(*) AS row_count
+FROM {table} WHERE is_deleted = 0 AND ({column} IN ({listed})) IS NOT TRUE GROUP BY {column}
+"""
+_STATUSES = "'DRAFT', 'NEW', 'CONFIRMED', 'PROCESSED', 'DONE', 'CANCEL', 'REJECTED'"
+
+UNLISTED_CODES = "UNION ALL".join(
+    _UNLISTED.format(table=table, column=column, listed=listed)
+    for table, column, listed in (
+        ("po_order", "status", _STATUSES),
+        ("po_order", "send_status", "0, 1, 2"),
+        ("po_order", "receive_status", "0, 1, 2, 3"),
+        ("po_order", "audit_status", "0, 1, 2, 3, 4"),
+        ("po_order_item", "status", _STATUSES),
+        ("shipments", "receive_status", "0, 1, 2"),
+        ("shipments_item", "receive_status", "0, 1, 2"),
+    )
+)

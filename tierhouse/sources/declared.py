@@ -6,9 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.runtime import estimated_bytes
+from tierhouse.sources.folder import Folder
 
 MEGABYTE = 2**20
-TINY_TABLE_BYTES = MEGABYTE
+# A task of less compressed input than this costs more to start than it saves.
+SPREAD_BYTES = MEGABYTE // 4
 
 
 @dataclass(frozen=True)
@@ -73,12 +75,14 @@ class SourceTable:
         as it is and is not shuffled, and neither is a tiny one.
         """
         rows, cores = self.read(spark, folder), spark.sparkContext.defaultParallelism
-        if TINY_TABLE_BYTES < estimated_bytes(rows) < cores * self.split_bytes:
-            return rows.repartition(cores, self.key)
+        size = estimated_bytes(rows)
+        if 4 * SPREAD_BYTES < size < cores * self.split_bytes:
+            return rows.repartition(min(cores, size // SPREAD_BYTES), self.key)
         return rows
 
     def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
         """The table's files as a stream, in the order in which they arrive."""
         reader = spark.readStream.schema(self.ddl).option("maxFilesPerTrigger", files_per_batch)
-        # As a glob pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{folder}/{{{self.name}.parquet}}")
+        name = f"{self.name}.parquet"
+        # A stream accepts a single file only in the form of a glob pattern.
+        return reader.parquet(f"{folder}/{{{name}}}" if Folder(spark, folder).is_file(name) else f"{folder}/{name}")

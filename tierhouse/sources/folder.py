@@ -28,6 +28,10 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
+
     def modified_at(self, path: str) -> int | None:
         """When the file was written, in milliseconds; None if it is absent."""
         if not self.exists(path):

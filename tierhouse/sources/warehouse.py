@@ -13,6 +13,7 @@ folders are the warehouse's own. Stored rows are only ever replaced through Spar
 
 import hashlib
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 from urllib.parse import unquote
@@ -28,6 +29,7 @@ from tierhouse.sources.model import Model
 from tierhouse.sources.workspace import METADATA_FOLDER, read_file_tree
 
 LOAD_MARKER = "_LOADED"
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 PartitionValue = date | int | str
 
@@ -149,7 +151,11 @@ class Warehouse:
     def append(self, model: Model, rows: DataFrame) -> None:
         """Add rows to whatever the table holds."""
         self.create(model, rows.schema)
-        self._insert(model.name, rows, overwrite=False)
+        # Hadoop commits every finished task that it finds under the attempt's id, also those that a
+        # killed job left behind. An id of its own keeps this job from adding their rows to the table.
+        writer = self._arranged(model.name, rows).write.option(_ATTEMPT_SETTING, 1 + secrets.randbelow(2**30))
+        writer.save(self._folder.uri(model.name), model.format, "append", model.partition_by)
+        self._sync_partitions(model.name)
 
     def drop_partitions(self, table: str, values: Sequence[PartitionValue]) -> None:
         """Remove partitions from storage and from the catalog; the others are not touched."""
@@ -158,17 +164,17 @@ class Warehouse:
         if clauses := ", ".join(self._clause(table, value) for value in values):
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {clauses}")
 
-    def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
+    def _arranged(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows in the table's column order, and in its sort order within each task."""
         record = self.record(table)
         order = [column for column in (record["partition_by"], *record["order_by"]) if column]
         by_position = rows.selectExpr(*map(_name, self.spark.table(self.sql_name(table)).columns))
-        ordered = by_position.sortWithinPartitions(*order) if order else by_position
-        ordered.write.insertInto(self.sql_name(table), overwrite=overwrite)
+        return by_position.sortWithinPartitions(*order) if order else by_position
 
     def _swap_in(self, table: str, rows: DataFrame, values: Sequence[PartitionValue]) -> list[PartitionValue]:
         """Overwrite the partitions that ``rows`` fall in; return those of ``values`` that kept old files."""
         old_files = {value: self._first_file(table, value) for value in values}
-        self._insert(table, rows, overwrite=True)
+        self._arranged(table, rows).write.insertInto(self.sql_name(table), overwrite=True)
         return [value for value, old in old_files.items() if old and old == self._first_file(table, value)]
 
     def _first_file(self, table: str, value: PartitionValue) -> str | None:
@@ -208,7 +214,10 @@ class Warehouse:
         known = self.spark.table(self.sql_name(table)).columns
         if added := [column for column in record["columns"] if column["name"] not in known]:
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({_definitions(added)})")
-        if record["partition_by"] and self._folder.exists(table):
+        self._sync_partitions(table)
+
+    def _sync_partitions(self, table: str) -> None:
+        if self.record(table)["partition_by"] and self._folder.exists(table):
             self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name(table)} SYNC PARTITIONS")
 
 
