@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
+        # The tables are tiny, so quick compilation matters more than fast compiled code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")

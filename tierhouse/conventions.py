@@ -71,9 +71,14 @@ def landed_name(database: str, table: str) -> str:
     return f"ods_{database}_{table}"
 
 
+def is_snake_case(name: str) -> bool:
+    """Whether a name is a lower-case ASCII letter followed by such letters, digits and underscores."""
+    return re.fullmatch(SNAKE_CASE, name) is not None
+
+
 def is_valid_column_name(name: str) -> bool:
     """Whether a warehouse column may be called ``name``."""
-    return name == PARTITION_COLUMN or re.fullmatch(SNAKE_CASE, name) is not None
+    return name == PARTITION_COLUMN or is_snake_case(name)
 
 
 def as_date(day: Day | None) -> date:

@@ -5,7 +5,8 @@ All requests are handled together, as joins between the requests and the catalog
 1. ``subjects`` reads each request's kind from its wording and finds the source tables it is about.
 2. ``wide`` drafts, per business group, the one wide table that stacks those subjects.
 3. ``reports`` drafts a detail, summary or top-N report on the wide tables.
-4. ``delivery`` stores the drafts, and builds those whose source databases can be reached.
+4. ``layers`` runs these steps and stores the drafts, which ``parts`` puts together.
+5. ``building`` loads the tables whose source databases can be reached.
 
 A draft is a catalog record and plain ``SELECT`` scripts, which people can review before they run.
 """

@@ -30,6 +30,11 @@ def cell(name: Value, kind: Value, comment: Value, expression: Value) -> Column:
     return F.struct(*(F.lit(value).alias(field) for field, value in values.items()))
 
 
+def cast_to(expression: Column, kind: Column) -> Column:
+    """The text of a cast to a standard type."""
+    return F.format_string("CAST(%s AS %s)", expression, look_up(kind, rules.SQL_TYPES))
+
+
 def leading_cells(tenant: Value = rules.TENANT_COLUMN, source: Value = SOURCE_COLUMN) -> Column:
     """The cells that every part starts with: business date, tenant, and the source table of the row."""
     day, owner = rules.LEADING_COLUMNS
@@ -116,8 +121,7 @@ def _with_agreed_columns(tables: DataFrame) -> DataFrame:
 def _script(part: Column, layer: Column) -> Column:
     def item(column: Column) -> Column:
         agreed = F.col("types")[column["name"]]
-        cast = F.format_string("CAST(%s AS %s)", column.expression, look_up(agreed, rules.SQL_TYPES))
-        value = F.when(column.type == agreed, column.expression).otherwise(cast)
+        value = F.when(column.type == agreed, column.expression).otherwise(cast_to(column.expression, agreed))
         return F.concat_ws(" AS ", F.nullif(value, column["name"]), column["name"])
 
     path = F.format_string(f"{SCRIPT_FOLDER}%s/%s/%s.sql", layer, part.part, "table_name")

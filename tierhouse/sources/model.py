@@ -1,6 +1,5 @@
 """What a warehouse table is called, means and reads. Its columns come from the query that fills it."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -9,9 +8,9 @@ from pyspark.sql import types as T
 from tierhouse.conventions import (
     LEADING_COMMENTS,
     PARTITION_COLUMN,
-    SNAKE_CASE,
     STANDARD_TYPES,
     TENANT_COLUMN,
+    is_snake_case,
     layer_of,
 )
 
@@ -45,7 +44,7 @@ class Model:
     format: str = "parquet"
 
     def __post_init__(self):
-        if not re.fullmatch(SNAKE_CASE, self.name):
+        if not is_snake_case(self.name):
             raise ValueError(f"table name {self.name!r} is not ASCII snake_case")
         if not self.comment.strip():
             raise ValueError(f"table {self.name} has no comment")

@@ -14,9 +14,9 @@ folders are the warehouse's own. Stored rows are only ever replaced through Spar
 import hashlib
 import json
 import secrets
+import threading
 from collections.abc import Iterable, Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from tierhouse.sources.workspace import METADATA_FOLDER, read_file_tree
 LOAD_MARKER = "_LOADED"
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
+# A business date, a number or a plain word.
 PartitionValue = date | int | str
 
 
@@ -41,6 +42,7 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, location or scratch_folder(spark, "warehouse"))
         self._records: dict[str, dict] = {}
+        self._attaching = threading.RLock()
         self.location = self._folder.location
         self.database = database or f"tierhouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} LOCATION {_text(self.location)}")
@@ -51,9 +53,10 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table is defined, loaded or not. One from an earlier session is registered here."""
-        if table not in self._records and self._folder.exists(_record_path(table)):
-            self._reattach(table, json.loads(self._folder.read_text(_record_path(table)))[table])
-        return table in self._records
+        with self._attaching:
+            if table not in self._records and self._folder.exists(_record_path(table)):
+                self._reattach(table, json.loads(self._folder.read_text(_record_path(table)))[table])
+            return table in self._records
 
     def record(self, table: str) -> dict:
         """The table's catalog record."""
@@ -109,7 +112,7 @@ class Warehouse:
         """The table's partition values, from the catalog."""
         self.record(table)
         listing = self.spark.sql(f"SHOW PARTITIONS {self.sql_name(table)}").collect()
-        return [unquote(row.partition.partition("=")[2]) for row in listing]
+        return [row.partition.partition("=")[2] for row in listing]
 
     def loaded_at(self, table: str, partition: PartitionValue | None = None) -> int | None:
         """When a load of the partition, or of the whole table, last finished; None if none did."""
