@@ -1,6 +1,8 @@
 """Reading, importing and storing catalogs. The damaged documents are made up for the tests."""
 
+import contextlib
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from tierhouse.catalog import er_diagrams, scripts
 from tierhouse.catalog.records import bad_files, file_report, read_catalog
 from tierhouse.catalog.statements import render_create_statements
 from tierhouse.catalog.store import CATALOG_TABLE, store_catalog, stored_files, write_catalog
+from tierhouse.functions.json_text import is_object
 from tierhouse.plans.metadata import imports, sql
 from tierhouse.plans.metadata.catalog import catalog_create_statements, catalog_read
 
@@ -35,6 +38,28 @@ def test_only_strict_json_loads(spark, text):
     assert bad_files(files).count() == 1
 
 
+def test_randomly_damaged_documents_are_judged_as_a_strict_parser_judges_them(spark):
+    draw = random.Random(0)
+    sound = '{"a": {"x": [1, {"y": "z"}, -2.5e1], "n": null}, "b": {"t": true}, "c": {}}'
+    texts = set()
+    for _ in range(30_000):
+        text = sound
+        for _ in range(draw.randrange(1, 4)):
+            at = draw.randrange(len(text) + 1)
+            text = text[:at] + draw.choice(["", *'{}[]",:\\ \n0ex']) + text[at + draw.choice([0, 1, 1, 8]) :]
+        texts.add(text)
+
+    def parsed(text):
+        with contextlib.suppress(ValueError):
+            return json.loads(text)
+
+    objects = {text for text in texts if isinstance(parsed(text), dict)}
+    good = {text for text in objects if all(isinstance(value, dict) for value in parsed(text).values())}
+    files = workspace(spark, {f"metadata/{text}.json": text for text in texts})
+    assert {row.content for row in files.where(is_object(files.content)).collect()} == objects
+    assert {row.path for row in bad_files(files).collect()} == {f"metadata/{text}.json" for text in texts - good}
+
+
 def test_a_repeated_key_counts_once_and_its_last_record_wins(spark):
     files = workspace(spark, {"metadata/a.json": '{"t": {"layer": "ODS"}, "t": {"layer": "DWD"}}'})
     assert rows(read_catalog(files).select("layer", "file_count")) == [("DWD", 1)]

@@ -9,21 +9,27 @@ from tierhouse.conventions import DEFAULT_GROUP_ID, STANDARD_NAME_OF, TYPE_WORD,
 from tierhouse.functions.general import length_of, look_up, once, or_default
 from tierhouse.functions.json_text import is_object, parse_document
 from tierhouse.functions.text import is_blank, non_empty
+from tierhouse.runtime import materialize
 from tierhouse.sources.workspace import LANDED_FOLDER, METADATA_FOLDER, SOURCE_FOLDER
 
 log = logging.getLogger(__name__)
 
 # One schema for both dialects: described records, and harvested ones with `source` and `is_primary`.
-RECORD_SCHEMA = """
-    layer string, source_db string, source_table string, logic_summary string, description string,
-    `group` string, base_table string,
-    source struct<type: string, db: string, `table`: string>,
-    columns array<struct<
+RECORD_FIELDS = {
+    "layer": "string",
+    "source_db": "string",
+    "source_table": "string",
+    "logic_summary": "string",
+    "description": "string",
+    "group": "string",
+    "base_table": "string",
+    "source": "struct<type: string, db: string, `table`: string>",
+    "columns": """array<struct<
         name: string, type: string, comment: string, `default`: string,
-        nullable: boolean, primary_key: boolean, is_primary: boolean>>,
-    relations array<struct<target: string, `on`: string, cardinality: string>>,
-    joins array<struct<`table`: string, `on`: string, type: string>>
-"""
+        nullable: boolean, primary_key: boolean, is_primary: boolean>>""",
+    "relations": "array<struct<target: string, `on`: string, cardinality: string>>",
+    "joins": "array<struct<`table`: string, `on`: string, type: string>>",
+}
 DEFAULT_COLUMN_TYPE = "String"
 DEFAULT_CARDINALITY = "1:n"
 CODE_LIST = r"\{([^}]*)\}"
@@ -36,23 +42,25 @@ def json_files(files: DataFrame, folder: str) -> DataFrame:
     return files.where(F.col("path").startswith(folder) & F.col("path").endswith(".json"))
 
 
-def _is_good(content: Column) -> Column:
-    """Whether the content is strict JSON for an object whose values are all objects."""
-    shape = parse_document(content, "map<string, struct<>>")
-    return or_default(F.forall(F.map_values(shape), lambda value: value.isNotNull()), False)
-
-
 def _entries(content: Column) -> Column:
-    """A good file's ``(key, value)`` pairs: table names with their records as JSON text. Else null."""
+    """A good file's ``(key, value)`` pairs: table names with their records as JSON text. Else null.
+
+    A file is good if it is strict JSON for an object whose values are all objects.
+    """
+    # Read as text, a string that starts with a brace passes for an object. Only a file that may
+    # hold such a string is parsed a second time to tell them apart.
+    may_deceive = content.contains('"{') | content.contains('"\\u007')
+    is_honest = ~may_deceive | parse_document(content, "map<string, struct<>>").isNotNull()
 
-    def last_of_each_name(entries: Column) -> Column:
-        def is_last(entry: Column, index: Column) -> Column:
+    def checked(entries: Column) -> Column:
+        def is_last_of_its_name(entry: Column, index: Column) -> Column:
             return ~F.array_contains(F.slice(entries.key, index + 2, F.size(entries)), entry.key)
 
-        return F.when(F.array_distinct(entries.key) == entries.key, entries).otherwise(F.filter(entries, is_last))
+        all_objects = F.forall(entries.value, lambda record: record.startswith("{"))
+        unique = F.when(F.array_distinct(entries.key) == entries.key, entries)
+        return F.when(all_objects & is_honest, unique.otherwise(F.filter(entries, is_last_of_its_name)))
 
-    entries = F.map_entries(F.from_json(content, "map<string, string>"))
-    return F.when(_is_good(content), once(entries, last_of_each_name))
+    return once(F.map_entries(parse_document(content, "map<string, string>")), checked)
 
 
 def _problem(content: Column) -> Column:
@@ -72,7 +80,7 @@ def file_records(files: DataFrame, folder: str = METADATA_FOLDER) -> DataFrame:
 def bad_files(files: DataFrame) -> DataFrame:
     """``(path, problem)`` for each metadata file that cannot be loaded."""
     content = F.col("content")
-    bad = json_files(files, METADATA_FOLDER).where(~_is_good(content))
+    bad = json_files(files, METADATA_FOLDER).where(_entries(content).isNull())
     return bad.select("path", _problem(content).alias("problem"))
 
 
@@ -85,7 +93,7 @@ def log_problems(problems: DataFrame) -> None:
         log.warning("further files were skipped")
 
 
-def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER) -> DataFrame:
+def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER, with_columns: bool = True) -> DataFrame:
     """One row per table named in a good file; the file with the greatest path supplies its whole record.
 
     Besides the fields of ``with_record_fields`` there are the winning ``path`` and ``record``, and
@@ -100,22 +108,25 @@ def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER) -> DataFrame:
     }
     winner = F.max(F.struct("path", "record")).alias("winner")
     tables = file_records(files, folder).groupBy("table_name").agg(winner, *(f.alias(n) for n, f in facts.items()))
-    return with_record_fields(tables.select("table_name", "winner.path", "winner.record", *facts))
+    return with_record_fields(tables.select("table_name", "winner.path", "winner.record", *facts), with_columns)
 
 
-def with_record_fields(records: DataFrame) -> DataFrame:
+def with_record_fields(records: DataFrame, with_columns: bool = True) -> DataFrame:
     """Add the fields of each JSON ``record``, in one form for both dialects.
 
     ``layer``, ``source_db`` and ``source_table`` have fallbacks; the ``declared_`` columns hold them
     as written. ``group_id`` is the part of ``group`` after its last dash, and ``reads`` lists the
-    distinct base and joined tables.
+    distinct base and joined tables. The column lists are most of a record, so a job that doesn't
+    need them saves most of the parsing by turning ``with_columns`` off.
     """
+    fields = {name: kind for name, kind in RECORD_FIELDS.items() if with_columns or name != "columns"}
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    renamed = {"layer": "declared_layer", "source_db": "declared_db", "source_table": "declared_table"}
     # A generator parses each record once, however many filters later use its fields.
-    parsed = records.select("*", F.inline(F.array(F.from_json("record", RECORD_SCHEMA))))
+    parsed = records.select("*", F.inline(F.array(F.from_json("record", schema))))
     return parsed.selectExpr(
         *records.columns,
-        *("logic_summary", "description", "`group`", "base_table", "source", "columns", "relations", "joins"),
-        *("layer AS declared_layer", "source_db AS declared_db", "source_table AS declared_table"),
+        *(f"`{name}` AS `{renamed.get(name, name)}`" for name in fields),
         f"coalesce(layer, '{UNKNOWN_LAYER}') AS layer",
         "coalesce(source_db, source.db) AS source_db",
         "coalesce(source_table, source.`table`) AS source_table",
@@ -131,15 +142,17 @@ def file_report(files: DataFrame) -> DataFrame:
         "names", F.when(is_json, _entries(content)["key"])
     )
     status = F.when(~is_json, "ignored").when(F.col("names").isNull(), "bad").otherwise("loaded")
-    described = parsed.select(
+    problem = F.when(status == "bad", _problem(content))
+    described = materialize(parsed.select("path", "names", status.alias("status"), problem.alias("problem")))
+    winners = described.select("path", F.explode("names").alias("name")).groupBy("name").agg(
+        F.max("path").alias("path")
+    )
+    return described.join(winners.groupBy("path").count(), "path", "left").select(
         "path",
-        status.alias("status"),
+        "status",
         length_of("names").alias("table_count"),
-        F.when(status == "bad", _problem(content)).alias("problem"),
-    )
-    in_force = file_records(files).groupBy("table_name").agg(F.max("path").alias("path")).groupBy("path").count()
-    return described.join(in_force, "path", "left").select(
-        "path", "status", "table_count", or_default("count", 0).cast("int").alias("winning_count"), "problem"
+        or_default("count", 0).cast("int").alias("winning_count"),
+        "problem",
     )
 
 

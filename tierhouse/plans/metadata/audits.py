@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog import audits, scripts
-from tierhouse.plans.metadata.catalog import load_catalog
+from tierhouse.plans.metadata.catalog import load_catalog, load_outline
 from tierhouse.runtime import materialize
 from tierhouse.sources.workspace import read_workspace
 
@@ -21,12 +21,12 @@ __all__ = [
 
 def layering_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reads that break the layer rules or name a table that doesn't exist."""
-    return audits.audit_layering(load_catalog(spark, source_dir))
+    return audits.audit_layering(load_outline(spark, source_dir))
 
 
 def group_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide tables that mix business groups, and groups with more than one wide table."""
-    return audits.audit_groups(load_catalog(spark, source_dir))
+    return audits.audit_groups(load_outline(spark, source_dir))
 
 
 def convention_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def broken_relations(spark: SparkSession, source_dir: str) -> DataFrame:
 def script_layering_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load scripts that read an invented table or skip a layer, found before they run."""
     reads = scripts.table_lineage(scripts.read_scripts(read_workspace(spark, source_dir)))
-    return audits.audit_script_layering(reads, load_catalog(spark, source_dir))
+    return audits.audit_script_layering(reads, load_outline(spark, source_dir))
 
 
 def script_smells(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def load_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.read_catalog(read_workspace(spark, source_dir))
 
 
+def load_outline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog of a workspace without its column lists."""
+    return records.read_catalog(read_workspace(spark, source_dir), with_columns=False)
+
+
 def catalog_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """An overview of every table's record. Files that cannot be loaded are logged and skipped."""
     files = read_workspace(spark, source_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog import lineage, scripts
-from tierhouse.plans.metadata.catalog import load_catalog
+from tierhouse.plans.metadata.catalog import load_catalog, load_outline
 from tierhouse.sources.workspace import read_workspace
 
 __all__ = [
@@ -25,17 +25,17 @@ def script_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lineage_upstream_closure(spark: SparkSession, source_dir: str) -> DataFrame:
     """All tables that each table depends on, at any depth."""
-    return lineage.upstream_closure(load_catalog(spark, source_dir))
+    return lineage.upstream_closure(load_outline(spark, source_dir))
 
 
 def lineage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many models and reports a change to each table would reach."""
-    return lineage.change_impact(load_catalog(spark, source_dir))
+    return lineage.change_impact(load_outline(spark, source_dir))
 
 
 def lineage_build_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """The waves in which tables can be rebuilt, and the cycles that prevent it."""
-    return lineage.build_order(load_catalog(spark, source_dir))
+    return lineage.build_order(load_outline(spark, source_dir))
 
 
 def field_origin_trace(spark: SparkSession, source_dir: str, field: str = "creator") -> DataFrame:
@@ -45,12 +45,12 @@ def field_origin_trace(spark: SparkSession, source_dir: str, field: str = "creat
 
 def relation_join_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tables of its group that each table can join without multiplying its rows."""
-    return lineage.join_reach(load_catalog(spark, source_dir))
+    return lineage.join_reach(load_outline(spark, source_dir))
 
 
 def relation_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sets of tables that declared relations connect, as candidates for business groups."""
-    return lineage.related_clusters(load_catalog(spark, source_dir))
+    return lineage.related_clusters(load_outline(spark, source_dir))
 
 
 def model_source_scope(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.plans.metadata.catalog import load_catalog
+from tierhouse.plans.metadata.catalog import load_catalog, load_outline
 from tierhouse.retrieval import context, knowledge, wording
 from tierhouse.retrieval.embedding import Encoder
 from tierhouse.retrieval.search import HITS_PER_REQUEST
@@ -38,7 +38,7 @@ def text_table_search(spark: SparkSession, source_dir: str, encoder: Encoder | N
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return load_catalog(spark, source_dir), TABLE_VECTORS.read(spark, source_dir), REQUESTS.read(spark, source_dir)
+    return load_outline(spark, source_dir), TABLE_VECTORS.read(spark, source_dir), REQUESTS.read(spark, source_dir)
 
 
 def request_context(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Hits are rows of ``(request_id, table_name, reason, hops)``. A table is listed o
 under the earliest reason that applies.
 """
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,22 +16,27 @@ from tierhouse.functions.text import starts_with_any
 from tierhouse.operators.graph import shortest_paths
 from tierhouse.operators.joins import spread_join
 from tierhouse.retrieval.search import HITS_PER_ENTITY, entity_queries, knn_search
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, run_together
 
 REASONS = ("search", "sibling", "lineage")
 
 
-def table_outline(catalog: DataFrame) -> DataFrame:
-    """The few catalog fields that widening needs, parsed once."""
-    fields = ("table_name", "layer", "group_id", "base_table", "reads", "is_source", "is_landed")
-    return materialize(catalog.select(*fields))
+def search_hits(
+    catalog: DataFrame, vectors: DataFrame, requests: DataFrame, k: int = HITS_PER_ENTITY
+) -> tuple[DataFrame, DataFrame]:
+    """The catalog tables among the ``k`` truly nearest vectors of each of a request's entities.
+
+    Returns these hits, and the few fields of all ``tables`` that widening them needs.
+    """
 
+    def search() -> DataFrame:
+        found = knn_search(vectors.select("id", "table_name", "embedding"), entity_queries(requests), k)
+        return materialize(found.select("request_id", "table_name").distinct())
 
-def search_hits(tables: DataFrame, vectors: DataFrame, requests: DataFrame, k: int = HITS_PER_ENTITY) -> DataFrame:
-    """The catalog tables among the ``k`` truly nearest vectors of each of a request's entities."""
-    found = knn_search(vectors.select("id", "table_name", "embedding"), entity_queries(requests), k)
-    known = found.select("request_id", "table_name").distinct().join(tables, "table_name", "left_semi")
-    return known.selectExpr("request_id", "table_name", "'search' AS reason", "0 AS hops")
+    outline = catalog.select("table_name", "layer", "group_id", "base_table", "reads", "is_source", "is_landed")
+    names, tables = run_together(requests.sparkSession, [search, partial(materialize, outline)])
+    known = names.join(tables, "table_name", "left_semi")
+    return known.selectExpr("request_id", "table_name", "'search' AS reason", "0 AS hops"), tables
 
 
 def expand_siblings(hits: DataFrame, tables: DataFrame, by: Literal["prefix", "group"] = "prefix") -> DataFrame:
@@ -77,8 +83,7 @@ def retrieve_context(
     catalog: DataFrame, vectors: DataFrame, requests: DataFrame, k: int = HITS_PER_ENTITY
 ) -> DataFrame:
     """The classified tables behind each request: vector hits, their siblings by name, and base tables."""
-    tables = table_outline(catalog)
-    hits = materialize(search_hits(tables, vectors, requests, k))
+    hits, tables = search_hits(catalog, vectors, requests, k)
     return classify_hits(expand_base_tables(expand_siblings(hits, tables), tables), tables)
 
 
@@ -86,8 +91,7 @@ def retrieve_group_context(
     catalog: DataFrame, vectors: DataFrame, requests: DataFrame, k: int = HITS_PER_ENTITY
 ) -> DataFrame:
     """The wider context of each request: vector hits, their business groups, and all that those read."""
-    tables = table_outline(catalog)
-    hits = materialize(search_hits(tables, vectors, requests, k))
+    hits, tables = search_hits(catalog, vectors, requests, k)
     return expand_lineage(expand_siblings(hits, tables, by="group"), tables)
 
 
