@@ -1,6 +1,10 @@
 """The command line, the shared folder, and what reaches the scans."""
 
 import inspect
+import os
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -45,3 +49,18 @@ def test_filters_and_column_lists_reach_the_scans(spark, small_dir):
     assert "EqualTo(audit_status,3)" in plan_of(details.open_order_list(spark, small_dir))
     assert "EqualTo(pt,2024-07-08)" in plan_of(details.lines_with_day_header(spark, small_dir))
     assert "remark" not in plan_of(summaries.sales_summary_levels(spark, small_dir))
+
+
+def test_a_date_can_be_read_through_a_hive_metastore(small_dir, tmp_path):
+    """In a process of its own, because a JVM has one kind of catalog. The metastore is embedded in it."""
+    program = f"""
+from tierhouse import build_session
+from tierhouse.plans.history.partitions import partition_scan_day
+spark = build_session("local[2]", {{"spark.sql.catalogImplementation": "hive"}})
+print(*partition_scan_day(spark, {small_dir!r}).selectExpr("min(_pt)", "max(_pt)").first())
+"""
+    environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    finished = subprocess.run(
+        [sys.executable, "-c", program], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300
+    )
+    assert "2024-07-08 2024-07-08" in finished.stdout, finished.stderr[-2000:]

@@ -30,6 +30,12 @@ from tierhouse.sources.workspace import METADATA_FOLDER, read_file_tree
 
 LOAD_MARKER = "_LOADED"
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+# A Hive metastore cannot parse a filter on a column that starts with an underscore, as _pt does.
+# With these settings Spark then prunes by partition name itself instead of failing.
+_PRUNE_IN_SPARK = (
+    "spark.sql.hive.metastorePartitionPruningFallbackOnException",
+    "spark.sql.hive.metastorePartitionPruningFastFallback",
+)
 
 # A business date, a number or a plain word.
 PartitionValue = date | int | str
@@ -45,6 +51,9 @@ class Warehouse:
         self._attaching = threading.RLock()
         self.location = self._folder.location
         self.database = database or f"tierhouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            for setting in _PRUNE_IN_SPARK:
+                spark.conf.set(setting, "true")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} LOCATION {_text(self.location)}")
 
     def sql_name(self, table: str) -> str:
