@@ -38,7 +38,7 @@ def test_only_strict_json_loads(spark, text):
     assert bad_files(files).count() == 1
 
 
-def test_randomly_damaged_documents_are_judged_as_a_strict_parser_judges_them(spark):
+def test_randomly_damaged_documents_load_only_if_a_strict_parser_accepts_them(spark):
     draw = random.Random(0)
     sound = '{"a": {"x": [1, {"y": "z"}, -2.5e1], "n": null}, "b": {"t": true}, "c": {}}'
     texts = set()

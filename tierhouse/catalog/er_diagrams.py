@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierhouse.catalog.records import DEFAULT_CARDINALITY, NOT_AN_OBJECT, json_files
 from tierhouse.catalog.store import filed_under
 from tierhouse.conventions import LANDED_LAYER
-from tierhouse.functions.general import length_of, or_default
+from tierhouse.functions.general import length_of, or_default, pinned
 from tierhouse.functions.json_text import parse_object
 from tierhouse.functions.text import landed_name_of, reversed_cardinality
 from tierhouse.operators.unions import latest_per_key
@@ -24,7 +24,7 @@ EXPORT_SCHEMA = """
 def read_exports(files: DataFrame) -> DataFrame:
     """``(path, db, tables, edges, problem)`` per export; ``problem`` is null for a usable one."""
     documents = json_files(files, EXPORT_FOLDER).select(
-        "path", F.explode(F.array(parse_object(F.col("content"), EXPORT_SCHEMA))).alias("document")
+        "path", pinned(parse_object(F.col("content"), EXPORT_SCHEMA)).alias("document")
     )
     database, content = F.col("document.data.dbName"), F.col("document.data.umlContent")
     problem = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.conventions import DEFAULT_GROUP_ID, STANDARD_NAME_OF, TYPE_WORD, UNKNOWN_LAYER
-from tierhouse.functions.general import length_of, look_up, once, or_default
+from tierhouse.functions.general import first_of_each, length_of, look_up, once, or_default
 from tierhouse.functions.json_text import is_object, parse_document
 from tierhouse.functions.text import is_blank, non_empty
 from tierhouse.runtime import materialize
@@ -53,12 +53,10 @@ def _entries(content: Column) -> Column:
     is_honest = ~may_deceive | parse_document(content, "map<string, struct<>>").isNotNull()
 
     def checked(entries: Column) -> Column:
-        def is_last_of_its_name(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(entries.key, index + 2, F.size(entries)), entry.key)
-
         all_objects = F.forall(entries.value, lambda record: record.startswith("{"))
         unique = F.when(F.array_distinct(entries.key) == entries.key, entries)
-        return F.when(all_objects & is_honest, unique.otherwise(F.filter(entries, is_last_of_its_name)))
+        last_of_each_name = first_of_each(F.reverse(entries), lambda entry: entry.key)
+        return F.when(all_objects & is_honest, unique.otherwise(last_of_each_name))
 
     return once(F.map_entries(parse_document(content, "map<string, string>")), checked)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse import conventions as rules
 from tierhouse.catalog.records import DEFAULT_COLUMN_TYPE, warehouse_type
 from tierhouse.catalog.store import filed_under
-from tierhouse.functions.general import look_up
+from tierhouse.functions.general import first_of_each, look_up, pinned
 from tierhouse.functions.text import non_empty
 from tierhouse.operators.landing import EXISTING, NEW
 from tierhouse.sources.workspace import SCRIPT_FOLDER
@@ -50,11 +50,9 @@ def stacked_on(column: str) -> Column:
     return F.expr(f"struct({column} AS `table`, '' AS `on`, 'UNION' AS type)")
 
 
-def first_of_each_name(column: str) -> Column:
-    """The list in ``column`` without entries whose name came before."""
-    return F.expr(
-        f"transform(array_distinct({column}.name), n -> element_at({column}, int(array_position({column}.name, n))))"
-    )
+def first_of_each_name(columns: Column) -> Column:
+    """The named columns or cells of a list, each name once."""
+    return first_of_each(columns, lambda column: F.nullif(column["name"], F.lit("")))
 
 
 def assemble(parts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -102,19 +100,13 @@ def _with_agreed_columns(tables: DataFrame) -> DataFrame:
         common = F.when(~F.array_contains("disputed", column["name"]), column.type)
         return column.withField("type", F.coalesce(common, F.lit(DEFAULT_COLUMN_TYPE))).dropFields("expression")
 
+    disputed = F.expr("array_except(arrays_zip(cells.name, cells.type), arrays_zip(firsts.name, firsts.type)).name")
     every = F.concat(F.coalesce(F.transform("known_columns", stored), F.array()), F.transform("firsts", drafted))
-    # Each step goes through a one-row explode, which keeps it from being recomputed per list element.
     return (
-        tables.select("*", F.explode(F.array(first_of_each_name("cells"))).alias("firsts"))
-        .selectExpr(
-            "*",
-            """explode(array(
-                array_except(arrays_zip(cells.name, cells.type), arrays_zip(firsts.name, firsts.type)).name
-            )) AS disputed""",
-        )
-        .select("*", F.explode(F.array(F.filter(every, lambda column: column["name"] != ""))).alias("every"))
-        .withColumn("columns", first_of_each_name("every"))
-        .selectExpr("*", "explode(array(map_from_arrays(columns.name, columns.type))) AS types")
+        tables.withColumn("firsts", pinned(first_of_each_name(F.col("cells"))))
+        .withColumn("disputed", pinned(disputed))
+        .withColumn("columns", pinned(first_of_each_name(every)))
+        .withColumn("types", pinned(F.map_from_arrays("columns.name", "columns.type")))
     )
 
 

@@ -17,6 +17,24 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def pinned(value: Column) -> Column:
+    """A select-list item that is computed here and not inlined into later filters or list functions."""
+    return F.explode(F.array(value))
+
+
+def first_of_each(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The list without the items whose key is null or came before."""
+
+    def firsts(listed: Column) -> Column:
+        def pick(keys: Column) -> Column:
+            distinct = F.array_distinct(F.array_compact(keys))
+            return F.transform(distinct, lambda one: F.element_at(listed, F.array_position(keys, one).cast("int")))
+
+        return once(F.transform(listed, key), pick)
+
+    return once(items, firsts)
+
+
 def label_of(code: Column, labels: Mapping[Hashable, object], default: object) -> Column:
     """The label listed for exactly this code; null and unlisted codes get the default."""
     if not labels:

@@ -440,7 +440,7 @@ BROKEN_RELATIONS = f"""{WITH_CATALOG}, stated AS (
     SELECT table_name, position, relation ->> 'target' AS target_table,
            coalesce(relation ->> 'cardinality', '1:n') AS cardinality
     FROM declared_relations
-), judged AS (
+), checked AS (
     SELECT s.*,
            CASE WHEN count(c.path) = 0 THEN 'missing_target'
                 WHEN count(back.position) = 0 THEN 'no_reverse'
@@ -450,5 +450,5 @@ BROKEN_RELATIONS = f"""{WITH_CATALOG}, stated AS (
     LEFT JOIN stated back ON back.table_name = s.target_table AND back.target_table = s.table_name
     GROUP BY s.table_name, s.position, s.target_table, s.cardinality
 )
-SELECT * FROM judged WHERE violation IS NOT NULL
+SELECT * FROM checked WHERE violation IS NOT NULL
 """

@@ -10,6 +10,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.general import pinned
 from tierhouse.sources.declared import SourceTable
 
 _DELIMITER = "\t"
@@ -36,7 +37,7 @@ def read_delimited(spark: SparkSession, path: str, table: SourceTable) -> DataFr
     convert to the declared type and match the pattern that ``table.formats`` may set for them.
     """
     fields = F.transform(F.split("value", _DELIMITER), _unescaped)
-    lines = spark.read.text(path).select(F.col("value").alias("line"), F.explode(F.array(fields)).alias("fields"))
+    lines = spark.read.text(path).select(F.col("value").alias("line"), pinned(fields).alias("fields"))
     texts, values = [], []
     problems = [F.when(F.size("fields") != len(table.columns), f"expected {len(table.columns)} fields")]
     for position, (name, kind, _) in enumerate(table.columns):
