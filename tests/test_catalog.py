@@ -101,6 +101,12 @@ def test_an_export_survives_import_storing_and_reading(spark, warehouse):
     ]
 
 
+def test_an_imported_catalog_serves_as_a_workspace(spark, warehouse, medium_dir):
+    imported = imports.er_import_tables(spark, medium_dir, warehouse.location)
+    again = catalog_read(spark, f"{warehouse.location}/{imports.ER_CATALOG}")
+    assert rows(again.select("table_name", "column_count")) == rows(imported.groupBy("table_name").max("position"))
+
+
 def test_unusable_exports_are_reported(spark, warehouse, awkward_dir):
     imports.er_import_tables(spark, awkward_dir, warehouse.location)
     assert dict(rows(warehouse.read(imports.ER_SKIPPED)))[

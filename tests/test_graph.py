@@ -2,12 +2,14 @@
 
 import random
 from collections import deque
-from functools import cache
+from functools import cache, partial
 
 import pytest
 
 from tests.support import in_order, rows
-from tierhouse.operators.graph import connected_components, depth_and_cycles, shortest_paths
+from tierhouse.operators import graph
+from tierhouse.operators.graph import connected_components, depth_and_cycles, nearest_seeds, shortest_paths
+from tierhouse.runtime import run_together
 
 
 def random_edges(seed: int, nodes: int, count: int) -> list[tuple[int, int]]:
@@ -23,6 +25,7 @@ GRAPHS = {
     "ring_with_a_tail": [(n, (n + 1) % 11) for n in range(11)] + [(20, 0), (21, 20), (0, 30)],
     "short_cuts_beside_a_cycle": [(a, b) for a in range(12) for b in range(a)] + [(50, 51), (51, 50)],
     "hub": [(n, 0) for n in range(1, 99)],
+    "hourglass": [(n, 50) for n in range(49)] + [(50, n) for n in range(51, 99)] + [(98, 99), (99, 99)],
     "sparse": random_edges(1, 90, 80),
 }
 
@@ -38,43 +41,71 @@ def hops_from(edges, start) -> dict[int, int]:
     return reached
 
 
-@pytest.fixture(params=GRAPHS.values(), ids=GRAPHS.keys())
-def edges(request):
-    return request.param
+@pytest.fixture
+def on_every_graph(spark):
+    """Runs a job on all graphs side by side and compares each result with what is expected of its edges."""
 
+    def check(job, expected):
+        def result(edges):
+            return rows(job(spark.createDataFrame(edges, "src int, dst int")))
 
-@pytest.fixture
-def edge_table(spark, edges):
-    return spark.createDataFrame(edges, "src int, dst int")
+        found = run_together(spark, [partial(result, edges) for edges in GRAPHS.values()])
+        assert dict(zip(GRAPHS, found)) == {name: in_order(expected(edges)) for name, edges in GRAPHS.items()}
+
+    return check
+
+
+@pytest.fixture(params=[graph.PAIRS_PER_EDGE, 1], ids=["doubling", "strides"])
+def pair_budget(request, monkeypatch):
+    """A tight budget makes even these small graphs go on in strides."""
+    monkeypatch.setattr(graph, "PAIRS_PER_EDGE", request.param)
+
+
+def test_shortest_paths(on_every_graph):
+    def expected(edges):
+        return [(src, *found) for src in dict(edges) for found in hops_from(edges, src).items()]
+
+    on_every_graph(shortest_paths, expected)
+
+
+def test_nearest_seeds(spark, on_every_graph, pair_budget):
+    seeds = [("a", 2), ("a", 3), ("a", 21), ("b", 5)]
+
+    def expected(edges):
+        nearest = {}
+        for group, seed in seeds:
+            for node, hops in (hops_from(edges, seed) | {seed: 0}).items():
+                nearest[group, node] = min((hops, seed), nearest.get((group, node), (hops, seed)))
+        return [key + value for key, value in nearest.items()]
 
+    seed_table = spark.createDataFrame(seeds, "group string, node int")
+    on_every_graph(partial(nearest_seeds, seed_table, per=["group"]), expected)
 
-def test_shortest_paths(edges, edge_table):
-    expected = [(src, *found) for src in dict(edges) for found in hops_from(edges, src).items()]
-    assert rows(shortest_paths(edge_table)) == in_order(expected)
 
+def test_depths_and_cycles(on_every_graph, pair_budget):
+    def expected(edges):
+        @cache
+        def depth(node):
+            return max((depth(dst) + 1 for src, dst in edges if src == node), default=0)
 
-def test_paths_can_be_limited_in_length(spark):
-    chain = spark.createDataFrame(GRAPHS["long_chain"], "src int, dst int")
-    assert rows(shortest_paths(chain, max_hops=3).where("src = 0")) == [(0, 1, 1), (0, 2, 2), (0, 3, 3)]
+        reach = {src: hops_from(edges, src).keys() for src in dict(edges)}
+        cyclic = {src for src in reach if src in reach[src]}
+        return [(src, src in cyclic, None if cyclic & reach[src] else depth(src)) for src in reach]
 
+    on_every_graph(depth_and_cycles, expected)
 
-def test_depths_and_cycles(edges, edge_table):
-    cyclic = {src for src in dict(edges) if src in hops_from(edges, src)}
 
-    @cache
-    def depth(node):
-        return max((depth(dst) + 1 for src, dst in edges if src == node), default=0)
+def test_connected_components(spark, on_every_graph):
+    def expected(edges):
+        both_ways = edges + [(dst, src) for src, dst in edges]
+        members = {node: {node, *hops_from(both_ways, node)} for node in range(100)}
+        return [(node, min(group), len(group)) for node, group in members.items()]
 
-    expected = [
-        (src, src in cyclic, None if cyclic & set(hops_from(edges, src)) else depth(src)) for src in dict(edges)
-    ]
-    assert rows(depth_and_cycles(edge_table)) == in_order(expected)
+    on_every_graph(partial(connected_components, spark.range(100).selectExpr("int(id) AS node")), expected)
 
 
-def test_connected_components(spark, edges, edge_table):
-    both_ways = edges + [(dst, src) for src, dst in edges]
-    members = {node: {node, *hops_from(both_ways, node)} for node in range(100)}
-    nodes = spark.range(100).selectExpr("int(id) AS node")
-    assert rows(connected_components(nodes, edge_table)) == [
-        (n, min(group), len(group)) for n, group in members.items()
-    ]
+def test_a_hub_between_many_nodes_does_not_make_them_all_meet(spark):
+    """Ten billion pairs are connected here, so listing them would not end."""
+    edges = spark.range(1, 200_001).selectExpr("if(id % 2 = 0, id, 0) AS src", "if(id % 2 = 0, 0, id) AS dst")
+    assert rows(depth_and_cycles(edges).groupBy("depth").count()) == [(1, 1), (2, 100_000)]
+    assert nearest_seeds(spark.sql("SELECT 2L AS node"), edges).count() == 100_002

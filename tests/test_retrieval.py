@@ -16,6 +16,7 @@ from tierhouse.plans.metadata.catalog import load_catalog
 from tierhouse.plans.metadata.sql import SEARCH_TEXTS
 from tierhouse.plans.search import context, sql, vectors
 from tierhouse.retrieval import search
+from tierhouse.retrieval.context import expand_lineage
 from tierhouse.retrieval.embedding import embed_texts
 from tierhouse.retrieval.index import build_ivf_index, load_index, save_index
 from tierhouse.retrieval.knowledge import KNOWLEDGE_BASE, rebuild_knowledge_base
@@ -202,6 +203,14 @@ class TestSearch:
         assert len(served) >= 0.85 * len(answerable) > 10
 
 
+def test_lineage_can_be_limited_to_some_hops(spark):
+    tables = spark.createDataFrame(
+        [("a", ["b", "gone"]), ("b", ["c"]), ("c", [])], "table_name string, reads array<string>"
+    )
+    hits = spark.sql("SELECT 1 AS request_id, 'a' AS table_name, 'search' AS reason, 0 AS hops")
+    assert rows(expand_lineage(hits, tables, max_hops=1)) == [(1, "a", "search", 0), (1, "b", "lineage", 1)]
+
+
 class TestKnowledgeBase:
     def test_every_table_is_indexed_unless_its_text_is_too_long(self, spark, medium_dir):
         sizes = {name: len(text.encode()) for name, text in run_sql(medium_dir, SEARCH_TEXTS)[1]}

@@ -1,6 +1,6 @@
 """Reading and describing a workspace's catalog.
 
-``source_dir`` may hold the workspace as the table ``meta_file`` or be its folder tree.
+``source_dir`` may hold the workspace as the table ``meta_file`` or be its folder tree, or be a stored catalog.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse import conventions as rules
 from tierhouse.catalog.lineage import read_edges, within_catalog
 from tierhouse.functions.text import starts_with_any
-from tierhouse.operators.graph import shortest_paths
+from tierhouse.operators.graph import nearest_seeds
 from tierhouse.operators.joins import spread_join
 from tierhouse.retrieval.search import HITS_PER_ENTITY, entity_queries, knn_search
 from tierhouse.runtime import materialize, run_together
@@ -63,13 +63,19 @@ def expand_siblings(hits: DataFrame, tables: DataFrame, by: Literal["prefix", "g
 def expand_base_tables(hits: DataFrame, tables: DataFrame) -> DataFrame:
     """Add the base table of each wide table and report among the hits, if the catalog has it."""
     derived = tables.where(F.col("layer").isin(*rules.WIDE_LAYERS, *rules.REPORT_LAYERS))
-    steps = within_catalog(derived.selectExpr("table_name AS src", "base_table AS dst", "1 AS hops"), tables)
-    return _with_upstream(hits, steps)
+    steps = within_catalog(derived.selectExpr("table_name", "base_table AS dst"), tables)
+    bases = hits.join(steps, "table_name")
+    return _merged(hits, bases.selectExpr("request_id", "dst AS table_name", "'lineage' AS reason", "1 AS hops"))
 
 
 def expand_lineage(hits: DataFrame, tables: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Add every catalog table that the hits read, through at most ``max_hops`` steps if given."""
-    return _with_upstream(hits, shortest_paths(within_catalog(read_edges(tables), tables), max_hops))
+    hits = materialize(hits)
+    seeds = hits.selectExpr("request_id", "table_name AS node")
+    upstream = nearest_seeds(seeds, within_catalog(read_edges(tables), tables), per=["request_id"])
+    if max_hops is not None:
+        upstream = upstream.where(F.col("hops") <= max_hops)
+    return _merged(hits, upstream.selectExpr("request_id", "node AS table_name", "'lineage' AS reason", "hops"))
 
 
 def classify_hits(hits: DataFrame, tables: DataFrame) -> DataFrame:
@@ -95,11 +101,6 @@ def retrieve_group_context(
     return expand_lineage(expand_siblings(hits, tables, by="group"), tables)
 
 
-def _with_upstream(hits: DataFrame, paths: DataFrame) -> DataFrame:
-    upstream = hits.selectExpr("request_id", "table_name AS src").join(paths, "src")
-    return _merged(hits, upstream.selectExpr("request_id", "dst AS table_name", "'lineage' AS reason", "hops"))
-
-
 def _merged(hits: DataFrame, more: DataFrame) -> DataFrame:
     precedence = F.array_position(F.lit(list(REASONS)), F.col("reason")).alias("precedence")
     best = F.min(F.struct(precedence, "hops", "reason")).alias("best")

@@ -38,6 +38,10 @@ class Folder:
             return None
         return self._system.getFileStatus(self._path(path)).getModificationTime()
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path("")) if entry.isDirectory()]
+
     def first_match(self, pattern: str) -> str | None:
         """The first name, in order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -70,14 +70,25 @@ DOCUMENTS = SourceTable(
 
 
 def read_workspace(spark: SparkSession, folder: str) -> DataFrame:
-    """A workspace as ``(path, content, modified_at)``: the folder's ``meta_file`` table, or else its tree."""
-    if Folder(spark, folder).exists(f"{FILES.name}.parquet"):
+    """A workspace as ``(path, content)`` rows: a folder's ``meta_file`` table, a stored catalog, or a tree."""
+    found = Folder(spark, folder)
+    if found.exists(f"{FILES.name}.parquet"):
         return FILES.read_spread(spark, folder)
+    if found.first_match("folder=*"):
+        return documents_as_files(spark.read.text(folder).withColumnRenamed("value", "document"))
     return read_file_tree(spark, folder)
 
 
+def documents_as_files(lines: DataFrame) -> DataFrame:
+    """The ``(document, folder)`` lines of a stored catalog as workspace files."""
+    return lines.selectExpr(f"concat('{METADATA_FOLDER}', folder, '/stored.json') AS path", "document AS content")
+
+
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files at any depth of a workspace's folders, one per row, with paths relative to ``root``."""
+    """The files at any depth of a workspace's folders, one per row, with paths relative to ``root``.
+
+    Spark passes over files that are empty or whose names start with a point or an underscore.
+    """
     tree = Folder(spark, root)
     kinds = (METADATA_FOLDER, EXPORT_FOLDER, CONFIG_FOLDER, SCRIPT_FOLDER)
     folders = [tree.uri(name) for name in kinds if tree.exists(name)]
