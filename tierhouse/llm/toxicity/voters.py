@@ -8,11 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tierhouse.llm.sampling import Sample
-from tierhouse.llm.toxicity.terms import TermCounts, count_terms, recurring_terms
+from tierhouse.llm.toxicity.terms import SATURATING_WORDS, TermCounts, count_terms, recurring_terms
+
+# A learned term must explain at least this much of a toxic text besides the one that it explains best.
+MIN_EXPLAINED = 0.3
 
 
 class Lexicon(NamedTuple):
-    """Votes if its terms make up at least ``min_share`` of a text's words.
+    """Votes if its terms make up more than ``min_share`` of a text's words.
 
     ``trust`` is a first guess at how often a vote is right; the label model corrects it.
     """
@@ -65,8 +68,7 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array, counts: TermCounts, voc
         if isinstance(voter, Pattern):
             votes[:, column] = pc.match_substring_regex(texts, voter.expression).to_numpy(zero_copy_only=False)
         else:
-            hits = counts.weighted_sums(counts.counts, np.isin(vocabulary, voter.terms))
-            votes[:, column] = (hits > 0) & (hits >= voter.min_share * counts.words)
+            votes[:, column] = _shares(counts, np.isin(vocabulary, voter.terms)) > voter.min_share
     return votes
 
 
@@ -84,28 +86,39 @@ def induce_lexicons(sample: Sample, lexicons: int, max_terms: int = 64) -> list[
 
     random, found = np.random.default_rng(0), []
     for number in range(lexicons):
-        chosen = _cover(counts, worth * (random.random(len(worth)) < 2 / 3), len(vocabulary), max_terms)
+        chosen = _cover(counts, worth * (random.random(len(worth)) < 2 / 3), vocabulary, max_terms)
         if chosen.any():
-            shares = counts.weighted_sums(counts.counts, chosen) / np.maximum(counts.words, 1)
+            shares = _shares(counts, chosen)
             terms = vocabulary.filter(chosen).to_pylist()
             found.append(Lexicon(f"induced_{number}", terms, min_share=_best_share(shares, worth)))
     return found
 
 
-def _cover(counts: TermCounts, worth: np.ndarray, n_terms: int, max_terms: int) -> np.ndarray:
+def _shares(counts: TermCounts, is_listed: np.ndarray) -> np.ndarray:
+    """The share of listed words in each text, damped so that one word in a short text doesn't look like many."""
+    return counts.weighted_sums(counts.counts, is_listed) / (counts.words + SATURATING_WORDS)
+
+
+def _cover(counts: TermCounts, worth: np.ndarray, vocabulary: pa.Array, max_terms: int) -> np.ndarray:
     """Pick terms greedily by the toxic text that they newly explain, less the clean text that holds them."""
-    strengths, entry_worth = counts.strengths(), worth[counts.rows]
-    unexplained, chosen = np.ones(len(worth)), np.zeros(n_terms, bool)
+    strengths, entry_worth, stems = counts.strengths(), worth[counts.rows], pc.utf8_rtrim(vocabulary, "*")
+    unexplained, chosen = np.ones(len(worth)), np.zeros(len(vocabulary), bool)
+    # Of terms that explain the same, the longest is the least likely to match harmless words.
+    preference = 1e-6 * pc.utf8_length(stems).to_numpy()
     for _ in range(max_terms):
         gains = entry_worth * np.minimum(strengths, unexplained[counts.rows])
         # Leaving out each term's best text keeps a single short one from making a case by itself.
-        best_text = np.zeros(n_terms)
+        best_text = np.zeros(len(vocabulary))
         np.maximum.at(best_text, counts.terms, gains)
-        totals = np.where(chosen, 0, np.bincount(counts.terms, gains, n_terms) - best_text)
-        if totals.max() < 0.4:
+        totals = np.bincount(counts.terms, gains, len(vocabulary)) - best_text + preference
+        term = totals.argmax()
+        if totals[term] < MIN_EXPLAINED:
             break
-        chosen[totals.argmax()] = True
-        explained = (counts.terms == totals.argmax()) & (entry_worth > 0)
+        chosen[term], stem = True, stems[term].as_py()
+        # Terms that extend or shorten this one would count the same words again.
+        shorter = pc.is_in(stems, pa.array([stem[:end] for end in range(len(stem))], stems.type))
+        preference[pc.or_(shorter, pc.starts_with(stems, stem)).to_numpy(zero_copy_only=False)] = -np.inf
+        explained = (counts.terms == term) & (entry_worth > 0)
         rows = counts.rows[explained]
         unexplained[rows] = np.maximum(0, unexplained[rows] - strengths[explained])
     return chosen
