@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when a key is null or very frequent.
 
-A right side is broadcast only if its size is checked to be small. Otherwise the join is shuffled,
+A right side is broadcast only if its size is measured to be small. Otherwise the join is shuffled,
 with the left side's null and frequent keys salted. Every join names its keys, so none can become
 a Cartesian product.
 """
@@ -17,7 +17,7 @@ from tierhouse.functions.general import label_of
 from tierhouse.operators.aggregation import Metrics, aggregate_metrics
 from tierhouse.operators.projection import Selection, as_mapping, require_columns
 from tierhouse.operators.scalars import fill_defaults
-from tierhouse.runtime import fits_broadcast
+from tierhouse.runtime import fits_broadcast, looks_small
 
 # A column that both sides share, several of them, or left columns mapped to right ones.
 JoinKeys = str | Selection
@@ -43,6 +43,8 @@ def spread_join(
     keys = _checked_keys(left, right, on, how)
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), keys, how)
+    if looks_small(right):
+        right = right.hint("merge")
     return null_salted_join(left, right, keys, how, row_key=row_key, keys_from=keys_from)
 
 

@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 Result = TypeVar("Result")
 
@@ -29,6 +31,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_VARIABLE_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+# The folder that this process made for each stage. Nothing else is ever released.
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them; any session will do."""
@@ -72,7 +78,21 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint()
     path = scratch_folder(spark, "stage")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stage = spark.read.schema(df.schema).parquet(path)
+    _stage_folders[stage] = path
+    return stage
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, and so is a checkpoint, which Spark cleans up by itself.
+    """
+    for stage in stages:
+        if folder := _stage_folders.pop(stage, None):
+            context = stage.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -80,10 +100,26 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def looks_small(df: DataFrame) -> bool:
+    """Whether Spark, going by its estimate, would broadcast ``df`` of its own accord."""
+    return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    """Whether the rows of ``df``, uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    File sizes can understate repetitive data a hundredfold, so a table that looks small is measured.
+    """
+    if not looks_small(df):
+        return False
+    names = (field.name.replace("`", "``") for field in df.schema if isinstance(field.dataType, _VARIABLE_TYPES))
+    row_bytes = " + ".join([f"{8 * len(df.schema)}L", *(f"coalesce(octet_length(string(`{n}`)), 0)" for n in names)])
+    ((measured,),) = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return measured <= _broadcast_limit(df.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
