@@ -2,8 +2,9 @@
 
 Python only cuts texts into words. It hands Spark one row per block of documents, with the block's
 distinct words as byte arrays and each text as numbers of those words. Spark folds the ranked merges
-over every distinct word once, looking pairs up in a literal rank map, and strings the results
-together. Since a block carries its own dictionary, nothing is shuffled or stored.
+over every distinct word, looking pairs up in a literal rank map, and strings the results together.
+Words that most blocks would repeat are folded once beforehand, into a dictionary of bounded size.
+Since each block carries its own words, no text is shuffled or stored.
 """
 
 import base64
@@ -14,16 +15,18 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import count, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.general import once
-from tierhouse.llm.batches import offsets_of, slices
+from tierhouse.llm.batches import flat_bytes, offsets_of, slices
 from tierhouse.llm.corpus import constant, document_id, whole_text
+from tierhouse.runtime import estimated_bytes
 from tierhouse.sources.declared import MEGABYTE
 
 # The usual words of byte-level vocabularies: contractions, letters, digits, other signs and white space.
@@ -31,9 +34,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Up to this many bytes a word takes one merge per step, which is quick but quadratic.
 SHORT_WORD = 64
-_BUCKET_FACTOR = 1021
 
-PairRank = Callable[[Column, Column], Column]
+# A word is folded as a list of cells. A cell is a token's id, and above it the rank of its pair with the
+# next token, if they have one, shifted below zero. So the least cell of a word is the next to merge.
+_ID_BITS = 24
+_ID_MASK = 2**_ID_BITS - 1
+_BUCKET_FACTOR = 40_503
+
+# Roughly the compressed text that it takes to meet one more distinct word.
+_STORED_BYTES_PER_NEW_WORD = 64
+_BLOCK_COLUMNS = """known_ids array<array<int>>, words array<array<smallint>>,
+    documents array<struct<doc_id: bigint, words: array<int>>>"""
+
+CellOf = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -43,6 +56,7 @@ class ByteVocabulary:
     pieces: Sequence[bytes]
     pattern: str = SPLIT_PATTERN
 
+    @cached_property
     def merges(self) -> dict[tuple[int, int], int]:
         """The rank of each pair that merges: the two tokens which lower ranks make of a piece's bytes."""
         ranks, merges = {piece: rank for rank, piece in enumerate(self.pieces)}, {}
@@ -83,17 +97,24 @@ def read_ranks(path: str, pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
     return ByteVocabulary([pieces[rank] for rank in range(len(pieces))], pattern)
 
 
-def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary, block_bytes: int = 32 * MEGABYTE) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: ByteVocabulary, block_bytes: int = 8 * MEGABYTE, shared_words: int = 1_000_000
+) -> DataFrame:
     """``(doc_id, ids)``: each match of the vocabulary's pattern encoded by itself, without special tokens.
 
     The pair of lowest rank merges first, and of equal pairs the leftmost. Null and empty texts give
     no ids; texts and words may have any length. Repeated rows and null ids get their own rows, and
-    other columns are ignored. Larger blocks share more words and take more memory.
+    other columns are ignored. The size of blocks and the number of words that all of them share
+    trade memory for time, and change no id.
     """
-    blocks = docs.select(document_id(), whole_text().alias("text")).mapInArrow(
-        partial(_word_blocks, vocabulary=vocabulary, block_bytes=block_bytes),
-        "words array<array<smallint>>, documents array<struct<doc_id: bigint, words: array<int>>>",
-    )
+    texts = docs.select(document_id(), whole_text().alias("text"))
+    cut = partial(_word_blocks, vocabulary=vocabulary, block_bytes=block_bytes)
+    share = min(1 / 8, _STORED_BYTES_PER_NEW_WORD * shared_words / max(1, estimated_bytes(docs)))
+    common = texts.sample(share, seed=0).mapInArrow(cut, _BLOCK_COLUMNS).selectExpr("explode(words) AS word").distinct()
+    common = common.limit(shared_words).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    folded = common.select("word", encode_words(F.array("word"), vocabulary)[0].alias("ids")).toArrow()
+    dictionary = _Dictionary(_as_binary(folded["word"].combine_chunks()), folded["ids"].combine_chunks())
+    blocks = texts.mapInArrow(partial(cut, dictionary=dictionary), _BLOCK_COLUMNS)
 
     def spelled_out(word_ids: Column) -> Column:
         def encoded(document: Column) -> Column:
@@ -102,37 +123,37 @@ def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary, block_bytes: i
 
         return F.transform("documents", encoded)
 
-    return blocks.select(F.inline(once(encode_words(F.col("words"), vocabulary), spelled_out)))
+    return blocks.select(F.inline(_let(F.concat("known_ids", encode_words(F.col("words"), vocabulary)), spelled_out)))
 
 
 def encode_words(words: Column, vocabulary: ByteVocabulary) -> Column:
     """The ids of each word in a list of non-empty byte arrays."""
     byte_ranks = {piece[0]: rank for rank, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
-    byte_ids = constant([byte_ranks[byte] for byte in range(256)], "array<int>")
-    no_token = len(vocabulary.pieces)
+    byte_ids = constant([byte_ranks[byte] for byte in range(256)], "array<bigint>")
+    # An id that merges with nothing gives the first and the last token a neighbour.
+    edge = F.lit(len(vocabulary.pieces)).cast("bigint")
 
     # Spark searches a map entry by entry, so the rank map is cut into hash buckets. There are more
     # buckets than ids, which makes the left id enough to tell the pairs of one bucket apart.
-    mask = 2 ** no_token.bit_length() - 1
-    buckets = defaultdict(dict)
-    for (left, right), rank in vocabulary.merges().items():
-        buckets[(left * _BUCKET_FACTOR + right) & mask][left] = rank
-    rank_map = constant([buckets.get(number) for number in range(mask + 1)], "array<map<string, int>>")
+    mask, buckets = 2 ** len(vocabulary.pieces).bit_length() - 1, defaultdict(dict)
+    for (left, right), rank in vocabulary.merges.items():
+        buckets[(left * _BUCKET_FACTOR ^ right) & mask][left] = (rank - _ID_MASK - 1) << _ID_BITS | left
+    rank_map = constant([buckets.get(number) for number in range(mask + 1)], "array<map<string, bigint>>")
 
     def encode_all(ranks: Column) -> Column:
-        def rank_of(left: Column, right: Column) -> Column:
-            return ranks[(left * _BUCKET_FACTOR + right).bitwiseAND(mask)][left]
+        def cell_of(left: Column, right: Column) -> Column:
+            return F.coalesce(ranks[(left * _BUCKET_FACTOR).bitwiseXOR(right).bitwiseAND(mask)][left], left)
 
         def encode(word: Column) -> Column:
-            ids = F.transform(word, lambda byte: byte_ids[byte.cast("int")])
-            # Ends that merge with nothing give every token a neighbour on both sides.
-            padded, steps = F.concat(F.array(F.lit(no_token)), ids, F.array(F.lit(no_token))), word
-            short = _fold_merges(padded, steps, rank_of, _merge_first)
-            return F.when(F.size(word) <= SHORT_WORD, short).otherwise(_fold_merges(padded, steps, rank_of, _merge_all))
+            cells = _cells(
+                F.concat(F.array(edge), F.transform(word, lambda byte: byte_ids[byte]), F.array(edge)), cell_of
+            )
+            short, long = (_fold_merges(cells, word, cell_of, merge) for merge in (_merge_first, _merge_all))
+            return F.when(F.size(word) <= SHORT_WORD, short).otherwise(long)
 
         return F.transform(words, encode)
 
-    return once(rank_map.cast("array<map<int, int>>"), encode_all)
+    return _let(rank_map.cast("array<map<bigint, bigint>>"), encode_all)
 
 
 def decode(ids: Column, vocabulary: ByteVocabulary) -> Column:
@@ -147,47 +168,72 @@ def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda one: F.get(listed.cast("array<string>"), one)), "").cast("binary")
 
 
-def _fold_merges(ids: Column, steps: Column, rank_of: PairRank, merge: Callable[[Column, PairRank], Column]) -> Column:
-    """Merge padded ids, at most once per entry of ``steps``, until no pair has a rank; drop the padding."""
-    return F.aggregate(
-        steps,
-        _ranked(ids, rank_of),
-        lambda state, _: F.when(state["best"].isNull(), state).otherwise(merge(state, rank_of)),
-        lambda state: F.slice(state["ids"], 2, F.size(state["ids"]) - 2),
-    )
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, as the result of a fold over nothing."""
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
+
+
+def _cells(ids: Column, cell_of: CellOf) -> Column:
+    return _let(ids, lambda each: F.transform(each, lambda left, at: cell_of(left, F.get(each, at + 1))))
+
+
+def _own_id(cell: Column) -> Column:
+    return cell.bitwiseAND(_ID_MASK)
+
+
+def _merged_id(cell: Column) -> Column:
+    return _own_id(F.shiftright(cell, _ID_BITS))
+
 
+def _fold_merges(cells: Column, steps: Column, cell_of: CellOf, merge: Callable[..., Column]) -> Column:
+    """Merge, at most once per entry of ``steps``, until no pair has a rank; give the ids between the edges."""
 
-def _state(ids: Column, ranks: Column) -> Column:
-    """The ids so far, the rank of each neighbouring pair or null, and the lowest of those."""
-    state = once(ranks, lambda known: F.struct(ids, known, F.array_min(known)))
-    return state.cast("struct<ids: array<int>, ranks: array<int>, best: int>")
+    def step(state: Column, _: Column) -> Column:
+        return _let(F.array_min(state), lambda best: F.when(best >= 0, state).otherwise(merge(state, best, cell_of)))
 
+    def ids(state: Column) -> Column:
+        return F.transform(F.slice(state, 2, F.size(state) - 2), lambda cell: cell.cast("int"))
 
-def _ranked(ids: Column, rank_of: PairRank) -> Column:
-    return once(ids, lambda each: _state(each, F.transform(each, lambda left, at: rank_of(left, F.get(each, at + 1)))))
+    return F.aggregate(steps, cells, step, ids)
 
 
-def _merge_first(state: Column, rank_of: PairRank) -> Column:
+def _merge_first(cells: Column, best: Column, cell_of: CellOf) -> Column:
     """Merge the leftmost best pair, and rank only the two pairs that this changes."""
-    ids, ranks, best = state["ids"], state["ranks"], state["best"]
 
     def spliced(at: Column) -> Column:
-        around = F.array(rank_of(ids[at - 2], best), rank_of(best, ids[at + 1]))
-        return _state(
-            F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, SHORT_WORD)),
-            F.concat(F.slice(ranks, 1, at - 2), around, F.slice(ranks, at + 2, SHORT_WORD)),
-        )
+        around = cell_of(_own_id(cells[at - 2]), _merged_id(best)), cell_of(_merged_id(best), _own_id(cells[at + 1]))
+        return F.concat(F.slice(cells, 1, at - 2), F.array(*around), F.slice(cells, at + 2, SHORT_WORD))
 
-    return once(F.array_position(ranks, best).cast("int"), spliced)
+    return _let(F.array_position(cells, best).cast("int"), spliced)
 
 
-def _merge_all(state: Column, rank_of: PairRank) -> Column:
+def _merge_all(cells: Column, best: Column, cell_of: CellOf) -> Column:
     """Merge every best pair at once. That equals merging them in turn, as new pairs always rank higher."""
-    marks = F.array_join(F.transform(state["ranks"], lambda rank: F.when(rank == state["best"], "+").otherwise(".")), "")
+    marks = F.array_join(F.transform(cells, lambda cell: F.when(cell == best, "+").otherwise(".")), "")
     # From the left, each pair claims the token after it, so that overlapping pairs take turns.
     fates = F.split(F.regexp_replace(marks, r"\+.", "+-"), "")
-    merged = F.zip_with(state["ids"], fates, lambda one, fate: F.when(fate == ".", one).when(fate == "+", state["best"]))
-    return _ranked(F.array_compact(merged), rank_of)
+
+    def survivor(cell: Column, fate: Column) -> Column:
+        return F.when(fate == ".", _own_id(cell)).when(fate == "+", _merged_id(cell))
+
+    return _cells(F.array_compact(F.zip_with(cells, fates, survivor)), cell_of)
+
+
+class _Dictionary(NamedTuple):
+    """Words that are folded already."""
+
+    words: pa.Array = pa.array([], pa.binary())
+    ids: pa.Array = pa.array([], pa.list_(pa.int32()))
+
+
+def _as_binary(byte_arrays: pa.ListArray) -> pa.Array:
+    buffers = byte_arrays.offsets.to_numpy(), byte_arrays.values.to_numpy().astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(byte_arrays), [None, *map(pa.py_buffer, buffers)])
+
+
+def _as_byte_arrays(words: pa.Array) -> pa.ListArray:
+    data, offsets = flat_bytes(words)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), data.astype(np.int16))
 
 
 class _Block:
@@ -203,20 +249,29 @@ class _Block:
         self.doc_ids.append(doc_id)
         self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
 
-    def as_row(self) -> pa.RecordBatch:
+    def as_row(self, dictionary: _Dictionary) -> pa.RecordBatch:
+        """The block with its words renumbered: first those of the dictionary, then those left to fold."""
         words = pa.array(self.numbers.keys(), pa.binary())
-        _, offsets, data = words.buffers()
-        offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
-        words = pa.ListArray.from_arrays(offsets, np.frombuffer(data, np.uint8).astype(np.int16))
+        places = pc.index_in(dictionary.words, words).fill_null(-1).to_numpy()
+        known = places[places >= 0]
+        unknown = np.delete(np.arange(len(words)), known)
+        renumbered = np.argsort(np.concatenate([known, unknown])).astype(np.int32)
         bounds = offsets_of([len(text) for text in self.texts]).astype(np.int32)
-        texts = pa.ListArray.from_arrays(bounds, np.concatenate(self.texts))
-        documents = pa.StructArray.from_arrays([pa.array(self.doc_ids, pa.int64()), texts], ["doc_id", "words"])
-        columns = [pa.ListArray.from_arrays([0, len(items)], items) for items in (words, documents)]
-        return pa.record_batch(columns, ["words", "documents"])
+        texts = pa.ListArray.from_arrays(bounds, renumbered[np.concatenate(self.texts)])
+        columns = {
+            "known_ids": dictionary.ids.filter(places >= 0),
+            "words": _as_byte_arrays(words.take(unknown)),
+            "documents": pa.StructArray.from_arrays([pa.array(self.doc_ids, pa.int64()), texts], ["doc_id", "words"]),
+        }
+        lists = [pa.ListArray.from_arrays([0, len(items)], items) for items in columns.values()]
+        return pa.record_batch(lists, list(columns))
 
 
 def _word_blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: ByteVocabulary, block_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: ByteVocabulary,
+    block_bytes: int,
+    dictionary: _Dictionary = _Dictionary(),
 ) -> Iterator[pa.RecordBatch]:
     find_words, block = regex.compile(vocabulary.pattern).findall, _Block()
 
@@ -229,10 +284,10 @@ def _word_blocks(
             if max(map(len, words), default=0) > SHORT_WORD:
                 words = [part for word in words for part in parts(word)]
             block.add(doc_id, words)
-            # A row or a distinct word takes about as much memory as 64 bytes of running text.
+            # Even an empty text takes some room in a block.
             block.size += len(text) + 64
-            if max(block.size, 64 * len(block.numbers)) >= block_bytes:
-                yield block.as_row()
+            if block.size >= block_bytes:
+                yield block.as_row(dictionary)
                 block = _Block()
     if block.doc_ids:
-        yield block.as_row()
+        yield block.as_row(dictionary)
