@@ -3,10 +3,13 @@
 import random
 from collections import deque
 from functools import cache, partial
+from pathlib import Path
 
 import pytest
 
 from tests.support import in_order, rows
+from tierhouse import runtime
+from tierhouse.catalog.lineage import change_impact, related_clusters
 from tierhouse.operators import graph
 from tierhouse.operators.graph import connected_components, depth_and_cycles, nearest_seeds, shortest_paths
 from tierhouse.runtime import run_together
@@ -109,3 +112,34 @@ def test_a_hub_between_many_nodes_does_not_make_them_all_meet(spark):
     edges = spark.range(1, 200_001).selectExpr("if(id % 2 = 0, id, 0) AS src", "if(id % 2 = 0, 0, id) AS dst")
     assert rows(depth_and_cycles(edges).groupBy("depth").count()) == [(1, 1), (2, 100_000)]
     assert nearest_seeds(spark.sql("SELECT 2L AS node"), edges).count() == 100_002
+
+
+def test_impact_and_clusters_are_exact_around_a_hub(spark):
+    """100,000 reports read a hub that reads 100,000 sources, and one of the reports has a chain on top."""
+    tables = spark.sql(
+        """SELECT concat('t', id) AS table_name, if(id % 2 = 0, 'ADS', 'ODS') AS layer,
+                  if(id % 2 = 0, array('hub'), array()) AS reads FROM range(200000)
+        UNION ALL SELECT 'hub', 'DWD', transform(sequence(1, 199999, 2), n -> concat('t', n))
+        UNION ALL SELECT concat('t', -id), 'TMP', array(concat('t', 1 - id)) FROM range(1, 3)"""
+    )
+    assert rows(
+        change_impact(tables).groupBy("direct_readers", "dependents", "report_dependents", "max_hops").count()
+    ) == [
+        (0, 0, 0, 0, 100_000),
+        (1, 1, 0, 1, 1),
+        (1, 2, 0, 2, 1),
+        (1, 100_003, 100_000, 4, 100_000),
+        (100_000, 100_002, 100_000, 3, 1),
+    ]
+    related = tables.selectExpr("table_name", "transform(reads, name -> struct(name AS target)) AS relations")
+    assert (
+        rows(related_clusters(related).groupBy("cluster_name", "cluster_size").count()) == [("hub", 200_003, 200_003)]
+    )
+
+
+def test_only_the_last_pass_stays_in_the_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_CHECKPOINT_BYTES", -1)
+    shared = Path(runtime.shared_folder(spark))
+    before = set(shared.glob("stage-*"))
+    assert shortest_paths(spark.range(20).selectExpr("id AS src", "id + 1 AS dst")).count() == 210
+    assert len(set(shared.glob("stage-*")) - before) == 1

@@ -1,7 +1,9 @@
 """Loading day by day must give what loading everything at once gives."""
 
 from datetime import datetime
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
@@ -38,6 +40,19 @@ def test_deliveries_one_by_one_and_repeated(spark, warehouse, folder, job, state
     assert_matches_sql(job(spark, folder, warehouse.location), folder, statement)
 
 
+@pytest.mark.parametrize("model", [orders.MERGED_ORDERS, orders.AUDITED_ORDERS], ids=["merge", "audit"])
+def test_a_delivery_of_one_row_writes_one_row(spark, warehouse, folder, model):
+    apply = orders.merge_extracts if model is orders.MERGED_ORDERS else partial(
+        orders.audit_order_runs, copied_on="2024-06-30"
+    )
+    full_copy, extracts = ORDERS.read(spark, folder), ORDER_EXTRACTS.read(spark, folder)
+    apply(warehouse, full_copy, extracts.where(extracts.pt < DELIVERIES[-1]))
+    before = set(data_files(warehouse, model.name))
+    apply(warehouse, full_copy, extracts.where(extracts.pt == DELIVERIES[-1]).limit(1))
+    after = set(data_files(warehouse, model.name))
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 1
+
+
 def test_a_late_row_rewrites_only_its_own_date(spark, warehouse, folder):
     extracts = ORDER_EXTRACTS.read(spark, folder)
     day, *others = orders.load_order_changes(warehouse, extracts)

@@ -63,6 +63,13 @@ def test_only_a_small_side_is_broadcast(spark, facts, dimension):
     assert "Broadcast" not in plan_of(spread_join(facts, spark.range(10**9).toDF("key"), "key"))
 
 
+def test_a_side_that_is_small_only_when_compressed_is_not_broadcast(spark, facts, tmp_path):
+    spark.range(20_000).selectExpr("id AS key", "repeat('x', 32000) AS label").write.parquet(f"{tmp_path}/side")
+    side = spark.read.parquet(f"{tmp_path}/side")
+    assert "Broadcast" in plan_of(facts.join(side, "key", "left"))
+    assert "Broadcast" not in plan_of(spread_join(facts, side, "key"))
+
+
 def test_a_hot_key_of_two_columns_is_salted(facts, dimension, shuffled):
     left, right = (side.withColumn("tenant", F.lit("a")) for side in (facts, dimension))
     salted = null_salted_join(left, right, ["tenant", "key"])

@@ -15,6 +15,7 @@ DELETED_FLAG = "is_deleted"
 UNKNOWN_LABEL = "未知"
 RETENTION_DAYS = 7
 
+SOURCE_LAYER = "SRC"
 LANDED_LAYER = "ODS"
 WIDE_LAYERS = ("DWD", "DWM")
 REPORT_LAYERS = ("DWS", "ADS")
@@ -71,6 +72,11 @@ def landed_name(database: str, table: str) -> str:
     return f"ods_{database}_{table}"
 
 
+def source_name(database: str, table: str) -> str:
+    """The name under which lineage lists a source table that was read without being landed."""
+    return f"src_{database}_{table}"
+
+
 def is_snake_case(name: str) -> bool:
     """Whether a name is a lower-case ASCII letter followed by such letters, digits and underscores."""
     return re.fullmatch(SNAKE_CASE, name) is not None
@@ -90,6 +96,11 @@ def as_date(day: Day | None) -> date:
     return day if isinstance(day, date) else date.fromisoformat(day)
 
 
+def day_before(day: Day) -> date:
+    """The previous business date."""
+    return as_date(day) - timedelta(days=1)
+
+
 def date_range(first: Day, last: Day) -> list[date]:
     """Every date from ``first`` to ``last``, both included."""
     first, last = as_date(first), as_date(last)

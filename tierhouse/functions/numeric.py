@@ -1,5 +1,7 @@
 """Arithmetic that keeps every cent and never fails on a zero divisor."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def rounded_mean(total: Column, count: Column) -> Column:
+    """A decimal total over a count, rounded half away from zero to four places; null for a count of 0.
+
+    The division is first made exact at five places, as rounding an already rounded quotient can be off.
+    """
+    divisible = total - F.try_mod(total, count * F.lit(Decimal("0.00001")))
+    return F.round(F.try_divide(divisible, count), 4)
+
+
 def wide_product(left: Column, right: Column) -> Column:
     """The exact product of two ``decimal(30,10)`` values, for results below 10^16.
 

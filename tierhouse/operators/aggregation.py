@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.conventions import STANDARD_DECIMAL
-from tierhouse.functions.numeric import or_zero, ratio
+from tierhouse.functions.numeric import or_zero, ratio, rounded_mean
 from tierhouse.operators.unions import union_group
 
 
@@ -16,7 +16,7 @@ from tierhouse.operators.unions import union_group
 class Metric:
     """An aggregate that is described, not yet applied, so that it can be computed in stages."""
 
-    kind: Literal["rows", "total", "greatest", "distinct"]
+    kind: Literal["rows", "total", "average", "least", "greatest", "distinct"]
     column: str = "*"
 
     @classmethod
@@ -24,11 +24,26 @@ class Metric:
         """The number of rows."""
         return cls("rows")
 
+    @classmethod
+    def values(cls, column: str) -> "Metric":
+        """The number of non-null values."""
+        return cls("rows", column)
+
     @classmethod
     def total(cls, column: str) -> "Metric":
         """The sum, with null as 0."""
         return cls("total", column)
 
+    @classmethod
+    def average(cls, column: str) -> "Metric":
+        """The mean, rounded half away from zero to four places; null if all values are null."""
+        return cls("average", column)
+
+    @classmethod
+    def least(cls, column: str) -> "Metric":
+        """The minimum; null if all values are null."""
+        return cls("least", column)
+
     @classmethod
     def greatest(cls, column: str) -> "Metric":
         """The maximum; null if all values are null."""
@@ -39,15 +54,25 @@ class Metric:
         """The exact number of distinct non-null values."""
         return cls("distinct", column)
 
+    @property
+    def is_additive(self) -> bool:
+        """Whether it is a count or a sum, and so 0 for no rows."""
+        return self.kind in ("rows", "total", "distinct")
+
     def aggregate(self) -> Column:
         """The aggregate over a group's rows."""
         if self.kind == "total":
             return or_zero(F.sum(self.column))
-        return {"rows": F.count, "greatest": F.max, "distinct": F.count_distinct}[self.kind](self.column)
+        if self.kind == "average":
+            return rounded_mean(F.sum(F.col(self.column).cast(STANDARD_DECIMAL)), F.count(self.column))
+        plain = {"rows": F.count, "least": F.min, "greatest": F.max, "distinct": F.count_distinct}
+        return plain[self.kind](self.column)
 
     def combine(self, partial: str) -> Column:
         """The aggregate over the partial results of disjoint parts of a group."""
-        return F.max(partial) if self.kind == "greatest" else or_zero(F.sum(partial))
+        if self.kind == "average":
+            raise ValueError("averages cannot be combined; combine a total and a count instead")
+        return or_zero(F.sum(partial)) if self.is_additive else Metric(self.kind, partial).aggregate()
 
 
 Metrics = Mapping[str, Metric]

@@ -140,7 +140,7 @@ def join_domains(left: DataFrame, right: DataFrame, on: JoinKeys, measures: Metr
     """
     keys = {TENANT_COLUMN: TENANT_COLUMN} | _checked_keys(left, right, on, "left")
     totals = aggregate_metrics(right, list(keys.values()), measures)
-    additive = {name: 0 for name, metric in measures.items() if metric.kind != "greatest"}
+    additive = {name: 0 for name, metric in measures.items() if metric.is_additive}
     return fill_defaults(spread_join(left, totals, keys, row_key=list(keys)[-1]), additive)
 
 

@@ -6,7 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import spread_join
 from tierhouse.operators.unions import latest_per_key
+from tierhouse.runtime import materialize
 from tierhouse.sources.model import Model
 from tierhouse.sources.warehouse import Warehouse
 
@@ -44,9 +46,14 @@ class KeyedTable:
         """Create the table, if absent, for rows like these."""
         self._warehouse.create(self._model, rows.withColumn(GENERATION, F.lit(0)).schema)
 
-    def read(self) -> DataFrame:
-        """One row per key."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """One row per key, or only per key that ``among`` holds; the others are dropped before any grouping."""
         rows = self._warehouse.read(self._model.name)
+        if among is not None:
+            # Matching by hash lets null equal null. A chance match only adds a row that nothing asked for.
+            key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self._keys)).alias("_key")
+            wanted = materialize(among.select(key).distinct())
+            rows = spread_join(rows.select("*", key), wanted, "_key", "left_semi", row_key="_key").drop("_key")
         if len(self._generations()) > 1:
             rows = latest_per_key(rows, self._keys, self._order_by)
         return rows.drop(GENERATION)

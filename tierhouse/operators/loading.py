@@ -17,6 +17,7 @@ from tierhouse.conventions import (
     REPORT_LAYERS,
     RETENTION_DAYS,
     SNAPSHOT_SUFFIX,
+    SOURCE_LAYER,
     WIDE_LAYERS,
     Day,
     as_date,
@@ -33,7 +34,10 @@ _MAY_READ = dict.fromkeys(WIDE_LAYERS, (LANDED_LAYER,)) | dict.fromkeys(REPORT_L
 
 
 def check_model(model: Model, columns: Sequence[str]) -> None:
-    """Refuse a model that breaks the naming, leading-column or layering rules."""
+    """Refuse a model that breaks the naming, leading-column or layering rules.
+
+    A job may read sources without landing them if its model says so; the layering audit lists those.
+    """
     if model.layer not in MODEL_LAYERS or not model.name.endswith((SNAPSHOT_SUFFIX, INCREMENT_SUFFIX)):
         raise ValueError(f"{model.name} must start with its layer and end in _df or _di")
     if tuple(columns[:2]) != LEADING_COLUMNS:
@@ -41,7 +45,7 @@ def check_model(model: Model, columns: Sequence[str]) -> None:
     if invalid := [name for name in columns if not is_valid_column_name(name)]:
         raise ValueError(f"column names are not ASCII snake_case: {', '.join(invalid)}")
     allowed = _MAY_READ.get(model.layer)
-    if allowed and (banned := [name for name in model.upstream if layer_of(name) not in allowed]):
+    if allowed and (banned := [name for name in model.upstream if layer_of(name) not in (*allowed, SOURCE_LAYER)]):
         raise ValueError(f"{model.name} may read only {', '.join(allowed)} tables, not {', '.join(banned)}")
 
 
@@ -60,6 +64,23 @@ def publish_dates(warehouse: Warehouse, model: Model, rows: DataFrame, dates: Se
     return warehouse.scan_dates(model.name, dates)
 
 
+def publish_extended(warehouse: Warehouse, model: Model, rows: DataFrame, bizdate: Day) -> DataFrame:
+    """Like ``publish_table``, but a stored table first gains the columns and the lineage that it lacks.
+
+    Its other dates are not rewritten and read null in new columns. A stored column that ``rows`` lack is null.
+    """
+    rows = conform_types(rows)
+    if warehouse.exists(model.name):
+        stored_comments = {column["name"]: column["comment"] for column in warehouse.record(model.name)["columns"]}
+        model = replace(model, comments=stored_comments | dict(model.comments))
+        stored = warehouse.read(model.name).schema
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in stored if field.name not in rows.columns}
+        rows = rows.withColumns(absent).select(*dict.fromkeys([*stored.names, *rows.columns]))
+        check_model(model, rows.columns)
+        warehouse.add_columns(model, rows.schema)
+    return publish_table(warehouse, model, rows, bizdate)
+
+
 def load_snapshot(warehouse: Warehouse, model: Model, state: DataFrame, bizdate: Day) -> DataFrame:
     """Stamp the whole state of a table with its business date and store it in a ``_df`` model."""
     _require_suffix(model, SNAPSHOT_SUFFIX)
@@ -150,12 +171,9 @@ def add_report_field(
     looked_up = join_dimension(
         conform_types(rows), warehouse.read(field.table), {field.via: field.key}, {field.name: field.value}
     )
-    warehouse.add_columns(wide, looked_up.schema)
-    stored = publish_table(warehouse, wide, looked_up, bizdate)
-
+    stored = publish_extended(warehouse, wide, looked_up, bizdate)
     report_rows = stored.select(*dict.fromkeys([*warehouse.read(report.name).columns, field.name]))
-    warehouse.add_columns(report, report_rows.schema)
-    publish_table(warehouse, report, report_rows, bizdate)
+    publish_extended(warehouse, report, report_rows, bizdate)
 
 
 def _require_suffix(model: Model, suffix: str) -> None:

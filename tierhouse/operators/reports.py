@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tierhouse.conventions import LEADING_COLUMNS, PARTITION_COLUMN, Day, as_date
 from tierhouse.operators.aggregation import Metrics, aggregate_metrics, filter_metrics
 from tierhouse.operators.projection import Selection, as_mapping, conform_types, filter_values, project
+from tierhouse.runtime import estimated_bytes, materialize
 
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Up to this size, even a group that holds all rows may be sorted by one task.
+MAX_SORTED_GROUP_BYTES = 64 * 2**20
 
 
 def detail_report(
@@ -48,3 +51,19 @@ def top_n(
         part = F.pmod(F.xxhash64(*df.columns), F.lit(spark.sparkContext.defaultParallelism))
         df = keep_first(df, *per, part).drop(rank)
     return keep_first(df, *per)
+
+
+def number_rows(df: DataFrame, order_by: Sequence[Column], per: Sequence[str], name: str) -> DataFrame:
+    """All rows, numbered from 1 within each group. ``order_by`` should break all ties.
+
+    A large table is cut into even ranges, and each is numbered on from the rows of its group in the
+    ranges before it. So a group that holds much of the table is still sorted by many tasks.
+    """
+    if estimated_bytes(df) <= MAX_SORTED_GROUP_BYTES:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)).cast("bigint"))
+    piece = F.struct(F.struct(*per).alias("owner"), F.spark_partition_id().alias("range")).alias("_piece")
+    pieces = materialize(df.repartitionByRange(*per, *order_by).select("*", piece))
+    before = F.sum("count").over(Window.partitionBy("_piece.owner").orderBy("_piece.range")) - F.col("count")
+    starts = pieces.groupBy("_piece").count().select("_piece", before.alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_piece").orderBy(*order_by))
+    return pieces.join(starts, "_piece").select(*df.columns, (F.col("_before") + within).alias(name))

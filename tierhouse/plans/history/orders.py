@@ -14,7 +14,7 @@ from tierhouse.conventions import (
     Day,
     as_date,
     date_range,
-    landed_name,
+    source_name,
 )
 from tierhouse.operators.aggregation import Metric, aggregate_metrics
 from tierhouse.operators.history import diff_snapshots, on_each_date, state_on, state_spans, with_audit_columns
@@ -49,7 +49,7 @@ BACKFILL_DATES_PER_PASS = 31
 
 def order_model(name: str, comment: str, order_by: Sequence[str] = (TENANT_COLUMN,), **comments: str) -> Model:
     """A model that is fed by the full copy of orders and their extracts."""
-    orders, extracts = landed_name(DATABASE, ORDERS.name), landed_name(DATABASE, ORDER_EXTRACTS.name)
+    orders, extracts = source_name(DATABASE, ORDERS.name), source_name(DATABASE, ORDER_EXTRACTS.name)
     return Model(
         name,
         comment,
@@ -69,13 +69,7 @@ MERGED_ORDERS = order_model(
 AUDITED_ORDERS = order_model(
     "dwd_po_order_audited_df", "带审计时间的订单", create_time="首次入仓时间", modify_time="最近变更时间"
 )
-STATUS_SUMMARY = Model(
-    "ads_po_order_status_df",
-    "每日按状态的订单汇总",
-    {"status": "订单状态", "order_count": "订单数", "total_amount": "含税总额"},
-    group=ORDER_GROUP,
-    base_table=ORDER_STATES.name,
-)
+STATUS_SUMMARY = order_model("ads_po_order_status_df", "每日按状态的订单汇总", order_count="订单数", total_amount="含税总额")
 
 
 def _versions(spark: SparkSession, source_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -155,7 +149,8 @@ def _delivered(extracts: DataFrame, delivery: Day | None) -> DataFrame:
 def merge_extracts(warehouse: Warehouse, full_copy: DataFrame, extracts: DataFrame) -> DataFrame:
     """Upsert deliveries into the stored orders, which start from the full copy, and return them.
 
-    The latest delivery of an order replaces its record whole, even with a lower version.
+    The latest delivery of an order replaces its record whole, even with a lower version. Once the
+    table is loaded, only the delivered orders are regrouped and written.
     """
     require_same_types([full_copy, extracts])
     columns = ("id", "purchaser_id", "version", "status", "tax_included_amount", "remark", "modify_time", "is_deleted")
@@ -163,9 +158,10 @@ def merge_extracts(warehouse: Warehouse, full_copy: DataFrame, extracts: DataFra
     unchanged = conform_types(full_copy.selectExpr(*columns, "CAST(NULL AS DATE) AS source_pt", "'kept' AS action"))
     newest = latest_per_key(extracts, ["id"], ["pt", "version"])
     delivered = conform_types(newest.selectExpr(*columns, "pt AS source_pt", "'inserted' AS action"))
-    merged = merge_by_key([table.read() if table.is_loaded() else unchanged, delivered], ["id"], keep_first=["action"])
+    earlier, store = (table.read(among=extracts), table.upsert) if table.is_loaded() else (unchanged, table.rewrite)
+    merged = merge_by_key([earlier, delivered], ["id"], keep_first=["action"])
     action = F.expr("if(action = 'kept' AND source_pt IS NOT NULL, 'replaced', action)")
-    table.rewrite(merged.withColumn("action", action))
+    store(merged.withColumn("action", action))
     return table.read()
 
 
@@ -181,17 +177,19 @@ def audit_order_runs(warehouse: Warehouse, full_copy: DataFrame, extracts: DataF
     """Apply daily runs to the audited order table and return it; the first run loads the full copy.
 
     A run takes place in the last second of its date, so the result never depends on the clock.
+    Later runs regroup and write only the orders that they deliver.
     """
     tracked = ("status", "tax_included_amount", "remark", "is_deleted")
     table, first_run = KeyedTable(warehouse, AUDITED_ORDERS, ["order_id"]), as_date(copied_on)
-    previous = table.read() if table.is_loaded() else None
+    previous = table.read(among=extracts.selectExpr("id AS order_id")) if table.is_loaded() else None
     runs = latest_per_key(extracts.where(F.col("pt") > first_run), ["id", "pt"], ["version"])
     if previous is None:
         runs = runs.unionByName(full_copy.withColumn("pt", F.lit(first_run)))
     rows = conform_types(with_tenant(runs).selectExpr(TENANT_COLUMN, "id AS order_id", *tracked, "pt"))
     run_time = F.expr("make_timestamp_ntz(year(pt), month(pt), day(pt), 23, 59, 59)")
     audited = with_audit_columns(rows, run_time, previous, ["order_id"], [TENANT_COLUMN, *tracked])
-    table.rewrite(audited.select(TENANT_COLUMN, "order_id", *tracked, *AUDIT_COLUMNS))
+    store = table.rewrite if previous is None else table.upsert
+    store(audited.select(TENANT_COLUMN, "order_id", *tracked, *AUDIT_COLUMNS))
     return table.read()
 
 

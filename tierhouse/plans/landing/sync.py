@@ -56,9 +56,9 @@ SHIPMENT_EXPORT = SourceTable(
 )
 
 
-def sync_tables(warehouse: Warehouse, source_dir: str, tables: Sequence[str]) -> dict[str, str]:
-    """Land those of the listed platform tables that aren't landed yet."""
-    return ods_sync(warehouse, FileSource(source_dir), DATABASE, tables, TABLES)
+def sync_tables(warehouse: Warehouse, source_dir: str, tables: Sequence[str], again: bool = False) -> dict[str, str]:
+    """Land those of the listed platform tables that aren't landed yet, or all of them ``again``."""
+    return ods_sync(warehouse, FileSource(source_dir), DATABASE, tables, TABLES, skip_existing=not again)
 
 
 def read_landed(warehouse: Warehouse, table: SourceTable) -> DataFrame:

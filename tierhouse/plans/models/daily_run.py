@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierhouse.conventions import PARTITION_COLUMN, TENANT_COLUMN, Day, as_date, layer_of
 from tierhouse.operators.aggregation import Metric, aggregate_metrics
 from tierhouse.operators.landing import landed_model
-from tierhouse.operators.loading import publish_table
+from tierhouse.operators.loading import expire_partitions, publish_table
 from tierhouse.operators.projection import conform_types
 from tierhouse.operators.unions import union_group
 from tierhouse.plans.models import sales
@@ -91,8 +91,15 @@ def warehouse_daily_run(
     location: str | None = None,
     bizdate: Day = FULL_COPY_DATE,
     resume: bool = False,
+    retention_days: int | None = None,
 ) -> DataFrame:
-    """Build the landing, wide, detail and summary layers for one date, and return their control totals."""
+    """Build the landing, wide, detail and summary layers for one date, and return their control totals.
+
+    With ``retention_days``, dates of that age or more are then removed from all six tables.
+    """
     warehouse = Warehouse(spark, location)
     run_day(warehouse, FileSource(source_dir), bizdate, resume)
+    if retention_days is not None:
+        for table in (*sales.LANDED_SOURCES, *_AMOUNT_COLUMNS):
+            expire_partitions(warehouse, table, bizdate, retention_days)
     return control_totals(warehouse, bizdate)

@@ -1,11 +1,11 @@
 """The two everyday changes to a warehouse: delivering a new report, and adding a field to an old one."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.conventions import Day, as_date, landed_name
+from tierhouse.conventions import Day, as_date, day_before, landed_name
 from tierhouse.operators.joins import join_header
 from tierhouse.operators.loading import LookedUpField, add_report_field, load_snapshot, publish_table
 from tierhouse.operators.projection import drop_deleted, with_tenant
@@ -50,15 +50,19 @@ def _publish_report(warehouse: Warehouse, report: Model, bizdate: Day) -> DataFr
 
 
 def new_order_detail_report(
-    spark: SparkSession, source_dir: str, location: str | None = None, bizdate: Day = FULL_COPY_DATE
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    bizdate: Day = FULL_COPY_DATE,
+    land_again: bool = False,
 ) -> DataFrame:
     """Deliver a report of every header and line field of orders, with statuses in Chinese.
 
-    The sources are landed unless they already are. The wide table and the report each get a catalog
-    record with their columns and lineage.
+    The sources are landed unless they already are; for a later date, ``land_again`` copies them anew.
+    The wide table and the report each get a catalog record with their columns and lineage.
     """
     warehouse = Warehouse(spark, location)
-    sync_tables(warehouse, source_dir, [ORDER_LINES.name, ORDERS.name])
+    sync_tables(warehouse, source_dir, [ORDER_LINES.name, ORDERS.name], land_again)
     lines = decode_enums(drop_deleted(read_landed(warehouse, ORDER_LINES)), {"status": ORDER_STATUS})
     orders = decode_enums(read_landed(warehouse, ORDERS), {"status": ORDER_STATUS})
     wide = join_header(
@@ -79,7 +83,11 @@ def _creator_lines(lines: DataFrame, orders: DataFrame, bizdate: date) -> DataFr
 
 
 def add_creator_name(
-    spark: SparkSession, source_dir: str, location: str | None = None, bizdate: Day = FULL_COPY_DATE
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    bizdate: Day = FULL_COPY_DATE,
+    land_again: bool = False,
 ) -> DataFrame:
     """Add the creator's name to the creator report from ``bizdate`` on, and return the whole report.
 
@@ -87,10 +95,10 @@ def add_creator_name(
     lines created until then. That date stays stored and reads null in the new column.
     """
     warehouse, day = Warehouse(spark, location), as_date(bizdate)
-    sync_tables(warehouse, source_dir, [USERS.name])
-    lines, orders = ORDER_LINES.read_spread(spark, source_dir), ORDERS.read(spark, source_dir)
+    sync_tables(warehouse, source_dir, [ORDER_LINES.name, ORDERS.name, USERS.name], land_again)
+    lines, orders = read_landed(warehouse, ORDER_LINES), read_landed(warehouse, ORDERS)
 
-    eve = day - timedelta(days=1)
+    eve = day_before(day)
     has_field = warehouse.exists(CREATOR_WIDE.name) and CREATOR_NAME.name in warehouse.read(CREATOR_WIDE.name).columns
     if not has_field and not warehouse.is_loaded(CREATOR_REPORT.name, eve):
         earlier_lines = lines.where(F.to_date("create_time") < day)

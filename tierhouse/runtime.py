@@ -9,9 +9,11 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 Result = TypeVar("Result")
 
@@ -95,6 +97,13 @@ def release(*stages: DataFrame) -> None:
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows from the driver as a table of known size, which no Python worker has to unpack."""
+    fields = T.StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of the size of ``df``, from the sizes of its files. No job is run."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

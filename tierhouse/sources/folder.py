@@ -1,6 +1,7 @@
 """Small control files in a folder of any Hadoop-compatible file system."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,16 @@ class Folder:
         """The names of the folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path("")) if entry.isDirectory()]
 
+    def file_count(self, path: str) -> int:
+        """The number of files at any depth of a folder, whatever their names."""
+        return self._system.getContentSummary(self._path(path)).getFileCount()
+
+    def walk(self, path: str) -> Iterator[tuple[str, int]]:
+        """The path and size of each of those files."""
+        for entry in self._system.listStatus(self._path(path)):
+            inner = f"{path.rstrip('/')}/{entry.getPath().getName()}"
+            yield from self.walk(inner) if entry.isDirectory() else [(inner, entry.getLen())]
+
     def first_match(self, pattern: str) -> str | None:
         """The first name, in order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))
@@ -51,7 +62,7 @@ class Folder:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 

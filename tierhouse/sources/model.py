@@ -1,7 +1,8 @@
 """What a warehouse table is called, means and reads. Its columns come from the query that fills it."""
 
+import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -31,6 +32,7 @@ class Model:
     """The description of a stored table.
 
     ``comments`` needs to name only the columns that don't bring a comment along from their source.
+    ``definition`` is kept in the catalog record, for jobs that must later rebuild or extend the table.
     """
 
     name: str
@@ -42,6 +44,7 @@ class Model:
     partition_by: str | None = PARTITION_COLUMN
     order_by: Sequence[str] = (TENANT_COLUMN,)
     format: str = "parquet"
+    definition: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self):
         if not is_snake_case(self.name):
@@ -59,6 +62,15 @@ class Model:
         """The tables this one is built from."""
         return [name for name in (self.base_table, *(join.table for join in self.joins)) if name]
 
+    def reading(self, tables: Mapping[str, str]) -> "Model":
+        """The same model as built from other inputs, given by the names of the upstream tables they replace."""
+
+        def renamed(text: str) -> str:
+            return re.sub(r"\w+", lambda name: tables.get(name[0], name[0]), text)
+
+        joins = [Join(renamed(join.table), renamed(join.on), join.type) for join in self.joins]
+        return replace(self, base_table=self.base_table and renamed(self.base_table), joins=joins)
+
     def record(self, schema: T.StructType) -> dict:
         """The catalog record of this table when it holds rows of ``schema``. Every column needs a comment."""
         given = LEADING_COMMENTS | dict(self.comments)
@@ -83,4 +95,5 @@ class Model:
             "format": self.format,
             "partition_by": self.partition_by,
             "order_by": list(self.order_by),
+            "definition": dict(self.definition),
         }

@@ -2,7 +2,9 @@
 
 from datetime import date
 
+from tierhouse.conventions import landed_name, source_name
 from tierhouse.sources.declared import Relation, SourceTable
+from tierhouse.sources.model import Model
 
 # The day of the full copy of orders and the span of the daily extracts; jobs default to these.
 FULL_COPY_DATE = date(2024, 6, 30)
@@ -198,4 +200,16 @@ DETAIL_TO_LINE = Relation(LINE_DETAILS.name, "order_item_id", "1:1", ORDER_LINES
 SHIPPED_TO_SHIPMENT = Relation(SHIPMENT_LINES.name, "shipments_id", "n:1", SHIPMENTS.name, "id")
 SHIPPED_TO_LINE = Relation(SHIPMENT_LINES.name, "order_item_id", "n:1", ORDER_LINES.name, "id")
 ORDER_TO_CREATOR = Relation(ORDERS.name, "creator", "n:1", USERS.name, "id")
+LINE_TO_PRODUCT = Relation(ORDER_LINES.name, "product_id", "n:1", PRODUCTS.name, "id")
+# The relations between tables that have a tenant.
 RELATIONS = (LINE_TO_ORDER, DETAIL_TO_LINE, SHIPPED_TO_SHIPMENT, SHIPPED_TO_LINE, ORDER_TO_CREATOR)
+
+
+def landed(table: SourceTable) -> str:
+    """The name of a platform table's raw copy."""
+    return landed_name(DATABASE, table.name)
+
+
+def straight_from_sources(model: Model) -> Model:
+    """The model for a job that reads the platform's tables themselves instead of their raw copies."""
+    return model.reading({landed(t): source_name(DATABASE, t.name) for t in (*TABLES.values(), ORDER_EXTRACTS)})

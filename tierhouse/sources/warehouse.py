@@ -26,7 +26,7 @@ from tierhouse.conventions import PARTITION_COLUMN, Day, as_date, layer_of
 from tierhouse.runtime import scratch_folder
 from tierhouse.sources.folder import Folder
 from tierhouse.sources.model import Model
-from tierhouse.sources.workspace import METADATA_FOLDER, read_file_tree
+from tierhouse.sources.workspace import METADATA_FOLDER, read_visible_files
 
 LOAD_MARKER = "_LOADED"
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
@@ -54,11 +54,11 @@ class Warehouse:
         if spark.conf.get("spark.sql.catalogImplementation") == "hive":
             for setting in _PRUNE_IN_SPARK:
                 spark.conf.set(setting, "true")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} LOCATION {_text(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_identifier(self.database)} LOCATION {sql_text(self.location)}")
 
     def sql_name(self, table: str) -> str:
         """The name under which SQL finds the table."""
-        return f"{_name(self.database)}.{_name(table)}"
+        return f"{sql_identifier(self.database)}.{sql_identifier(table)}"
 
     def exists(self, table: str) -> bool:
         """Whether the table is defined, loaded or not. One from an earlier session is registered here."""
@@ -77,14 +77,22 @@ class Warehouse:
         """The records of all tables as ``(path, content)`` workspace files, for the catalog jobs to read."""
         if not self._folder.exists(METADATA_FOLDER):
             return self.spark.sql("SELECT '' AS path, '' AS content WHERE false")
-        return read_file_tree(self.spark, self.location).select("path", "content")
+        return read_visible_files(self.spark, self._folder, [METADATA_FOLDER]).select("path", "content")
 
     def create(self, model: Model, schema: T.StructType) -> bool:
-        """Create the table if it is absent, and tell whether it was. An existing one must fit ``schema``."""
+        """Create the table if it is absent, and tell whether it was.
+
+        An existing one must fit ``schema``. Its record takes on the model's lineage, so that it names
+        what the latest load read.
+        """
         record = model.record(schema)
         if self.exists(model.name):
-            if _layout(record) != _layout(self.record(model.name)):
+            stored = self.record(model.name)
+            if _layout(record) != _layout(stored):
                 raise ValueError(f"the rows don't fit the stored columns of {model.name}; see add_columns")
+            if (current := stored | {key: record[key] for key in ("base_table", "joins")}) != stored:
+                self._save_record(model.name, current)
+                self._records[model.name] = current
             return False
         occupied = self._folder.first_match(f"{model.name}/*") is not None
         if occupied or self.spark.catalog.tableExists(self.sql_name(model.name)):
@@ -104,7 +112,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The whole table, with its columns in the order in which they were published."""
-        columns = [_name(column["name"]) for column in self.record(table)["columns"]]
+        columns = [sql_identifier(column["name"]) for column in self.record(table)["columns"]]
         self.spark.catalog.refreshTable(self.sql_name(table))
         return self.spark.sql(f"SELECT {', '.join(columns)} FROM {self.sql_name(table)}")
 
@@ -180,7 +188,7 @@ class Warehouse:
         """The rows in the table's column order, and in its sort order within each task."""
         record = self.record(table)
         order = [column for column in (record["partition_by"], *record["order_by"]) if column]
-        by_position = rows.selectExpr(*map(_name, self.spark.table(self.sql_name(table)).columns))
+        by_position = rows.selectExpr(*map(sql_identifier, self.spark.table(self.sql_name(table)).columns))
         return by_position.sortWithinPartitions(*order) if order else by_position
 
     def _swap_in(self, table: str, rows: DataFrame, values: Sequence[PartitionValue]) -> list[PartitionValue]:
@@ -201,7 +209,7 @@ class Warehouse:
         self._folder.touch(f"{self._path(table, value)}/{LOAD_MARKER}")
 
     def _clause(self, table: str, value: PartitionValue) -> str:
-        return f"PARTITION ({_name(self.record(table)['partition_by'])} = {_text(str(value))})"
+        return f"PARTITION ({sql_identifier(self.record(table)['partition_by'])} = {sql_text(str(value))})"
 
     def _path(self, table: str, value: PartitionValue | None) -> str:
         return table if value is None else f"{table}/{self.record(table)['partition_by']}={value}"
@@ -211,12 +219,12 @@ class Warehouse:
         self._folder.write_text(_record_path(table), document)
 
     def _register(self, table: str, record: dict) -> None:
-        partitioning = f"PARTITIONED BY ({_name(record['partition_by'])})" if record["partition_by"] else ""
+        partitioning = f"PARTITIONED BY ({sql_identifier(record['partition_by'])})" if record["partition_by"] else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({_definitions(record["columns"])})
             USING {record["format"]} OPTIONS (partitionOverwriteMode 'dynamic') {partitioning}
-            LOCATION {_text(self._folder.uri(table))} COMMENT {_text(record["logic_summary"])}
-            TBLPROPERTIES (layer = {_text(record["layer"])})"""
+            LOCATION {sql_text(self._folder.uri(table))} COMMENT {sql_text(record["logic_summary"])}
+            TBLPROPERTIES (layer = {sql_text(record["layer"])})"""
         )
         self._records[table] = record
 
@@ -242,13 +250,14 @@ def _layout(record: dict) -> set[tuple[str, str, bool]]:
 
 
 def _definitions(columns: Iterable[dict]) -> str:
-    return ", ".join(f"{_name(c['name'])} {c['stored_as']} COMMENT {_text(c['comment'])}" for c in columns)
+    return ", ".join(f"{sql_identifier(c['name'])} {c['stored_as']} COMMENT {sql_text(c['comment'])}" for c in columns)
 
 
-def _name(identifier: str) -> str:
+def sql_identifier(identifier: str) -> str:
+    """A table or column name as it must be written in SQL."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
     """A SQL string literal. ``$`` is escaped because Spark substitutes ``${...}`` even inside literals."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\047").replace("$", "\\u0024") + "'"

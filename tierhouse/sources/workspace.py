@@ -1,8 +1,13 @@
 """The inputs that describe a warehouse: its workspace files, column listings, vectors and requests."""
 
+import re
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.runtime import local_rows
 from tierhouse.sources.declared import MEGABYTE, SourceTable
 from tierhouse.sources.folder import Folder
 
@@ -60,6 +65,29 @@ REQUESTS = SourceTable(
     key="request_id",
 )
 
+FORMS = SourceTable(
+    "report_form",
+    "报表申请单",
+    [
+        ("form_id", "bigint", "申请ID"),
+        ("kind", "string", "申请类型"),
+        ("title", "string", "报表名称"),
+        ("subject", "string", "主题"),
+        ("fields", "array<string>", "字段"),
+        ("filters", "array<struct<field:string,op:string,operands:array<string>>>", "筛选条件"),
+        ("metrics", "array<struct<op:string,field:string>>", "指标"),
+        ("threshold", "decimal(18,2)", "首个指标的下限"),
+        ("top_n", "int", "每个租户保留的行数"),
+        ("lowest_first", "boolean", "是否从低到高"),
+    ],
+    key="form_id",
+)
+
+# The same three inputs for requests about the purchasing platform.
+PURCHASING_FILES = replace(FILES, name="purchasing_meta_file")
+PURCHASING_VECTORS = replace(TABLE_VECTORS, name="purchasing_meta_vector")
+PURCHASING_REQUESTS = replace(REQUESTS, name="purchasing_request")
+
 DOCUMENTS = SourceTable(
     "documents",
     "文本",
@@ -85,18 +113,44 @@ def documents_as_files(lines: DataFrame) -> DataFrame:
 
 
 def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files at any depth of a workspace's folders, one per row, with paths relative to ``root``.
+    """Every file at any depth of a workspace's folders, one per row, with paths relative to ``root``.
 
-    Spark passes over files that are empty or whose names start with a point or an underscore.
+    Spark passes over empty files, and over files and folders whose names start with a point or an
+    underscore. If the tree has any, such folders are given to Spark by name and such files are added here.
     """
     tree = Folder(spark, root)
     kinds = (METADATA_FOLDER, EXPORT_FOLDER, CONFIG_FOLDER, SCRIPT_FOLDER)
-    folders = [tree.uri(name) for name in kinds if tree.exists(name)]
+    folders = [name for name in kinds if tree.exists(name)]
     if not folders:
         raise FileNotFoundError(f"{root} holds neither {FILES.name}.parquet nor any of {', '.join(kinds)}")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    files = read_visible_files(spark, tree, folders)
+    if files.count() == sum(map(tree.file_count, folders)):
+        return files
+
+    passed_over, hidden_folders = [], set()
+    for path, size in (found for folder in folders for found in tree.walk(folder)):
+        *parents, name = path.split("/")
+        hidden_folders |= {"/".join(parents[: n + 1]) for n, parent in enumerate(parents) if _is_hidden(parent)}
+        if not size or _is_hidden(name):
+            content = tree.read_text(path) if path.endswith((".json", ".sql")) else ""
+            passed_over.append((path, content, tree.modified_at(path)))
+    added = local_rows(spark, passed_over, "path string, content string, millis bigint")
+    added = added.select("path", "content", F.timestamp_millis("millis").cast("timestamp_ntz"))
+    return read_visible_files(spark, tree, [*folders, *hidden_folders]).union(added)
+
+
+def read_visible_files(spark: SparkSession, tree: Folder, folders: Sequence[str]) -> DataFrame:
+    """``(path, content, modified_at)`` of the files below some folders of a tree that Spark doesn't pass over."""
+    without_wildcards = [re.sub(r"[][{}*?]", r"\\\g<0>", tree.uri(folder)) for folder in folders]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(without_wildcards)
     return files.select(
         F.substr("path", F.lit(len(tree.uri("")) + 1)).alias("path"),
         F.col("content").cast("string"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's file listing leaves out a file or folder of this name."""
+    is_marked = name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
+    return is_marked and not name.startswith(("_metadata", "_common_metadata"))

@@ -7,7 +7,8 @@ from tierhouse.conventions import TENANT_COLUMN
 from tierhouse.operators.aggregation import Metric, aggregate_metrics
 from tierhouse.operators.keyed_table import KeyedTable
 from tierhouse.operators.projection import conform_types
-from tierhouse.plans.models.sales import MALL_GROUP, SALES_WIDE, sales_lines
+from tierhouse.plans.models.sales import MALL_GROUP, UNLANDED_SALES, sales_lines
+from tierhouse.runtime import materialize, release
 from tierhouse.sources.model import Model
 from tierhouse.sources.purchasing import ORDER_LINES, ORDERS, PRODUCTS
 from tierhouse.sources.warehouse import Warehouse
@@ -27,7 +28,8 @@ DAILY_SALES = Model(
         "batch_id": "最近计入的批次",
     },
     group=MALL_GROUP,
-    base_table=SALES_WIDE.name,
+    base_table=UNLANDED_SALES.base_table,
+    joins=UNLANDED_SALES.joins,
 )
 
 GROUPS = [TENANT_COLUMN, "order_date", "category_name"]
@@ -46,20 +48,24 @@ def batch_totals(lines: DataFrame, orders: DataFrame, products: DataFrame, batch
 
 
 def add_batch(table: KeyedTable, totals: DataFrame, batch_id: int) -> None:
-    """Add a batch's totals to the stored ones, and write only the groups that the batch touches.
+    """Add a batch's totals to the stored ones, regrouping and writing only the groups that it touches.
 
     Each stored row remembers the last batch counted in it, so a replayed batch adds nothing.
     """
     if table.is_loaded():
-        both = totals.withColumn("is_new", F.lit(True)).unionByName(table.read().withColumn("is_new", F.lit(False)))
+        totals = materialize(totals)
+        stored = table.read(among=totals).withColumn("is_new", F.lit(False))
+        both = totals.withColumn("is_new", F.lit(True)).unionByName(stored)
         already_counted = ~F.col("is_new") & (F.col("batch_id") >= batch_id)
         summed = both.groupBy(*GROUPS).agg(
             *(metric.combine(name).alias(name) for name, metric in _METRICS.items()),
             F.max("batch_id").alias("batch_id"),
             (F.bool_or("is_new") & ~F.bool_or(already_counted)).alias("is_due"),
         )
-        totals = conform_types(summed.where("is_due").drop("is_due"))
-    table.upsert(totals)
+        table.upsert(conform_types(summed.where("is_due").drop("is_due")))
+        release(totals)
+    else:
+        table.upsert(totals)
 
 
 def stream_sales_summary(
