@@ -7,14 +7,23 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, data_files, rows, workspace
+from tests.awkward import write_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_files, rows, workspace
 from tierhouse.catalog import er_diagrams, scripts
 from tierhouse.catalog.records import bad_files, file_report, read_catalog
+from tierhouse.catalog.script_columns import output_columns
 from tierhouse.catalog.statements import render_create_statements
 from tierhouse.catalog.store import CATALOG_TABLE, store_catalog, stored_files, write_catalog
 from tierhouse.functions.json_text import is_object
 from tierhouse.plans.metadata import imports, sql
-from tierhouse.plans.metadata.catalog import catalog_create_statements, catalog_read
+from tierhouse.plans.metadata.catalog import (
+    SKIPPED_FILES,
+    catalog_create_statements,
+    catalog_file_report,
+    catalog_read,
+    ods_landing_plan,
+)
+from tierhouse.sources.workspace import FILES
 
 
 def stored_documents(warehouse, table) -> dict:
@@ -31,7 +40,36 @@ def test_a_folder_tree_reads_like_the_table(spark, awkward_dir, tmp_path, caplog
     assert "metadata/tmp/damaged5.json" in caplog.text
 
 
-@pytest.mark.parametrize("text", ['{"a": {"x": NaN}}', '{"a": {},}', '{"a": {"x": 01}}', '{"a": {}}]', '{"a": {}},{}'])
+def test_a_tree_loses_no_file_for_its_name_or_for_being_empty(spark, tmp_path):
+    loaded = [
+        "ods/a.json", "ods/_b.json", "_old/c.json", "_old/.x/d.json", "_old/.e.json", "_[1]/f.json", "_pt=1/g.json"
+    ]
+    files = {path: json.dumps({path: {}}) for path in loaded} | {
+        "empty.json": "", "_old/_empty.json": "", ".notes": "x"
+    }
+    for path, content in files.items():
+        (tmp_path / "metadata" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "metadata" / path).write_text(content)
+    expected = dict.fromkeys(loaded, "loaded") | {"empty.json": "bad", "_old/_empty.json": "bad", ".notes": "ignored"}
+    report = catalog_file_report(spark, str(tmp_path)).selectExpr("substr(path, 10)", "status")
+    assert rows(report) == sorted(expected.items())
+
+
+def test_every_bad_file_is_stored_and_logged(spark, warehouse, tmp_path, caplog):
+    write_rows(
+        tmp_path / "meta_file.parquet", FILES, [{"path": f"metadata/{n}.json", "content": "{"} for n in range(500)]
+    )
+    assert catalog_read(spark, str(tmp_path), warehouse.location).isEmpty()
+    assert warehouse.read(SKIPPED_FILES).select("path").distinct().count() == caplog.text.count("skipping") == 500
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        *('{"a": {"x": NaN}}', '{"a": {},}', '{"a": {"x": 01}}', '{"a": {}}]', '{"a": {}},{}'),
+        *('{"a":{}}],"x":[1', '{"a":{}}],"reached_end":true}', '{"a":{}},"x":1', '],"documents":[{"a":{}}'),
+    ],
+)
 def test_only_strict_json_loads(spark, text):
     files = workspace(spark, {"metadata/a.json": text})
     assert read_catalog(files).isEmpty()
@@ -134,15 +172,24 @@ def test_writing_back_keeps_every_field_and_can_be_repeated_in_place(spark, ware
             "output/dwd/dwd_b_df.sql": "SELECT id FROM ods_a JOIN ods_c ON 1 = 1",
         },
     )
-    updates = scripts.script_records(scripts.read_scripts(files))
-    write_catalog(warehouse, read_catalog(files), updates)
+    code = scripts.read_scripts(files)
+    updates = scripts.script_records(scripts.script_tables(code), output_columns(code, read_catalog(files)))
+    write_catalog(warehouse, files, updates)
     first = stored_documents(warehouse, CATALOG_TABLE)
     assert first['ods_"a"'] == kept
     assert "description" not in first["dwd_b_df"]
-    write_catalog(warehouse, read_catalog(stored_files(warehouse)), updates)
+    assert first["dwd_b_df"]["columns"] == [{"name": "id"}]
+    write_catalog(warehouse, stored_files(warehouse), updates)
     assert stored_documents(warehouse, CATALOG_TABLE) == first
 
 
+def test_a_catalog_that_was_written_back_still_knows_what_is_landed(spark, warehouse, medium_dir):
+    imports.catalog_write_back(spark, medium_dir, warehouse.location)
+    before = ods_landing_plan(spark, medium_dir)
+    assert not before.where("status = 'EXISTING'").isEmpty()
+    assert_same_rows(ods_landing_plan(spark, f"{warehouse.location}/{CATALOG_TABLE}"), before)
+
+
 def test_storing_a_catalog_leaves_nothing_of_the_earlier_one(spark, warehouse):
     for path, name in (("metadata/ods/a.json", "a"), ("metadata/dwd/b.json", "b")):
         stored = store_catalog(warehouse, read_catalog(workspace(spark, {path: {name: {}}})))

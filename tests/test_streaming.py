@@ -45,3 +45,14 @@ def test_order_batches_and_replays_do_not_change_the_result(spark, warehouse, tm
 def test_bad_files_are_reported_without_stopping_the_stream(spark, awkward_dir, caplog):
     assert catalog.stream_catalog_refresh(spark, awkward_dir).count() > 0
     assert "metadata/tmp/damaged0.json" in caplog.text
+
+
+def test_every_bad_file_is_stored_once_even_after_a_replay(spark, warehouse, tmp_path):
+    source = tmp_path / "source"
+    for batch in range(2):
+        files = [{"path": f"metadata/{number}.json", "content": "{"} for number in range(batch, 500, 2)]
+        awkward.write_rows(source / f"{FILES.name}.parquet" / f"{batch}.parquet", FILES, files)
+        catalog.stream_catalog_refresh(spark, str(source), warehouse.location)
+        forget_last_commit(warehouse)
+    paths = [row.path for row in catalog.skipped_files(warehouse).read().collect()]
+    assert len(paths) == len(set(paths)) == 500

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.conventions import LANDED_LAYER, landed_name
+from tierhouse.runtime import local_rows
 from tierhouse.sources.declared import Relation, SourceTable
 from tierhouse.sources.workspace import SOURCE_FOLDER
 
@@ -42,4 +43,4 @@ def describe_sources(
         }
         return f"{SOURCE_FOLDER}{name}.json", json.dumps({name: record}, ensure_ascii=False)
 
-    return spark.createDataFrame([file(table) for table in tables], "path string, content string")
+    return local_rows(spark, [file(table) for table in tables], "path string, content string")

@@ -34,7 +34,6 @@ DEFAULT_COLUMN_TYPE = "String"
 DEFAULT_CARDINALITY = "1:n"
 CODE_LIST = r"\{([^}]*)\}"
 NOT_AN_OBJECT = "the file is not one complete JSON object"
-_LOGGED_PROBLEMS = 50
 
 
 def json_files(files: DataFrame, folder: str) -> DataFrame:
@@ -75,20 +74,18 @@ def file_records(files: DataFrame, folder: str = METADATA_FOLDER) -> DataFrame:
     return json_files(files, folder).select(*kept, F.inline(_entries(F.col("content"))).alias("table_name", "record"))
 
 
-def bad_files(files: DataFrame) -> DataFrame:
-    """``(path, problem)`` for each metadata file that cannot be loaded."""
+def bad_files(files: DataFrame, *carried: str) -> DataFrame:
+    """``(path, problem, *carried)`` for each metadata file that cannot be loaded."""
     content = F.col("content")
     bad = json_files(files, METADATA_FOLDER).where(_entries(content).isNull())
-    return bad.select("path", _problem(content).alias("problem"))
+    return bad.select("path", _problem(content).alias("problem"), *carried)
 
 
 def log_problems(problems: DataFrame) -> None:
-    """Warn of skipped files by path. The log names the first few; ``file_report`` lists them all."""
-    first = problems.orderBy("path").limit(_LOGGED_PROBLEMS + 1).collect()
-    for path, problem in first[:_LOGGED_PROBLEMS]:
-        log.warning("skipping %s: %s", path, problem)
-    if len(first) > _LOGGED_PROBLEMS:
-        log.warning("further files were skipped")
+    """Warn of every skipped file by path. The rows reach the log one partition at a time."""
+    if log.isEnabledFor(logging.WARNING):
+        for path, problem in problems.select("path", "problem").toLocalIterator():
+            log.warning("skipping %s: %s", path, problem)
 
 
 def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER, with_columns: bool = True) -> DataFrame:

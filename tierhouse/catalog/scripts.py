@@ -16,14 +16,14 @@ SMELLS = {
 }
 
 
-def read_scripts(files: DataFrame) -> DataFrame:
+def read_scripts(files: DataFrame, escapes: bool = False) -> DataFrame:
     """``(path, code)`` for each load script, with its comments and string literals blanked."""
     scripts = files.where(F.col("path").startswith(SCRIPT_FOLDER) & F.col("path").endswith(".sql"))
-    return scripts.select("path", script_text.code_of("content").alias("code"))
+    return scripts.select("path", script_text.code_of("content", escapes).alias("code"))
 
 
-def _tables(scripts: DataFrame) -> DataFrame:
-    """A script that names no target is taken to fill the table that its file is named after."""
+def script_tables(scripts: DataFrame) -> DataFrame:
+    """``(path, table_name, reads)``. A script that names no target fills the table that its file is named after."""
     code, file_name = F.col("code"), F.regexp_extract("path", r"([^/]*)\.sql\z", 1)
     target = F.coalesce(script_text.written_table(code), file_name)
     return scripts.select("path", target.alias("table_name"), script_text.read_tables(code).alias("reads"))
@@ -31,19 +31,26 @@ def _tables(scripts: DataFrame) -> DataFrame:
 
 def table_lineage(scripts: DataFrame) -> DataFrame:
     """One row per script and table it reads; the first in the text is its ``base``, the others ``join``."""
-    reads = _tables(scripts).select("path", "table_name", F.posexplode("reads"))
+    reads = script_tables(scripts).select("path", "table_name", F.posexplode("reads"))
     return reads.selectExpr("path", "col AS upstream_table", "table_name", "if(pos = 0, 'base', 'join') AS role")
 
 
-def script_records(scripts: DataFrame) -> DataFrame:
-    """One ``(table_name, path, record)`` per table that a script builds; the greatest path wins."""
-    models = latest_per_key(_tables(scripts).where("size(reads) > 0"), ["table_name"], ["path"])
+def script_records(tables: DataFrame, outputs: DataFrame) -> DataFrame:
+    """One ``(table_name, path, record)`` per table of ``script_tables``; the greatest path wins.
+
+    A record has its script's lineage, and those of its ``output_columns`` that have a name.
+    """
+    column = F.expr("struct(column_name AS name, warehouse_type AS type, column_comment AS comment)").alias("column")
+    in_order = F.array_sort(F.collect_list(F.struct("position", column)))["column"]
+    columns = outputs.where("column_name IS NOT NULL").groupBy("path").agg(in_order.alias("columns"))
+    models = latest_per_key(tables, ["table_name"], ["path"]).join(columns, "path", "left")
     prefix = F.substring_index("table_name", "_", 1)
     joined = F.transform(F.slice("reads", 2, F.size("reads")), lambda name: F.struct(name.alias("table")))
     record = F.struct(
         F.upper(prefix).alias("layer"),
         F.get("reads", 0).alias("base_table"),
         joined.alias("joins"),
+        "columns",
         F.col("path").alias("script"),
     )
     return models.select("table_name", filed_under(F.lower(prefix)).alias("path"), F.to_json(record).alias("record"))

@@ -16,13 +16,15 @@ def parse_document(text: Column, schema: str) -> Column:
     """The text as a value of type ``schema``; null unless it is exactly one strict JSON value of that shape.
 
     The text is parsed inside an envelope whose last field is reached only if the text is complete
-    and nothing trails it.
+    and nothing trails it. A text could close that envelope's list and open another, so it must also be
+    sound where there is no list to close.
     """
     envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"reached_end":true}'))
     parsed = F.from_json(envelope, f"documents array<{schema}>, reached_end boolean", _STRICT)
 
     def only_document(result: Column) -> Column:
-        return F.when(result.reached_end & (F.size(result.documents) == 1), F.get(result.documents, 0))
+        stays_inside = F.json_object_keys(F.concat(F.lit('{"document":'), text, F.lit("}"))).isNotNull()
+        return F.when(result.reached_end & (F.size(result.documents) == 1) & stays_inside, F.get(result.documents, 0))
 
     return once(parsed, only_document)
 

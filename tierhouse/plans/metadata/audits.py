@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.catalog import audits, scripts
+from tierhouse.catalog import audits, script_columns, scripts
 from tierhouse.plans.metadata.catalog import load_catalog, load_outline
 from tierhouse.runtime import materialize
 from tierhouse.sources.workspace import read_workspace
@@ -16,6 +16,7 @@ __all__ = [
     "layering_violations",
     "script_layering_violations",
     "script_smells",
+    "unknown_script_columns",
 ]
 
 
@@ -56,6 +57,12 @@ def script_layering_violations(spark: SparkSession, source_dir: str) -> DataFram
     return audits.audit_script_layering(reads, load_outline(spark, source_dir))
 
 
+def unknown_script_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns that a load script selects but that none of the tables it reads has."""
+    code = scripts.read_scripts(read_workspace(spark, source_dir), escapes=True)
+    return script_columns.audit_script_columns(code, load_catalog(spark, source_dir))
+
+
 def script_smells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load scripts that select all columns, join without a condition, skip the date filter or use non-ASCII names."""
     return scripts.audit_scripts(scripts.read_scripts(read_workspace(spark, source_dir)))

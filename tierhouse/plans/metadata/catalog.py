@@ -6,7 +6,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog import harvest, records, rendering, statements
+from tierhouse.catalog.store import store_problems
 from tierhouse.functions.general import length_of
+from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import COLUMN_LISTING, read_workspace
 
 __all__ = [
@@ -22,6 +24,8 @@ __all__ = [
     "ods_landing_plan",
 ]
 
+SKIPPED_FILES = "meta_catalog_skipped"
+
 
 def load_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The catalog of a workspace."""
@@ -33,10 +37,13 @@ def load_outline(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.read_catalog(read_workspace(spark, source_dir), with_columns=False)
 
 
-def catalog_read(spark: SparkSession, source_dir: str) -> DataFrame:
-    """An overview of every table's record. Files that cannot be loaded are logged and skipped."""
+def catalog_read(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """An overview of every table's record.
+
+    Each file that cannot be loaded is skipped, logged, and listed in the table ``meta_catalog_skipped``.
+    """
     files = read_workspace(spark, source_dir)
-    records.log_problems(records.bad_files(files))
+    records.log_problems(store_problems(Warehouse(spark, location), records.bad_files(files), SKIPPED_FILES))
     return records.read_catalog(files).select(
         "table_name",
         "path",

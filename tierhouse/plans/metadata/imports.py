@@ -5,22 +5,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.catalog import er_diagrams, harvest, scripts
+from tierhouse.catalog import er_diagrams, harvest, script_columns, scripts
 from tierhouse.catalog.records import read_catalog
 from tierhouse.catalog.store import store_catalog, store_problems, write_catalog
 from tierhouse.functions.text import non_empty
-from tierhouse.runtime import run_together
+from tierhouse.runtime import materialize, run_together
 from tierhouse.sources.model import Model
 from tierhouse.sources.purchasing import ORDER_GROUP
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import COLUMN_LISTING, read_workspace
 
-__all__ = ["catalog_write_back", "er_import_relations", "er_import_tables", "harvest_source_catalog"]
+__all__ = [
+    "catalog_write_back",
+    "er_import_relations",
+    "er_import_tables",
+    "harvest_source_catalog",
+    "script_output_columns",
+]
 
 ER_CATALOG = "meta_er_catalog"
 ER_SKIPPED = "meta_er_skipped"
 HARVESTED_CATALOG = "meta_harvested_catalog"
 HARVEST_SKIPPED = "meta_harvest_skipped"
+SCRIPT_CATALOG = "meta_script_catalog"
 
 ER_RELATIONS = Model(
     "meta_er_relation",
@@ -99,11 +106,23 @@ def harvest_source_catalog(spark: SparkSession, source_dir: str, location: str |
     )
 
 
+def script_output_columns(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """List the columns that each load script writes, and store a catalog record with them for each written table."""
+    files = read_workspace(spark, source_dir)
+    code = scripts.read_scripts(files, escapes=True)
+    outputs = materialize(script_columns.output_columns(code, read_catalog(files)))
+    records = scripts.script_records(scripts.script_tables(code), outputs)
+    store_catalog(Warehouse(spark, location), records, SCRIPT_CATALOG)
+    return outputs
+
+
 def catalog_write_back(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Store the catalog with the lineage of all load scripts merged in, and tell what became of each table."""
+    """Store the catalog with all load scripts' lineage and columns merged in, and tell what became of each table."""
     files = read_workspace(spark, source_dir)
-    updates = scripts.script_records(scripts.read_scripts(files))
-    return write_catalog(Warehouse(spark, location), read_catalog(files), updates).select(
+    outputs = script_columns.output_columns(scripts.read_scripts(files, escapes=True), read_catalog(files))
+    with_lineage = scripts.script_tables(scripts.read_scripts(files)).where("size(reads) > 0")
+    updates = scripts.script_records(with_lineage, outputs)
+    return write_catalog(Warehouse(spark, location), files, updates).select(
         "table_name",
         "origin",
         F.col("declared_layer").alias("layer"),

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.catalog.records import bad_files, file_records, log_problems, with_record_fields
+from tierhouse.catalog.store import problem_model
 from tierhouse.functions.general import length_of
 from tierhouse.operators.keyed_table import KeyedTable
-from tierhouse.runtime import run_together
+from tierhouse.runtime import materialize, release, run_together
 from tierhouse.sources.model import Model
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import FILES
@@ -23,16 +24,33 @@ LIVE_CATALOG = Model(
 )
 
 
+def skipped_files(warehouse: Warehouse) -> KeyedTable:
+    """The table of the files that the stream could not load."""
+    return KeyedTable(warehouse, problem_model(f"{LIVE_CATALOG.name}_skipped"), ["path"], order_by=["modified_at"])
+
+
 def stream_catalog_refresh(
     spark: SparkSession, source_dir: str, location: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each table's most recently modified record stored, whole. Bad files are logged and skipped."""
+    """Keep each table's most recently modified record stored, whole.
+
+    Each bad file is skipped, logged, and listed once, with its latest problem, in ``skipped_files``.
+    """
     warehouse, files = Warehouse(spark, location), FILES.read_stream(spark, source_dir)
     table = KeyedTable(warehouse, LIVE_CATALOG, ["table_name"], order_by=["modified_at", "path"])
+    skipped = skipped_files(warehouse)
     table.create(file_records(files))
+    skipped.create(bad_files(files, "modified_at"))
+
+    def report(batch: DataFrame) -> None:
+        problems = materialize(bad_files(batch, "modified_at"))
+        if not problems.isEmpty():
+            skipped.upsert(problems)
+            log_problems(problems)
+        release(problems)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        run_together(spark, [partial(table.upsert, file_records(batch)), partial(log_problems, bad_files(batch))])
+        run_together(spark, [partial(table.upsert, file_records(batch)), partial(report, batch)])
 
     run_stream(warehouse, LIVE_CATALOG.name, files, apply_batch, every)
     catalog = with_record_fields(table.read())
