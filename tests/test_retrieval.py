@@ -109,6 +109,20 @@ class TestIndex:
         assert "PartitionFilters" in plan_of(hits)
         assert_same_rows(hits.select("id"), index.vectors.where("list_id = 4").select("id"))
 
+    @pytest.mark.parametrize(("rare", "expected"), [(300, 128), (60, 61)])
+    def test_rare_vectors_among_many_copies_all_take_part_in_seeding(self, spark, rare, expected):
+        values = spark.range(50_000).selectExpr("id", f"array(float(least(id, {rare})), 1F) AS embedding")
+        index = build_ivf_index(values)
+        assert len(index.centres) == index.vectors.select("list_id").distinct().count() == expected
+
+    def test_a_second_search_at_a_location_trains_nothing(self, spark, warehouse, medium_dir, monkeypatch):
+        first = rows(vectors.ivf_table_search(spark, medium_dir, warehouse.location))
+        monkeypatch.delattr(vectors, "build_ivf_index")
+        assert rows(vectors.ivf_table_search(spark, medium_dir, warehouse.location)) == first
+        assert "PartitionFilters: [list_id" in plan_of(
+            vectors.entity_table_search(spark, medium_dir, warehouse.location)
+        )
+
     def test_an_index_whose_rebuild_failed_is_refused(self, spark, warehouse, awkward_dir):
         index = build_ivf_index(TABLE_VECTORS.read(spark, awkward_dir), nlist=2)
         save_index(warehouse, "meta_index", index)

@@ -1,11 +1,15 @@
-"""Embedding texts, and building and searching the index of table vectors."""
+"""Embedding texts, and building and searching the index of table vectors.
+
+Given a ``location``, the searches use the index stored there and read only the lists that they probe.
+Run ``ivf_index_build`` again after the vectors have changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.retrieval import search
 from tierhouse.retrieval.embedding import Encoder, embed_texts
-from tierhouse.retrieval.index import IvfIndex, build_ivf_index, save_index
+from tierhouse.retrieval.index import IvfIndex, build_ivf_index, load_index, save_index
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import DOCUMENTS, REQUESTS, TABLE_VECTORS
 
@@ -24,8 +28,15 @@ MEASURED_PROBES = (1, 2, 5, 10, 20, 128)
 _HIT_COLUMNS = ("request_id", "hit_rank", "id AS vector_id", "table_name", "distance")
 
 
-def _table_index(spark: SparkSession, source_dir: str) -> IvfIndex:
-    return build_ivf_index(TABLE_VECTORS.read(spark, source_dir))
+def _table_index(spark: SparkSession, source_dir: str, location: str | None = None) -> IvfIndex:
+    """The index stored at a location, built first if it is absent. Without a location it is built for this use only."""
+    if location is None:
+        return build_ivf_index(TABLE_VECTORS.read(spark, source_dir))
+    warehouse = Warehouse(spark, location)
+    try:
+        return load_index(warehouse, TABLE_INDEX)
+    except LookupError:
+        return save_index(warehouse, TABLE_INDEX, _table_index(spark, source_dir))
 
 
 def _request_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,17 +61,18 @@ def exact_table_search(spark: SparkSession, source_dir: str) -> DataFrame:
     return hits.selectExpr(*_HIT_COLUMNS)
 
 
-def ivf_table_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def ivf_table_search(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The five nearest table vectors of each request within ten of the index's lists."""
-    hits = search.ivf_search(_table_index(spark, source_dir), _request_vectors(spark, source_dir))
+    hits = search.ivf_search(_table_index(spark, source_dir, location), _request_vectors(spark, source_dir))
     return hits.selectExpr(*_HIT_COLUMNS)
 
 
-def entity_table_search(spark: SparkSession, source_dir: str) -> DataFrame:
+def entity_table_search(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """The tables that the index finds for the business entities of each request, without repeats."""
-    return search.multi_entity_search(_table_index(spark, source_dir), REQUESTS.read(spark, source_dir))
+    return search.multi_entity_search(_table_index(spark, source_dir, location), REQUESTS.read(spark, source_dir))
 
 
-def ivf_recall_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def ivf_recall_curve(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Recall and scanned share against the number of probed lists, to choose that setting by."""
-    return search.recall_curve(_table_index(spark, source_dir), _request_vectors(spark, source_dir), MEASURED_PROBES)
+    index = _table_index(spark, source_dir, location)
+    return search.recall_curve(index, _request_vectors(spark, source_dir), MEASURED_PROBES)

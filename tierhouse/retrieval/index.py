@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierhouse.functions.vectors import as_matrix, as_vectors, nearest, seed_centres
+from tierhouse.functions.vectors import as_matrix, as_vectors, nearest, seed_centres, squared_distances
+from tierhouse.runtime import estimated_bytes
 from tierhouse.sources.model import Model
 from tierhouse.sources.warehouse import Warehouse
 
 LIST_COUNT = 128
-SEED_SAMPLE = 1024
-MAX_PASSES = 8
-MIN_GAIN = 0.03
+DRAWS_PER_CENTRE = 4
+# The draws of a table larger than this are merged by a fixed number of tasks before they leave the cluster.
+MAX_DIRECT_DRAW_BYTES, DRAW_MERGERS = 32 * 2**20, 32
 
 _COMMENTS = {
     "id": "向量ID",
@@ -59,27 +60,67 @@ def with_nearest_lists(df: DataFrame, centres: np.ndarray, count: int) -> DataFr
     return df.withColumn("_ranked", rank_centres("embedding")).select(*df.columns, "_ranked.*")
 
 
-def learn_centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """At most ``count`` centres by k-means, never more than there are distinct vectors.
+def learn_centres(
+    vectors: DataFrame, count: int, seed_rounds: int = 2, max_passes: int = 8, min_gain: float = 0.03
+) -> np.ndarray:
+    """``count`` centres by k-means, or all distinct vectors if those are fewer.
 
-    A sample of fixed size only chooses where the centres start. Every pass then moves them to the
-    means of all vectors, until one improves the fit by less than ``MIN_GAIN``.
+    As in k-means|| (Bahmani et al., 2012), each seeding round draws candidates from all vectors, the
+    likelier the farther they lie from earlier ones, and the best spread of them start as centres. Every
+    pass then moves the centres to the means of their vectors and draws new ones for lists that are empty,
+    until one improves the fit by less than ``min_gain``.
     """
-    sample_size = max(SEED_SAMPLE, 2 * count)
-    drawn = F.pmod(F.xxhash64("id"), F.lit(max(vectors.count(), 1))) < sample_size
-    sample = vectors.where(drawn).select("embedding").limit(2 * sample_size).toArrow()
-    if not sample.num_rows:
-        return np.empty((0, 0))
-    centres = seed_centres(as_matrix(sample["embedding"]), count)
-    for _ in range(MAX_PASSES):
+    candidates = []
+    for round_number in range(seed_rounds):
+        candidates.extend(_draw_far_vectors(vectors, np.array(candidates), DRAWS_PER_CENTRE * count, round_number))
+    if len(candidates) <= count:
+        return np.array(candidates) if candidates else np.empty((0, 0))
+    centres = seed_centres(np.unique(candidates, axis=0), count)
+    for pass_number in range(max_passes):
         centres, gain = _move_centres(vectors, centres)
-        if gain < MIN_GAIN:
+        if empty := count - len(centres):
+            centres = np.array([*centres, *_draw_far_vectors(vectors, centres, empty, seed_rounds + pass_number)])
+        elif gain < min_gain:
             break
     return centres
 
 
+def _draw_far_vectors(vectors: DataFrame, taken: np.ndarray, count: int, seed: int) -> list[np.ndarray]:
+    """Up to ``count`` distinct vectors, drawn in proportion to their squared distance from those ``taken``.
+
+    Every vector gets a waiting time from its own hash, which is shorter the farther it lies, and the
+    shortest win. Copies wait equally long, so they count once, and a retried task draws the same.
+    """
+    shared = vectors.sparkSession.sparkContext.broadcast(taken)
+
+    def earliest(rows: pa.Table) -> pa.Table:
+        return rows.take(np.unique(rows["wait"].to_numpy(), return_index=True)[1][:count])
+
+    def keep_earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in batches:
+            kept = earliest(pa.Table.from_batches([*kept, batch])).to_batches()
+        yield from kept
+
+    def with_waits(batch: pa.RecordBatch) -> pa.RecordBatch:
+        squared = squared_distances(as_matrix(batch["embedding"]).astype(np.float64), shared.value)
+        waits = -np.log(batch["luck"].to_numpy()[squared > 0]) / squared[squared > 0]
+        return pa.record_batch({"embedding": batch["embedding"].filter(squared > 0), "wait": waits})
+
+    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "embedding"), 12) + 0.5) / 2**52
+    schema = vectors.select("embedding", F.lit(0.0).alias("wait")).schema
+    drawn = vectors.select("embedding", luck.alias("luck")).mapInArrow(
+        lambda some: keep_earliest(map(with_waits, some)), schema
+    )
+    if estimated_bytes(vectors) > MAX_DIRECT_DRAW_BYTES:
+        drawn = drawn.repartition(DRAW_MERGERS, "wait").mapInArrow(keep_earliest, schema)
+    winners = earliest(drawn.toArrow())
+    shared.destroy()
+    return list(as_matrix(winners["embedding"]).astype(np.float64)) if winners.num_rows else []
+
+
 def _move_centres(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """One k-means pass: the mean of each centre's vectors, and the share of squared distance that moving saves.
+    """One k-means pass: the mean of each list that has vectors, and the share of squared distance that moving saves.
 
     Each task sends one partial sum per centre, and those are added up by centre, so that only the
     totals leave the cluster.
@@ -115,7 +156,7 @@ def _move_centres(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
     sums, cost, counts = totals[:, :-2], totals[:, -2].sum(), totals[:, -1]
     moved[lists] = sums / counts[:, None]
     saved = counts @ ((moved - centres)[lists] ** 2).sum(axis=1)
-    return moved, saved / cost if cost > 0 else 0.0
+    return moved[np.sort(lists)], saved / cost if cost > 0 else 0.0
 
 
 def _models(name: str) -> tuple[Model, Model]:

@@ -46,8 +46,13 @@ def embed_tables(catalog: DataFrame, encoder: Encoder | None = None, dim: int =
 
 
 def embed_requests(requests: DataFrame, encoder: Encoder | None = None, dim: int = DIMENSION) -> DataFrame:
-    """Give ``(request_id, request_text, terms)`` rows their ``embedding``, and ``entities`` for their terms."""
-    terms = embed_texts(_terms(requests), "entity", dim, encoder)
+    """Give ``(request_id, request_text, terms)`` rows their ``embedding``, and ``entities`` for their terms.
+
+    Terms that were only guessed from the text get a vector but no name, as they may hold other wording too.
+    """
+    is_stated = requests.selectExpr("request_id", "size(terms) > 0 AS is_stated")
+    terms = embed_texts(_terms(requests), "entity", dim, encoder).join(is_stated, "request_id")
+    terms = terms.withColumn("entity", F.when(F.col("is_stated"), F.col("entity")))
     in_order = F.array_sort(F.collect_list(F.struct("entity_no", F.struct("entity", "embedding").alias("item"))))
     entities = terms.groupBy("request_id").agg(in_order["item"].alias("entities"))
     return embed_texts(requests.drop("terms"), "request_text", dim, encoder).join(entities, "request_id", "left")
