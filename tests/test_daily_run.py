@@ -1,12 +1,15 @@
 """The nightly run and the report changes, stopped, restarted and repeated."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql, data_files, reopened, rows
+from tierhouse import Warehouse
 from tierhouse.catalog import audits
 from tierhouse.catalog.records import read_catalog
-from tierhouse.plans.models import order_reports, sales, sql
-from tierhouse.plans.models.daily_run import control_totals, run_day
+from tierhouse.plans.models import nightly, order_reports, sales, sql
+from tierhouse.plans.models.daily_run import control_totals, run_day, warehouse_daily_run
 from tierhouse.sources.endpoints import FileSource
 
 DAY = "2024-06-30"
@@ -71,3 +74,40 @@ def test_adding_a_field_twice_alters_nothing_and_keeps_the_older_date(spark, war
     assert [join["table"] for join in wide["joins"]] == ["ods_trade_po_order", "ods_trade_platform_user"]
     assert (report["base_table"], report["joins"]) == (order_reports.CREATOR_WIDE.name, [])
     assert wide["columns"][-1]["comment"] == report["columns"][-1]["comment"] == "创建人姓名"
+
+
+def test_nights_can_be_stopped_and_repeated_and_audit_times_outlive_their_dates(
+    spark, warehouse, awkward_dir, monkeypatch
+):
+    refresh = partial(nightly.refresh_night, spark, awkward_dir, warehouse.location, retention_days=2)
+    refresh("2024-07-07")
+    refresh("2024-07-08")
+    kept = [path for path in data_files(warehouse, nightly.LINE_REPORT.name) if path.parent.name == "_pt=2024-07-08"]
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="made-up"):
+        patched.setattr(nightly, "publish_table", fail)
+        refresh("2024-07-09")
+    resumed = nightly.report_nightly_refresh(
+        spark, awkward_dir, warehouse.location, last="2024-07-09", retention_days=2
+    )
+    assert_matches_sql(resumed, awkward_dir, f"FROM ({sql.NIGHTLY_LINE_STATES}) WHERE _pt <= DATE '2024-07-09'")
+    files = data_files(warehouse, "")
+    assert set(kept) < set(files) and not [path for path in files if path.parent.name == "_pt=2024-07-07"]
+    assert rows(audits.audit_layering(read_catalog(warehouse.record_files()))) == []
+
+
+def test_a_delivered_report_follows_its_sources_when_they_are_landed_again(spark, warehouse, small_dir, awkward_dir):
+    order_reports.new_order_detail_report(spark, small_dir, warehouse.location, "2024-06-29")
+    report = order_reports.new_order_detail_report(spark, awkward_dir, warehouse.location, land_again=True)
+    assert_matches_sql(report, awkward_dir, sql.ORDER_DETAIL)
+
+
+def test_a_record_names_what_the_latest_load_read_and_reports_reuse_a_loaded_date(spark, warehouse, small_dir):
+    def base_table():
+        return Warehouse(spark, warehouse.location).record(sales.SALES_WIDE.name)["base_table"]
+
+    sales.dwd_sales_wide(spark, small_dir, warehouse.location, "2024-06-01")
+    assert base_table() == "src_trade_po_order_item"
+    warehouse_daily_run(spark, small_dir, warehouse.location, retention_days=7)
+    assert_matches_sql(sales.ads_sales_summary(spark, "no sources", warehouse.location), small_dir, sql.SALES_SUMMARY)
+    assert base_table() == "ods_mall_order_items"
+    assert warehouse.partitions(sales.SALES_WIDE.name) == [DAY]

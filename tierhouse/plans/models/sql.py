@@ -111,3 +111,23 @@ SELECT DATE '2024-06-29', l.pur_id, l.id, l.order_id, o.code, o.creator, NULL
 FROM live_lines l JOIN po_order o ON o.id = l.order_id
 WHERE l.create_time < TIMESTAMP '2024-06-30 00:00:00'
 """
+
+# All nights are worked out at once here, whereas the job carries audit times from each night to the next.
+NIGHTLY_LINE_STATES = f"""{WITH_LINES}, states AS (
+    SELECT _pt, versions.*
+    FROM (SELECT DATE '2024-07-07' + n::INT AS _pt FROM range(8) AS nights(n))
+    JOIN (FROM po_order UNION ALL BY NAME FROM po_order_extract) AS versions ON pt IS NULL OR pt <= _pt
+    QUALIFY row_number() OVER (PARTITION BY _pt, id ORDER BY version DESC, pt DESC NULLS LAST) = 1
+), held AS (
+    SELECT _pt, l.pur_id, l.id AS order_item_id, l.order_id, {STATUS_LABEL.format("o.status")} AS order_status_desc,
+           l.amount::DECIMAL(30,10) AS item_total_amount, o.tax_included_amount::DECIMAL(30,10) AS order_amount
+    FROM live_lines l JOIN states o ON o.id = l.order_id
+), compared AS (
+    SELECT *, order_status_desc IS DISTINCT FROM lag(order_status_desc) OVER line
+              OR order_amount IS DISTINCT FROM lag(order_amount) OVER line AS is_changed
+    FROM held WINDOW line AS (PARTITION BY order_item_id ORDER BY _pt)
+)
+SELECT * EXCLUDE (is_changed), min(_pt) OVER line + TIME '23:59:59' AS create_time,
+       max(_pt) FILTER (is_changed) OVER line + TIME '23:59:59' AS modify_time
+FROM compared WINDOW line AS (PARTITION BY order_item_id ORDER BY _pt) QUALIFY _pt > DATE '2024-07-07'
+"""
