@@ -8,7 +8,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +16,10 @@ from tierhouse.conventions import Day
 from tierhouse.plans.history import orders, partitions
 from tierhouse.plans.landing import sync
 from tierhouse.plans.metadata import audits, catalog, imports, lineage
-from tierhouse.plans.models import daily_run, groups, order_reports, sales
+from tierhouse.plans.models import daily_run, groups, nightly, order_reports, sales
 from tierhouse.plans.quality import checks
 from tierhouse.plans.reports import details, fulfilment, summaries
-from tierhouse.plans.requests import delivery
+from tierhouse.plans.requests import delivery, forms
 from tierhouse.plans.search import context, vectors
 from tierhouse.runtime import build_session
 from tierhouse.streaming import catalog as catalog_stream
@@ -29,14 +29,14 @@ from tierhouse.streaming import sales as sales_stream
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(daily_run, sync, sales, groups, order_reports, delivery),
+    *(daily_run, nightly, sync, sales, groups, order_reports, forms, delivery),
     *(partitions, orders, details, summaries, fulfilment, checks),
     *(catalog, imports, lineage, audits, vectors, context),
     *(order_streams, sales_stream, catalog_stream),
 )
 
 # How the text of an option is read, by the type of its parameter. Others can be given in Python only.
-_OPTION_TYPES = {str: str, str | None: str, Day: str, Day | None: str, int: int, int | None: int}
+_OPTION_TYPES = {str: str, str | None: str, Day: str, Day | None: str, int: int, int | None: int, float: float}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -44,11 +44,11 @@ def all_jobs() -> dict[str, Job]:
     return {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tierhouse", description="Run a warehouse job on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default per warehouse job."""
+    parser = argparse.ArgumentParser(prog="tierhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -70,10 +70,10 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. A failure ends the process with a non-zero status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = all_jobs()[options.pop("job")], options.pop("output")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output = (jobs or all_jobs())[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
     result = job(build_session(), **options)
