@@ -1,12 +1,11 @@
 """From report requests in plain language to landed, wide and report tables.
 
-All requests are handled together, as joins between the requests and the catalog:
+1. ``subjects`` joins all requests with the whole catalog to find the few tables that each is about.
+2. ``wide`` describes each subject's part of its business group's one wide table.
+3. ``wording`` turns a request into a report form, or says which words it cannot place.
+4. ``reports`` describes that report on the wide tables.
+5. ``layers`` runs these steps, and stores the drafts as catalog records and ``SELECT`` scripts for review.
+6. ``building`` loads the tables whose source databases can be reached.
 
-1. ``subjects`` reads each request's kind from its wording and finds the source tables it is about.
-2. ``wide`` drafts, per business group, the one wide table that stacks those subjects.
-3. ``reports`` drafts a detail, summary or top-N report on the wide tables.
-4. ``layers`` runs these steps and stores the drafts, which ``parts`` puts together.
-5. ``building`` loads the tables whose source databases can be reached.
-
-A draft is a catalog record and plain ``SELECT`` scripts, which people can review before they run.
+Only the first step grows with the catalog and only the last with the data; the rest grows with the requests.
 """
