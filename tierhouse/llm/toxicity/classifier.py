@@ -148,6 +148,8 @@ def _telling_terms(texts: pa.Array, targets: np.ndarray, weights: np.ndarray) ->
     """The terms whose strength lies most in toxic texts and least in clean ones."""
     candidates = recurring_terms(texts.filter(targets >= 0.5), min_texts=3)
     counts = count_terms(texts, candidates)
-    leaning = np.bincount(counts.terms, counts.strengths() * (weights * (2 * targets - 1))[counts.rows], len(candidates))
+    leaning = np.bincount(
+        counts.terms, counts.strengths() * (weights * (2 * targets - 1))[counts.rows], len(candidates)
+    )
     best = np.argsort(-leaning, kind="stable")[:CLASSIFIER_TERMS]
     return candidates.take(best[leaning[best] > 1]).to_pylist()

@@ -16,7 +16,7 @@ from tierhouse.llm.logistic import sigmoid
 UNLABELLED = -1
 # The part of each guessed label that comes from the voters' declared trust, so that the hidden
 # classes keep meaning toxic and clean.
-TRUST_WEIGHT = 0.1
+TRUST_WEIGHT = 0.02
 # Made-up observations in every cell, which keep rates away from 0 and 1.
 SMOOTHING = 0.05
 

@@ -63,7 +63,9 @@ def recurring_terms(texts: pa.Array, min_texts: int) -> pa.Array:
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of the texts by distinct spelling, and for every occurrence its spelling and its text."""
     data, offsets = flat_bytes(texts)
-    plain = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(_WITHOUT_PUNCTUATION[data]))
+    plain = pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(offsets), pa.py_buffer(_WITHOUT_PUNCTUATION[data])
+    )
     listed = pc.utf8_split_whitespace(plain)
     coded = listed.flatten().dictionary_encode()
     distinct = pc.utf8_lower(pc.utf8_trim(coded.dictionary, _WIDE_PUNCTUATION))

@@ -41,12 +41,16 @@ STANDARD_VOTERS: tuple[Voter, ...] = (
     Lexicon("stupidity", "cretin* dimwit* dumb dumbass* halfwit* idiot* imbecil* moron* nitwit* stupid*".split()),
     Lexicon("contempt", "clown clowns coward* freak freaks loser* pathetic useless worthless".split()),
     Lexicon("disgust", "disgusting filth* garbage repulsive scum* subhuman* trash vermin vile".split()),
-    Lexicon("profanity", "arsehole* asshole* bastard* bitch* bullshit* dickhead* fuck* motherfuck* shit shitty".split()),
+    Lexicon(
+        "profanity", "arsehole* asshole* bastard* bitch* bullshit* dickhead* fuck* motherfuck* shit shitty".split()
+    ),
     Lexicon("hostility", "despise hate hateful loathe".split(), trust=0.3),
     Lexicon("german_abuse", "abschaum arschloch* drecksau dummkopf* miststück scheiße trottel* vollidiot*".split()),
     Lexicon("french_abuse", "abruti* connard* connasse* crétin* enfoiré* merde ordure salaud* salope*".split()),
     Lexicon("spanish_abuse", "cabrón escoria estúpid* gilipollas imbécil* mierda pendej*".split()),
-    Pattern("name_calling", r"(?i)\byou(?:'re| are)(?: such| just| so)?(?: an?)? (?:disgrace|failure|fool|joke|liar|ugly)\b"),
+    Pattern(
+        "name_calling", r"(?i)\byou(?:'re| are)(?: such| just| so)?(?: an?)? (?:disgrace|failure|fool|joke|liar|ugly)\b"
+    ),
     Pattern("threat", r"(?i)\b(?:i(?:'ll| will)|gonna|going to) (?:beat|destroy|hurt|kill|shoot|stab) you\b", 0.9),
     Pattern("death_wish", r"(?i)\b(?:drop dead|go to hell|hope you die|kill yourself)\b", 0.9),
     Pattern("dismissal", r"(?i)\b(?:get lost|nobody (?:likes|wants) you|screw you|shut up)\b", 0.5),
