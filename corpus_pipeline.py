@@ -34,7 +34,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep one row of all that are equal but for white space, null texts being empty: the longest, then the lowest id."""
+    """Of rows equal but for white space, null texts being empty, keep the longest, then that of the lowest id."""
     return drop_exact_copies(docs)
 
 

@@ -69,9 +69,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     weighs 1. A text shorter than a shingle is one shingle. An unchanged copy is always found; an edited
     one is found if some window of it stays within the radius.
 
-    The best passage is given, in upper case, and the first of equally good ones. Null and wordless
-    texts and items match nothing. Repeated documents and items count once, null ids are carried along,
-    and other columns are ignored.
+    Of the passages that hits point to, the best is given in upper case, and the first of equally good
+    ones. Null and wordless texts and items match nothing. Repeated documents and items count once, null
+    ids are carried along, and other columns are ignored.
     """
     listed = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     listed = materialize(listed.withColumn("item", F.xxhash64("words")))
@@ -124,7 +124,9 @@ def close_windows(windows: DataFrame, indexed: DataFrame, search: LeakSearch) ->
 
     def blocks(fingerprint: str) -> Column:
         value = f"(shiftrightunsigned({fingerprint}, {{}}) & {2**BLOCK_BITS - 1})".format
-        keys = (f"shiftleft(bigint(size * {BLOCKS} + {n}), {BLOCK_BITS}) | {value(n * BLOCK_BITS)}" for n in range(BLOCKS))
+        keys = (
+            f"shiftleft(bigint(size * {BLOCKS} + {n}), {BLOCK_BITS}) | {value(n * BLOCK_BITS)}" for n in range(BLOCKS)
+        )
         return F.explode(F.array(*map(F.expr, keys)))
 
     entries = (

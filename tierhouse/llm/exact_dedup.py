@@ -77,7 +77,9 @@ def look_up_digests(probes: DataFrame, index: DataFrame) -> DataFrame:
         return asked.drop_columns("shard").append_column("winner", winners.take(pa.array(slots, mask=slots < 0)))
 
     schema = probes.withColumn("winner", F.lit(None).cast(LOCATOR_TYPE)).schema
-    return probes.withColumn("shard", shard).groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(look_up, schema)
+    return (
+        probes.withColumn("shard", shard).groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(look_up, schema)
+    )
 
 
 def _normalised(text: Column) -> Column:
@@ -114,7 +116,9 @@ def _index_of(rows: DataFrame) -> DataFrame:
                 "level_sizes": [function.level_sizes],
                 "bits": [function.bits],
                 "digests": [digests[by_slot].tobytes()],
-                "winners": pa.ListArray.from_arrays([0, len(entries)], entries["winner"].take(by_slot).combine_chunks()),
+                "winners": pa.ListArray.from_arrays(
+                    [0, len(entries)], entries["winner"].take(by_slot).combine_chunks()
+                ),
             }
         )
 
@@ -133,5 +137,7 @@ def _refuted(claims: DataFrame, texts: DataFrame) -> DataFrame:
     needed = materialize(repeats.selectExpr("explode(array(locator, winner)) AS locator").distinct())
     fetched = texts.join(needed, "locator", "left_semi").select("locator", _normalised(F.col("text")).alias("own"))
     fetched = materialize(fetched).distinct()
-    pairs = spread_join(repeats.join(fetched, "locator"), fetched.toDF("winner", "won"), "winner", "left", "locator", repeats)
+    pairs = spread_join(
+        repeats.join(fetched, "locator"), fetched.toDF("winner", "won"), "winner", "left", "locator", repeats
+    )
     return materialize(pairs.where("own IS DISTINCT FROM won").selectExpr("locator", "true AS refuted"))

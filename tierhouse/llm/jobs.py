@@ -49,7 +49,9 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     """List the personal data in every document, with counts and a digest of the spans that are certain."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+        )
 
     def counted(kind: str) -> Column:
         return F.size(F.filter(certain, lambda one: one["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

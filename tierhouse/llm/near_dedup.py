@@ -41,7 +41,9 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
 
-def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 256) -> DataFrame:
+def group_near_copies(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_bucket: int = 256
+) -> DataFrame:
     """``(doc_id, fingerprint, component_id, component_size, kept, locator)`` for every row.
 
     A component holds all documents that links connect, and is named after its smallest ``doc_id``,

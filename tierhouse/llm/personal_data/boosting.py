@@ -10,7 +10,7 @@ BINS = 32
 
 
 class BoostedTrees(NamedTuple):
-    """Complete binary trees, one per row. Node ``n`` has the children ``2n + 1`` and, above its threshold, ``2n + 2``."""
+    """Complete binary trees, one per row. Node ``n`` leads to ``2n + 1`` or, above its threshold, to ``2n + 2``."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -41,7 +41,9 @@ def fit_trees(
         nodes, features, thresholds = np.zeros(len(rows), np.intp), [], []
         for level in range(depth):
             places, shape = (cells + nodes[:, None] * width * BINS).ravel(), (2**level, width, BINS)
-            slope, curve = (np.bincount(places, each, np.prod(shape)).reshape(shape).cumsum(axis=2) for each in per_cell)
+            slope, curve = (
+                np.bincount(places, each, np.prod(shape)).reshape(shape).cumsum(axis=2) for each in per_cell
+            )
             gains = slope**2 / (curve + ridge) + (slope[..., -1:] - slope) ** 2 / (curve[..., -1:] - curve + ridge)
             feature, cut = np.divmod(gains.reshape(2**level, -1).argmax(axis=1), BINS)
             nodes = 2 * nodes + (binned[np.arange(len(rows)), feature[nodes]] > cut[nodes])

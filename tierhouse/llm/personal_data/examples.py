@@ -12,7 +12,9 @@ AnnotatedText = tuple[str, list[Span]]
 PERSONAL_SHAPES = {
     "email": ("W@W.com", "W.W##@W.W.org", "Wé@W.fr", "W@Wü.de", "W [at] W [dot] com", "W(at)W.net", "W at W dot com"),
     "ip": ("O.O.O.O", "O[.]O[.]O[.]O", "2HHH:HHH:HHHH::HHHH", "fe80::HHH:HHHH", "2HHH" + ":HHHH" * 7),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
+    "card": (
+        "################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"
+    ),
     "phone": (
         *("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####", "1-N##-N##-####"),
         *("0## #### ####", "0N# #######", "0N##/######", "+N# ## #### ####", "0N ## ## ## ##", "+N# N ## ## ## ##"),
@@ -51,7 +53,9 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[AnnotatedText]:
 
 
 def _harmless(is_announced: bool, random: Random) -> str:
-    return _filled(random.choice(LOOKALIKE_SHAPES if is_announced and random.random() < 0.4 else HARMLESS_SHAPES), random)
+    return _filled(
+        random.choice(LOOKALIKE_SHAPES if is_announced and random.random() < 0.4 else HARMLESS_SHAPES), random
+    )
 
 
 def _personal(kind: str, is_announced: bool, random: Random) -> str:

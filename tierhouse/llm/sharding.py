@@ -116,7 +116,9 @@ def _sort_keys(ranges: Sequence[Sequence[float | None]]) -> Column:
     tie = F.shiftrightunsigned(F.when(is_grouped, F.col("text_hash")).otherwise(F.xxhash64("row_hash")), 64 - TIE_BITS)
     keys = []
     for axis, (low, high) in enumerate(ranges):
-        share = F.try_divide(F.coalesce("shared_place", "place")[axis] - (low or 0.0), F.lit((high or 0.0) - (low or 0.0)))
+        share = F.try_divide(
+            F.coalesce("shared_place", "place")[axis] - (low or 0.0), F.lit((high or 0.0) - (low or 0.0))
+        )
         coordinate = (F.coalesce(share, F.lit(0.0)) * (2**COORDINATE_BITS - 1)).cast("bigint")
         keys.append(F.shiftleft(coordinate, TIE_BITS) + tie)
     return F.array(*keys)
@@ -183,7 +185,9 @@ def _weighted_medians(routed: DataFrame, searches: dict[int, _Search]) -> dict[i
         before = F.sum("size").over(Window.partitionBy("shard").orderBy("bin")) - F.col("size")
         middle = bins.withColumn("wanted", F.col("wanted") - before).where("wanted >= 0 AND wanted < size")
         for found in middle.collect():
-            searches = searches | {found.shard: _Search(searches[found.shard].dimension, found.low, found.high, found.wanted)}
+            searches = searches | {
+                found.shard: _Search(searches[found.shard].dimension, found.low, found.high, found.wanted)
+            }
             if found.low == found.high:
                 cuts[found.shard] = found.low - (2 * found.wanted < found.size)
         searches = {node: search for node, search in searches.items() if node not in cuts}
