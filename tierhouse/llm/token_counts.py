@@ -77,8 +77,9 @@ class PrefixTrie:
         """Each text's number of pre-tokens, and the sums of their terminal counts and scores."""
         if len(self.scores) > self._max_nodes:
             self._clear()
-        words = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
-        coded, owners = words.flatten().dictionary_encode(), pc.list_parent_indices(words).to_numpy()
+        filled = np.flatnonzero(pc.binary_length(texts))
+        words = pc.split_pattern(texts.take(filled), " ")
+        coded, owners = words.flatten().dictionary_encode(), filled[pc.list_parent_indices(words).to_numpy()]
         terminals = np.array([self.insert(WORD_START + word) for word in coded.dictionary.to_pylist()], np.int64)
         nodes = terminals[coded.indices.to_numpy()]
         return {
