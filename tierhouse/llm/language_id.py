@@ -48,12 +48,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows, with all their columns, that are in one of ``languages`` with a score of at least ``min_score``.
 
-    By default any learned language will do. Texts without a letter always go. A model that knows no
-    language has no ground to reject any other text, unless certain languages are asked for.
+    By default any learned language will do, and the score is one that a text half in one language and
+    half in another still reaches. Texts without a letter always go. A model that knows no language has
+    no ground to reject any other text, unless certain languages are asked for.
     """
     if not model.languages and languages is None:
         return docs.where(whole_text().rlike(_LETTER))
