@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import count, pairwise
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.batches import flat_bytes, offsets_of, slices
+from tierhouse.llm.batches import flat_bytes, slices
 from tierhouse.llm.corpus import constant, document_id, whole_text
 from tierhouse.runtime import estimated_bytes
 from tierhouse.sources.declared import MEGABYTE
@@ -51,10 +51,9 @@ CellOf = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class ByteVocabulary:
-    """The bytes of each token in order of rank, which is also its id, and the pattern that finds words."""
+    """The bytes of each token in order of rank, which is also its id."""
 
     pieces: Sequence[bytes]
-    pattern: str = SPLIT_PATTERN
 
     @cached_property
     def merges(self) -> dict[tuple[int, int], int]:
@@ -88,19 +87,19 @@ class ByteVocabulary:
         return beginnings | dict.fromkeys(self.pieces, True)
 
 
-def read_ranks(path: str, pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
+def read_ranks(path: str) -> ByteVocabulary:
     """The vocabulary of a file with one Base64 token and its rank on each line."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     pieces = {int(rank): base64.b64decode(piece) for piece, rank in lines}
     if set(pieces) != set(range(len(pieces))) or sum(len(piece) == 1 for piece in set(pieces.values())) != 256:
         raise ValueError(f"{path} must rank its tokens from 0 without gaps and hold all 256 bytes")
-    return ByteVocabulary([pieces[rank] for rank in range(len(pieces))], pattern)
+    return ByteVocabulary([pieces[rank] for rank in range(len(pieces))])
 
 
 def encode_documents(
     docs: DataFrame, vocabulary: ByteVocabulary, block_bytes: int = 8 * MEGABYTE, shared_words: int = 1_000_000
 ) -> DataFrame:
-    """``(doc_id, ids)``: each match of the vocabulary's pattern encoded by itself, without special tokens.
+    """``(doc_id, ids)``: each match of ``SPLIT_PATTERN`` encoded by itself, without special tokens.
 
     The pair of lowest rank merges first, and of equal pairs the leftmost. Null and empty texts give
     no ids; texts and words may have any length. Repeated rows and null ids get their own rows, and
@@ -236,58 +235,58 @@ def _as_byte_arrays(words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), data.astype(np.int16))
 
 
-class _Block:
-    """Documents as numbers of their words. Words are numbered as they first appear."""
-
-    def __init__(self):
-        self.numbers: dict[str | bytes, int] = defaultdict(count().__next__)
-        self.doc_ids: list[int | None] = []
-        self.texts: list[np.ndarray] = []
-        self.size = 0
-
-    def add(self, doc_id: int | None, words: list[str | bytes]) -> None:
-        self.doc_ids.append(doc_id)
-        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
-
-    def as_row(self, dictionary: _Dictionary) -> pa.RecordBatch:
-        """The block with its words renumbered: first those of the dictionary, then those left to fold."""
-        words = pa.array(self.numbers.keys(), pa.binary())
+def _word_blocks(
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: ByteVocabulary,
+    block_bytes: int,
+    dictionary: _Dictionary = _Dictionary(),
+) -> Iterator[pa.RecordBatch]:
+    """One row per block, whose words are numbered first through the dictionary's and then those left to fold."""
+    for rows in (batch[run] for batch in batches for run in slices(batch["text"], block_bytes)):
+        words, numbers, bounds = _split(rows["text"], vocabulary)
         places = pc.index_in(dictionary.words, words).fill_null(-1).to_numpy()
         known = places[places >= 0]
         unknown = np.delete(np.arange(len(words)), known)
-        renumbered = np.argsort(np.concatenate([known, unknown])).astype(np.int32)
-        bounds = offsets_of([len(text) for text in self.texts]).astype(np.int32)
-        texts = pa.ListArray.from_arrays(bounds, renumbered[np.concatenate(self.texts)])
+        texts = pa.ListArray.from_arrays(bounds, np.argsort(np.concatenate([known, unknown])).astype(np.int32)[numbers])
         columns = {
             "known_ids": dictionary.ids.filter(places >= 0),
             "words": _as_byte_arrays(words.take(unknown)),
-            "documents": pa.StructArray.from_arrays([pa.array(self.doc_ids, pa.int64()), texts], ["doc_id", "words"]),
+            "documents": pa.StructArray.from_arrays([rows["doc_id"], texts], ["doc_id", "words"]),
         }
         lists = [pa.ListArray.from_arrays([0, len(items)], items) for items in columns.values()]
-        return pa.record_batch(lists, list(columns))
+        yield pa.record_batch(lists, list(columns))
 
 
-def _word_blocks(
-    batches: Iterator[pa.RecordBatch],
-    vocabulary: ByteVocabulary,
-    block_bytes: int,
-    dictionary: _Dictionary = _Dictionary(),
-) -> Iterator[pa.RecordBatch]:
-    find_words, block = regex.compile(vocabulary.pattern).findall, _Block()
-
-    def parts(word: str) -> Sequence[str | bytes]:
-        return [word] if len(word) <= SHORT_WORD else list(vocabulary.independent_parts(word.encode()))
-
-    for rows in (batch[run] for batch in batches for run in slices(batch["text"])):
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
-            words = find_words(text, concurrent=False)
-            if max(map(len, words), default=0) > SHORT_WORD:
-                words = [part for word in words for part in parts(word)]
-            block.add(doc_id, words)
-            # Even an empty text takes some room in a block.
-            block.size += len(text) + 64
-            if block.size >= block_bytes:
-                yield block.as_row(dictionary)
-                block = _Block()
-    if block.doc_ids:
-        yield block.as_row(dictionary)
+def _split(texts: pa.Array, vocabulary: ByteVocabulary) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, the number of each word in turn, and the offsets that delimit each text's.
+
+    A space beside a visible ASCII character always starts a match of the pattern. So the texts are cut
+    at such spaces first, and the pattern runs only over the distinct stretches between them.
+    """
+    data, offsets = flat_bytes(texts)
+    is_visible, is_cut = data - 0x21 < 0x5E, np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))).dictionary_encode()
+    words, numbers = _words_of(stretches.dictionary, vocabulary)
+    in_turn = numbers.take(stretches.indices)
+    return words, in_turn.values.to_numpy(), in_turn.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+
+def _words_of(stretches: pa.Array, vocabulary: ByteVocabulary) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and each stretch as numbers of those. Most stretches are one word and need no search."""
+    is_word = pc.match_substring_regex(stretches, r"^ ?\p{L}+$").to_numpy(zero_copy_only=False)
+    is_word &= pc.binary_length(stretches).to_numpy() <= SHORT_WORD
+    find_words, found, ends = regex.compile(SPLIT_PATTERN).findall, [], []
+    for stretch in stretches.filter(~is_word).to_numpy(zero_copy_only=False):
+        if len(stretch) <= SHORT_WORD:
+            found += find_words(stretch)
+        else:
+            found += [part for word in find_words(stretch) for part in vocabulary.independent_parts(word.encode())]
+        ends.append(len(found))
+    plain = stretches.filter(is_word).cast(pa.binary())
+    coded = pa.concat_arrays([plain, pa.array(found, pa.binary())]).dictionary_encode()
+    offsets = np.concatenate([np.arange(len(plain) + 1), len(plain) + np.array(ends, int)]).astype(np.int32)
+    places = np.where(is_word, np.cumsum(is_word), len(plain) + np.cumsum(~is_word)) - 1
+    return coded.dictionary, pa.ListArray.from_arrays(offsets, coded.indices).take(places)
