@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.conventions import DEFAULT_GROUP_ID, STANDARD_NAME_OF, TYPE_WORD, UNKNOWN_LAYER
-from tierhouse.functions.general import first_of_each, length_of, look_up, once, or_default
+from tierhouse.functions.general import first_of_each, length_of, look_up, once, or_default, pinned
 from tierhouse.functions.json_text import is_object, parse_document
 from tierhouse.functions.text import is_blank, non_empty
 from tierhouse.runtime import materialize
@@ -95,6 +95,20 @@ def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER, with_columns:
     three facts about all files that name the table: their ``file_count``, and whether one describes
     it as a source (``is_source``) or as landed (``is_landed``). Bad files give nothing.
     """
+    return _catalog_of(file_records(files, folder), with_columns)
+
+
+def read_catalog_and_problems(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``read_catalog`` and ``bad_files``, from a single parse of each file."""
+    content = F.col("content")
+    parsed = json_files(files, METADATA_FOLDER).select("path", "content", pinned(_entries(content)).alias("entries"))
+    problem = F.when(F.col("entries").isNull(), _problem(content)).alias("problem")
+    parsed = materialize(parsed.select("path", "entries", problem))
+    records = parsed.select("path", F.inline("entries").alias("table_name", "record"))
+    return _catalog_of(records, with_columns=True), parsed.where("problem IS NOT NULL").drop("entries")
+
+
+def _catalog_of(records: DataFrame, with_columns: bool) -> DataFrame:
     path = F.col("path")
     facts = {
         "file_count": F.count("*"),
@@ -102,7 +116,7 @@ def read_catalog(files: DataFrame, folder: str = METADATA_FOLDER, with_columns:
         "is_landed": F.bool_or(path.startswith(LANDED_FOLDER)),
     }
     winner = F.max(F.struct("path", "record")).alias("winner")
-    tables = file_records(files, folder).groupBy("table_name").agg(winner, *(f.alias(n) for n, f in facts.items()))
+    tables = records.groupBy("table_name").agg(winner, *(f.alias(n) for n, f in facts.items()))
     return with_record_fields(tables.select("table_name", "winner.path", "winner.record", *facts), with_columns)
 
 

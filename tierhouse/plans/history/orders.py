@@ -17,11 +17,12 @@ from tierhouse.conventions import (
     source_name,
 )
 from tierhouse.operators.aggregation import Metric, aggregate_metrics
-from tierhouse.operators.history import diff_snapshots, on_each_date, state_on, state_spans, with_audit_columns
+from tierhouse.operators.history import diff_snapshots, on_each_date, state_spans, with_audit_columns
 from tierhouse.operators.keyed_table import KeyedTable
 from tierhouse.operators.loading import load_increment, publish_dates
 from tierhouse.operators.projection import conform_types, drop_deleted, with_tenant
 from tierhouse.operators.unions import latest_per_key, merge_by_key, require_same_types
+from tierhouse.runtime import materialize
 from tierhouse.sources.model import Join, Model
 from tierhouse.sources.purchasing import (
     DATABASE,
@@ -103,8 +104,11 @@ def order_snapshot_diff(
 ) -> DataFrame:
     """The orders added, removed or changed in status or amount between the snapshots of two dates."""
     compared = ("status", "tax_included_amount")
-    versions = _versions(spark, source_dir, *compared)
-    snapshots = (drop_deleted(state_on(*versions, ["order_id"], "version", "pt", day)) for day in (old, new))
+    days = as_date(old), as_date(new)
+    holds_on = [F.lit(day).between(F.col("valid_from"), F.col("valid_to")) for day in days]
+    # The sources are read once, and a state that lasts through both dates is no difference.
+    spans = materialize(_live_spans(spark, source_dir, sorted(days), *compared).where(holds_on[0] != holds_on[1]))
+    snapshots = (spans.where(holds) for holds in holds_on)
     return conform_types(
         diff_snapshots(*snapshots, ["order_id"], compared).selectExpr(
             "if(new IS NULL, old.pur_id, new.pur_id) AS pur_id",

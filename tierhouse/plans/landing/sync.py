@@ -10,7 +10,8 @@ from tierhouse.operators.landing import NO_SCHEMA, land_export, ods_sync
 from tierhouse.operators.projection import conform_types
 from tierhouse.operators.scalars import cast_columns
 from tierhouse.operators.unions import union_group
-from tierhouse.sources.declared import SourceTable
+from tierhouse.runtime import estimated_bytes
+from tierhouse.sources.declared import MEGABYTE, SourceTable
 from tierhouse.sources.endpoints import FileSource, Source, Target, WarehouseTarget, read_source, write_target
 from tierhouse.sources.model import Model
 from tierhouse.sources.purchasing import DATABASE, ORDERS, PRODUCTS, SHIPPING_GROUP, TABLES, USERS
@@ -18,6 +19,9 @@ from tierhouse.sources.warehouse import Warehouse
 
 __all__ = ["land_shipment_export", "ods_copy_orders", "ods_sync_tables", "product_standard_types"]
 
+# The most stored bytes that one id range of a copy should hold.
+RANGE_BYTES = 128 * MEGABYTE
+
 # The source columns of the order copy, each with the target column in its position.
 ORDER_COPY_COLUMNS = {
     "id": "order_id",
@@ -102,9 +106,11 @@ def copy_orders(
 def ods_copy_orders(
     spark: SparkSession, source_dir: str, location: str | None = None, channels: int | None = None
 ) -> DataFrame:
-    """Copy the orders into a cleared warehouse table, in one id range per core unless told otherwise."""
+    """Copy the orders into a cleared warehouse table, by default in as many id ranges as their size calls for."""
     warehouse = Warehouse(spark, location)
-    channels = channels or spark.sparkContext.defaultParallelism
+    size = estimated_bytes(ORDERS.read(spark, source_dir))
+    cores = min(1 + size // MEGABYTE, spark.sparkContext.defaultParallelism)
+    channels = channels or max(1 + size // RANGE_BYTES, cores)
     copy_orders(spark, FileSource(source_dir), WarehouseTarget(warehouse, ORDER_COPY), channels)
     return warehouse.read(ORDER_COPY.name)
 

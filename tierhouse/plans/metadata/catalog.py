@@ -42,9 +42,9 @@ def catalog_read(spark: SparkSession, source_dir: str, location: str | None = No
 
     Each file that cannot be loaded is skipped, logged, and listed in the table ``meta_catalog_skipped``.
     """
-    files = read_workspace(spark, source_dir)
-    records.log_problems(store_problems(Warehouse(spark, location), records.bad_files(files), SKIPPED_FILES))
-    return records.read_catalog(files).select(
+    catalog, problems = records.read_catalog_and_problems(read_workspace(spark, source_dir))
+    records.log_problems(store_problems(Warehouse(spark, location), problems.hint("rebalance"), SKIPPED_FILES))
+    return catalog.select(
         "table_name",
         "path",
         "layer",

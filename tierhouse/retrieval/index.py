@@ -61,25 +61,25 @@ def with_nearest_lists(df: DataFrame, centres: np.ndarray, count: int) -> DataFr
 
 
 def learn_centres(
-    vectors: DataFrame, count: int, seed_rounds: int = 2, max_passes: int = 8, min_gain: float = 0.03
+    vectors: DataFrame, count: int, seed_passes: int = 2, max_passes: int = 8, min_gain: float = 0.03
 ) -> np.ndarray:
     """``count`` centres by k-means, or all distinct vectors if those are fewer.
 
-    As in k-means|| (Bahmani et al., 2012), each seeding round draws candidates from all vectors, the
+    As in k-means|| (Bahmani et al., 2012), each seeding pass draws candidates from all vectors, the
     likelier the farther they lie from earlier ones, and the best spread of them start as centres. Every
-    pass then moves the centres to the means of their vectors and draws new ones for lists that are empty,
+    later pass moves the centres to the means of their vectors and draws new ones for lists that are empty,
     until one improves the fit by less than ``min_gain``.
     """
     candidates = []
-    for round_number in range(seed_rounds):
-        candidates.extend(_draw_far_vectors(vectors, np.array(candidates), DRAWS_PER_CENTRE * count, round_number))
+    for pass_number in range(seed_passes):
+        candidates.extend(_draw_far_vectors(vectors, np.array(candidates), DRAWS_PER_CENTRE * count, pass_number))
     if len(candidates) <= count:
         return np.array(candidates) if candidates else np.empty((0, 0))
     centres = seed_centres(np.unique(candidates, axis=0), count)
     for pass_number in range(max_passes):
         centres, gain = _move_centres(vectors, centres)
         if empty := count - len(centres):
-            centres = np.array([*centres, *_draw_far_vectors(vectors, centres, empty, seed_rounds + pass_number)])
+            centres = np.array([*centres, *_draw_far_vectors(vectors, centres, empty, seed_passes + pass_number)])
         elif gain < min_gain:
             break
     return centres

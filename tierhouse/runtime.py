@@ -98,7 +98,7 @@ def release(*stages: DataFrame) -> None:
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows from the driver as a table of known size, which no Python worker has to unpack."""
+    """A few rows made in Python as a table of known size, which no Python worker has to unpack."""
     fields = T.StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
@@ -123,7 +123,7 @@ def fits_broadcast(df: DataFrame) -> bool:
         return False
     names = (field.name.replace("`", "``") for field in df.schema if isinstance(field.dataType, _VARIABLE_TYPES))
     row_bytes = " + ".join([f"{8 * len(df.schema)}L", *(f"coalesce(octet_length(string(`{n}`)), 0)" for n in names)])
-    ((measured,),) = df.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    ((measured,),) = df.coalesce(1).selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
     return measured <= _broadcast_limit(df.sparkSession)
 
 
