@@ -22,7 +22,7 @@ def test_terms_are_whole_words_or_their_beginnings_in_any_case():
     assert counts.words.tolist() == [0, 3, 3, 2]
 
 
-@pytest.mark.parametrize("max_local", [1000, 0], ids=["on the driver", "on executors"])
+@pytest.mark.parametrize("max_local", [1000, 0], ids=["collected", "distributed"])
 def test_the_label_model_recovers_accuracies_and_an_echo_without_labels(spark, max_local):
     draw = np.random.default_rng(0)
     toxic = draw.random(40_000) < 0.2

@@ -17,7 +17,7 @@ from tierhouse.llm.batches import flat_bytes
 from tierhouse.llm.corpus import LOCATOR_TYPE, keep_marked, locator, whole_text
 from tierhouse.llm.perfect_hash import PerfectHash, as_digests, build_perfect_hash
 from tierhouse.operators.joins import spread_join
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, release
 
 INDEX_COLUMNS = f"shard bigint, level_sizes array<bigint>, bits binary, digests binary, winners array<{LOCATOR_TYPE}>"
 DIGESTS_PER_SHARD = 16_384
@@ -135,9 +135,10 @@ def _refuted(claims: DataFrame, texts: DataFrame) -> DataFrame:
     """``(locator, refuted)`` for the supposed repeats whose winner is missing or has other bytes."""
     repeats = materialize(claims.where("locator != winner").select("locator", "winner").distinct())
     needed = materialize(repeats.selectExpr("explode(array(locator, winner)) AS locator").distinct())
-    fetched = texts.join(needed, "locator", "left_semi").select("locator", _normalised(F.col("text")).alias("own"))
-    fetched = materialize(fetched).distinct()
-    pairs = spread_join(
-        repeats.join(fetched, "locator"), fetched.toDF("winner", "won"), "winner", "left", "locator", repeats
-    )
-    return materialize(pairs.where("own IS DISTINCT FROM won").selectExpr("locator", "true AS refuted"))
+    fetched = materialize(texts.join(needed, "locator", "left_semi").withColumn("text", _normalised(F.col("text"))))
+    own = repeats.join(fetched, "locator")
+    pairs = spread_join(own, fetched.distinct().toDF("winner", "winning_text"), "winner", "left", "locator", repeats)
+    differing = pairs.where("text IS DISTINCT FROM winning_text").selectExpr("locator", "true AS refuted")
+    refuted = materialize(differing.distinct())
+    release(repeats, needed, fetched)
+    return refuted

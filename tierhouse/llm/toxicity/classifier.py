@@ -15,11 +15,11 @@ from tierhouse.llm.sampling import Sample, SampleBound, sample_texts, text_handl
 from tierhouse.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model, tally
 from tierhouse.llm.toxicity.terms import TermCounts, count_terms, recurring_terms
 from tierhouse.llm.toxicity.voters import STANDARD_VOTERS, Voter, cast_votes, induce_lexicons, terms_of
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, release
 
 # A text's votes are the bits of one long.
 MAX_VOTERS = 63
-# Up to this many distinct patterns of votes are tallied on the driver, and more by the executors.
+# Up to this many distinct patterns of votes are collected once; more are tallied where they lie.
 MAX_LOCAL_PATTERNS = 20_000
 CLASSIFIER_TERMS = 256
 
@@ -68,6 +68,7 @@ def train_toxicity_model(
         return pa.array(label_model.posterior(_unpacked(packed, len(voters))) >= 0.5)
 
     sample = sample_texts(docs, voted.withColumn("label", is_likely_toxic("votes")), bound)
+    release(known, voted)
     return _fit_classifier(sample, voters, label_model)
 
 
