@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.corpus import document_id, whole_text
-from tierhouse.operators.joins import spread_join
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, release
 
 
 class SampleBound(NamedTuple):
@@ -41,11 +40,15 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Sa
     """
     usable = labelled.where(F.col("label").isNotNull() & (F.col("size") <= bound.text_bytes // 4))
     handles = materialize(usable.select("draw", "size", "label"))
-    counted = spread_join(handles, materialize(handles.groupBy("label").count()), "label", "inner")
+    # A sample cannot hold more labels than rows.
+    sizes = handles.groupBy("label").count().orderBy(F.desc("count"), "label").limit(bound.rows)
+    counted = handles.join(F.broadcast(sizes), "label")
     # A text's place among those of its label, as far as a uniform hash tells without sorting them.
     turn = [(F.col("draw") / 2.0**64 + 0.5) * F.col("count"), "draw", "label"]
     chosen = (
-        counted.orderBy(*turn)
+        counted.where(turn[0] <= 2 * bound.rows)
+        .distinct()
+        .orderBy(*turn)
         .limit(bound.rows)
         .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy(*turn)))
         .where(F.col("bytes_so_far") <= bound.text_bytes)
@@ -55,6 +58,7 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Sa
     texts = docs.select(whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
     found = texts.join(F.broadcast(chosen), "draw").select("draw", "text", "stratum.*").distinct()
     table = found.toArrow().sort_by("draw")
+    release(handles)
     labels = table["label"].to_numpy()
     _, stratum, drawn = np.unique(labels, return_inverse=True, return_counts=True)
     return Sample(table["text"].combine_chunks(), labels, table["count"].to_numpy() / drawn[stratum])
