@@ -19,7 +19,7 @@ class SampleBound(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """Distinct texts, the label of each, and the number of corpus rows that each stands for."""
+    """Distinct texts, the label of each, and the number of distinct texts that each stands for."""
 
     texts: pa.Array
     labels: np.ndarray
@@ -39,7 +39,7 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Sa
     take over a quarter of the bytes is not drawn.
     """
     usable = labelled.where(F.col("label").isNotNull() & (F.col("size") <= bound.text_bytes // 4))
-    handles = materialize(usable.select("draw", "size", "label"))
+    handles = materialize(usable.select("draw", "size", "label").distinct())
     # A sample cannot hold more labels than rows.
     sizes = handles.groupBy("label").count().orderBy(F.desc("count"), "label").limit(bound.rows)
     counted = handles.join(F.broadcast(sizes), "label")
@@ -47,7 +47,6 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Sa
     turn = [(F.col("draw") / 2.0**64 + 0.5) * F.col("count"), "draw", "label"]
     chosen = (
         counted.where(turn[0] <= 2 * bound.rows)
-        .distinct()
         .orderBy(*turn)
         .limit(bound.rows)
         .withColumn("bytes_so_far", F.sum("size").over(Window.orderBy(*turn)))
