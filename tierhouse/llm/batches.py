@@ -1,15 +1,18 @@
 """Running NumPy code over texts in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextReader = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]]
 
@@ -25,19 +28,39 @@ def over_texts(text: Column, start_task: Callable[[], TextReader], fields: str)
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = start_task()
         for batch in batches:
-            for part in slices(batch):
-                found = reader(batch[part])
+            for run in slices(batch):
+                found = reader(batch[run])
                 yield pa.StructArray.from_arrays(list(found.values()), list(found))
 
     return read(text)
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Runs of consecutive texts that hold about ``max_bytes`` each."""
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have jobs that start in this block send one slice at a time, for tasks that need the memory themselves."""
+    earlier = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, earlier)
+
+
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of consecutive texts that hold about ``max_bytes`` each. The memory that one took is given back."""
     sizes = pc.binary_length(texts).to_numpy()
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
     firsts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
-    return [slice(*run) for run in pairwise([*firsts.tolist(), len(texts)])]
+    for run in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(*run)
+        pa.default_memory_pool().release_unused()
+
+
+def file_system_of(address: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches one of Spark's full addresses."""
+    if address.startswith("file:"):
+        return LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,8 +3,8 @@
 Python only cuts texts into words. It hands Spark one row per block of documents, with the block's
 distinct words as byte arrays and each text as numbers of those words. Spark folds the ranked merges
 over every distinct word, looking pairs up in a literal rank map, and strings the results together.
-Words that most blocks would repeat are folded once beforehand, into a dictionary of bounded size.
-Since each block carries its own words, no text is shuffled or stored.
+Words that most blocks would repeat are folded once beforehand, into a dictionary of bounded size that
+tasks read from the shared folder. Since each block carries its own words, no text is shuffled or stored.
 """
 
 import base64
@@ -15,19 +15,19 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.batches import flat_bytes, slices
+from tierhouse.llm.batches import SLICE_BYTES, file_system_of, flat_bytes, slices
 from tierhouse.llm.corpus import constant, document_id, whole_text
-from tierhouse.runtime import estimated_bytes
-from tierhouse.sources.declared import MEGABYTE
+from tierhouse.runtime import estimated_bytes, materialize, release, scratch_folder
 
 # The usual words of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,7 +97,7 @@ def read_ranks(path: str) -> ByteVocabulary:
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: ByteVocabulary, block_bytes: int = 8 * MEGABYTE, shared_words: int = 1_000_000
+    docs: DataFrame, vocabulary: ByteVocabulary, block_bytes: int = SLICE_BYTES, shared_words: int = 1_000_000
 ) -> DataFrame:
     """``(doc_id, ids)``: each match of ``SPLIT_PATTERN`` encoded by itself, without special tokens.
 
@@ -107,13 +107,9 @@ def encode_documents(
     trade memory for time, and change no id.
     """
     texts = docs.select(document_id(), whole_text().alias("text"))
-    cut = partial(_word_blocks, vocabulary=vocabulary, block_bytes=block_bytes)
-    share = min(1 / 8, _STORED_BYTES_PER_NEW_WORD * shared_words / max(1, estimated_bytes(docs)))
-    common = texts.sample(share, seed=0).mapInArrow(cut, _BLOCK_COLUMNS).selectExpr("explode(words) AS word").distinct()
-    common = common.limit(shared_words).repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    folded = common.select("word", encode_words(F.array("word"), vocabulary)[0].alias("ids")).toArrow()
-    dictionary = _Dictionary(_as_binary(folded["word"].combine_chunks()), folded["ids"].combine_chunks())
-    blocks = texts.mapInArrow(partial(cut, dictionary=dictionary), _BLOCK_COLUMNS)
+    dictionary_files = _fold_common_words(texts, vocabulary, shared_words) if shared_words else []
+    cut = partial(_word_blocks, vocabulary=vocabulary, block_bytes=block_bytes, dictionary_files=dictionary_files)
+    blocks = texts.mapInArrow(cut, _BLOCK_COLUMNS)
 
     def spelled_out(word_ids: Column) -> Column:
         def encoded(document: Column) -> Column:
@@ -218,16 +214,26 @@ def _merge_all(cells: Column, best: Column, cell_of: CellOf) -> Column:
     return _cells(F.array_compact(F.zip_with(cells, fates, survivor)), cell_of)
 
 
-class _Dictionary(NamedTuple):
-    """Words that are folded already."""
+def _fold_common_words(texts: DataFrame, vocabulary: ByteVocabulary, max_words: int) -> list[str]:
+    """Store the ``(word, ids)`` of a part of the texts in the shared folder, and name the files."""
+    share = min(1 / 8, _STORED_BYTES_PER_NEW_WORD * max_words / max(1, estimated_bytes(texts)))
+    blocks = texts.sample(share, seed=0).mapInArrow(partial(_word_blocks, vocabulary=vocabulary), _BLOCK_COLUMNS)
+    words = blocks.selectExpr("explode(words) AS word").distinct().limit(max_words)
+    words = materialize(words.repartition(texts.sparkSession.sparkContext.defaultParallelism, "word"))
+    folder = scratch_folder(texts.sparkSession, "folded-words")
+    words.withColumn("ids", encode_words(F.array("word"), vocabulary)[0]).write.parquet(folder)
+    release(words)
+    return texts.sparkSession.read.parquet(folder).inputFiles()
 
-    words: pa.Array = pa.array([], pa.binary())
-    ids: pa.Array = pa.array([], pa.list_(pa.int32()))
 
-
-def _as_binary(byte_arrays: pa.ListArray) -> pa.Array:
-    buffers = byte_arrays.offsets.to_numpy(), byte_arrays.values.to_numpy().astype(np.uint8)
-    return pa.Array.from_buffers(pa.binary(), len(byte_arrays), [None, *map(pa.py_buffer, buffers)])
+def _read_dictionary(files: Sequence[str]) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
+    words, ids = [], []
+    for system, path in (file_system_of(unquote(file)) for file in files):
+        for batch in pq.ParquetFile(path, filesystem=system).iter_batches(use_threads=False):
+            buffers = batch["word"].offsets.to_numpy().copy(), batch["word"].values.to_numpy().astype(np.uint8)
+            words.append(pa.Array.from_buffers(pa.binary(), len(batch), [None, *map(pa.py_buffer, buffers)]))
+            ids.append(batch["ids"].cast(pa.list_(pa.int32())))
+    return pa.chunked_array(words, pa.binary()), pa.chunked_array(ids, pa.list_(pa.int32()))
 
 
 def _as_byte_arrays(words: pa.Array) -> pa.ListArray:
@@ -238,18 +244,19 @@ def _as_byte_arrays(words: pa.Array) -> pa.ListArray:
 def _word_blocks(
     batches: Iterator[pa.RecordBatch],
     vocabulary: ByteVocabulary,
-    block_bytes: int,
-    dictionary: _Dictionary = _Dictionary(),
+    block_bytes: int = SLICE_BYTES,
+    dictionary_files: Sequence[str] = (),
 ) -> Iterator[pa.RecordBatch]:
     """One row per block, whose words are numbered first through the dictionary's and then those left to fold."""
+    folded_words, folded_ids = _read_dictionary(dictionary_files)
     for rows in (batch[run] for batch in batches for run in slices(batch["text"], block_bytes)):
         words, numbers, bounds = _split(rows["text"], vocabulary)
-        places = pc.index_in(dictionary.words, words).fill_null(-1).to_numpy()
+        places = pc.index_in(folded_words, words).fill_null(-1).to_numpy()
         known = places[places >= 0]
         unknown = np.delete(np.arange(len(words)), known)
         texts = pa.ListArray.from_arrays(bounds, np.argsort(np.concatenate([known, unknown])).astype(np.int32)[numbers])
         columns = {
-            "known_ids": dictionary.ids.filter(places >= 0),
+            "known_ids": folded_ids.filter(places >= 0).combine_chunks(),
             "words": _as_byte_arrays(words.take(unknown)),
             "documents": pa.StructArray.from_arrays([rows["doc_id"], texts], ["doc_id", "words"]),
         }
