@@ -19,18 +19,17 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierhouse.llm.batches import SLICE_BYTES, offsets_of, slices
+from tierhouse.llm.batches import SLICE_BYTES, file_system_of, flat_bytes, offsets_of, slices, small_batches
 from tierhouse.llm.corpus import document_id, whole_text
 from tierhouse.runtime import materialize
 from tierhouse.sources.declared import MEGABYTE
@@ -40,7 +39,9 @@ LENGTH_BYTES, CHECKSUM_BYTES, PAYLOAD_HEAD = 8, 4, "<q?B"
 # Rotating a checksum and adding this keeps it sound over data that itself holds checksums.
 MASK_DELTA = 0xA282EAD8
 
-MAX_REMEMBERED_WORDS = 1_000_000
+INDEX_COLUMNS = "doc_id long, position long, start long, n_tokens long, part long, offset long, length long"
+
+MAX_REMEMBERED_WORDS = 1_500_000
 WORDS_PER_CALL = 256
 
 
@@ -90,25 +91,23 @@ def write_token_records(
     No documents give an empty index.
 
     ``by_words`` encodes each distinct word of a task once. That is several times faster, and right
-    only for tokenizers that drop white space; others are refused.
+    only for tokenizers that ignore case and white space; others are refused.
     """
     spark = docs.sparkSession
     folder = Folder(spark, location)
     if folder.exists("index/_SUCCESS"):
         raise FileExistsError(f"{location} already holds a dataset")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_words:
-        _require_independent_words(Tokenizer.from_str(definition))
+    if by_words and not _Encoder(definition, end_id).encodes_words_apart():
+        raise ValueError("this tokenizer keeps case or white space, so texts cannot be encoded word by word")
 
     rows = docs.select(document_id(), whole_text().alias("text"))
     order = "doc_id", F.xxhash64("text")
     files = _task_count(rows, "octet_length(text)", text_bytes_per_file)
     write = partial(_write_part, location=folder.location, definition=definition, end_id=end_id, by_words=by_words)
-    entries = materialize(
-        rows.repartitionByRange(files, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(write, "doc_id long, position long, start long, n_tokens long, part long, offset long, length long")
-    )
+    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    with small_batches(spark):
+        entries = materialize(ordered.mapInArrow(write, INDEX_COLUMNS))
 
     # Tasks count from the start of their file. What earlier files hold takes one row per file to add up.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -138,14 +137,22 @@ def read_token_records(spark: SparkSession, location: str, shuffle_seed: int | N
 def _task_count(rows: DataFrame, size: str, bytes_per_task: int) -> int:
     """Enough tasks to keep each within its bytes, and to use all cores unless the rows are few."""
     total = rows.selectExpr(f"sum({size})").first()[0] or 1
-    return max(math.ceil(total / bytes_per_task), min(total // MEGABYTE, rows.sparkSession.sparkContext.defaultParallelism))
+    return max(
+        math.ceil(total / bytes_per_task), min(total // MEGABYTE, rows.sparkSession.sparkContext.defaultParallelism)
+    )
 
 
-def _require_independent_words(tokenizer: Tokenizer) -> None:
-    probe = " One  two,\tthree.\n\n4 ! "
-    apart = [tokenizer.encode(word, add_special_tokens=False).ids for word in probe.split()]
-    if tokenizer.encode(probe, add_special_tokens=False).ids != list(chain.from_iterable(apart)):
-        raise ValueError("this tokenizer encodes white space, so its texts cannot be encoded word by word")
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """The texts with ASCII capitals in lower case, and a space between an ASCII letter and a point or comma.
+
+    A capital before a non-ASCII character stays, because an accent may combine differently with it.
+    """
+    data, offsets = flat_bytes(texts)
+    data = data.copy()
+    data[:-1][(data[:-1] - ord("A") < 26) & (data[1:] < 0x80)] += ord("a") - ord("A")
+    cuts = 1 + np.flatnonzero((data[:-1] - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
+    buffers = offsets + np.searchsorted(cuts, offsets), np.insert(data, cuts, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 class _Encoder:
@@ -156,22 +163,34 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._encode_words([])
+        self._words = pa.chunked_array([], pa.large_string())
+        self._word_ids = pa.chunked_array([self._encode_words([])])
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(each), self._id_type), offsets_of([len(ids) for ids in each])
 
     def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:].to_pylist())])
-        self._words, self._word_ids = coded.dictionary[:MAX_REMEMBERED_WORDS], word_ids[:MAX_REMEMBERED_WORDS]
-        ids = word_ids.take(coded.indices[known:])
+        words = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
+        coded = words.flatten().dictionary_encode()
+        # Probing the few distinct words at hand with the many known ones keeps the hash table small.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known = places[places >= 0]
+        unknown = np.delete(np.arange(len(coded.dictionary)), known)
+        new_words = coded.dictionary.take(unknown)
+        new_ids = self._encode_words(new_words.to_pylist())
+        word_ids = pa.concat_arrays([*self._word_ids.filter(places >= 0).chunks, new_ids])
+        if len(self._words) < MAX_REMEMBERED_WORDS:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._word_ids = pa.chunked_array([*self._word_ids.chunks, new_ids])
+        ids = word_ids.take(np.argsort(np.concatenate([known, unknown]))[coded.indices.to_numpy()])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
+    def encodes_words_apart(self) -> bool:
+        """Whether ``by_words`` gives the ids of ``whole``, judging by a text that has all that it changes."""
+        probe = pa.array([" One  TWO,\tit's three.\n\n4 x., Élan! "])
+        return np.array_equal(self.by_words(probe)[0], self.whole(probe)[0])
+
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
         ids, owners = [], [np.empty(0, np.int64)]
         for first in range(0, len(words), WORDS_PER_CALL):
@@ -184,10 +203,7 @@ class _Encoder:
 
 
 def _record_file(location: str, part: int) -> tuple[FileSystem, str]:
-    address = f"{location}/records/part-{part:05d}.rec"
-    if urlparse(address).scheme == "file":
-        return LocalFileSystem(), address.removeprefix("file:")
-    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+    return file_system_of(f"{location}/records/part-{part:05d}.rec")
 
 
 def _write_part(
