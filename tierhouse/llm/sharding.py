@@ -2,8 +2,8 @@
 
 Documents are points whose coordinates are their metadata and whose weight is their size. Each level
 of the tree splits all its nodes at once, along the dimension in which a node is widest, at the exact
-weighted median. Medians are found by narrowing histograms over all rows; the driver sees one row per
-node and pass. Only DataFrame functions are used.
+weighted median. Medians are found by narrowing histograms over all rows; one row per node and pass
+leaves the cluster. Only DataFrame functions are used.
 """
 
 import math
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierhouse.functions.general import pinned
 from tierhouse.llm.corpus import constant
 from tierhouse.operators.joins import spread_join
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, release
 
 # What a row takes besides its text.
 ROW_BYTES = 8
@@ -91,6 +92,7 @@ def assign_shards(
     points = materialize(placed(narrow))
     levels = _grow_tree(points, shards, len(dimensions))
     numbered = _with_slots(_routed(placed(rows), levels), _routed(points, levels), shards)
+    release(narrow, points)
     return numbered.select("carried.*", "size", "shard", "slot")
 
 
@@ -124,19 +126,19 @@ def _sort_keys(ranges: Sequence[Sequence[float | None]]) -> Column:
     return F.array(*keys)
 
 
-def _of_node(values: dict[int, NamedTuple], fields: Sequence[str]) -> Column:
-    """The entry for a row's node, which is in its column ``shard``; null if there is none."""
-    listed = [values[node]._asdict() if node in values else None for node in range(max(values) + 1)]
-    return F.get(constant(listed, f"array<struct<{', '.join(f'{name}: bigint' for name in fields)}>>"), F.col("shard"))
+def _by_node(entries: dict[int, NamedTuple]) -> list[dict | None]:
+    return [entries[node]._asdict() if node in entries else None for node in range(max(entries) + 1)]
 
 
 def _routed(points: DataFrame, levels: Sequence[dict[int, _Split]]) -> DataFrame:
     """Add ``shard``, the node that the levels lead each point to. A node is named after its first leaf."""
-    points = points.withColumn("shard", F.lit(0))
-    for splits in levels:
-        moved = F.expr("if(keys[int(split.dimension)] > split.cut, int(split.upper), shard)")
-        points = points.withColumn("split", _of_node(splits, _Split._fields)).withColumn("shard", moved)
-    return points.drop("split")
+
+    def descend(node: Column, level: Column) -> Column:
+        split = F.get(level, node)
+        return F.when(F.col("keys")[split["dimension"]] > split["cut"], split["upper"]).otherwise(node)
+
+    tree = constant(list(map(_by_node, levels)), "array<array<struct<dimension: int, cut: bigint, upper: int>>>")
+    return points.withColumn("shard", pinned(F.aggregate(tree, F.lit(0), descend)))
 
 
 def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> list[dict[int, _Split]]:
@@ -145,9 +147,8 @@ def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> list[dict[int
     extent = "struct(min(keys[{0}]) AS low, max(keys[{0}]) AS high, stddev_pop(shiftright(keys[{0}], {1})) AS spread)"
     extents = F.array(*(F.expr(extent.format(axis, TIE_BITS)) for axis in range(dimensions)))
     for _ in range((shards - 1).bit_length()):
-        nodes = _routed(points, levels).groupBy("shard").agg(F.sum("size"), extents).collect()
-        searches = {}
-        for node, size, axes in nodes:
+        routed, searches = _routed(points, levels), {}
+        for node, size, axes in routed.groupBy("shard").agg(F.sum("size"), extents).collect():
             whole = whole or axes
             if leaves[node] > 1:
                 axis, wanted = _widest(axes, whole), size * (leaves[node] // 2) // leaves[node]
@@ -155,7 +156,7 @@ def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> list[dict[int
         if not searches:
             break
         splits = {}
-        for node, cut in _weighted_medians(_routed(points, levels), searches).items():
+        for node, cut in _weighted_medians(routed, searches).items():
             lower = leaves[node] // 2
             splits[node] = _Split(searches[node].dimension, cut, node + lower)
             leaves[node], leaves[node + lower] = lower, leaves[node] - lower
@@ -171,11 +172,12 @@ def _widest(axes: Sequence[Row], whole: Sequence[Row]) -> int:
 
 def _weighted_medians(routed: DataFrame, searches: dict[int, _Search]) -> dict[int, int]:
     """For each node, the key up to which its points weigh most nearly the wanted bytes."""
-    cuts = {}
+    cuts, searches = {}, dict(searches)
     while searches:
+        sought = constant(_by_node(searches), "array<struct<dimension: int, low: long, high: long, wanted: long>>")
         inside = (
-            routed.withColumn("search", _of_node(searches, _Search._fields))
-            .selectExpr("shard", "size", "search.*", "keys[int(search.dimension)] AS key")
+            routed.withColumn("search", F.get(sought, "shard"))
+            .selectExpr("shard", "size", "search.*", "keys[search.dimension] AS key")
             .where("key BETWEEN low AND high")
             .withColumn("bin", F.expr(f"(key - low) DIV ((high - low) DIV {HISTOGRAM_BINS} + 1)"))
         )
@@ -185,12 +187,11 @@ def _weighted_medians(routed: DataFrame, searches: dict[int, _Search]) -> dict[i
         before = F.sum("size").over(Window.partitionBy("shard").orderBy("bin")) - F.col("size")
         middle = bins.withColumn("wanted", F.col("wanted") - before).where("wanted >= 0 AND wanted < size")
         for found in middle.collect():
-            searches = searches | {
-                found.shard: _Search(searches[found.shard].dimension, found.low, found.high, found.wanted)
-            }
+            dimension = searches.pop(found.shard).dimension
             if found.low == found.high:
                 cuts[found.shard] = found.low - (2 * found.wanted < found.size)
-        searches = {node: search for node, search in searches.items() if node not in cuts}
+            else:
+                searches[found.shard] = _Search(dimension, found.low, found.high, found.wanted)
     return cuts
 
 
