@@ -76,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     listed = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
     listed = materialize(listed.withColumn("item", F.xxhash64("words")))
     items = materialize(listed.select("item", "words").distinct())
-    suspects = materialize(_suspect_passages(docs, items, search))
+    suspects = _suspect_passages(docs, items, search)
 
     profiles = materialize(_shingle_weights(items, search.shingle_words))
     similarity = _similarity(F.col("profile"), _shingles(F.split("passage", " "), search.shingle_words))
@@ -145,7 +145,11 @@ def _words() -> Column:
 
 
 def _suspect_passages(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """``(locator, item, passage, start_word)`` wherever a window's fingerprint is close to one of an item."""
+    """``(locator, item, passage, start_word)`` wherever a window's fingerprint is close to one of an item.
+
+    Each pass is stored before the next starts, so no job holds more than one broadcast. A passage comes
+    once for each pass that finds it.
+    """
     strides = search.strides()
     size = F.greatest(F.lit(1), *(F.when(F.size("words") >= n + stride - 1, n) for n, stride in strides.items()))
     sized = _hashed(items).withColumns({"size": size, "length": F.size("words")}).drop("words")
@@ -170,16 +174,15 @@ def _suspect_passages(docs: DataFrame, items: DataFrame, search: LeakSearch) ->
         starts = F.when(last >= 0, F.sequence(F.lit(0), last, label_of(F.col("size"), sizes, 1)))
         windows = texts.withColumn("size", F.explode(F.lit(list(sizes)))).withColumn("start", F.explode(starts))
         load = indexed.where(F.col("entry_group").between(groups[0], groups[-1])).drop("entry_group")
-        passes.append(
-            close_windows(_fingerprinted(windows, max(sizes)), load, search).selectExpr(
-                "locator",
-                "item",
-                "greatest(start - offset, 0) AS start_word",
-                "array_join(slice(words, start_word + 1, start - offset + length - start_word), ' ') AS passage",
-            )
+        hits = close_windows(_fingerprinted(windows, max(sizes)), load, search).selectExpr(
+            "locator",
+            "item",
+            "greatest(start - offset, 0) AS start_word",
+            "array_join(slice(words, start_word + 1, start - offset + length - start_word), ' ') AS passage",
         )
-    hits = reduce(DataFrame.union, passes)
-    return hits.groupBy("locator", "item", "passage").agg(F.min("start_word").alias("start_word"))
+        first = F.min("start_word").alias("start_word")
+        passes.append(materialize(hits.groupBy("locator", "item", "passage").agg(first)))
+    return reduce(DataFrame.union, passes)
 
 
 def _broadcast_loads(indexed: DataFrame, search: LeakSearch) -> Iterator[list[int]]:
