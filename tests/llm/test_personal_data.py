@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, documents, read_column
+from tests.llm.corpora import ODD_ROWS, documents, prose, read_column
 from tests.support import in_order, rows
 from tierhouse.llm import jobs
 from tierhouse.llm.personal_data.boosting import fit_trees
@@ -81,6 +81,9 @@ def test_unseen_examples_are_found_well_beyond_the_strict_rules(detector):
         ("Pay into GB82 WEST 1234 5698 7654 32 today", "Pay into [IBAN] today"),
         ("The host 2001:db8::8a2e:7334 answered", "The host [IP] answered"),
         ("card 4111 1111 1111 1111 12/29", "card [CARD] 12/29"),
+        ("my visa card 4111111111111112 was refused", "my visa card [CARD] was refused"),
+        ("it reads 4111 1111 1111 1112 on the front", "it reads [CARD] on the front"),
+        ("the counter stood at 4111111111111112 by then", None),
         ("write to 10.0.0.1@example.org", "write to [EMAIL]"),
         ("Order no. 402-881-2210 shipped at 2024-06-30 12:30:45; pi is 3.141592653589793, 3 apples @ 1.20", None),
     ],
@@ -89,6 +92,12 @@ def test_written_examples(detector, text, expected):
     assert redact(text, detector.find(text)) == (expected or text)
 
 
+def test_bare_long_numbers_that_fail_the_checksum_are_left_alone(detector):
+    numbers = map(str, np.random.default_rng(0).integers(10**15, 10**16, 300))
+    texts = [f"{prose(n, 12)} {number} {prose(-n, 12)}" for n, number in enumerate(numbers)]
+    assert [text for text in texts if detector.find(text) and not plain_spans(text)] == []
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "a.", "+1(", "@", ":"])
 def test_time_is_linear_in_hostile_texts(detector, unit):
     started = time.process_time()

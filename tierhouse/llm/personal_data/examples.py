@@ -29,6 +29,7 @@ HARMLESS_SHAPES = (
     *("#.################", "##.##########", "20##-0N-1# 1#:N#:N#", "20##0N1#1#N#N#", "978-#-###-####-#", "N##-1###"),
     *("#.#.#.#.#.#.##", "N##.N##.N##.N##", "HH:HH:HH:HH:HH:HH", "HHHHHHHH-####-####-####-############", "1#:N#:N#"),
     *("19## 19## 20## 20##", "#### #### #### #### #### #### ####", "### ## #### ### #### ##", "AB##CD##EF####"),
+    *("###############", "################", "N###############", "##################"),
     *("W@#.##.#", "W at W.W", "W @ #.##", "W at #.##", "abc::def"),
 )
 # After a harmless cue, even the shapes of personal data are something else.
@@ -64,8 +65,10 @@ def _personal(kind: str, is_announced: bool, random: Random) -> str:
     if kind == "card":
         body = random.choice("3445556") + value[1:-1]
         check = -luhn_remainder("".join(filter(str.isdigit, body)) + "0") % 10
-        # A mistyped card number gives nearly as much away as a right one.
-        return body + (str(check) if random.random() < 0.7 else value[-1])
+        # A mistyped card number gives nearly as much away as a right one, but only a cue or the
+        # grouping of its digits tells it from any other long number.
+        is_mistyped = (is_announced or not value.isdigit()) and random.random() < 0.3
+        return body + (value[-1] if is_mistyped else str(check))
     if kind == "iban":
         country = random.choice(("BE", "DE", "ES", "GB"))
         account = f"{country}{98 - iban_remainder(f'{country}00{value}'):02d}{value}"
