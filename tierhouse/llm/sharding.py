@@ -3,7 +3,8 @@
 Documents are points whose coordinates are their metadata and whose weight is their size. Each level
 of the tree splits all its nodes at once, along the dimension in which a node is widest, at the exact
 weighted median. Medians are found by narrowing histograms over all rows; one row per node and pass
-leaves the cluster. Only DataFrame functions are used.
+leaves the cluster. Where a median falls inside a heavy point, such as a group of copies, that point
+stays whole and the nearest light ones make up the difference. Only DataFrame functions are used.
 """
 
 import math
@@ -23,15 +24,18 @@ from tierhouse.runtime import materialize, release
 ROW_BYTES = 8
 DEFAULT_DIMENSIONS = ("lang", "source", "n_chars")
 HISTOGRAM_BINS = 1024
+# A point is heavy if it fills more than this share of a shard.
+HEAVY_SHARE = 0.02
 # A sort key is a coordinate followed by a hash, by which a median can cut through equal metadata.
 COORDINATE_BITS, TIE_BITS = 28, 34
 
 
 class _Split(NamedTuple):
-    """Rows whose key in ``dimension`` is above ``cut`` move to the node ``upper``."""
+    """Points whose key in ``dimension`` is above ``cut``, or ``heavy_cut`` if they are heavy, move to ``upper``."""
 
     dimension: int
     cut: int
+    heavy_cut: int
     upper: int
 
 
@@ -44,6 +48,25 @@ class _Search(NamedTuple):
     wanted: int
 
 
+class _Median(NamedTuple):
+    """The point in which a median falls, and its bytes on either side of the median."""
+
+    key: int
+    below: int
+    above: int
+    is_heavy: bool
+
+    @property
+    def cut(self) -> int:
+        """The nearer end of the point."""
+        return self.key - (self.below < self.above)
+
+    @property
+    def miss(self) -> int:
+        """The bytes between that end and the median."""
+        return min(self.below, self.above)
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int | None = None,
@@ -60,8 +83,9 @@ def assign_shards(
 
     Equal texts, null and empty ones among them, are one point and share a shard, unless they fill over
     ``max_group_share`` of one; then only rows equal in id too stay together. Points with equal metadata
-    are ordered by a hash. Each cut misses its median by at most half a point, so one very long text
-    makes its shard larger, and with fewer points than shards some shards are empty.
+    are ordered by a hash. Each cut misses its median by at most 1% of a shard, or by half a point where
+    light points run out. So a text longer than a shard makes its shard larger, and with fewer points
+    than shards some shards are empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give at least one dimension, and a positive number of either shards or target bytes")
@@ -83,11 +107,12 @@ def assign_shards(
         F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.min("place").alias("shared_place")
     )
     copies = copies.where((F.col("rows") > 1) & (F.col("bytes") <= max_group_share * total / shards))
-    copies = materialize(copies.select("text_hash", "shared_place"))
+    copies = materialize(copies.select("text_hash", "bytes", "shared_place"))
+    weighed = {"keys": _sort_keys(ranges), "is_heavy": F.coalesce("bytes", "size") > HEAVY_SHARE * total / shards}
 
     def placed(some: DataFrame) -> DataFrame:
         joined = spread_join(some, copies, "text_hash", row_key="row_hash", keys_from=narrow)
-        return joined.withColumn("keys", _sort_keys(ranges)).drop("text_hash", "place", "shared_place")
+        return joined.withColumns(weighed).drop("text_hash", "bytes", "place", "shared_place")
 
     points = materialize(placed(narrow))
     levels = _grow_tree(points, shards, len(dimensions))
@@ -135,9 +160,11 @@ def _routed(points: DataFrame, levels: Sequence[dict[int, _Split]]) -> DataFrame
 
     def descend(node: Column, level: Column) -> Column:
         split = F.get(level, node)
-        return F.when(F.col("keys")[split["dimension"]] > split["cut"], split["upper"]).otherwise(node)
+        cut = F.when(F.col("is_heavy"), split["heavy_cut"]).otherwise(split["cut"])
+        return F.when(F.col("keys")[split["dimension"]] > cut, split["upper"]).otherwise(node)
 
-    tree = constant(list(map(_by_node, levels)), "array<array<struct<dimension: int, cut: bigint, upper: int>>>")
+    split_type = "struct<dimension: int, cut: bigint, heavy_cut: bigint, upper: int>"
+    tree = constant(list(map(_by_node, levels)), f"array<array<{split_type}>>")
     return points.withColumn("shard", pinned(F.aggregate(tree, F.lit(0), descend)))
 
 
@@ -156,9 +183,9 @@ def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> list[dict[int
         if not searches:
             break
         splits = {}
-        for node, cut in _weighted_medians(routed, searches).items():
+        for node, cuts in _balanced_cuts(routed, searches).items():
             lower = leaves[node] // 2
-            splits[node] = _Split(searches[node].dimension, cut, node + lower)
+            splits[node] = _Split(searches[node].dimension, *cuts, node + lower)
             leaves[node], leaves[node + lower] = lower, leaves[node] - lower
         levels.append(splits)
     return levels
@@ -170,29 +197,50 @@ def _widest(axes: Sequence[Row], whole: Sequence[Row]) -> int:
     return widths.index(max(widths))
 
 
-def _weighted_medians(routed: DataFrame, searches: dict[int, _Search]) -> dict[int, int]:
-    """For each node, the key up to which its points weigh most nearly the wanted bytes."""
-    cuts, searches = {}, dict(searches)
+def _balanced_cuts(routed: DataFrame, searches: dict[int, _Search]) -> dict[int, tuple[int, int]]:
+    """For each node, the keys up to which its light and its heavy points weigh most nearly the wanted bytes.
+
+    A heavy point across the median goes to the upper side, and the light points that follow it fill the gap.
+    """
+    medians = _weighted_medians(routed, searches)
+    cuts = {node: (median.cut, median.cut) for node, median in medians.items()}
+    gaps = {
+        node: searches[node]._replace(low=median.key + 1, wanted=median.below)
+        for node, median in medians.items()
+        if median.is_heavy and median.miss
+    }
+    for node, filled in _weighted_medians(routed.where("NOT is_heavy"), gaps).items():
+        if filled.miss < medians[node].miss:
+            cuts[node] = filled.cut, medians[node].key - 1
+    return cuts
+
+
+def _weighted_medians(routed: DataFrame, searches: dict[int, _Search]) -> dict[int, _Median]:
+    """The median of each node that has more than the wanted bytes among the keys searched."""
+    medians = {}
     while searches:
         sought = constant(_by_node(searches), "array<struct<dimension: int, low: long, high: long, wanted: long>>")
         inside = (
             routed.withColumn("search", F.get(sought, "shard"))
-            .selectExpr("shard", "size", "search.*", "keys[search.dimension] AS key")
+            .selectExpr("shard", "size", "is_heavy", "search.*", "keys[search.dimension] AS key")
             .where("key BETWEEN low AND high")
             .withColumn("bin", F.expr(f"(key - low) DIV ((high - low) DIV {HISTOGRAM_BINS} + 1)"))
         )
-        bins = inside.groupBy("shard", "wanted", "bin").agg(
-            F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size")
+        bins = inside.groupBy("shard", "dimension", "wanted", "bin").agg(
+            F.min("key").alias("low"),
+            F.max("key").alias("high"),
+            F.sum("size").alias("size"),
+            F.bool_and("is_heavy").alias("is_heavy"),
         )
         before = F.sum("size").over(Window.partitionBy("shard").orderBy("bin")) - F.col("size")
         middle = bins.withColumn("wanted", F.col("wanted") - before).where("wanted >= 0 AND wanted < size")
+        searches = {}
         for found in middle.collect():
-            dimension = searches.pop(found.shard).dimension
             if found.low == found.high:
-                cuts[found.shard] = found.low - (2 * found.wanted < found.size)
+                medians[found.shard] = _Median(found.low, found.wanted, found.size - found.wanted, found.is_heavy)
             else:
-                searches[found.shard] = _Search(dimension, found.low, found.high, found.wanted)
-    return cuts
+                searches[found.shard] = _Search(found.dimension, found.low, found.high, found.wanted)
+    return medians
 
 
 def _with_slots(rows: DataFrame, points: DataFrame, shards: int) -> DataFrame:
