@@ -147,6 +147,15 @@ class TestTokenRecords:
         assert [(row.position, row.start) for row in found] == list(enumerate(starts))
         assert len(list(tmp_path.glob("*/records/*.rec"))) > 1
 
+    def test_word_by_word_encoding_neither_makes_nor_breaks_a_special_token(self, spark, tmp_path):
+        draw, path = random.Random(0), tokenizer_file(jobs.WORD_TOKENIZER)
+        parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>", "'s", "'S", *"aB., \néΣİ\u03011<|>\x0b\xa0\x1c"]
+        texts = ["".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(2000)]
+        write_token_records(documents(spark, list(enumerate(texts))), str(tmp_path), path, 2, by_words=True)
+        expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+        found = read_token_records(spark, str(tmp_path)).collect()
+        assert [row.ids for row in found] == [packed([*encoding.ids, 2]) for encoding in expected]
+
     def test_the_job_reports_what_it_wrote(self, spark, small_dir):
         tokenizer, expected, start = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER)), [], 0
         for doc_id, text in read_column(small_dir, "documents", "text").items():

@@ -12,6 +12,7 @@ task writes the same bytes again, and the dataset exists only once Spark has com
 """
 
 import math
+import re
 import struct
 import uuid
 import zlib
@@ -163,6 +164,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
+        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words = pa.chunked_array([], pa.large_string())
         self._word_ids = pa.chunked_array([self._encode_words([])])
 
@@ -171,7 +173,7 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(each), self._id_type), offsets_of([len(ids) for ids in each])
 
     def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
+        words = pc.ascii_split_whitespace(self._respelled(texts))
         coded = words.flatten().dictionary_encode()
         # Probing the few distinct words at hand with the many known ones keeps the hash table small.
         places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
@@ -191,6 +193,13 @@ class _Encoder:
         probe = pa.array([" One  TWO,\tit's three.\n\n4 x., Élan! "])
         return np.array_equal(self.by_words(probe)[0], self.whole(probe)[0])
 
+    def _respelled(self, texts: pa.Array) -> pa.Array:
+        """Special tokens match by their exact spelling, so a text that holds one, in any case, stays as it is."""
+        respelled, added = _with_fewer_spellings(texts), "|".join(map(re.escape, self._added_tokens))
+        if added and (stays := pc.match_substring_regex(texts, added, ignore_case=True)).true_count:
+            return pc.if_else(stays, pa.concat_arrays([texts]).cast(respelled.type), respelled)
+        return respelled
+
     def _encode_words(self, words: list[str]) -> pa.LargeListArray:
         ids, owners = [], [np.empty(0, np.int64)]
         for first in range(0, len(words), WORDS_PER_CALL):
