@@ -29,13 +29,13 @@ def test_the_bit_majority_is_that_of_counting_each_bit(spark, longest):
 
 
 @pytest.mark.parametrize("radius", [3, 7, 9])
-def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
+def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
     draw = random.Random(radius)
     flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randrange(12))) for _ in range(2000)]
     values = {12345 ^ (mask - (mask >> 63 << 64)) for mask in flips}
     windows = local_rows(spark, [(size, value) for value in values for size in (5, 6)], "size int, fingerprint bigint")
     indexed = local_rows(spark, [(5, 12345)], "size int, item_fingerprint bigint")
-    found = close_windows(windows, indexed, LeakSearch(radius=radius)).select("size", "fingerprint").distinct()
+    found = close_windows(windows, indexed, LeakSearch(radius=radius)).select("size", "fingerprint")
     assert rows(found) == sorted((5, value) for value in values if ((value ^ 12345) % 2**64).bit_count() <= radius)
 
 
@@ -105,6 +105,14 @@ def test_odd_documents_and_items(spark, odd_docs):
     assert rows(kept.select("doc_id")) == in_order((row.doc_id,) for row in report if not row.contaminated)
 
 
+def test_a_very_long_item_with_repeated_shingles_is_verified_whole(spark):
+    item = " ".join([prose(1, 2500), *["the same five words again"] * 20, prose(2, 2500)])
+    texts = [f"{prose(3, 7)} {item} {prose(4, 7)}", item.replace("same five", "five same", 10), prose(1, 2500)]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), documents(spark, [(1, item)], ITEM_SCHEMA))
+    edited = pytest.approx(similarity(texts[1].split(), item, Counter(set(shingles(item.split())))))
+    assert rows(leaks.select("locator.doc_id", "start_word", "similarity")) == [(0, 7, 1), (1, 0, edited)]
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, documents(spark, [], ITEM_SCHEMA)).count() == len(ODD_ROWS)
     assert rows(contamination_report(no_docs, documents(spark, [(1, "an item")], ITEM_SCHEMA))) == []

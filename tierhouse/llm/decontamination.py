@@ -31,6 +31,8 @@ _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 # Index entries are counted in this many groups per window size, and whole groups are broadcast.
 _GROUPS = 1024
+# While a passage is verified: the item's latest shingle, how often it may still be matched, and the two sums.
+_TALLY = {"shingle": "string", "unused": "bigint", "weight": "double", "smaller": "double", "larger": "double"}
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 def close_windows(windows: DataFrame, indexed: DataFrame, search: LeakSearch) -> DataFrame:
     """Join ``(size, fingerprint)`` rows to all ``(size, item_fingerprint)`` rows of equal size within the radius.
 
-    A pair comes once for each block that finds it. ``indexed`` is broadcast, with
+    A pair comes once, from the first block that finds it. ``indexed`` is broadcast, with
     ``BLOCKS * len(search.flips())`` entries per row, so the caller must have counted it.
     """
 
@@ -136,7 +138,10 @@ def close_windows(windows: DataFrame, indexed: DataFrame, search: LeakSearch) ->
         .drop("size", "flip")
     )
     hits = windows.withColumn("block", blocks("fingerprint")).join(F.broadcast(entries), "block")
-    return hits.where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius}").drop("block")
+    differing = f"bit_count(shiftrightunsigned(fingerprint ^ item_fingerprint, {{}}) & {2**BLOCK_BITS - 1})".format
+    finders = (f"WHEN {differing(n * BLOCK_BITS)} <= {search.radius // BLOCKS} THEN {n}" for n in range(BLOCKS))
+    is_first = f"shiftright(block, {BLOCK_BITS}) % {BLOCKS} = CASE {' '.join(finders)} END"
+    return hits.where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius} AND {is_first}").drop("block")
 
 
 def _words() -> Column:
@@ -210,8 +215,9 @@ def _fingerprinted(windows: DataFrame, largest: int) -> DataFrame:
 
 def _shingles(words: Column, length: int) -> Column:
     def of(listed: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(listed) - length + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(listed, start, length), " "))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(listed) - length, F.lit(0)))
+        # Inside a list function, a slice would copy the whole list for every shingle.
+        return F.transform(starts, lambda start: F.concat_ws(" ", *(F.get(listed, start + n) for n in range(length))))
 
     return once(words, of)
 
@@ -226,19 +232,29 @@ def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
 
 
 def _similarity(profile: Column, passage_shingles: Column) -> Column:
-    """The weighted sum of the smaller counts of all shingles, over that of the larger counts."""
-
-    def of(shingles: Column) -> Column:
-        def add(sums: Column, entry: Column) -> Column:
-            return once(
-                F.size(shingles) - F.size(F.array_remove(shingles, entry["shingle"])),
-                lambda found: F.array(
-                    sums[0] + entry["weight"] * F.least(found, entry["count"]),
-                    sums[1] + entry["weight"] * F.greatest(found, entry["count"]) - found,
-                ),
-            )
-
-        start = F.array(F.lit(0), F.size(shingles)).cast("array<double>")
-        return F.aggregate(profile, start, add, lambda sums: F.round(sums[0] / sums[1], 9))
-
-    return once(passage_shingles, of)
+    """The weighted sum of the smaller counts of all shingles, over that of the larger counts.
+
+    Sorted together, each shingle of the item comes just before its occurrences in the passage, which
+    use up its count one by one. So a single fold does, however long the item is.
+    """
+
+    def add(sums: Column, entry: Column) -> Column:
+        shingle, unused, weight, smaller, larger = (sums[name] for name in _TALLY)
+        opened = entry["shingle"], entry["count"], entry["weight"], smaller, larger + entry["count"] * entry["weight"]
+        return (
+            F.when(entry["count"] > 0, _tally(*opened))
+            .when(entry["shingle"] != shingle, _tally(shingle, unused, weight, smaller, larger + entry["weight"]))
+            .when(unused > 0, _tally(shingle, unused - 1, weight, smaller + weight, larger))
+            .otherwise(_tally(shingle, unused, weight, smaller, larger + weight))
+        )
+
+    def occurrence(shingle: Column) -> Column:
+        return F.struct(shingle.alias("shingle"), F.lit(0).cast("bigint").alias("count"), F.lit(1.0).alias("weight"))
+
+    entries = F.sort_array(F.concat(profile, F.transform(passage_shingles, occurrence)), asc=False)
+    start = _tally(*map(F.lit, ("", 0, 0, 0, 0)))
+    return F.aggregate(entries, start, add, lambda sums: F.round(sums["smaller"] / sums["larger"], 9))
+
+
+def _tally(*values: Column) -> Column:
+    return F.struct(*(value.cast(kind).alias(name) for value, (name, kind) in zip(values, _TALLY.items())))
