@@ -69,6 +69,10 @@ def test_a_side_that_is_small_only_when_compressed_is_not_broadcast(spark, facts
     assert "Broadcast" in plan_of(facts.join(side, "key", "left"))
     assert "Broadcast" not in plan_of(spread_join(facts, side, "key"))
 
+    large = spark.range(10**9).toDF("key")
+    assert "Broadcast" in plan_of(side.join(large, "key"))
+    assert "Broadcast" not in plan_of(spread_join(side, large, "key", "inner", row_key="key"))
+
 
 def test_a_hot_key_of_two_columns_is_salted(facts, dimension, shuffled):
     left, right = (side.withColumn("tenant", F.lit("a")) for side in (facts, dimension))

@@ -43,7 +43,8 @@ def spread_join(
     keys = _checked_keys(left, right, on, how)
     if fits_broadcast(right):
         return _join(left, F.broadcast(right), keys, how)
-    if looks_small(right):
+    # Left to itself, Spark would broadcast either side of an inner join by the size of its files.
+    if looks_small(right) or (how == "inner" and looks_small(left) and not fits_broadcast(left)):
         right = right.hint("merge")
     return null_salted_join(left, right, keys, how, row_key=row_key, keys_from=keys_from)
 
