@@ -82,7 +82,8 @@ def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     single, repeated = drop_located(docs, exceptions), exceptions.where("kept")
     if repeated.isEmpty():
         return single
-    return single.union(_located(docs).join(repeated, "locator").dropDuplicates(["locator"]).select("row.*"))
+    once_each = _located(docs).join(repeated, "locator", "left_semi").dropDuplicates(["locator"])
+    return single.union(once_each.select("row.*"))
 
 
 def _located(docs: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def _refuted(claims: DataFrame, texts: DataFrame) -> DataFrame:
     repeats = materialize(claims.where("locator != winner").select("locator", "winner").distinct())
     needed = materialize(repeats.selectExpr("explode(array(locator, winner)) AS locator").distinct())
     fetched = materialize(texts.join(needed, "locator", "left_semi").withColumn("text", _normalised(F.col("text"))))
-    own = repeats.join(fetched, "locator")
+    own = spread_join(fetched, repeats, "locator", "inner", row_key="locator")
     pairs = spread_join(own, fetched.distinct().toDF("winner", "winning_text"), "winner", "left", "locator", repeats)
     differing = pairs.where("text IS DISTINCT FROM winning_text").selectExpr("locator", "true AS refuted")
     refuted = materialize(differing.distinct())
