@@ -6,7 +6,9 @@
 
 Each stage takes the documents that the one before it kept, and is written as Parquet and read again.
 All but the last return the columns that they were given, whatever their names. Every stage reads texts
-whole, carries null ids along, and gives no rows for no documents.
+whole, carries null ids along, and gives no rows for no documents. Executors and their Python workers live
+through all stages and keep the memory that they once took, so stages that send texts to Python set the
+session to small Arrow batches.
 """
 
 import argparse
@@ -14,6 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.llm.batches import use_small_batches
 from tierhouse.llm.byte_bpe import decode, encode_documents, read_ranks
 from tierhouse.llm.corpus import BENCHMARK, DOCUMENTS, tokenizer_file
 from tierhouse.llm.decontamination import drop_contaminated
@@ -30,6 +33,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 
     Null, empty and letterless texts go. If no row has a ``lang``, all others stay. Repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -40,6 +44,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep one row, that of the lowest id, of all that SimHash links. Texts without words are linked to each other."""
+    use_small_batches(spark)
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
@@ -53,6 +58,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
 
     The digest is that of the decoded ids, so it equals the text's own if nothing was lost.
     """
+    use_small_batches(spark)
     vocabulary = read_ranks(tokenizer_file(BYTE_RANKS))
     return encode_documents(docs, vocabulary).withColumns(
         {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2(decode(F.col("ids"), vocabulary), 256)}

@@ -35,11 +35,16 @@ def over_texts(text: Column, start_task: Callable[[], TextReader], fields: str)
     return read(text)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python one slice at a time from now on. That saves memory and changes no result."""
+    spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have jobs that start in this block send one slice at a time, for tasks that need the memory themselves."""
+    """``use_small_batches`` for just the jobs that start in this block."""
     earlier = spark.conf.get(_BATCH_BYTES_SETTING)
-    spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    use_small_batches(spark)
     try:
         yield
     finally:
