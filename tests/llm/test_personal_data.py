@@ -5,6 +5,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +56,11 @@ def test_certain_spans_are_those_of_the_plain_rules(text):
     assert re.search(WORTH_READING, text) or not list(proposals(text))
 
 
+@pytest.mark.parametrize("text", ["a at b.c", "sam AT example [dot] org", "é at ü(dot)de", "a at b dot c", "a:b:c"])
+def test_texts_without_a_digit_or_an_at_sign_are_still_read(text):
+    assert list(proposals(text)) and pc.match_substring_regex(text, WORTH_READING).as_py()
+
+
 def test_trees_learn_what_no_single_feature_tells():
     features = np.random.default_rng(0).normal(size=(3000, 4))
     labels = features[:, 0] * features[:, 1] > 0

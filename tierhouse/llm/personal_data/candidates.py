@@ -19,7 +19,7 @@ class Span(NamedTuple):
 
 
 # A text without a match of this RE2 expression holds no span of any kind.
-WORTH_READING = r"(?i)[0-9@]|::|[\[({]at[\])}]| dot "
+WORTH_READING = r"(?i)[0-9@]|:[a-f]*:|[\[({]at[\])}]| at \S+(?:\.\S| ?[\[({]dot| dot )"
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(rf"{_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
