@@ -38,10 +38,14 @@ def spread_join(
     how: str = "left",
     row_key: str | None = None,
     keys_from: DataFrame | None = None,
+    part_of: DataFrame | None = None,
 ) -> DataFrame:
-    """An equi-join without the right side's key columns: broadcast if that side is small, else salted."""
+    """An equi-join without the right side's key columns: broadcast if that side is small, else salted.
+
+    If the right side holds only rows and columns of a stage, naming that as ``part_of`` can save measuring it.
+    """
     keys = _checked_keys(left, right, on, how)
-    if fits_broadcast(right):
+    if fits_broadcast(right, part_of):
         return _join(left, F.broadcast(right), keys, how)
     # Left to itself, Spark would broadcast either side of an inner join by the size of its files.
     if looks_small(right) or (how == "inner" and looks_small(left) and not fits_broadcast(left)):
@@ -102,7 +106,7 @@ def join_dimension(
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add attributes of a dimension that holds each key once. Unmatched facts stay, with nulls."""
-    return spread_join(fact, *_narrowed(dim, on, columns), "left", row_key, keys_from)
+    return spread_join(fact, *_narrowed(dim, on, columns), "left", row_key, keys_from, part_of=dim)
 
 
 def join_header(

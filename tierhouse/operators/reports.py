@@ -1,6 +1,7 @@
 """The three kinds of report on a wide table: detail, summary and top-N."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tierhouse.runtime import estimated_bytes, materialize
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 # Up to this size, even a group that holds all rows may be sorted by one task.
 MAX_SORTED_GROUP_BYTES = 64 * 2**20
+# Spark's increasing ids hold the partition above this many bits, and the row's place in it below them.
+_PLACE_BITS = 33
 
 
 def detail_report(
@@ -67,3 +70,19 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], per: Sequence[str], n
     starts = pieces.groupBy("_piece").count().select("_piece", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("_piece").orderBy(*order_by))
     return pieces.join(starts, "_piece").select(*df.columns, (F.col("_before") + within).alias(name))
+
+
+def with_position(df: DataFrame, order_by: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, which counts all rows from 0 in ascending order, nulls first.
+
+    The table is cut into even ranges of ``order_by`` and stored, and only the size of each range is
+    collected. ``then_by`` breaks ties within the ranges; long values belong there, as range bounds are
+    sampled into one place. Rows that still tie are numbered in any order.
+    """
+    in_order = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by, *then_by)
+    ranges = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
+    range_number = f"int(shiftright(position, {_PLACE_BITS}))"
+    sizes = dict(ranges.groupBy(F.expr(range_number)).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    start = f"from_json('{starts}', 'array<bigint>')[{range_number}]"
+    return ranges.withColumn("position", F.expr(f"{start} + position % {2**_PLACE_BITS}"))

@@ -3,15 +3,19 @@
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, NamedTuple, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -20,6 +24,8 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CHECKPOINT_BYTES = 8 * 2**20
 MAX_CONCURRENT_STEPS = 8
+# Observed figures arrive by an event, which an overloaded application may drop.
+OBSERVATION_SECONDS = 10
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,8 +40,19 @@ SESSION_DEFAULTS = {
 }
 
 _VARIABLE_TYPES = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
-# The folder that this process made for each stage. Nothing else is ever released.
-_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+class _Stage(NamedTuple):
+    """The folder that this process made for a stage, and the aggregates that were taken while writing it."""
+
+    folder: str
+    figures: dict[str, str]
+    observation: Observation
+
+
+# Nothing but these stages is ever released.
+_stages: WeakKeyDictionary[DataFrame, _Stage] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary stages")
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -67,36 +84,84 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *, as_parquet: bool = False, **figures: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor.
 
     A small result is checkpointed. Any other is written as Parquet, which compresses it and tells
     Spark its true size; a checkpoint would keep the old estimate, which every join of a loop
-    multiplies until planning stalls.
+    multiplies until planning stalls. The rows are counted and measured on their way out, together
+    with any other ``figures`` given as SQL aggregates; ``figure`` tells them without a job.
     """
-    spark = df.sparkSession
-    if estimated_bytes(df) <= MAX_CHECKPOINT_BYTES:
+    spark, observation = df.sparkSession, Observation()
+    figures["rows"] = "count(*)"
+    if _is_cheap_to_measure(df.schema):
+        figures["bytes"] = _total_bytes(df.schema)
+    observed = df.observe(observation, *(F.expr(f"{aggregate} AS `{name}`") for name, aggregate in figures.items()))
+    if not as_parquet and estimated_bytes(df) <= MAX_CHECKPOINT_BYTES:
         shared_folder(spark)
-        return df.checkpoint()
-    path = scratch_folder(spark, "stage")
-    df.write.parquet(path)
-    stage = spark.read.schema(df.schema).parquet(path)
-    _stage_folders[stage] = path
+        stage = observed.checkpoint()
+        folder = stage._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    else:
+        folder = scratch_folder(spark, "stage")
+        observed.write.parquet(folder)
+        stage = spark.read.schema(df.schema).parquet(folder)
+    _stages[stage] = _Stage(folder, figures, observation)
+    _temporary.get([]).append(stage)
     return stage
 
 
-def release(*stages: DataFrame) -> None:
-    """Remove the files of results of ``materialize`` that nothing will read again.
+def figure(stage: DataFrame, name: str) -> Any:
+    """One of the figures that ``materialize`` took of this stage."""
+    _, figures, observation = _stages[stage]
+    taken = observed_figures(observation)
+    return taken[name] if taken else stage.selectExpr(figures[name]).first()[0]
 
-    Any other DataFrame is left alone, and so is a checkpoint, which Spark cleans up by itself.
-    """
+
+def row_count(df: DataFrame) -> int:
+    """The number of rows, which for a result of ``materialize`` takes no job."""
+    return figure(df, "rows") if df in _stages else df.count()
+
+
+def observed_figures(observation: Observation) -> dict[str, Any] | None:
+    """What a finished action has observed; None if Spark doesn't report it."""
+    deadline, pending = time.monotonic() + OBSERVATION_SECONDS, observation._jo.future()
+    while not pending.isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.002)
+    return observation.get if observation._jo.getRow().length() else None
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again. Other DataFrames are left alone."""
     for stage in stages:
-        if folder := _stage_folders.pop(stage, None):
+        if made := _stages.pop(stage, None):
             context = stage.sparkSession.sparkContext
-            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(made.folder)
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that is materialized in this block when it ends, but for what is passed to the function it gives.
+
+    A kept stage belongs to the enclosing block, if there is one.
+    """
+    made, enclosing = [], _temporary.get([])
+
+    def keep(stage: DataFrame) -> DataFrame:
+        made.remove(stage)
+        enclosing.append(stage)
+        return stage
+
+    token = _temporary.set(made)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        release(*made)
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows made in Python as a table of known size, which no Python worker has to unpack."""
     fields = T.StructType.fromDDL(schema)
@@ -114,17 +179,48 @@ def looks_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame, part_of: DataFrame | None = None) -> bool:
     """Whether the rows of ``df``, uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     File sizes can understate repetitive data a hundredfold, so a table that looks small is measured.
+    A stage was measured when it was written, which also settles the matter for any ``part_of`` it.
     """
-    if not looks_small(df):
-        return False
-    names = (field.name.replace("`", "``") for field in df.schema if isinstance(field.dataType, _VARIABLE_TYPES))
-    row_bytes = " + ".join([f"{8 * len(df.schema)}L", *(f"coalesce(octet_length(string(`{n}`)), 0)" for n in names)])
-    ((measured,),) = df.coalesce(1).selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return measured <= _broadcast_limit(df.sparkSession)
+    limit = _broadcast_limit(df.sparkSession)
+    if _is_measured(df):
+        return figure(df, "bytes") <= limit
+    if part_of is not None and _is_measured(part_of) and figure(part_of, "bytes") <= limit:
+        return True
+    return looks_small(df) and df.coalesce(1).selectExpr(_total_bytes(df.schema)).collect()[0][0] <= limit
+
+
+def _is_measured(df: DataFrame) -> bool:
+    return df in _stages and "bytes" in _stages[df].figures
+
+
+def _is_cheap_to_measure(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_is_cheap_to_measure(field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return not isinstance(kind.elementType, _VARIABLE_TYPES)
+    return not isinstance(kind, T.MapType)
+
+
+def _total_bytes(schema: T.StructType) -> str:
+    """A SQL aggregate for the size of the rows: eight bytes a value, and the contents of those that have any."""
+
+    def of_fields(fields: T.StructType, parent: str = "") -> str:
+        named = ((f"{parent}`{field.name.replace('`', '``')}`", field.dataType) for field in fields)
+        contents = (of_contents(value, kind) for value, kind in named if isinstance(kind, _VARIABLE_TYPES))
+        return " + ".join([f"{8 * len(fields)}L", *contents])
+
+    def of_contents(value: str, kind: T.DataType) -> str:
+        if isinstance(kind, T.StructType):
+            return of_fields(kind, f"{value}.")
+        if isinstance(kind, T.ArrayType) and _is_cheap_to_measure(kind):
+            return f"8L * coalesce(array_size({value}), 0)"
+        return f"coalesce(octet_length(string({value})), 0)"
+
+    return f"coalesce(sum({of_fields(schema)}), 0)"
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -134,5 +230,5 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent steps side by side; once all have ended, raise the first failure if any."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
