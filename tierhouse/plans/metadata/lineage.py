@@ -9,6 +9,7 @@ from tierhouse.sources.workspace import read_workspace
 __all__ = [
     "field_origin_trace",
     "lineage_build_order",
+    "lineage_cycles",
     "lineage_impact",
     "lineage_upstream_closure",
     "model_source_scope",
@@ -38,6 +39,11 @@ def lineage_build_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.build_order(load_outline(spark, source_dir))
 
 
+def lineage_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cycle of tables as one named unit, and the waves in which all units can be rebuilt."""
+    return lineage.cycle_units(load_outline(spark, source_dir))
+
+
 def field_origin_trace(spark: SparkSession, source_dir: str, field: str = "creator") -> DataFrame:
     """For a field wanted in reports, the nearest table in each report's lineage that has it."""
     return lineage.trace_field(load_catalog(spark, source_dir), field)

@@ -315,6 +315,28 @@ BUILD_WAVES = f"""{WITH_LINEAGE}, cyclic AS (
 SELECT table_name, status, max(wave) AS wave FROM statuses LEFT JOIN depths USING (table_name) GROUP BY ALL
 """
 
+CYCLE_UNITS = f"""{WITH_LINEAGE}, mutual AS (
+    SELECT there.table_name, min(there.upstream) AS smallest
+    FROM reach there JOIN reach back ON back.table_name = there.upstream AND back.upstream = there.table_name
+    GROUP BY ALL
+), members AS MATERIALIZED (
+    SELECT table_name, coalesce(smallest, table_name) AS unit_name, smallest IS NOT NULL AS on_cycle
+    FROM catalog LEFT JOIN mutual USING (table_name)
+), links AS MATERIALIZED (
+    SELECT DISTINCT own.unit_name, other.unit_name AS upstream
+    FROM reads JOIN members own USING (table_name) JOIN members other ON other.table_name = reads.upstream
+    WHERE own.unit_name != other.unit_name
+), depths(unit_name, wave) AS (
+    SELECT unit_name, 0 FROM members
+    UNION
+    SELECT links.unit_name, wave + 1 FROM depths JOIN links ON links.upstream = depths.unit_name
+)
+SELECT table_name, unit_name, count(*) OVER (PARTITION BY unit_name) AS unit_size, on_cycle,
+       (SELECT count(*) FROM links WHERE links.unit_name = members.unit_name) AS upstream_units,
+       (SELECT max(wave) FROM depths WHERE depths.unit_name = members.unit_name) AS unit_wave
+FROM members
+"""
+
 FIELD_ORIGINS = f"""{WITH_LINEAGE}, origins AS (
     SELECT DISTINCT ON (r.table_name) r.table_name, upstream AS origin_table, c.layer AS origin_layer, hops
     FROM (FROM reach UNION ALL SELECT table_name, table_name, 0 FROM catalog) r
