@@ -23,6 +23,7 @@ ALL_TABLES = [
     *purchasing.TABLES.values(),
     purchasing.ORDER_EXTRACTS,
     *(workspace.FILES, workspace.COLUMN_LISTING, workspace.TABLE_VECTORS, workspace.REQUESTS, workspace.DOCUMENTS),
+    workspace.PURCHASING_FILES,
 ]
 
 FREE_TEXT = ["", " ", "a", "A", "a ", 'say "hi"', "it's", "tab\there", "two\r\nlines\r", "\\", "\\N", "\\t\\\\n", "易碎📦"]
@@ -84,6 +85,18 @@ SCRIPT_PIECES = [
     *("WITH picked AS (", "FROM (", "WHERE _pt = '1'", "WHERE dept = 1", "where pt\n=2", "valid_from x", "AS 名称"),
     *("-- don't read from hidden\n", "/* join 隐藏 ' */", "'from 文本 -- /*'"),
 ]
+_LINE_TO_ORDER = "ods_trade_po_order_item.order_id = ods_trade_po_order_item.id"
+DECLARED_LINES = {
+    "ods_trade_po_order_item": {
+        "relations": [
+            {"on": _LINE_TO_ORDER.replace(" ", ""), "cardinality": "n:n"},
+            {"on": _LINE_TO_ORDER, "cardinality": "1:1"},
+            {"on": _LINE_TO_ORDER, "cardinality": "n:1"},
+            {"on": _LINE_TO_ORDER.replace("order_id", "product_id")},
+            {"on": _LINE_TO_ORDER.replace("order_id", "product_id"), "cardinality": "n:1"},
+        ]
+    }
+}
 
 
 def make_tables(seed: int) -> dict[str, list[dict]]:
@@ -95,6 +108,7 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
     return tables | {
         "po_order_extract": _extracts(draw),
         "meta_file": _files(draw),
+        "purchasing_meta_file": [{"path": "metadata/source_db/lines.json", "content": json.dumps(DECLARED_LINES)}],
         "info_column": _column_listing(draw),
         "meta_vector": [
             {"id": 500 - number, "table_name": draw.choice([*TABLE_NAMES, "gone"]), "embedding": _vector(draw)}

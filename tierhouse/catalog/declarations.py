@@ -1,7 +1,7 @@
 """Source tables that are declared in code, as workspace files, so that the catalog knows them too."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +12,23 @@ from tierhouse.sources.workspace import SOURCE_FOLDER
 
 
 def describe_sources(
-    spark: SparkSession, database: str, tables: Iterable[SourceTable], relations: Sequence[Relation]
+    spark: SparkSession,
+    database: str,
+    tables: Iterable[SourceTable],
+    relations: Sequence[Relation],
+    primary_keys: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """One metadata file per table. Labels go into the column comments, and relations onto both their ends."""
+    """One metadata file per table. Labels go into the column comments, and relations onto both their ends.
+
+    ``primary_keys`` name the key columns of some tables in place of their declared ones.
+    """
     directed = [way for relation in relations for way in (relation, relation.reversed())]
 
     def column(table: SourceTable, name: str, kind: str, comment: str) -> dict:
         if name in table.labels:
             comment += "{" + ",".join(f"{code}:{label}" for code, label in table.labels[name].items()) + "}"
-        return {"name": name, "type": kind, "comment": comment, "primary_key": name == table.key}
+        is_key = name in (primary_keys or {}).get(table.name, [table.key])
+        return {"name": name, "type": kind, "comment": comment, "primary_key": is_key}
 
     def relation(way: Relation) -> dict:
         own, target = landed_name(database, way.table), landed_name(database, way.target)

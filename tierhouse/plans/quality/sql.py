@@ -1,5 +1,8 @@
 """The row checks in DuckDB SQL."""
 
+from tierhouse.plans.metadata.sql import WITH_CATALOG
+from tierhouse.plans.quality.discovery import BUSINESS_TABLES
+
 BROKEN_CARDINALITIES = """
 WITH keys(join_name, side, key_value) AS (
     SELECT 'order_lines', 'left', id FROM po_order
@@ -71,3 +74,34 @@ UNLISTED_CODES = "UNION ALL".join(
         ("shipments_item", "receive_status", "0, 1, 2"),
     )
 )
+
+_VALUE_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table.name}', '{name}', '{kind}', ({name}{" + 0" * (kind == "double")})::VARCHAR, count(*)
+    FROM {table.name} WHERE {name} IS NOT NULL GROUP BY {name}"""
+    for table in BUSINESS_TABLES.values()
+    for name, kind, _ in table.columns
+)
+
+CONTAINED_COLUMNS = f"""{WITH_CATALOG.replace("meta_file", "purchasing_meta_file")},
+cells(owner, name, kind, value, occurrences) AS MATERIALIZED (
+    FROM ({_VALUE_COUNTS})
+), row_counts(owner, row_count) AS (
+    FROM ({" UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in BUSINESS_TABLES)})
+), profiles AS (
+    SELECT owner, name, count(*) AS distinct_values, sum(occurrences) AS filled FROM cells GROUP BY ALL
+), key_cells AS (
+    SELECT cells.* FROM cells JOIN profiles USING (owner, name) JOIN row_counts USING (owner)
+    WHERE distinct_values = row_count
+), matches AS (
+    SELECT c.owner, c.name, p.owner AS parent_table, p.name AS parent_column, count(*) AS matched_values,
+           sum(c.occurrences) AS matched_rows
+    FROM cells c JOIN key_cells p USING (kind, value) WHERE (c.owner, c.name) != (p.owner, p.name) GROUP BY ALL
+)
+SELECT owner AS child_table, name AS child_column, parent_table, parent_column, distinct_values, matched_values,
+       matched_values / distinct_values AS containment, (filled - matched_rows)::BIGINT AS orphan_rows,
+       CASE WHEN filled > distinct_values THEN 'n:1' ELSE '1:1' END AS cardinality,
+       (SELECT first(relation ->> 'cardinality' ORDER BY position) FROM declared_relations
+        WHERE table_name = 'ods_trade_' || owner AND (relation ->> 'on')
+            = concat(table_name, '.', name, ' = ods_trade_', parent_table, '.', parent_column)) AS declared_cardinality
+FROM matches JOIN profiles USING (owner, name) WHERE 10 * matched_values >= 9 * distinct_values
+"""
