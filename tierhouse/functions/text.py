@@ -6,6 +6,10 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CHINESE = r"[\u4e00-\u9fff]"
+# The term is captured by looking ahead, so that a match uses up only the first character of a pair.
+_SEARCH_TERM = rf"(?=([A-Za-z]++|{_CHINESE}{{2}}|(?<!{_CHINESE}){_CHINESE}))(?:[A-Za-z]++|.)"
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null or has nothing but spaces, tabs and line breaks."""
@@ -41,3 +45,11 @@ def snake_case(text: Column | str) -> Column:
     """The text's ASCII words in lower case, joined by underscores; null if it has no letter to start with."""
     joined = F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_")
     return F.regexp_substr(joined, F.lit("[a-z](?:[a-z0-9_]*[a-z0-9])?"))
+
+
+def search_terms(text: Column) -> Column:
+    """The text's runs of ASCII letters in lower case, its overlapping pairs of Chinese characters, and lone ones.
+
+    Chinese is written without spaces, and pairs find its words without a dictionary. All else only separates.
+    """
+    return F.transform(F.regexp_extract_all(text, F.lit(_SEARCH_TERM), 1), lambda term: F.lower(term))
