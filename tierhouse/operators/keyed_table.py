@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import spread_join
+from tierhouse.operators.skipping import narrowed_to
 from tierhouse.operators.unions import latest_per_key
 from tierhouse.runtime import materialize
 from tierhouse.sources.model import Model
@@ -22,6 +23,9 @@ class KeyedTable:
     ``max_generations`` upserts the partitions are folded into one. The cost of an upsert thus
     follows the batch and not the table. No stored row is dropped before its successor is complete,
     and storing a row again changes nothing, so any step may be stopped and repeated.
+
+    If the model is bucketed by the key, which then may not be null, no read shuffles the stored rows,
+    and one for a few keys opens only their buckets and, by the Bloom filters, their row groups.
     """
 
     def __init__(
@@ -40,7 +44,11 @@ class KeyedTable:
 
     def is_loaded(self) -> bool:
         """Whether any write has finished."""
-        return any(self._warehouse.is_loaded(self._model.name, number) for number in self._generations())
+        return bool(self._warehouse.loaded_partitions(self._model.name))
+
+    def last_batch(self) -> int:
+        """The number of the latest write that was begun; 0 if none was."""
+        return (max(self._generations(), default=0) + 1) // 2
 
     def create(self, rows: DataFrame) -> None:
         """Create the table, if absent, for rows like these."""
@@ -50,35 +58,60 @@ class KeyedTable:
         """One row per key, or only per key that ``among`` holds; the others are dropped before any grouping."""
         rows = self._warehouse.read(self._model.name)
         if among is not None:
-            # Matching by hash lets null equal null. A chance match only adds a row that nothing asked for.
-            key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self._keys)).alias("_key")
-            wanted = materialize(among.select(key).distinct())
-            rows = spread_join(rows.select("*", key), wanted, "_key", "left_semi", row_key="_key").drop("_key")
+            rows = self._matching(narrowed_to(rows, among, self._keys[0]), among)
         if len(self._generations()) > 1:
             rows = latest_per_key(rows, self._keys, self._order_by)
         return rows.drop(GENERATION)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys, and replace the stored rows that these rows outrank."""
-        earlier = self._generations()
-        self._write(rows, earlier, reduce_first=True)
-        if len(earlier) >= self._max_generations:
-            self.rewrite(self.read())
+    def last_changes(self, tracked: Sequence[str]) -> DataFrame:
+        """``(*keys, old, new)`` wherever the last upsert altered a ``tracked`` column; ``old`` is null for a new key."""
+        rows, is_last = self._warehouse.read(self._model.name), F.col(GENERATION) == _generation_of(self.last_batch())
+        versions = rows.join(rows.where(is_last).hint("shuffle_hash"), self._keys, "left_semi")
+        version = F.struct(*self._order_by, F.struct(*tracked).alias("values"))
+        old, new = (F.max(some)["values"] for some in (F.when(~is_last, version), version))
+        return versions.groupBy(*self._keys).agg(old.alias("old"), new.alias("new")).where("old IS DISTINCT FROM new")
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert new keys, and replace the stored rows that these rows outrank.
+
+        Batches may be given rising numbers. Writing the last number again then replaces that batch.
+        """
+        number = _generation_of(self.last_batch() + 1 if batch is None else batch)
+        self._fold_into(number - 1)
+        self._write(latest_per_key(rows.withColumn(GENERATION, F.lit(number)), self._keys, self._order_by), number)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Store the table anew from rows that hold every key once. They may read the table itself."""
         earlier = self._generations()
-        self._write(rows, earlier, reduce_first=False)
+        self._write(rows, _generation_of(self.last_batch() + 1))
         self._warehouse.drop_partitions(self._model.name, earlier)
 
-    def _write(self, rows: DataFrame, earlier: Sequence[int], reduce_first: bool) -> None:
-        number = max(earlier, default=0) + 1
-        rows = rows.withColumn(GENERATION, F.lit(number))
-        if reduce_first:
-            rows = latest_per_key(rows, self._keys, self._order_by)
-        self._warehouse.overwrite_partitions(self._model, rows, [number])
+    def _matching(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        if self._model.bucket_by:
+            return rows.join(among.select(*self._keys).distinct(), self._keys, "left_semi")
+        # Matching by hash lets null equal null. A chance match only adds a row that nothing asked for.
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in self._keys)).alias("_key")
+        wanted = materialize(among.select(key).distinct())
+        return spread_join(rows.select("*", key), wanted, "_key", "left_semi", row_key="_key").drop("_key")
+
+    def _fold_into(self, number: int) -> None:
+        """Replace the generations before this one by their winners if there are enough, or finish doing so."""
+        name, earlier = self._model.name, [stored for stored in self._generations() if stored < number]
+        if len(earlier) >= self._max_generations and not self._warehouse.is_loaded(name, number):
+            rows = self._warehouse.read(name).where(F.col(GENERATION) < number)
+            self._write(latest_per_key(rows, self._keys, self._order_by), number)
+        if self._warehouse.is_loaded(name, number):
+            self._warehouse.drop_partitions(name, earlier)
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        self._warehouse.overwrite_partitions(self._model, rows.withColumn(GENERATION, F.lit(number)), [number])
 
     def _generations(self) -> list[int]:
         if not self._warehouse.exists(self._model.name):
             return []
         return sorted(map(int, self._warehouse.partitions(self._model.name)))
+
+
+def _generation_of(batch: int) -> int:
+    """Batches take the even numbers, which leaves room before each for folding the earlier ones."""
+    return 2 * batch

@@ -17,7 +17,6 @@ from tierhouse.conventions import (
     REPORT_LAYERS,
     RETENTION_DAYS,
     SNAPSHOT_SUFFIX,
-    SOURCE_LAYER,
     WIDE_LAYERS,
     Day,
     as_date,
@@ -36,7 +35,7 @@ _MAY_READ = dict.fromkeys(WIDE_LAYERS, (LANDED_LAYER,)) | dict.fromkeys(REPORT_L
 def check_model(model: Model, columns: Sequence[str]) -> None:
     """Refuse a model that breaks the naming, leading-column or layering rules.
 
-    A job may read sources without landing them if its model says so; the layering audit lists those.
+    Layers that the model ``also_reads`` are excused here; the layering audit still lists them.
     """
     if model.layer not in MODEL_LAYERS or not model.name.endswith((SNAPSHOT_SUFFIX, INCREMENT_SUFFIX)):
         raise ValueError(f"{model.name} must start with its layer and end in _df or _di")
@@ -44,8 +43,8 @@ def check_model(model: Model, columns: Sequence[str]) -> None:
         raise ValueError(f"the first columns of {model.name} must be {' and '.join(LEADING_COLUMNS)}")
     if invalid := [name for name in columns if not is_valid_column_name(name)]:
         raise ValueError(f"column names are not ASCII snake_case: {', '.join(invalid)}")
-    allowed = _MAY_READ.get(model.layer)
-    if allowed and (banned := [name for name in model.upstream if layer_of(name) not in (*allowed, SOURCE_LAYER)]):
+    allowed = [*_MAY_READ[model.layer], *model.also_reads] if model.layer in _MAY_READ else None
+    if allowed and (banned := [name for name in model.upstream if layer_of(name) not in allowed]):
         raise ValueError(f"{model.name} may read only {', '.join(allowed)} tables, not {', '.join(banned)}")
 
 

@@ -10,6 +10,7 @@ from tierhouse.conventions import (
     AUDIT_COLUMNS,
     LEADING_COLUMNS,
     PARTITION_COLUMN,
+    SOURCE_LAYER,
     TENANT_COLUMN,
     Day,
     as_date,
@@ -23,7 +24,7 @@ from tierhouse.operators.loading import load_increment, publish_dates
 from tierhouse.operators.projection import conform_types, drop_deleted, with_tenant
 from tierhouse.operators.unions import latest_per_key, merge_by_key, require_same_types
 from tierhouse.runtime import materialize
-from tierhouse.sources.model import Join, Model
+from tierhouse.sources.model import Join, Model, buckets_for
 from tierhouse.sources.purchasing import (
     DATABASE,
     FIRST_EXTRACT_DATE,
@@ -59,6 +60,7 @@ def order_model(name: str, comment: str, order_by: Sequence[str] = (TENANT_COLUM
         base_table=extracts,
         joins=[Join(orders, f"{extracts}.id = {orders}.id", "FULL")],
         order_by=order_by,
+        also_reads=[SOURCE_LAYER],
     )
 
 
@@ -154,11 +156,11 @@ def merge_extracts(warehouse: Warehouse, full_copy: DataFrame, extracts: DataFra
     """Upsert deliveries into the stored orders, which start from the full copy, and return them.
 
     The latest delivery of an order replaces its record whole, even with a lower version. Once the
-    table is loaded, only the delivered orders are regrouped and written.
+    table is loaded, only the delivered orders are looked up, regrouped and written.
     """
     require_same_types([full_copy, extracts])
     columns = ("id", "purchaser_id", "version", "status", "tax_included_amount", "remark", "modify_time", "is_deleted")
-    table = KeyedTable(warehouse, MERGED_ORDERS, ["id"])
+    table = KeyedTable(warehouse, MERGED_ORDERS.bucketed("id", buckets_for(full_copy)), ["id"])
     unchanged = conform_types(full_copy.selectExpr(*columns, "CAST(NULL AS DATE) AS source_pt", "'kept' AS action"))
     newest = latest_per_key(extracts, ["id"], ["pt", "version"])
     delivered = conform_types(newest.selectExpr(*columns, "pt AS source_pt", "'inserted' AS action"))

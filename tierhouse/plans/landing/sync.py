@@ -1,5 +1,6 @@
 """Copying the purchasing platform's tables and exports into the warehouse."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tierhouse.sources.warehouse import Warehouse
 
 __all__ = ["land_shipment_export", "ods_copy_orders", "ods_sync_tables", "product_standard_types"]
 
+log = logging.getLogger(__name__)
+
 # The most stored bytes that one id range of a copy should hold.
 RANGE_BYTES = 128 * MEGABYTE
 
@@ -100,7 +103,8 @@ def copy_orders(
 ) -> None:
     """Copy the main order columns in ranges of id, between files or databases, in standard types."""
     extract = read_source(spark, source, ORDERS, list(ORDER_COPY_COLUMNS), channels)
-    write_target(conform_types(extract), target, list(ORDER_COPY_COLUMNS.values()), clear_first)
+    if totals := write_target(conform_types(extract), target, list(ORDER_COPY_COLUMNS.values()), clear_first):
+        log.info("copied %s orders with the checksum %s", *totals)
 
 
 def ods_copy_orders(

@@ -39,6 +39,11 @@ class Folder:
             return None
         return self._system.getFileStatus(self._path(path)).getModificationTime()
 
+    def touched_at(self, path: str) -> int | None:
+        """When an empty file was written, in milliseconds; None if it is absent or has any content."""
+        status = self._system.getFileStatus(self._path(path)) if self.exists(path) else None
+        return status.getModificationTime() if status and not status.getLen() else None
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path("")) if entry.isDirectory()]

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tierhouse.conventions import (
@@ -14,6 +15,10 @@ from tierhouse.conventions import (
     is_snake_case,
     layer_of,
 )
+from tierhouse.runtime import estimated_bytes
+
+BUCKET_BYTES = 256 * 2**20
+MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 
 _TYPE_NAMES = {spark_type: name for name, spark_type in STANDARD_TYPES.items()} | {T.DateType(): "Date"}
 
@@ -33,6 +38,7 @@ class Model:
 
     ``comments`` needs to name only the columns that don't bring a comment along from their source.
     ``definition`` is kept in the catalog record, for jobs that must later rebuild or extend the table.
+    ``also_reads`` lists the layers that this model may read although the modelling rules forbid it.
     """
 
     name: str
@@ -45,6 +51,9 @@ class Model:
     order_by: Sequence[str] = (TENANT_COLUMN,)
     format: str = "parquet"
     definition: Mapping[str, object] = field(default_factory=dict)
+    also_reads: Sequence[str] = ()
+    bucket_by: str | None = None
+    buckets: int | None = None
 
     def __post_init__(self):
         if not is_snake_case(self.name):
@@ -62,14 +71,23 @@ class Model:
         """The tables this one is built from."""
         return [name for name in (self.base_table, *(join.table for join in self.joins)) if name]
 
-    def reading(self, tables: Mapping[str, str]) -> "Model":
+    def bucketed(self, key: str, buckets: int) -> "Model":
+        """The same model stored in hash buckets of a key, sorted by it and with Bloom filters over it.
+
+        Tables with equally many buckets join on their keys without a shuffle, and a filter on the key
+        skips nearly all their data. A table keeps the number of buckets that it was created with.
+        """
+        return replace(self, bucket_by=key, buckets=buckets, order_by=[key])
+
+    def reading(self, tables: Mapping[str, str], also_reads: Sequence[str] = ()) -> "Model":
         """The same model as built from other inputs, given by the names of the upstream tables they replace."""
 
         def renamed(text: str) -> str:
             return re.sub(r"\w+", lambda name: tables.get(name[0], name[0]), text)
 
         joins = [Join(renamed(join.table), renamed(join.on), join.type) for join in self.joins]
-        return replace(self, base_table=self.base_table and renamed(self.base_table), joins=joins)
+        base_table = self.base_table and renamed(self.base_table)
+        return replace(self, base_table=base_table, joins=joins, also_reads=also_reads)
 
     def record(self, schema: T.StructType) -> dict:
         """The catalog record of this table when it holds rows of ``schema``. Every column needs a comment."""
@@ -95,5 +113,12 @@ class Model:
             "format": self.format,
             "partition_by": self.partition_by,
             "order_by": list(self.order_by),
+            "bucket_by": self.bucket_by,
+            "buckets": self.buckets,
             "definition": dict(self.definition),
         }
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """A power of two that cuts a table like this one into buckets that one task can hold."""
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 2 ** (estimated_bytes(rows) // BUCKET_BYTES).bit_length()))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tierhouse.conventions import landed_name, source_name
+from tierhouse.conventions import SOURCE_LAYER, landed_name, source_name
 from tierhouse.sources.declared import Relation, SourceTable
 from tierhouse.sources.model import Model
 
@@ -212,4 +212,5 @@ def landed(table: SourceTable) -> str:
 
 def straight_from_sources(model: Model) -> Model:
     """The model for a job that reads the platform's tables themselves instead of their raw copies."""
-    return model.reading({landed(t): source_name(DATABASE, t.name) for t in (*TABLES.values(), ORDER_EXTRACTS)})
+    sources = {landed(table): source_name(DATABASE, table.name) for table in (*TABLES.values(), ORDER_EXTRACTS)}
+    return model.reading(sources, also_reads=[SOURCE_LAYER])

@@ -3,7 +3,7 @@
 ::
 
     <location>/<table>/_pt=2024-06-30/part-....parquet
-    <location>/<table>/_pt=2024-06-30/_LOADED      written last; without it a load doesn't count
+    <location>/<table>/_pt=2024-06-30/_LOADED      empty and written last; without it a load doesn't count
     <location>/metadata/<layer>/<table>.json       the table's catalog record
 
 The records let a new session find the tables again without a metastore, and they mark which
@@ -26,6 +26,7 @@ from tierhouse.conventions import PARTITION_COLUMN, Day, as_date, layer_of
 from tierhouse.runtime import scratch_folder
 from tierhouse.sources.folder import Folder
 from tierhouse.sources.model import Model
+from tierhouse.sources.totals import Tally, TotalsMismatch
 from tierhouse.sources.workspace import METADATA_FOLDER, read_visible_files
 
 LOAD_MARKER = "_LOADED"
@@ -37,6 +38,10 @@ _PRUNE_IN_SPARK = (
     "spark.sql.hive.metastorePartitionPruningFastFallback",
 )
 
+# Parquet sizes each row group's Bloom filter to its keys, by halves from 4 MB down.
+_BLOOM_OPTIONS = """'parquet.bloom.filter.enabled#{key}' 'true', 'parquet.bloom.filter.adaptive.enabled' 'true',
+    'parquet.bloom.filter.max.bytes' '4194304', 'parquet.bloom.filter.candidates.number#{key}' '12' """
+
 # A business date, a number or a plain word.
 PartitionValue = date | int | str
 
@@ -135,45 +140,58 @@ class Warehouse:
         """When a load of the partition, or of the whole table, last finished; None if none did."""
         if not self.exists(table):
             return None
-        return self._folder.modified_at(f"{self._path(table, partition)}/{LOAD_MARKER}")
+        return self._folder.touched_at(f"{self._path(table, partition)}/{LOAD_MARKER}")
 
     def is_loaded(self, table: str, partition: PartitionValue | None = None) -> bool:
         """Whether the partition, or the whole table, was loaded to its end."""
         return self.loaded_at(table, partition) is not None
 
+    def loaded_partitions(self, table: str) -> list[str]:
+        """The values of the partitions that were loaded to their end, in order; none if there is no such table."""
+        stored = self.partitions(table) if self.exists(table) else []
+        return sorted(value for value in stored if self.is_loaded(table, value))
+
     def overwrite_partition(self, model: Model, rows: DataFrame, bizdate: Day) -> None:
         """Replace one business date with ``rows`` and leave the others alone."""
         self.overwrite_partitions(model, rows, [as_date(bizdate)])
 
-    def overwrite_partitions(self, model: Model, rows: DataFrame, values: Sequence[PartitionValue]) -> None:
+    def overwrite_partitions(
+        self, model: Model, rows: DataFrame, values: Sequence[PartitionValue], tally: Tally | None = None
+    ) -> None:
         """Replace exactly these partitions in one job.
 
         The old files stay in place until the new ones are complete, so ``rows`` may read the table
         itself and a failed job changes nothing. A listed partition that gets no row is emptied, and
-        a row of an unlisted one fails the job.
+        a row of an unlisted one fails the job. Unless a ``tally`` settles, no new file is marked as loaded.
         """
         created = self.create(model, rows.schema)
         column = F.col(model.partition_by)
         refusal = F.raise_error(F.lit(f"a row lies outside the partitions of {model.name} being loaded"))
         checked = rows.withColumn(model.partition_by, F.when(column.isin(*values), column).otherwise(refusal))
-        for value in self._swap_in(model.name, checked, [] if created else values):
+        for value in self._swap_in(model.name, checked, [] if created else values, tally):
             self._empty(model.name, value)
         for value in values:
             self._mark_loaded(model.name, value)
 
-    def replace(self, model: Model, rows: DataFrame) -> None:
-        """Replace everything that the table holds."""
+    def replace(self, model: Model, rows: DataFrame, tally: Tally | None = None) -> None:
+        """Replace everything that the table holds. Unless a ``tally`` settles, it doesn't count as loaded."""
         created = self.create(model, rows.schema)
         earlier = self.partitions(model.name) if model.partition_by and not created else []
-        self.drop_partitions(model.name, self._swap_in(model.name, rows, earlier))
+        try:
+            self.drop_partitions(model.name, self._swap_in(model.name, rows, earlier, tally))
+        except TotalsMismatch as mismatch:
+            # Replacing partitions leaves the marker of the whole table in place.
+            if self.is_loaded(model.name):
+                self._folder.write_text(f"{model.name}/{LOAD_MARKER}", str(mismatch))
+            raise
         self._mark_loaded(model.name)
 
-    def append(self, model: Model, rows: DataFrame) -> None:
+    def append(self, model: Model, rows: DataFrame, tally: Tally | None = None) -> None:
         """Add rows to whatever the table holds."""
         self.create(model, rows.schema)
         # Hadoop commits every finished task that it finds under the attempt's id, also those that a
         # killed job left behind. An id of its own keeps this job from adding their rows to the table.
-        writer = self._arranged(model.name, rows).write.option(_ATTEMPT_SETTING, 1 + secrets.randbelow(2**30))
+        writer = self._arranged(model.name, rows, tally).write.option(_ATTEMPT_SETTING, 1 + secrets.randbelow(2**30))
         writer.save(self._folder.uri(model.name), model.format, "append", model.partition_by)
         self._sync_partitions(model.name)
 
@@ -184,17 +202,24 @@ class Warehouse:
         if clauses := ", ".join(self._clause(table, value) for value in values):
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} DROP IF EXISTS {clauses}")
 
-    def _arranged(self, table: str, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order, and in its sort order within each task."""
+    def _arranged(self, table: str, rows: DataFrame, tally: Tally | None) -> DataFrame:
+        """The rows in the table's column order, and in its sort order within each task or one task per bucket."""
         record = self.record(table)
         order = [column for column in (record["partition_by"], *record["order_by"]) if column]
-        by_position = rows.selectExpr(*map(sql_identifier, self.spark.table(self.sql_name(table)).columns))
-        return by_position.sortWithinPartitions(*order) if order else by_position
-
-    def _swap_in(self, table: str, rows: DataFrame, values: Sequence[PartitionValue]) -> list[PartitionValue]:
+        rows = rows.selectExpr(*map(sql_identifier, self.spark.table(self.sql_name(table)).columns))
+        if record.get("bucket_by"):
+            rows, order = rows.repartition(record["buckets"], record["bucket_by"]), []
+        rows = tally.watch(rows) if tally else rows
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _swap_in(
+        self, table: str, rows: DataFrame, values: Sequence[PartitionValue], tally: Tally | None
+    ) -> list[PartitionValue]:
         """Overwrite the partitions that ``rows`` fall in; return those of ``values`` that kept old files."""
         old_files = {value: self._first_file(table, value) for value in values}
-        self._arranged(table, rows).write.insertInto(self.sql_name(table), overwrite=True)
+        self._arranged(table, rows, tally).write.insertInto(self.sql_name(table), overwrite=True)
+        if tally:
+            tally.settle()
         return [value for value, old in old_files.items() if old and old == self._first_file(table, value)]
 
     def _first_file(self, table: str, value: PartitionValue) -> str | None:
@@ -219,10 +244,14 @@ class Warehouse:
         self._folder.write_text(_record_path(table), document)
 
     def _register(self, table: str, record: dict) -> None:
-        partitioning = f"PARTITIONED BY ({sql_identifier(record['partition_by'])})" if record["partition_by"] else ""
+        options = "partitionOverwriteMode 'dynamic'"
+        layout = f"PARTITIONED BY ({sql_identifier(record['partition_by'])})" if record["partition_by"] else ""
+        if key := record.get("bucket_by"):
+            options += f", {_BLOOM_OPTIONS.format(key=key)}"
+            layout += " CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(sql_identifier(key), record["buckets"])
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({_definitions(record["columns"])})
-            USING {record["format"]} OPTIONS (partitionOverwriteMode 'dynamic') {partitioning}
+            USING {record["format"]} OPTIONS ({options}) {layout}
             LOCATION {sql_text(self._folder.uri(table))} COMMENT {sql_text(record["logic_summary"])}
             TBLPROPERTIES (layer = {sql_text(record["layer"])})"""
         )
