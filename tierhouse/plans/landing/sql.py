@@ -41,3 +41,26 @@ SELECT id AS order_id, code AS order_code, purchaser_id AS tenant_id, status AS
        is_deleted::BIGINT AS is_deleted
 FROM po_order
 """
+
+# Each night's full copies are compared with those of the night before, row by row.
+RANGE_CHANGES = """
+WITH nights AS (
+    SELECT DATE '2024-06-29' + n::INT AS sync_date FROM range(4) AS numbers(n)
+), states AS (
+    FROM nights JOIN (FROM po_order UNION ALL BY NAME FROM po_order_extract) ON pt IS NULL OR pt <= sync_date
+    QUALIFY row_number() OVER (PARTITION BY sync_date, id ORDER BY version DESC, pt DESC NULLS LAST) = 1
+), copies(sync_date, source_table, id, amount, content) AS MATERIALIZED (
+    SELECT sync_date, 'po_order', id, tax_included_amount, json_array(*COLUMNS(* EXCLUDE (sync_date, pt)))
+    FROM states WHERE is_deleted = 0
+    UNION ALL
+    SELECT sync_date, 'po_order_item', id, price, to_json(line)
+    FROM nights JOIN po_order_item line ON create_time IS NULL OR create_time < sync_date + 1
+), earlier AS (
+    SELECT sync_date + 1 AS sync_date, source_table, id, content AS old FROM copies WHERE sync_date < DATE '2024-07-02'
+)
+SELECT sync_date, source_table, id // 10000 - (id % 10000 < 0)::INT AS range_id,
+       count(*) FILTER (old IS NULL) AS inserted_rows, count(*) FILTER (old != content) AS updated_rows,
+       count(*) FILTER (content IS NULL) AS removed_rows, bool_or(old IS DISTINCT FROM content) AS rewritten,
+       count(content) AS row_count, coalesce(sum(amount), 0)::DECIMAL(30,10) AS amount_total
+FROM copies FULL JOIN earlier USING (sync_date, source_table, id) GROUP BY ALL
+"""
