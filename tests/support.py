@@ -61,6 +61,14 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def scanned(df: DataFrame) -> tuple[int, int]:
+    """The files that the one scan of a query opens, and the rows that it takes from them before any filter."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    parts = scan.inputRDD().partitions()
+    return sum(len(part.files()) for part in parts), scan.metrics().apply("numOutputRows").value()
+
+
 def folder_of(warehouse: Warehouse, table: str = "") -> Path:
     return Path(warehouse.location.removeprefix("file:")) / table
 

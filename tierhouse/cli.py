@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame
 
 from tierhouse.conventions import Day
 from tierhouse.plans.history import orders, partitions
-from tierhouse.plans.landing import sync
+from tierhouse.plans.landing import changes, sync
 from tierhouse.plans.metadata import audits, catalog, imports, lineage
-from tierhouse.plans.models import daily_run, groups, nightly, order_reports, sales
-from tierhouse.plans.quality import checks
+from tierhouse.plans.models import daily_run, groups, nightly, order_reports, periods, sales, status_sales
+from tierhouse.plans.quality import checks, discovery
 from tierhouse.plans.reports import details, fulfilment, summaries
 from tierhouse.plans.requests import delivery, forms
-from tierhouse.plans.search import context, vectors
+from tierhouse.plans.search import context, keywords, vectors
 from tierhouse.runtime import build_session
 from tierhouse.streaming import catalog as catalog_stream
 from tierhouse.streaming import orders as order_streams
@@ -29,9 +29,9 @@ from tierhouse.streaming import sales as sales_stream
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(daily_run, nightly, sync, sales, groups, order_reports, forms, delivery),
-    *(partitions, orders, details, summaries, fulfilment, checks),
-    *(catalog, imports, lineage, audits, vectors, context),
+    *(daily_run, nightly, sync, changes, sales, periods, status_sales, groups, order_reports, forms, delivery),
+    *(partitions, orders, details, summaries, fulfilment, checks, discovery),
+    *(catalog, imports, lineage, audits, vectors, keywords, context),
     *(order_streams, sales_stream, catalog_stream),
 )
 
@@ -65,6 +65,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name)
     elif parameter.annotation is bool:
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif parameter.annotation == Sequence[str]:
+        command.add_argument(option, nargs="+", default=parameter.default)
     elif parameter.annotation in _OPTION_TYPES:
         kind = _OPTION_TYPES[parameter.annotation]
         command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")

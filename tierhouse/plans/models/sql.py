@@ -131,3 +131,32 @@ SELECT * EXCLUDE (is_changed), min(_pt) OVER line + TIME '23:59:59' AS create_ti
        max(_pt) FILTER (is_changed) OVER line + TIME '23:59:59' AS modify_time
 FROM compared WINDOW line AS (PARTITION BY order_item_id ORDER BY _pt) QUALIFY _pt > DATE '2024-07-07'
 """
+
+STATUS_SALES_CHANGES = f"""{WITH_LINES}, nights AS (
+    SELECT DATE '2024-06-30' + n::INT AS _pt FROM range(15) AS numbers(n)
+), states AS (
+    SELECT _pt, id, {STATUS_LABEL.format("status")} AS order_status_desc
+    FROM nights JOIN (FROM po_order UNION ALL BY NAME FROM po_order_extract) ON pt IS NULL OR pt <= _pt
+    QUALIFY row_number() OVER (PARTITION BY _pt, id ORDER BY version DESC, pt DESC NULLS LAST) = 1
+), rebuilt AS MATERIALIZED (
+    SELECT _pt, pur_id, order_status_desc, count(*) AS line_count, count(DISTINCT order_id) AS total_orders,
+           sum(amount) AS total_sales_amount
+    FROM live_lines JOIN states ON states.id = order_id GROUP BY ALL
+), every_night AS (
+    SELECT _pt, pur_id, order_status_desc, sum(line_count)::BIGINT AS line_count,
+           sum(total_orders)::BIGINT AS total_orders, sum(total_sales_amount)::DECIMAL(30,10) AS total_sales_amount
+    FROM (FROM rebuilt UNION ALL SELECT nights._pt, pur_id, order_status_desc, 0, 0, 0 FROM nights, rebuilt)
+    GROUP BY ALL
+)
+FROM every_night
+QUALIFY [line_count, total_orders, total_sales_amount] != coalesce(lag([line_count, total_orders, total_sales_amount])
+    OVER (PARTITION BY pur_id, order_status_desc ORDER BY _pt), [0, 0, 0])
+"""
+
+SALES_BY_PERIOD = f"""{WITH_SALES}
+SELECT pur_id, period, date_trunc(nullif(period, 'all'), order_time)::DATE AS period_start, count(*) AS line_count,
+       sum(item_total_amount)::DECIMAL(30,10) AS total_sales_amount, count(DISTINCT order_id) AS total_orders,
+       count(DISTINCT customer_id) AS customer_count, count(DISTINCT product_id) AS product_count,
+       max(order_time) AS latest_order_time
+FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS period FROM sales) GROUP BY ALL
+"""
