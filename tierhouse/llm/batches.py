@@ -1,17 +1,20 @@
-"""Running NumPy code over texts in Arrow batches of bounded size."""
+"""Running Python and NumPy code over texts and rows in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 4 * 2**20
+ROWS_PER_BATCH = 4096
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextReader = Callable[[pa.Array], Mapping[str, pa.Array | np.ndarray]]
@@ -35,6 +38,22 @@ def over_texts(text: Column, start_task: Callable[[], TextReader], fields: str)
     return read(text)
 
 
+def over_rows(df: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], columns: str) -> DataFrame:
+    """The rows that a generator makes of each task's rows, which it gets in their order with lists as NumPy arrays."""
+    fields = T.StructType.fromDDL(columns)
+    schema = to_arrow_schema(fields)
+
+    def values(column: pa.Array) -> Sequence:
+        return column.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column.to_pylist()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = transform(row for batch in batches for row in zip(*map(values, batch.columns)))
+        while rows := list(islice(made, ROWS_PER_BATCH)):
+            yield pa.record_batch([pa.array(*typed) for typed in zip(zip(*rows), schema.types)], schema=schema)
+
+    return df.mapInArrow(run, fields)
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python one slice at a time from now on. That saves memory and changes no result."""
     spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
@@ -79,3 +98,8 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+
+
+def as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """One or more arrays as a column of lists."""
+    return pa.ListArray.from_arrays(offsets_of([len(one) for one in arrays]).astype(np.int32), np.concatenate(arrays))

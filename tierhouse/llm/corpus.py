@@ -2,11 +2,12 @@
 
 import json
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.runtime import materialize
+from tierhouse.runtime import figure, materialize, temporary_stages
 from tierhouse.sources.declared import MEGABYTE, SourceTable
 
 DOCUMENTS = SourceTable(
@@ -34,6 +35,17 @@ BENCHMARK = SourceTable(
     [("item_id", "bigint", "Item id"), ("text", "string", "Whole text")],
     key="item_id",
 )
+CONVERSATIONS = SourceTable(
+    "conversations",
+    "The turns of chats",
+    [
+        ("conv_id", "bigint", "Conversation id"),
+        ("turn", "bigint", "Number of the turn"),
+        ("role", "string", "Who speaks: system, user or assistant"),
+        ("text", "string", "Whole text"),
+    ],
+    key="conv_id",
+)
 
 LOCATOR_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -71,18 +83,18 @@ def drop_located(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _located(docs).join(unwanted, "locator", "left_anti").select("row.*")
 
 
-def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The documents that ``marks``, with one ``(locator, kept)`` per row, keep; each locator once."""
-    exceptions = materialize(
-        marks.groupBy("locator")
-        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-        .where("NOT kept OR rows > 1")
-        .drop("rows")
-    )
-    single, repeated = drop_located(docs, exceptions), exceptions.where("kept")
-    if repeated.isEmpty():
+def keep_marked(docs: DataFrame, mark: Callable[[], DataFrame]) -> DataFrame:
+    """The documents that ``mark``, which gives one ``(locator, kept)`` per row, keeps; each locator once.
+
+    Of all that marking stores, only the list of the other rows stays in the shared folder.
+    """
+    with temporary_stages() as keep:
+        fates = mark().groupBy("locator").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        exceptions = keep(materialize(fates.where("NOT kept OR rows > 1").drop("rows"), repeated="count_if(kept)"))
+    single = drop_located(docs, exceptions)
+    if not figure(exceptions, "repeated"):
         return single
-    once_each = _located(docs).join(repeated, "locator", "left_semi").dropDuplicates(["locator"])
+    once_each = _located(docs).join(exceptions.where("kept"), "locator", "left_semi").dropDuplicates(["locator"])
     return single.union(once_each.select("row.*"))
 
 

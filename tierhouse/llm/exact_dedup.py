@@ -60,7 +60,7 @@ def mark_exact_copies(docs: DataFrame, history: DataFrame | None = None, index:
 
 def drop_exact_copies(docs: DataFrame, history: DataFrame | None = None, index: DataFrame | None = None) -> DataFrame:
     """The rows, with all their columns, that ``mark_exact_copies`` keeps; a repeated winner stays once."""
-    return keep_marked(docs, mark_exact_copies(docs, history, index))
+    return keep_marked(docs, lambda: mark_exact_copies(docs, history, index))
 
 
 def look_up_digests(probes: DataFrame, index: DataFrame) -> DataFrame:

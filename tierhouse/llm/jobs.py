@@ -1,18 +1,22 @@
 """Ready-made jobs that run one operator over the whole corpus in a folder and give one row per document.
 
-The folder holds ``documents.parquet`` and, for the jobs that need them, ``labels.parquet`` and
-``benchmark.parquet``. Large results such as token ids are reported by their digests, so that runs can
-be compared; the operators themselves return the real texts, spans and files.
+The folder holds ``documents.parquet`` and, for the jobs that need them, ``labels.parquet``,
+``benchmark.parquet`` or ``conversations.parquet``. Large results such as token ids are reported by their
+digests, so that runs can be compared; the operators themselves return the real texts, spans and files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm.byte_bpe import concatenate_pieces, decode, encode_documents, read_ranks
-from tierhouse.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, tokenizer_file
+from tierhouse.llm.conversation_repair import repair_conversations
+from tierhouse.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, tokenizer_file
 from tierhouse.llm.decontamination import contamination_report
 from tierhouse.llm.exact_dedup import mark_exact_copies
 from tierhouse.llm.language_id import identify_languages, train_language_model
+from tierhouse.llm.merkle import build_manifest, verify_documents
+from tierhouse.llm.minhash import MinHash
+from tierhouse.llm.minhash_dedup import group_similar_sets
 from tierhouse.llm.near_dedup import group_near_copies
 from tierhouse.llm.personal_data.detector import find_personal_data, train_detector
 from tierhouse.llm.sharding import assign_shards
@@ -32,6 +36,10 @@ __all__ = [
     "shard_assignment",
     "toxicity_scores",
     "near_copies",
+    "similar_sets",
+    "corpus_manifest",
+    "manifest_violations",
+    "repaired_conversations",
 ]
 
 UNIGRAM_PIECES = "piece_bpe_32k.model"
@@ -133,6 +141,31 @@ def near_copies(spark: SparkSession, source: str, shingle_words: int = 3, max_di
     )
 
 
+def similar_sets(spark: SparkSession, source: str, shingle_words: int = 3, min_percent: int = 85) -> DataFrame:
+    """Give every document the smallest id among those that links between nearly equal shingle sets lead to."""
+    grouped = group_similar_sets(DOCUMENTS.read_spread(spark, source), MinHash(shingle_words, min_percent))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept", "component_size")
+
+
+def corpus_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its Merkle leaf and the proof that leads from there to the root of the corpus."""
+    return build_manifest(DOCUMENTS.read(spark, source))
+
+
+def manifest_violations(spark: SparkSession, source: str, manifest: str) -> DataFrame:
+    """List the documents that have been changed, removed or added since a stored manifest was made."""
+    checked = verify_documents(DOCUMENTS.read(spark, source), spark.read.parquet(manifest))
+    return checked.where("NOT verified").select("doc_id", "status", "leaf", "root", "folded_root")
+
+
+def repaired_conversations(spark: SparkSession, source: str, report: str | None = None) -> DataFrame:
+    """Give all turns of the mended conversations. What was wrong with each goes to the new folder ``report``."""
+    repair = repair_conversations(CONVERSATIONS.read(spark, source))
+    if report:
+        repair.report.write.parquet(report)
+    return repair.turns
+
+
 def _is_held_out() -> Column:
     """A fixed quarter of the ids, on which models are judged and never trained. A null id is not among them."""
     return F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")

@@ -80,7 +80,7 @@ def group_near_copies(
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row, with all its columns, for each component of ``group_near_copies``."""
-    return keep_marked(docs, group_near_copies(docs, shingle_words, max_distance))
+    return keep_marked(docs, lambda: group_near_copies(docs, shingle_words, max_distance))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 256) -> DataFrame:
