@@ -1,24 +1,29 @@
 """Session set-up, shared scratch space, size checks and concurrent steps."""
 
 import atexit
+import gc
+import logging
 import shutil
 import tempfile
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple, TypeVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,8 +36,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -162,6 +169,27 @@ def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*made)
 
 
+def reclaim_memory(spark: SparkSession) -> None:
+    """Give back what finished jobs left behind in this process and its JVM. Call it between the steps of a long run.
+
+    Spark drops broadcasts and shuffle files only when their handles are collected, and the JVM keeps the
+    native memory that it has freed until it is told to trim it, which older ones cannot.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    gateway = spark.sparkContext._gateway
+    java = gateway.jvm.java.lang
+    java.System.gc()
+    # The class of the management server is closed to Py4J, so it is called through its interface.
+    methods = java.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    command = gateway.new_array(java.Object, 4)
+    command[0] = gateway.jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    command[1] = "systemTrimNativeHeap"
+    with suppress(Py4JJavaError):
+        log.debug(invoke.invoke(java.management.ManagementFactory.getPlatformMBeanServer(), command))
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows made in Python as a table of known size, which no Python worker has to unpack."""
     fields = T.StructType.fromDDL(schema)
