@@ -1,7 +1,6 @@
 """Small control files in a folder of any Hadoop-compatible file system."""
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +32,6 @@ class Folder:
         """Whether there is a file, and not a folder, at the path."""
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
-    def modified_at(self, path: str) -> int | None:
-        """When the file was written, in milliseconds; None if it is absent."""
-        if not self.exists(path):
-            return None
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
-
     def touched_at(self, path: str) -> int | None:
         """When an empty file was written, in milliseconds; None if it is absent or has any content."""
         status = self._system.getFileStatus(self._path(path)) if self.exists(path) else None
@@ -52,12 +45,6 @@ class Folder:
         """The number of files at any depth of a folder, whatever their names."""
         return self._system.getContentSummary(self._path(path)).getFileCount()
 
-    def walk(self, path: str) -> Iterator[tuple[str, int]]:
-        """The path and size of each of those files."""
-        for entry in self._system.listStatus(self._path(path)):
-            inner = f"{path.rstrip('/')}/{entry.getPath().getName()}"
-            yield from self.walk(inner) if entry.isDirectory() else [(inner, entry.getLen())]
-
     def first_match(self, pattern: str) -> str | None:
         """The first name, in order, that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -3,13 +3,15 @@
 import re
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.runtime import local_rows
+from tierhouse.runtime import figure, local_rows, materialize
 from tierhouse.sources.declared import MEGABYTE, SourceTable
 from tierhouse.sources.folder import Folder
+from tierhouse.sources.task_files import ENTRY_COLUMNS, TEXT_COLUMNS, list_folders, read_texts
 
 # Where a workspace keeps each kind of file.
 METADATA_FOLDER = "metadata/"
@@ -19,6 +21,8 @@ EXPORT_FOLDER = "exports/"
 CONFIG_FOLDER = "config/"
 SCRIPT_FOLDER = "output/"
 
+# A file or folder name within a path that makes Spark's file listing leave the path out.
+_HIDDEN_NAME = r"/(?!_metadata|_common_metadata)(?:\.|(?:_[^/=]*|[^/]*\._COPYING_)(?:/|\z))"
 # Long texts and vectors fill whole Parquet row groups with few rows, and a row group cannot be split.
 _ROW_GROUP_BYTES = 128 * MEGABYTE
 
@@ -116,7 +120,7 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file at any depth of a workspace's folders, one per row, with paths relative to ``root``.
 
     Spark passes over empty files, and over files and folders whose names start with a point or an
-    underscore. If the tree has any, such folders are given to Spark by name and such files are added here.
+    underscore. If the tree has any, tasks list it and read those files through ``pyarrow.fs``.
     """
     tree = Folder(spark, root)
     kinds = (METADATA_FOLDER, EXPORT_FOLDER, CONFIG_FOLDER, SCRIPT_FOLDER)
@@ -127,16 +131,10 @@ def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
     if files.count() == sum(map(tree.file_count, folders)):
         return files
 
-    passed_over, hidden_folders = [], set()
-    for path, size in (found for folder in folders for found in tree.walk(folder)):
-        *parents, name = path.split("/")
-        hidden_folders |= {"/".join(parents[: n + 1]) for n, parent in enumerate(parents) if _is_hidden(parent)}
-        if not size or _is_hidden(name):
-            content = tree.read_text(path) if path.endswith((".json", ".sql")) else ""
-            passed_over.append((path, content, tree.modified_at(path)))
-    added = local_rows(spark, passed_over, "path string, content string, millis bigint")
-    added = added.select("path", "content", F.timestamp_millis("millis").cast("timestamp_ntz"))
-    return read_visible_files(spark, tree, [*folders, *hidden_folders]).union(added)
+    passed_over = _list_in_tasks(spark, tree, folders).where((F.col("size") == 0) | F.col("path").rlike(_HIDDEN_NAME))
+    spread = passed_over.repartition(spark.sparkContext.defaultParallelism, "path")
+    added = spread.mapInArrow(partial(read_texts, tree.location), TEXT_COLUMNS)
+    return files.union(added.select("path", "content", F.timestamp_millis("millis").cast("timestamp_ntz")))
 
 
 def read_visible_files(spark: SparkSession, tree: Folder, folders: Sequence[str]) -> DataFrame:
@@ -150,7 +148,12 @@ def read_visible_files(spark: SparkSession, tree: Folder, folders: Sequence[str]
     )
 
 
-def _is_hidden(name: str) -> bool:
-    """Whether Spark's file listing leaves out a file or folder of this name."""
-    is_marked = name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
-    return is_marked and not name.startswith(("_metadata", "_common_metadata"))
+def _list_in_tasks(spark: SparkSession, tree: Folder, folders: Sequence[str]) -> DataFrame:
+    """All files below some folders of a tree. The folders of each depth are dealt out to the tasks."""
+    waiting, levels = local_rows(spark, [(folder.rstrip("/"),) for folder in folders], "path string"), []
+    while not levels or figure(levels[-1], "folders"):
+        spread = waiting.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = spread.mapInArrow(partial(list_folders, tree.location), ENTRY_COLUMNS)
+        levels.append(materialize(entries, folders="count_if(NOT is_file)"))
+        waiting = levels[-1].where("NOT is_file")
+    return reduce(DataFrame.union, levels).where("is_file")
