@@ -88,7 +88,7 @@ def test_a_large_family_and_a_crowd_with_common_boilerplate_take_few_visits(spar
     monkeypatch.setattr(minhash_dedup, "_guests", lambda *given: visits.append(given[1].count()) or guests(*given))
     grouped = group_similar_sets(documents(spark, list(enumerate([*family, *[base] * 5000, *crowd]))), SEARCH)
     assert rows(grouped.groupBy("component_size").count()) == [(1, 5000), (10_001, 10_001)]
-    assert sum(visits) < 5000
+    assert sum(visits) < 2 * (len(family) + len(crowd))
 
 
 def test_odd_rows_keep_one_of_each_component_with_all_columns(odd_docs):

@@ -93,7 +93,7 @@ class MinHash:
 
 
 class Block:
-    """A bounded number of sets, numbered from 0, against which other sets are compared one by one.
+    """A bounded number of sets, numbered from 0, which are compared with each other and then with others one by one.
 
     ``groups`` tells which of them the links found so far connect.
     """
@@ -104,19 +104,19 @@ class Block:
         self._vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         self._sets = np.split(numbers, np.cumsum(self._sizes)[:-1])
         self.groups = np.arange(len(sets))
+        for number in range(1, len(sets)):
+            self.link(signatures[number], sets[number], among=number + 1)
 
-    def link(self, signature: np.ndarray, shingles: np.ndarray, among: int | None = None) -> list[int]:
-        """One member of each group, ``among`` the first so many sets, that a set links to. Those groups become one."""
+    def link(self, signature: np.ndarray, shingles: np.ndarray, among: int | None = None) -> int | None:
+        """Join the groups of all sets, ``among`` the first so many, that a set links to; give one of those or None."""
         signatures = self._signatures[:among]
         candidates = np.flatnonzero((signatures == signature).any(axis=1))
         likely = candidates[self._minhash.estimate(signature, signatures[candidates]) >= self._minhash.min_estimate]
-        if not len(likely):
-            return []
-        linked = likely[self._is_similar(shingles, likely)]
-        groups, firsts = np.unique(self.groups[linked], return_index=True)
-        for group in groups[1:]:
-            self.groups[self.groups == group] = groups[0]
-        return linked[firsts].tolist()
+        if not len(likely) or not len(linked := likely[self._is_similar(shingles, likely)]):
+            return None
+        is_joined = np.bincount(self.groups[linked], minlength=len(self.groups)) > 0
+        self.groups[is_joined[self.groups]] = self.groups[linked[0]]
+        return linked[0]
 
     def _is_similar(self, shingles: np.ndarray, members: np.ndarray) -> np.ndarray:
         places = np.searchsorted(self._vocabulary, shingles).clip(max=len(self._vocabulary) - 1)

@@ -4,10 +4,10 @@ Equal sets are one node, and nodes that agree in a band share a bucket. Pairs ar
 each node is a *host* in one block of bounded size, cut from its largest bucket, and is compared there
 with the other hosts. A bucket that spans several blocks is then closed by *guests*:
 
-1. Its pivot, the member most like all others, visits each of its blocks. Members that are connected
-   to the pivot are connected to each other, which settles a family of any size in linear work.
-2. Every other member visits those of the bucket's blocks in which it could still have a link. Shingles
-   that no other host has can match nothing, so texts that only share boilerplate stay at home.
+1. Its pivot, the member most like all others, visits its blocks, and every host is labelled with the
+   most central node that it is found connected to. That settles a family of any size in linear work.
+2. A member whose label isn't the pivot's visits the blocks in which it could still have a link. Shingles
+   that no other member has can match nothing, so texts that only share boilerplate stay at home.
 
 So any two members of a bucket are compared, or already connected, or proven too different.
 """
@@ -30,20 +30,22 @@ from tierhouse.llm.corpus import keep_marked, locator, whole_text
 from tierhouse.llm.minhash import Block, MinHash
 from tierhouse.operators.joins import spread_join
 from tierhouse.operators.membership import possible_matches
-from tierhouse.runtime import figure, materialize, temporary_stages
+from tierhouse.runtime import materialize, row_count, temporary_stages
 
 BLOCK_HOSTS = 256
 # Blocks of long texts have fewer hosts, so that they hold about this many shingles at most.
 BLOCK_SHINGLES = 2**19
 
+_SOLE_LABEL = "if(min(label) = max(label), min(label), NULL) AS sole_label"
+
 
 class _Arrival(NamedTuple):
-    """A set in a block. ``buckets`` are all those of a host, or those of which a guest is the pivot."""
+    """A set in a block. Its ``likeness`` is the total size of its buckets."""
 
     block: int
     is_guest: bool
+    likeness: int
     node: int
-    buckets: np.ndarray
     signature: np.ndarray
     shingles: np.ndarray
 
@@ -74,7 +76,7 @@ def group_similar_sets(docs: DataFrame, minhash: MinHash = MinHash(), block_host
         nodes = as_nodes(rows.where("n_shingles > 0"), "digest", *alike)
         nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
         members = _bucket_members(nodes, block_hosts)
-        links = _spanning_links(members, _hosts(docs, members, minhash), minhash)
+        links = _spanning_links(members, _hosts(docs, members, minhash), minhash, block_hosts)
         marked = with_groups(rows.drop("signature"), copy_groups(nodes, links, "digest"), "digest")
         columns = "doc_id", "n_shingles", "component_id", "component_size", "kept", "locator"
         return keep(materialize(marked.select(*columns)))
@@ -97,7 +99,7 @@ def _bucket_members(nodes: DataFrame, block_hosts: int) -> DataFrame:
     members = (
         spread_join(possible_matches(entries, shared, ["bucket"]), shared, "bucket", "inner", row_key="node")
         .groupBy("node", "locator", "n_shingles")
-        .agg(F.collect_list(F.struct("size", "bucket")).alias("buckets"))
+        .agg(F.collect_list(F.struct("size", "bucket")).alias("buckets"), F.sum("size").alias("likeness"))
     )
     largest = F.array_max("buckets")
     # Rounded to a power of two, so that near copies mostly cut their bucket into the same parts.
@@ -118,60 +120,60 @@ def _hosts(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     texts = possible_matches(texts, members, ["locator"]).dropDuplicates(["locator"])
     described = over_texts(F.col("text"), lambda: describe, "signature array<bigint>, shingles array<bigint>")
     hosts = spread_join(texts, members, "locator", "inner", row_key="locator").withColumn("set", described)
-    return materialize(hosts.selectExpr("block", "node", "buckets.bucket AS buckets", "set.*"), as_parquet=True)
+    return materialize(hosts.select("block", "likeness", "node", "set.*"), as_parquet=True)
 
 
-def _spanning_links(members: DataFrame, hosts: DataFrame, minhash: MinHash) -> DataFrame:
+def _spanning_links(members: DataFrame, hosts: DataFrame, minhash: MinHash, block_hosts: int) -> DataFrame:
     """Enough ``(src, dst)`` links to connect all that the links within any bucket connect."""
-    likeness = F.struct(F.expr("aggregate(buckets.size, 0L, (total, size) -> total + size)"), "node")
-    spans = materialize(
-        members.select("block", "n_shingles", "buckets", likeness.alias("likeness"))
-        .select("*", F.inline("buckets"))
-        .groupBy("bucket", "size", "block")
-        .agg(F.count("*").alias("present"), F.max("likeness").alias("likeness"), F.min("n_shingles").alias("smallest"))
-        .where("present < size")
-        .drop("present", "size")
-    )
-    pivots = materialize(spans.groupBy("bucket").agg(F.max("likeness")["node"].alias("node")))
-    tours = spread_join(spans, pivots, "bucket", row_key="block").groupBy("block", "node")
-    met = _meet(hosts, _guests(hosts, materialize(tours.agg(F.collect_list("bucket").alias("buckets")))), minhash)
-    if figure(met, "outsiders"):
-        visits = _outsiders_visits(met.where("dst IS NULL"), spans, hosts, minhash.min_percent)
+    is_split, most_central = F.expr("min(block) != max(block) AS is_split"), F.struct("likeness", "node")
+    entries = members.select("*", F.array_max("buckets")["bucket"].alias("home"), F.inline("buckets"))
+    pivots = entries.groupBy("bucket").agg(F.max_by("node", most_central).alias("node"), is_split)
+    # The pivot of a small bucket has little to settle, except in the blocks that were cut from it.
+    stops = entries.where(f"size > {block_hosts} OR bucket = home").select("bucket", "block")
+    tours = spread_join(stops, materialize(pivots.where("is_split")), "bucket", "inner", row_key="block")
+    met = _meet(hosts, _guests(hosts, materialize(tours.select("block", "node").distinct())), minhash)
+
+    labelled = materialize(members.join(met.where("NOT is_guest").selectExpr("src AS node", "dst AS label"), "node"))
+    entries = labelled.select("node", "likeness", "block", "n_shingles", "label", F.inline("buckets"))
+    leader = F.max_by("label", most_central).alias("leader")
+    buckets = entries.groupBy("bucket").agg(leader, is_split, F.expr(_SOLE_LABEL))
+    unsettled = materialize(buckets.where("is_split AND sole_label IS NULL").select("bucket", "leader"))
+    if row_count(unsettled):
+        entries = materialize(spread_join(entries, unsettled, "bucket", "inner", row_key="node"))
+        visits = _outsiders_visits(entries, hosts, minhash.min_percent)
         met = met.union(_meet(possible_matches(hosts, visits, ["block"]), _guests(hosts, visits), minhash))
-    return met.where("dst IS NOT NULL").select("src", "dst")
+    return met.select("src", "dst")
 
 
-def _outsiders_visits(outsiders: DataFrame, spans: DataFrame, hosts: DataFrame, min_percent: int) -> DataFrame:
-    """``(block, node, buckets)`` for each other block in which a member apart from its pivot could have a link."""
+def _outsiders_visits(entries: DataFrame, hosts: DataFrame, min_percent: int) -> DataFrame:
+    """A stage of ``(block, node)`` for each other block in which a member apart from its pivot could have a link."""
 
     def could_link(partner_size: Column) -> Column:
         union = F.col("n_shingles") + F.greatest(partner_size - F.col("sharable"), F.lit(0))
         return 100 * F.col("sharable") >= min_percent * union
 
-    opened = outsiders.selectExpr("src AS node", "block AS home", "n_shingles", "explode(open_buckets) AS bucket")
-    concerned = materialize(possible_matches(spans, opened, ["bucket"]).select("block").distinct())
-    shingles = possible_matches(hosts, concerned, ["block"]).select("node", F.explode("shingles").alias("shingle"))
+    shingles = possible_matches(hosts, entries, ["node"]).select("node", F.explode("shingles").alias("shingle"))
     holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
     unshared = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("unshared"))
-    measured = opened.join(unshared, "node", "left").withColumn("sharable", F.expr("n_shingles - nvl(unshared, 0)"))
-    hopeful = materialize(measured.where(could_link(F.lit(0))))
-    visits = spread_join(hopeful, spans, "bucket", "inner", row_key="node").where("block != home")
-    visits = visits.where(could_link(F.col("smallest"))).select("block", "node").distinct()
-    return materialize(visits.withColumn("buckets", F.array().cast("array<bigint>")))
+    outsiders = entries.where("label != leader").withColumnRenamed("block", "own_block").join(unshared, "node", "left")
+    outsiders = outsiders.withColumn("sharable", F.expr("n_shingles - coalesce(unshared, 0)"))
+    hopeful = materialize(outsiders.where(could_link(F.lit(0))))
+    spans = entries.groupBy("bucket", "block").agg(F.min("n_shingles").alias("smallest"), F.expr(_SOLE_LABEL))
+    visits = spread_join(hopeful, spans, "bucket", "inner", "node", part_of=entries)
+    visits = visits.where("block != own_block AND label IS DISTINCT FROM sole_label")
+    return materialize(visits.where(could_link(F.col("smallest"))).select("block", "node").distinct())
 
 
 def _guests(hosts: DataFrame, visits: DataFrame) -> DataFrame:
-    travellers = possible_matches(hosts.select("node", "signature", "shingles"), visits, ["node"])
+    travellers = possible_matches(hosts.drop("block"), visits, ["node"])
     return spread_join(visits, travellers, "node", row_key="block", part_of=hosts)
 
 
 def _meet(hosts: DataFrame, guests: DataFrame, minhash: MinHash) -> DataFrame:
-    """A stage of the links in every block, and of rows without ``dst`` for the hosts that have ``open_buckets``."""
+    """A stage of ``(src, dst, is_guest)``: each host with its label, and each guest with a host that it links to."""
     arrivals = hosts.withColumn("is_guest", F.lit(False)).unionByName(guests.withColumn("is_guest", F.lit(True)))
-    in_turn = arrivals.repartition("block").sortWithinPartitions("block", "is_guest", "node").select(*_Arrival._fields)
-    columns = "src bigint, dst bigint, block bigint, n_shingles bigint, open_buckets array<bigint>"
-    met = over_rows(in_turn, partial(_link_blocks, minhash), columns)
-    return materialize(met, outsiders="count(open_buckets)")
+    in_turn = arrivals.repartition("block").sortWithinPartitions("block", "is_guest").select(*_Arrival._fields)
+    return materialize(over_rows(in_turn, partial(_link_blocks, minhash), "src bigint, dst bigint, is_guest boolean"))
 
 
 def _link_blocks(minhash: MinHash, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -180,17 +182,10 @@ def _link_blocks(minhash: MinHash, rows: Iterator[tuple]) -> Iterator[tuple]:
         runs = groupby(arrivals, attrgetter("is_guest"))
         hosts = list(next(runs)[1])
         block = Block(minhash, [host.signature for host in hosts], [host.shingles for host in hosts])
-        for number, host in enumerate(hosts[1:], start=1):
-            for linked in block.link(host.signature, host.shingles, among=number):
-                yield host.node, hosts[linked].node, None, None, None
-
-        beside_pivot = {}
+        most_central = [(host.likeness, host.node) for host in hosts]
         for guest in (guest for _, run in runs for guest in run):
-            linked = block.link(guest.signature, guest.shingles)
-            yield from ((guest.node, hosts[number].node, None, None, None) for number in linked)
-            beside_pivot |= dict.fromkeys(guest.buckets.tolist(), linked[:1])
-
-        pivot_groups = {bucket: block.groups[beside].tolist() for bucket, beside in beside_pivot.items()}
-        for host, group in zip(hosts, block.groups.tolist()):
-            if apart := [bucket for bucket in host.buckets.tolist() if group not in pivot_groups.get(bucket, [group])]:
-                yield host.node, None, host.block, len(host.shingles), apart
+            if (linked := block.link(guest.signature, guest.shingles)) is not None:
+                most_central[linked] = max(most_central[linked], (guest.likeness, guest.node))
+                yield guest.node, hosts[linked].node, True
+        labels = {group: node for (_, node), group in sorted(zip(most_central, block.groups.tolist()))}
+        yield from ((host.node, labels[group], False) for host, group in zip(hosts, block.groups.tolist()))
