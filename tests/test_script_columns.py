@@ -29,6 +29,9 @@ SCRIPTS = {
         FROM picked p JOIN db.ods_user u ON ghost = 1 WHERE phantom > 0;""",
     "invented": "SELECT ID, SUM(o.discount) OVER (PARTITION BY id), later, 1 AS later FROM ods_order o",
     "doubtful": "SELECT id, mystery FROM ods_order JOIN ods_bare",
+    "worded": """SELECT id + INTERVAL 7 DAY, LAST(id) IGNORE NULLS OVER (PARTITION BY id ORDER BY total DESC NULLS FIRST
+        ROWS UNBOUNDED PRECEDING), DATE '2024-01-01' - INTERVAL '1' MONTH, SUM(id) OVER (RANGE BETWEEN 1 PRECEDING AND
+        CURRENT ROW), date, CASE WHEN first THEN o.day END FROM ods_order o""",
     "nested": "INSERT OVERWRITE TABLE tmp_1 (SELECT id FROM ods_user)",
 }
 
@@ -47,6 +50,7 @@ def test_invented_columns_are_found_and_a_clean_script_passes(spark, folder):
         ("output/invented.sql", "ID", "invented", "unknown_column"),
         ("output/invented.sql", "discount", "invented", "unknown_column"),
         ("output/invented.sql", "later", "invented", "unknown_column"),
+        *(("output/worded.sql", name, "worded", "unknown_column") for name in ("date", "day", "first")),
     ]
 
 
@@ -72,6 +76,7 @@ def test_table_lineage(spark, folder):
         ("ods_bare", "doubtful", "join"),
         ("ods_order", "doubtful", "base"),
         ("ods_order", "invented", "base"),
+        ("ods_order", "worded", "base"),
         ("ods_user", "tmp_1", "base"),
     ]
 

@@ -12,11 +12,14 @@ from tierhouse.catalog.scripts import script_tables
 from tierhouse.operators.joins import spread_join
 from tierhouse.runtime import materialize
 
-# The words of SQL that can stand in a select list without being a column.
-KEYWORDS = """ALL AND ANY AS ASC BETWEEN BY CASE CURRENT CURRENT_DATE CURRENT_TIMESTAMP DATE DESC DISTINCT DIV ELSE END
-    ESCAPE EXCEPT EXISTS FALSE FIRST FOLLOWING FROM GROUP HAVING ILIKE IN INTERSECT INTERVAL IS LAST LIKE LIMIT NOT NULL
-    NULLS OR ORDER OVER PARTITION PRECEDING RANGE REGEXP RLIKE ROW ROWS SELECT THEN TIMESTAMP TRUE UNBOUNDED UNION WHEN
-    WHERE""".split()
+# The words of SQL that can stand in a select list and never name a column.
+KEYWORDS = """ALL AND ANY AS BETWEEN BY CASE CURRENT_DATE CURRENT_TIMESTAMP CURRENT_USER DISTINCT DIV ELSE END EXCEPT
+    EXISTS FALSE FROM HAVING ILIKE IN INTERSECT INTERVAL IS LIKE LIMIT NOT NULL OR OVER REGEXP RLIKE SELECT THEN TRUE
+    UNION WHEN WHERE""".split()
+# Words that may name a column. They are keywords only right beside a name or a value, where no column can stand.
+SOFT_KEYWORDS = """ASC CURRENT DATE DAY DAYS DESC ESCAPE FIRST FOLLOWING GROUP HOUR HOURS IGNORE LAST MINUTE MINUTES
+    MONTH MONTHS NULLS ORDER PARTITION PRECEDING QUARTER RANGE RESPECT ROW ROWS SECOND SECONDS TIME TIMESTAMP
+    TIMESTAMP_NTZ TO UNBOUNDED WEEK WEEKS WITHIN YEAR YEARS""".split()
 
 
 def audit_script_columns(scripts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -61,11 +64,19 @@ def output_columns(scripts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _tokens(scripts: DataFrame) -> DataFrame:
-    """``(path, place, word, name)``: each token in upper case, and without backticks if it is a name."""
-    tokens = F.regexp_extract_all("code", F.lit(r"`[^`]*+`|\w++|\S"), 0)
+    """``(path, place, word, name, is_keyword)``: each token in upper case, and without backticks if it is a name."""
+    tokens = F.regexp_extract_all("marked_code", F.lit(r"`[^`]*+`|\w++|\S"), 0)
     name = F.when(F.col("token").rlike(r"\A\w|(?s)\A`."), F.btrim("token", F.lit("`")))
     listed = scripts.select("path", F.posexplode(tokens).alias("place", "token"))
-    return listed.select("path", "place", F.upper("token").alias("word"), name.alias("name"))
+    word, before, after = F.col("word"), *(shift("word", default="").over(_in_order()) for shift in (F.lag, F.lead))
+
+    def is_operand(other: Column) -> Column:
+        return other.rlike(r"\A[\w`']") & ~other.isin(KEYWORDS)
+
+    opens_frame = word.isin("ROWS", "RANGE") & (before == "(") & (after == "BETWEEN")
+    has_neighbour = is_operand(before) | before.isin(")", "END") | is_operand(after) | (after == "BY") | opens_frame
+    words = listed.select("path", "place", F.upper("token").alias("word"), name.alias("name"))
+    return words.withColumn("is_keyword", word.isin(KEYWORDS) | word.isin(SOFT_KEYWORDS) & has_neighbour)
 
 
 def _in_order() -> WindowSpec:
@@ -73,7 +84,7 @@ def _in_order() -> WindowSpec:
 
 
 def _may_name_a_column() -> Column:
-    return F.col("name").rlike(r"\A[^0-9]") & ~F.col("word").isin(KEYWORDS)
+    return F.col("name").rlike(r"\A[^0-9]") & ~F.col("is_keyword")
 
 
 def _output_items(scripts: DataFrame) -> DataFrame:

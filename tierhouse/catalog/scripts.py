@@ -17,9 +17,10 @@ SMELLS = {
 
 
 def read_scripts(files: DataFrame, escapes: bool = False) -> DataFrame:
-    """``(path, code)`` for each load script, with its comments and string literals blanked."""
+    """``(path, code, marked_code)`` for each load script, with its comments and strings blanked or the latter marked."""
     scripts = files.where(F.col("path").startswith(SCRIPT_FOLDER) & F.col("path").endswith(".sql"))
-    return scripts.select("path", script_text.code_of("content", escapes).alias("code"))
+    marked = script_text.code_of("content", escapes, mark_strings=True).alias("marked_code")
+    return scripts.select("path", script_text.code_of("content", escapes).alias("code"), marked)
 
 
 def script_tables(scripts: DataFrame) -> DataFrame:
