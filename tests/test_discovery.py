@@ -53,8 +53,8 @@ def test_clashes_that_no_single_batch_shows_are_found(spark):
     draw = random.Random(0)
     kinds = (4000, 60_000, 300, 300, 40, 7, 7, 1)
     spread = [(n % 20, n // 20 % 5, n // 100 % 2, n // 200, *map(draw.randrange, kinds)) for n in range(400)]
-    odd = [(0.0, "a", [1], 1), (-0.0, "A", [1, None], 1), (float("nan"), "a ", [], 1), (float("nan"), "", None, 2)]
-    odd += [(None, None, [2], 3), (None, None, [2], 3)]
+    odd = [(0.0, "a", (1,), 1), (-0.0, "A", (1, None), 1), (float("nan"), "a ", (), 1), (float("nan"), "", None, 2)]
+    odd += [(None, None, (2,), 3), (None, None, (2,), 3)]
     names = [f"c{n}" for n in range(12)]
     tables = {
         "spread": local_rows(spark, spread * 2, ", ".join(f"{name} int" for name in names)).repartition(40),

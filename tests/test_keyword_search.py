@@ -94,7 +94,8 @@ def test_chinese_terms_find_latin_names_and_a_stored_index_is_searched_without_t
         (3, "vendor", None, 4, 1 / 64, 2),
     ]
     assert (1, "vendor", 0.8) in rows(warehouse.read(jobs.REQUEST_TERMS.name).select("request_id", "term", "weight"))
-    assert rows(warehouse.read(jobs.SEARCH_OVERLAP.name)) == [(6, 3, 0.5)]
+    # The search by wording gives each of the three requests all three tables.
+    assert rows(warehouse.read(jobs.SEARCH_OVERLAP.name)) == [(9, 5, 5 / 9)]
 
     changed = sources("second", {"makers": record("厂商")})
     assert rows(jobs.hybrid_table_search(spark, changed, warehouse.location)) == rows(found)

@@ -32,16 +32,23 @@ def test_a_block_releases_its_stages_and_hands_on_those_that_it_keeps(spark):
         with temporary_stages() as keep:
             kept = keep(run_together(spark, [lambda: materialize(spark.range(3))] * 2)[0])
             materialize(spark.range(3), as_parquet=True)
-        runtime.reclaim_memory(spark)
         assert kept.count() == 3 and len(stored() - before) == 1
     assert stored() <= before
 
 
+def test_reclaiming_memory_trims_the_jvm_and_leaves_live_stages_alone(spark, caplog):
+    stage = materialize(spark.range(3))
+    with caplog.at_level("DEBUG", runtime.__name__):
+        runtime.reclaim_memory(spark)
+    assert "Trim native heap" in caplog.text and stage.count() == 3
+
+
 @pytest.mark.parametrize(("max_words", "most_passing"), [(membership.MAX_WORDS, 3000), (16, 100_000)])
 def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, monkeypatch, max_words, most_passing):
     monkeypatch.setattr(membership, "MAX_WORDS", max_words)
     table = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
-    passing = membership.possible_matches(table, spark.range(0, 100_000, 100).selectExpr("int(nullif(id, 0)) AS key"), ["key"])
+    keys = spark.range(0, 100_000, 100).selectExpr("int(nullif(id, 0)) AS key")
+    passing = membership.possible_matches(table, keys, ["key"])
     assert passing.where("coalesce(key, 0) % 100 = 0").count() == 1000 <= passing.count() <= most_passing
 
 
