@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tierhouse.llm.batches import over_texts
+from tierhouse.llm.copy_groups import as_nodes, copy_groups, with_groups
 from tierhouse.llm.corpus import keep_marked, locator, whole_text
-from tierhouse.operators.graph import connected_components
 from tierhouse.operators.joins import spread_join
-from tierhouse.runtime import materialize
+from tierhouse.runtime import figure, materialize, temporary_stages
 
 HASH_SEED = 42
 _HASHES_PER_STEP = 2**15
@@ -49,33 +49,21 @@ def group_near_copies(
     A component holds all documents that links connect, and is named after its smallest ``doc_id``,
     the one that is ``kept``. Null ids rank last, and equal ids by a hash of their text. Null and
     wordless texts have the fingerprint 0 and link like any other. Rows equal in id and text get the
-    same result. Other columns are ignored.
+    same result. Texts of any length count whole, no documents give no rows, and other columns are ignored.
     """
 
     def fingerprints_of(texts: pa.Array) -> dict[str, np.ndarray]:
         return {"bits": np.array([simhash(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()])}
 
     fingerprint = over_texts(whole_text(), lambda: fingerprints_of, "bits bigint")["bits"]
-    rows = materialize(docs.select(locator().alias("locator"), fingerprint.alias("fingerprint")))
-    # From here on all copies of one fingerprint are a single node.
-    first = F.min(F.struct(F.col("locator.doc_id").isNull(), "locator")).alias("first")
-    nodes = materialize(rows.groupBy("fingerprint").agg(first, F.count("*").alias("rows")))
-
-    links = materialize(close_pairs(nodes.select("fingerprint"), max_distance, max_bucket))
-    linked = links.selectExpr("explode(array(src, dst)) AS node").distinct()
-    members = connected_components(linked, links).selectExpr("node AS fingerprint", "component")
-    members = materialize(members.join(nodes, "fingerprint"))
-    totals = members.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
-    grouped = spread_join(members.drop("first", "rows"), totals, "component", row_key="fingerprint")
-    classes = grouped.drop("component").unionByName(nodes.join(members, "fingerprint", "left_anti"))
-    return spread_join(rows, classes, "fingerprint").selectExpr(
-        "locator.doc_id",
-        "fingerprint",
-        "first.locator.doc_id AS component_id",
-        "rows AS component_size",
-        "locator = first.locator AS kept",
-        "locator",
-    )
+    with temporary_stages() as keep:
+        rows = keep(materialize(docs.select(locator().alias("locator"), fingerprint.alias("fingerprint"))))
+        # From here on all copies of one fingerprint are a single node.
+        nodes = materialize(as_nodes(rows, "fingerprint")).withColumn("node", F.col("fingerprint"))
+        links = close_pairs(nodes.select("fingerprint"), max_distance, max_bucket)
+        groups = keep(copy_groups(nodes, links, "fingerprint"))
+    columns = "doc_id", "fingerprint", "component_id", "component_size", "kept", "locator"
+    return with_groups(rows, groups, "fingerprint").select(*columns)
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -92,13 +80,13 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 25
     while True:
         width = free_bits // blocks
         entries, free_bits = _cut_into_blocks(crowded, blocks, width), free_bits - width
-        shared = entries.groupBy("bucket").count().where("count > 1")
+        shared = materialize(entries.groupBy("bucket").count().where("count > 1"), largest="coalesce(max(count), 0)")
         sized = materialize(spread_join(entries, shared, "bucket", "inner", row_key="fingerprint"))
         # With fewer free bits than blocks, all members of a bucket are close and there is nothing to cut.
         is_small = (F.col("count") <= max_bucket) | F.lit(free_bits < blocks)
         settled.append(sized.where(is_small).select("bucket", "fingerprint", "earlier"))
         crowded = sized.where(~is_small)
-        if crowded.isEmpty():
+        if figure(shared, "largest") <= max_bucket or free_bits < blocks:
             break
 
     members = reduce(DataFrame.union, settled)
