@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.runtime import figure, materialize, temporary_stages
+from tierhouse.operators.membership import possible_matches, with_possible_match
+from tierhouse.runtime import figure, fits_broadcast, materialize, temporary_stages
 from tierhouse.sources.declared import MEGABYTE, SourceTable
 
 DOCUMENTS = SourceTable(
@@ -79,8 +80,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def drop_located(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose locator is not in the column ``locator`` of ``unwanted``."""
-    return _located(docs).join(unwanted, "locator", "left_anti").select("row.*")
+    """The documents whose locator is not in the column ``locator`` of the stage ``unwanted``.
+
+    If that is too large to broadcast, only the rows that a Bloom filter cannot clear are shuffled.
+    """
+    if fits_broadcast(unwanted):
+        return _located(docs).join(F.broadcast(unwanted), "locator", "left_anti").select("row.*")
+    flagged = with_possible_match(_located(docs), unwanted, ["locator"], "is_suspect")
+    acquitted = flagged.where("is_suspect").join(unwanted.hint("merge"), "locator", "left_anti")
+    return flagged.where("NOT is_suspect").select("row.*").union(acquitted.select("row.*"))
 
 
 def keep_marked(docs: DataFrame, mark: Callable[[], DataFrame]) -> DataFrame:
@@ -94,7 +102,8 @@ def keep_marked(docs: DataFrame, mark: Callable[[], DataFrame]) -> DataFrame:
     single = drop_located(docs, exceptions)
     if not figure(exceptions, "repeated"):
         return single
-    once_each = _located(docs).join(exceptions.where("kept"), "locator", "left_semi").dropDuplicates(["locator"])
+    suspects = possible_matches(_located(docs), exceptions, ["locator"]).dropDuplicates(["locator"])
+    once_each = suspects.join(exceptions.where("kept"), "locator", "left_semi")
     return single.union(once_each.select("row.*"))
 
 

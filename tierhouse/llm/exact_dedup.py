@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tierhouse.llm.batches import flat_bytes
 from tierhouse.llm.corpus import LOCATOR_TYPE, keep_marked, locator, whole_text
 from tierhouse.llm.perfect_hash import PerfectHash, as_digests, build_perfect_hash
-from tierhouse.operators.joins import spread_join
-from tierhouse.runtime import materialize, release
+from tierhouse.operators.joins import null_salted_join, spread_join
+from tierhouse.operators.membership import possible_matches
+from tierhouse.runtime import materialize, row_count, temporary_stages
 
 INDEX_COLUMNS = f"shard bigint, level_sizes array<bigint>, bits binary, digests binary, winners array<{LOCATOR_TYPE}>"
 DIGESTS_PER_SHARD = 16_384
@@ -39,20 +40,22 @@ def mark_exact_copies(docs: DataFrame, history: DataFrame | None = None, index:
     A row is a repeat only if its digest is the one in its slot and its text then equals the winner's,
     byte for byte. So nothing is dropped for a winner that has since been changed or removed. All
     other rows are grouped among themselves. Null, empty and blank texts are equal. Rows equal in id and
-    text get the same result, and other columns are ignored.
+    text get the same result. Texts of any length count whole, no documents give no rows, and other
+    columns are ignored.
     """
-    rows = _digested(docs)
-    if index is None:
-        index = _index_of(rows) if history is None else build_digest_index(history)
-    # Copies are counted before the lookup, so a digest is probed once however many rows share it.
-    probes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
-    claims = materialize(spread_join(rows, look_up_digests(probes, index), "digest"))
-
-    texts = _located_texts(docs) if history is None else _located_texts(docs).union(_located_texts(history))
-    checked = claims.join(_refuted(claims, texts), "locator", "left")
-    is_member = F.col("winner").isNotNull() & F.col("refuted").isNull()
-    strangers = materialize(checked.where(~is_member).drop("winner"))
-    marked = checked.where(is_member).unionByName(spread_join(strangers, _winners(strangers), "digest"))
+    with temporary_stages() as keep:
+        rows = _digested(docs)
+        if index is None:
+            index = _index_of(rows) if history is None else build_digest_index(history)
+        # Copies are counted before the lookup, so a digest is probed once however many rows share it.
+        probes = rows.groupBy("digest").agg(F.count("*").alias("group_size"))
+        marked = claims = keep(materialize(null_salted_join(rows, look_up_digests(probes, index), "digest")))
+
+        texts = _located_texts(docs) if history is None else _located_texts(docs).union(_located_texts(history))
+        checked = spread_join(claims, keep(_refuted(claims, texts)), "locator")
+        is_member = F.col("winner").isNotNull() & F.col("refuted").isNull()
+        if row_count(strangers := materialize(checked.where(~is_member).drop("winner"))):
+            marked = checked.where(is_member).unionByName(spread_join(keep(strangers), _winners(strangers), "digest"))
     return marked.selectExpr(
         "locator.doc_id", "winner.doc_id AS keep_id", "group_size", "locator = winner AS kept", "digest", "locator"
     )
@@ -122,7 +125,7 @@ def _index_of(rows: DataFrame) -> DataFrame:
             }
         )
 
-    shards = max(MIN_SHARDS, math.ceil(rows.count() / DIGESTS_PER_SHARD))
+    shards = max(MIN_SHARDS, math.ceil(row_count(rows) / DIGESTS_PER_SHARD))
     index = _winners(rows).withColumn("shard", _shard_of(shards)).groupBy("shard").applyInArrow(build, INDEX_COLUMNS)
     return materialize(index.withColumn("shards", F.lit(shards)))
 
@@ -135,10 +138,9 @@ def _refuted(claims: DataFrame, texts: DataFrame) -> DataFrame:
     """``(locator, refuted)`` for the supposed repeats whose winner is missing or has other bytes."""
     repeats = materialize(claims.where("locator != winner").select("locator", "winner").distinct())
     needed = materialize(repeats.selectExpr("explode(array(locator, winner)) AS locator").distinct())
-    fetched = materialize(texts.join(needed, "locator", "left_semi").withColumn("text", _normalised(F.col("text"))))
+    fetched = possible_matches(texts, needed, ["locator"]).join(needed, "locator", "left_semi")
+    fetched = materialize(fetched.withColumn("text", _normalised(F.col("text"))))
     own = spread_join(fetched, repeats, "locator", "inner", row_key="locator")
     pairs = spread_join(own, fetched.distinct().toDF("winner", "winning_text"), "winner", "left", "locator", repeats)
     differing = pairs.where("text IS DISTINCT FROM winning_text").selectExpr("locator", "true AS refuted")
-    refuted = materialize(differing.distinct())
-    release(repeats, needed, fetched)
-    return refuted
+    return materialize(differing.distinct())
