@@ -7,7 +7,6 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,13 +79,6 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
-def file_system_of(address: str) -> tuple[FileSystem, str]:
-    """The file system and path by which a task reaches one of Spark's full addresses."""
-    if address.startswith("file:"):
-        return LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
-
-
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the ``len(texts) + 1`` offsets that delimit them."""
     texts = texts.cast(pa.large_binary())

@@ -8,8 +8,8 @@ tasks read from the shared folder. Since each block carries its own words, no te
 """
 
 import base64
+import json
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -25,9 +25,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.batches import SLICE_BYTES, file_system_of, flat_bytes, slices
+from tierhouse.llm.batches import SLICE_BYTES, flat_bytes, slices
 from tierhouse.llm.corpus import constant, document_id, whole_text
-from tierhouse.runtime import estimated_bytes, materialize, release, scratch_folder
+from tierhouse.runtime import estimated_bytes, materialize
+from tierhouse.sources.task_files import file_system_of
 
 # The usual words of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +44,7 @@ _BUCKET_FACTOR = 40_503
 
 # Roughly the compressed text that it takes to meet one more distinct word.
 _STORED_BYTES_PER_NEW_WORD = 64
+_WORDS_PER_ROW = 2**15
 _BLOCK_COLUMNS = """known_ids array<array<int>>, words array<array<smallint>>,
     documents array<struct<doc_id: bigint, words: array<int>>>"""
 
@@ -103,8 +105,8 @@ def encode_documents(
 
     The pair of lowest rank merges first, and of equal pairs the leftmost. Null and empty texts give
     no ids; texts and words may have any length. Repeated rows and null ids get their own rows, and
-    other columns are ignored. The size of blocks and the number of words that all of them share
-    trade memory for time, and change no id.
+    other columns are ignored. No documents give no rows. The size of blocks and the number of words that
+    all of them share trade memory for time, and change no id.
     """
     texts = docs.select(document_id(), whole_text().alias("text"))
     dictionary_files = _fold_common_words(texts, vocabulary, shared_words) if shared_words else []
@@ -122,7 +124,7 @@ def encode_documents(
 
 
 def encode_words(words: Column, vocabulary: ByteVocabulary) -> Column:
-    """The ids of each word in a list of non-empty byte arrays."""
+    """The ids of each word in a list of non-empty byte arrays. Each row unpacks the rank map, so give it many."""
     byte_ranks = {piece[0]: rank for rank, piece in enumerate(vocabulary.pieces) if len(piece) == 1}
     byte_ids = constant([byte_ranks[byte] for byte in range(256)], "array<bigint>")
     # An id that merges with nothing gives the first and the last token a neighbour.
@@ -130,10 +132,7 @@ def encode_words(words: Column, vocabulary: ByteVocabulary) -> Column:
 
     # Spark searches a map entry by entry, so the rank map is cut into hash buckets. There are more
     # buckets than ids, which makes the left id enough to tell the pairs of one bucket apart.
-    mask, buckets = 2 ** len(vocabulary.pieces).bit_length() - 1, defaultdict(dict)
-    for (left, right), rank in vocabulary.merges.items():
-        buckets[(left * _BUCKET_FACTOR ^ right) & mask][left] = (rank - _ID_MASK - 1) << _ID_BITS | left
-    rank_map = constant([buckets.get(number) for number in range(mask + 1)], "array<map<string, bigint>>")
+    mask = 2 ** len(vocabulary.pieces).bit_length() - 1
 
     def encode_all(ranks: Column) -> Column:
         def cell_of(left: Column, right: Column) -> Column:
@@ -148,7 +147,7 @@ def encode_words(words: Column, vocabulary: ByteVocabulary) -> Column:
 
         return F.transform(words, encode)
 
-    return _let(rank_map.cast("array<map<bigint, bigint>>"), encode_all)
+    return _let(_rank_map(vocabulary, mask), encode_all)
 
 
 def decode(ids: Column, vocabulary: ByteVocabulary) -> Column:
@@ -168,6 +167,28 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, use)
 
 
+def _rank_map(vocabulary: ByteVocabulary, mask: int) -> Column:
+    """For each bucket, a map from the left id of a pair to its cell.
+
+    The literal is two lists of small numbers, which are unpacked where they are used. As a ready-made
+    map it would be copied, object by object, into every task and every rendering of the plan.
+    """
+    lefts, buckets = [0] * len(vocabulary.pieces), [[] for _ in range(mask + 1)]
+    for (left, right), rank in vocabulary.merges.items():
+        lefts[rank] = left
+        buckets[(left * _BUCKET_FACTOR ^ right) & mask].append(rank)
+
+    def unpacked(lists: Column) -> Column:
+        def entry(rank: Column) -> Column:
+            left = lists["lefts"][rank]
+            return F.struct(left, F.shiftleft(rank.cast("bigint") - (_ID_MASK + 1), _ID_BITS).bitwiseOR(left))
+
+        return F.transform(lists["buckets"], lambda ranks: F.map_from_entries(F.transform(ranks, entry)))
+
+    packed = F.lit(json.dumps({"lefts": lefts, "buckets": buckets}, separators=(",", ":")))
+    return _let(packed, lambda text: _let(F.from_json(text, "lefts array<bigint>, buckets array<array<int>>"), unpacked))
+
+
 def _cells(ids: Column, cell_of: CellOf) -> Column:
     return _let(ids, lambda each: F.transform(each, lambda left, at: cell_of(left, F.get(each, at + 1))))
 
@@ -219,11 +240,11 @@ def _fold_common_words(texts: DataFrame, vocabulary: ByteVocabulary, max_words:
     share = min(1 / 8, _STORED_BYTES_PER_NEW_WORD * max_words / max(1, estimated_bytes(texts)))
     blocks = texts.sample(share, seed=0).mapInArrow(partial(_word_blocks, vocabulary=vocabulary), _BLOCK_COLUMNS)
     words = blocks.selectExpr("explode(words) AS word").distinct().limit(max_words)
-    words = materialize(words.repartition(texts.sparkSession.sparkContext.defaultParallelism, "word"))
-    folder = scratch_folder(texts.sparkSession, "folded-words")
-    words.withColumn("ids", encode_words(F.array("word"), vocabulary)[0]).write.parquet(folder)
-    release(words)
-    return texts.sparkSession.read.parquet(folder).inputFiles()
+    lists = math.ceil(max_words / _WORDS_PER_ROW)
+    dealt = words.withColumn("list", F.pmod(F.xxhash64("word"), F.lit(lists))).repartition(lists, "list")
+    listed = dealt.groupBy("list").agg(F.collect_list("word").alias("word"))
+    folded = listed.select(F.inline(F.arrays_zip("word", encode_words(F.col("word"), vocabulary).alias("ids"))))
+    return materialize(folded.toDF("word", "ids"), as_parquet=True).inputFiles()
 
 
 def _read_dictionary(files: Sequence[str]) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:

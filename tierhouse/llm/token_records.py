@@ -30,11 +30,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierhouse.llm.batches import SLICE_BYTES, file_system_of, flat_bytes, offsets_of, slices, small_batches
+from tierhouse.llm.batches import SLICE_BYTES, flat_bytes, offsets_of, slices, small_batches
 from tierhouse.llm.corpus import document_id, whole_text
 from tierhouse.runtime import materialize
 from tierhouse.sources.declared import MEGABYTE
 from tierhouse.sources.folder import Folder
+from tierhouse.sources.task_files import file_system_of
 
 LENGTH_BYTES, CHECKSUM_BYTES, PAYLOAD_HEAD = 8, 4, "<q?B"
 # Rotating a checksum and adding this keeps it sound over data that itself holds checksums.
