@@ -28,14 +28,15 @@ def test_the_bit_majority_is_that_of_counting_each_bit(spark, longest):
     assert found == [sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in some) > len(some)) for some in lists]
 
 
-@pytest.mark.parametrize("radius", [3, 7, 9])
-def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius):
+@pytest.mark.parametrize(("radius", "room"), [(3, 2**25), (7, 2**25), (9, 2**25), (7, 100), (7, 0)])
+def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, room):
     draw = random.Random(radius)
     flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randrange(12))) for _ in range(2000)]
     values = {12345 ^ (mask - (mask >> 63 << 64)) for mask in flips}
     windows = local_rows(spark, [(size, value) for value in values for size in (5, 6)], "size int, fingerprint bigint")
     indexed = local_rows(spark, [(5, 12345)], "size int, item_fingerprint bigint")
-    found = close_windows(windows, indexed, LeakSearch(radius=radius)).select("size", "fingerprint")
+    search = LeakSearch(radius=radius, max_broadcast_bytes=room)
+    found = close_windows(windows, indexed, search).select("size", "fingerprint")
     assert rows(found) == sorted((5, value) for value in values if ((value ^ 12345) % 2**64).bit_count() <= radius)
 
 
@@ -49,7 +50,7 @@ def similarity(passage: list[str], item: str, sharers: Counter) -> float:
     def weighed(counts: Counter) -> float:
         return sum(count / sharers[one] if one in wanted else count for one, count in counts.items())
 
-    return weighed(found & wanted) / weighed(found | wanted)
+    return 2 * weighed(found & wanted) / weighed(found + wanted)
 
 
 def best_similarity(text: str, item: str, sharers: Counter) -> float:
@@ -57,7 +58,7 @@ def best_similarity(text: str, item: str, sharers: Counter) -> float:
     return max(similarity(words[max(at, 0) : at + length], item, sharers) for at in range(1 - length, len(words)))
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(max_window=24, max_broadcast_entries=90_000)])
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(max_window=24, max_broadcast_bytes=0)])
 def test_every_unchanged_copy_and_nearly_every_edited_one_is_found_with_its_exact_similarity(spark, search):
     draw, template = random.Random(0), "answer the following question in one word"
     items = [f"{template} {prose(length, length)}" for length in (*range(3, 90, 3), 300)]
@@ -88,6 +89,21 @@ def test_every_unchanged_copy_and_nearly_every_edited_one_is_found_with_its_exac
         assert leak.similarity == pytest.approx(similarity(passage, items[item_id], sharers))
 
 
+def test_one_changed_word_in_thirty_is_caught_by_two_scans_however_large_the_index(spark):
+    items, scans, found = [prose(seed, 30) for seed in range(200)], spark.sparkContext.accumulator(0), []
+    changed = [" ".join([*item.split()[:15], "changed", *item.split()[16:]]) for item in items]
+    texts = [f"{prose(-n, n % 9)} {text}" for n, text in enumerate(changed + [prose(n, 300) for n in range(300, 500)])]
+    docs = local_rows(spark, list(enumerate([*texts, f"{items[0]} {items[0]}"])), "doc_id bigint, text string")
+    docs = docs.coalesce(1).mapInArrow(lambda batches: scans.add(1) or batches, docs.schema)
+    for room in (2**25, 100_000):
+        benchmark = documents(spark, list(enumerate(items)), ITEM_SCHEMA)
+        leaks = find_leaks(docs, benchmark, LeakSearch(max_broadcast_bytes=room))
+        found.append(rows(leaks.select("locator.doc_id", "item_id", "start_word")))
+    *edited, quoted_twice = found[0]
+    assert found[0] == found[1] and scans.value == 4 and quoted_twice == (400, 0, 0)
+    assert len(edited) > 0.85 * len(items) and all(doc_id == item_id for doc_id, item_id, _ in edited)
+
+
 def test_odd_documents_and_items(spark, odd_docs):
     items = [(1, None), (2, "?!"), (3, "TWO three, FOUR"), (3, "two three four"), (None, "GRÖSSE"), (4, "仓库分层")]
     benchmark = documents(spark, [*items, (5, " ".join(prose(9, 40_000).split()[-20:]))], ITEM_SCHEMA)

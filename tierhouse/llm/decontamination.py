@@ -4,16 +4,14 @@
    slides over every document in short strides, and gets the SimHash of its words. An item gets a
    fingerprint at every offset, so some window of a copy lines up with one of them wherever it starts.
 2. Fingerprints are cut into four blocks. Two within ``radius`` bits differ in at most ``radius // 4``
-   bits of some block, so an index that lists each item block with all such changes finds every one.
+   bits of some block, so looking each block up with all such changes finds every one.
 3. Each hit points to a passage as long as the whole item, whose weighted shingle similarity with the
    item is then computed exactly.
 
-The index goes to the documents in broadcasts of counted size, so only suspect passages are shuffled.
+The corpus is fingerprinted once, however large the benchmark, and scanned once more for the passages.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -22,15 +20,14 @@ from pyspark.sql import functions as F
 from tierhouse.functions.general import label_of, once, pinned
 from tierhouse.llm.bit_majority import with_bit_majority
 from tierhouse.llm.corpus import constant, drop_located, locator, whole_text
-from tierhouse.operators.joins import spread_join
-from tierhouse.runtime import materialize
+from tierhouse.operators.joins import null_salted_join, spread_join
+from tierhouse.operators.membership import possible_matches
+from tierhouse.runtime import figure, materialize, temporary_stages
 
 BLOCKS, BLOCK_BITS = 4, 16
 # Kana and Chinese characters, which are written without spaces and so count as one word each.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
-# Index entries are counted in this many groups per window size, and whole groups are broadcast.
-_GROUPS = 1024
 # While a passage is verified: the item's latest shingle, how often it may still be matched, and the two sums.
 _TALLY = {"shingle": "string", "unused": "bigint", "weight": "double", "smaller": "double", "larger": "double"}
 
@@ -40,14 +37,15 @@ class LeakSearch:
     """What counts as a leak, and the size of the work units that look for one.
 
     Items longer than ``max_window`` words are covered by several windows and still verified whole.
-    An index of more than ``max_broadcast_entries`` takes several passes over the documents.
+    An index that measures up to ``max_broadcast_bytes``, about 32 a word of the benchmark, is sent to the
+    documents; a larger one meets their fingerprints in a shuffle. That changes no row.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
     max_window: int = 128
-    max_broadcast_entries: int = 2_000_000
+    max_broadcast_bytes: int = 32 * 2**20
 
     def strides(self) -> dict[int, int]:
         """The stride of each window size. An item takes the largest size that, with its stride, fits in it."""
@@ -66,31 +64,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """``(locator, item_id, similarity, start_word, passage)`` for each item that a document holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in any case.
-    Similarity is the weighted Jaccard index of word shingles, repeats included; a shingle that *n*
-    distinct items share, such as one of a prompt template, weighs 1/n, and one that the item lacks
-    weighs 1. A text shorter than a shingle is one shingle. An unchanged copy is always found; an edited
-    one is found if some window of it stays within the radius.
+    Similarity is the weighted Dice coefficient of word shingles, repeats included, which by default lets
+    one word in thirty be changed. A shingle that *n* distinct items share, such as one of a prompt
+    template, weighs 1/n, and one that the item lacks weighs 1. A text shorter than a shingle is one
+    shingle. An unchanged copy is always found; an edited one is if some window of it stays within the radius.
 
     Of the passages that hits point to, the best is given in upper case, and the first of equally good
     ones. Null and wordless texts and items match nothing. Repeated documents and items count once, null
-    ids are carried along, and other columns are ignored.
+    ids are carried along, and other columns are ignored. Texts and items of any length are read whole,
+    and if either table is empty there are no rows.
     """
-    listed = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
-    listed = materialize(listed.withColumn("item", F.xxhash64("words")))
-    items = materialize(listed.select("item", "words").distinct())
-    suspects = _suspect_passages(docs, items, search)
-
-    profiles = materialize(_shingle_weights(items, search.shingle_words))
-    similarity = _similarity(F.col("profile"), _shingles(F.split("passage", " "), search.shingle_words))
-    verified = (
-        spread_join(suspects, profiles, "item", "inner")
-        .select("locator", "item", "start_word", "passage", pinned(similarity).alias("similarity"))
-        .where(F.col("similarity") >= search.min_similarity)
-    )
-    named = spread_join(verified, listed.select("item", "item_id").distinct(), "item", "inner", keys_from=suspects)
-    best = F.min(F.struct(-F.col("similarity"), "start_word", "passage", "similarity")).alias("best")
-    leaks = named.groupBy("locator", "item_id").agg(best)
-    return leaks.select("locator", "item_id", "best.similarity", "best.start_word", "best.passage")
+    with temporary_stages() as keep:
+        return keep(materialize(_best_passages(docs, benchmark, search)))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -114,34 +99,64 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, search: LeakSear
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    return drop_located(docs, materialize(find_leaks(docs, benchmark, search).select("locator")))
+    with temporary_stages() as keep:
+        return drop_located(docs, keep(materialize(_best_passages(docs, benchmark, search).select("locator"))))
 
 
 def close_windows(windows: DataFrame, indexed: DataFrame, search: LeakSearch) -> DataFrame:
-    """Join ``(size, fingerprint)`` rows to all ``(size, item_fingerprint)`` rows of equal size within the radius.
+    """Add to ``(size, fingerprint)`` rows each distinct ``item_fingerprint`` of their ``size`` within the radius.
 
-    A pair comes once, from the first block that finds it. ``indexed`` is broadcast, with
-    ``BLOCKS * len(search.flips())`` entries per row, so the caller must have counted it.
+    The index lists each fingerprint under its four blocks, and a pair comes once, from the first block
+    that finds it. Flipping bits in the index saves lookups, so that is done unless it would make the
+    difference between a broadcast and a shuffle; then the windows' blocks are flipped instead.
     """
 
-    def blocks(fingerprint: str) -> Column:
+    def by_block(rows: DataFrame, fingerprint: str) -> DataFrame:
         value = f"(shiftrightunsigned({fingerprint}, {{}}) & {2**BLOCK_BITS - 1})".format
         keys = (
             f"shiftleft(bigint(size * {BLOCKS} + {n}), {BLOCK_BITS}) | {value(n * BLOCK_BITS)}" for n in range(BLOCKS)
         )
-        return F.explode(F.array(*map(F.expr, keys)))
+        return rows.withColumn("block", F.explode(F.array(*map(F.expr, keys))))
+
+    def flipped(rows: DataFrame) -> DataFrame:
+        flips = rows.withColumn("flip", F.explode(constant(search.flips(), "array<bigint>")))
+        return flips.withColumn("block", F.expr("block ^ flip")).drop("flip")
+
+    listed = F.collect_set("item_fingerprint").alias("listed")
+    index = materialize(by_block(indexed, "item_fingerprint").groupBy("block").agg(listed))
+    if figure(index, "bytes") * len(search.flips()) <= search.max_broadcast_bytes:
+        hits = by_block(windows, "fingerprint").join(F.broadcast(flipped(index)), "block")
+    elif figure(index, "bytes") <= search.max_broadcast_bytes:
+        hits = flipped(by_block(windows, "fingerprint")).join(F.broadcast(index), "block")
+    else:
+        stored = by_block(materialize(windows), "fingerprint")
+        hits = null_salted_join(stored, flipped(index).hint("merge"), "block", "inner")
 
-    entries = (
-        indexed.withColumn("block", blocks("item_fingerprint"))
-        .withColumn("flip", F.explode(constant(search.flips(), "array<bigint>")))
-        .withColumn("block", F.expr("block ^ flip"))
-        .drop("size", "flip")
-    )
-    hits = windows.withColumn("block", blocks("fingerprint")).join(F.broadcast(entries), "block")
     differing = f"bit_count(shiftrightunsigned(fingerprint ^ item_fingerprint, {{}}) & {2**BLOCK_BITS - 1})".format
     finders = (f"WHEN {differing(n * BLOCK_BITS)} <= {search.radius // BLOCKS} THEN {n}" for n in range(BLOCKS))
     is_first = f"shiftright(block, {BLOCK_BITS}) % {BLOCKS} = CASE {' '.join(finders)} END"
-    return hits.where(f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius} AND {is_first}").drop("block")
+    is_close = f"bit_count(fingerprint ^ item_fingerprint) <= {search.radius}"
+    pairs = hits.withColumn("item_fingerprint", F.explode("listed"))
+    return pairs.where(f"{is_close} AND {is_first}").drop("block", "listed")
+
+
+def _best_passages(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    listed = benchmark.select("item_id", _words().alias("words")).where("size(words) > 0")
+    listed = materialize(listed.withColumn("item", F.xxhash64("words")))
+    items = materialize(listed.select("item", "words").distinct())
+    places = _suspect_places(docs, items, search)
+
+    profiles = materialize(_shingle_weights(items, search.shingle_words))
+    similarity = _similarity(F.col("profile"), _shingles(F.split("passage", " "), search.shingle_words))
+    verified = (
+        spread_join(_passages_at(docs, places), profiles, "item", keys_from=places.select(F.inline("places")))
+        .select("locator", "item", "start_word", "passage", pinned(similarity).alias("similarity"))
+        .where(F.col("similarity") >= search.min_similarity)
+    )
+    named = spread_join(materialize(verified), listed.select("item", "item_id").distinct(), "item", part_of=listed)
+    best = F.min(F.struct(-F.col("similarity"), "start_word", "passage", "similarity")).alias("best")
+    leaks = named.groupBy("locator", "item_id").agg(best)
+    return leaks.select("locator", "item_id", "best.similarity", "best.start_word", "best.passage")
 
 
 def _words() -> Column:
@@ -149,59 +164,37 @@ def _words() -> Column:
     return F.regexp_extract_all(F.upper(whole_text()), F.lit(WORD), 0)
 
 
-def _suspect_passages(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    """``(locator, item, passage, start_word)`` wherever a window's fingerprint is close to one of an item.
-
-    Each pass is stored before the next starts, so no job holds more than one broadcast. A passage comes
-    once for each pass that finds it.
-    """
+def _suspect_places(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """A stage of ``(locator, places)``: each ``(item, start, length)`` in a document that a close window points to."""
     strides = search.strides()
     size = F.greatest(F.lit(1), *(F.when(F.size("words") >= n + stride - 1, n) for n, stride in strides.items()))
     sized = _hashed(items).withColumns({"size": size, "length": F.size("words")}).drop("words")
+    sizes = sorted(sized.agg(F.collect_set("size")).first()[0]) or [1]
     offsets = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.expr("length - size"))))
-    largest = sized.agg(F.max("size")).first()[0] or 1
-    indexed = materialize(
-        _fingerprinted(offsets, largest).selectExpr(
-            "item",
-            "length",
-            "size",
-            "start AS offset",
-            "fingerprint AS item_fingerprint",
-            f"size * {_GROUPS} + pmod(hash(item, start), {_GROUPS}) AS entry_group",
-        )
+    indexed = _fingerprinted(offsets, sizes[-1])
+    indexed = materialize(indexed.withColumnsRenamed({"start": "offset", "fingerprint": "item_fingerprint"}))
+
+    texts = _hashed(docs.select(locator().alias("locator"), _words().alias("words"))).drop("words")
+    last, stride = F.size("hashes") - F.col("size"), label_of(F.col("size"), {n: strides[n] for n in sizes}, 1)
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, stride))
+    windows = texts.withColumn("size", F.explode(F.lit(sizes))).withColumn("start", F.explode(starts))
+    hits = materialize(close_windows(_fingerprinted(windows, sizes[-1]), indexed, search).drop("fingerprint"))
+    places = F.expr("collect_set(struct(item, start - offset AS start, length)) AS places")
+    return materialize(spread_join(hits, indexed, ["size", "item_fingerprint"]).groupBy("locator").agg(places))
+
+
+def _passages_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``(locator, item, start_word, passage)`` for each of those places; a passage ends where its document does."""
+    texts = possible_matches(docs.select(locator().alias("locator"), "text"), places, ["locator"])
+    suspects = spread_join(texts.dropDuplicates(["locator"]), places, "locator", "inner", row_key="locator")
+    located = suspects.select("locator", "places", pinned(_words()).alias("words")).select("*", F.inline("places"))
+    return located.selectExpr(
+        "locator",
+        "item",
+        "greatest(start, 0) AS start_word",
+        "array_join(slice(words, start_word + 1, start + length - start_word), ' ') AS passage",
     )
 
-    texts = _hashed(docs.select(locator().alias("locator"), _words().alias("words")))
-    passes = []
-    for groups in _broadcast_loads(indexed, search):
-        sizes = {size: strides[size] for size in sorted({group // _GROUPS for group in groups})}
-        last = F.size("hashes") - F.col("size")
-        starts = F.when(last >= 0, F.sequence(F.lit(0), last, label_of(F.col("size"), sizes, 1)))
-        windows = texts.withColumn("size", F.explode(F.lit(list(sizes)))).withColumn("start", F.explode(starts))
-        load = indexed.where(F.col("entry_group").between(groups[0], groups[-1])).drop("entry_group")
-        hits = close_windows(_fingerprinted(windows, max(sizes)), load, search).selectExpr(
-            "locator",
-            "item",
-            "greatest(start - offset, 0) AS start_word",
-            "array_join(slice(words, start_word + 1, start - offset + length - start_word), ' ') AS passage",
-        )
-        first = F.min("start_word").alias("start_word")
-        passes.append(materialize(hits.groupBy("locator", "item", "passage").agg(first)))
-    return reduce(DataFrame.union, passes)
-
-
-def _broadcast_loads(indexed: DataFrame, search: LeakSearch) -> Iterator[list[int]]:
-    """Runs of entry groups whose entries fit one broadcast. An empty index gives one that matches nothing."""
-    load, entries = [], 0
-    for group, rows in sorted(indexed.groupBy("entry_group").count().collect()):
-        added = rows * BLOCKS * len(search.flips())
-        if load and entries + added > search.max_broadcast_entries:
-            yield load
-            load, entries = [], 0
-        load.append(group)
-        entries += added
-    yield load or [_GROUPS]
-
 
 def _hashed(texts: DataFrame) -> DataFrame:
     return texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
@@ -232,7 +225,7 @@ def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
 
 
 def _similarity(profile: Column, passage_shingles: Column) -> Column:
-    """The weighted sum of the smaller counts of all shingles, over that of the larger counts.
+    """The weighted sum of the smaller counts of all shingles, over the mean of that and the sum of the larger.
 
     Sorted together, each shingle of the item comes just before its occurrences in the passage, which
     use up its count one by one. So a single fold does, however long the item is.
@@ -253,7 +246,7 @@ def _similarity(profile: Column, passage_shingles: Column) -> Column:
 
     entries = F.sort_array(F.concat(profile, F.transform(passage_shingles, occurrence)), asc=False)
     start = _tally(*map(F.lit, ("", 0, 0, 0, 0)))
-    return F.aggregate(entries, start, add, lambda sums: F.round(sums["smaller"] / sums["larger"], 9))
+    return F.aggregate(entries, start, add, lambda sums: F.round(2 * sums.smaller / (sums.smaller + sums.larger), 9))
 
 
 def _tally(*values: Column) -> Column:
