@@ -6,9 +6,9 @@
 
 Each stage takes the documents that the one before it kept, and is written as Parquet and read again.
 All but the last return the columns that they were given, whatever their names. Every stage reads texts
-whole, carries null ids along, and gives no rows for no documents. Executors and their Python workers live
-through all stages and keep the memory that they once took, so stages that send texts to Python set the
-session to small Arrow batches.
+whole, carries null ids along, and gives no rows for no documents. All processes live through all stages
+and keep the memory that they once took. So each stage first has that of the one before given back, and
+sets the session to small Arrow batches.
 """
 
 import argparse
@@ -24,7 +24,7 @@ from tierhouse.llm.exact_dedup import drop_exact_copies
 from tierhouse.llm.jobs import BYTE_RANKS
 from tierhouse.llm.language_id import keep_identified, train_language_model
 from tierhouse.llm.near_dedup import drop_near_copies
-from tierhouse.runtime import build_session, scratch_folder
+from tierhouse.runtime import build_session, reclaim_memory, scratch_folder, temporary_stages
 from tierhouse.sources.folder import Folder
 
 
@@ -33,23 +33,25 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, source: str) -> Dat
 
     Null, empty and letterless texts go. If no row has a ``lang``, all others stay. Repeated rows stay or go together.
     """
-    use_small_batches(spark)
+    _start_lean(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Of rows equal but for white space, null texts being empty, keep the longest, then that of the lowest id."""
+    _start_lean(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep one row, that of the lowest id, of all that SimHash links. Texts without words are linked to each other."""
-    use_small_batches(spark)
+    _start_lean(spark)
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop every row that holds an item of the benchmark in ``source``. Null and empty texts stay."""
+    _start_lean(spark)
     return drop_contaminated(docs, BENCHMARK.read(spark, source))
 
 
@@ -58,13 +60,18 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
 
     The digest is that of the decoded ids, so it equals the text's own if nothing was lost.
     """
-    use_small_batches(spark)
+    _start_lean(spark)
     vocabulary = read_ranks(tokenizer_file(BYTE_RANKS))
     return encode_documents(docs, vocabulary).withColumns(
         {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2(decode(F.col("ids"), vocabulary), 256)}
     )
 
 
+def _start_lean(spark: SparkSession) -> None:
+    reclaim_memory(spark)
+    use_small_batches(spark)
+
+
 STAGES = [
     ("language_id", filter_by_language),
     ("exact_dedup", remove_exact_copies),
@@ -77,8 +84,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, and return what the last one wrote.
 
-    Stages are written under ``location``, by default a new place in the shared folder. Running again
-    with the same location goes on after the last stage that was finished.
+    Stages are written under ``location``, by default a new place in the shared folder, and leave nothing
+    else behind. Running again with the same location goes on after the last stage that was finished.
     """
     folder = Folder(spark, location or scratch_folder(spark, "corpus"))
     docs = DOCUMENTS.read_spread(spark, sf_dir)
@@ -88,7 +95,8 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
         while folder.exists(f"{name}/{attempt}") and not folder.exists(f"{name}/{attempt}/_SUCCESS"):
             attempt += 1
         if not folder.exists(f"{name}/{attempt}"):
-            stage(spark, docs, sf_dir).write.parquet(folder.uri(f"{name}/{attempt}"))
+            with temporary_stages():
+                stage(spark, docs, sf_dir).write.parquet(folder.uri(f"{name}/{attempt}"))
         docs = spark.read.parquet(folder.uri(f"{name}/{attempt}"))
     return docs
 
