@@ -1,12 +1,13 @@
 """Shards of near-equal bytes that keep similar metadata together: the leaves of a k-d tree.
 
-Documents are points whose coordinates are their metadata and whose weight is their size. Each level
+Distinct texts are points whose coordinates are their metadata and whose weight is their size. Each level
 of the tree splits all its nodes at once, along the dimension in which a node is widest, at the exact
-weighted median. Medians are found by narrowing histograms over all rows; one row per node and pass
-leaves the cluster. Where a median falls inside a heavy point, such as a group of copies, that point
-stays whole and the nearest light ones make up the difference. Only DataFrame functions are used.
+weighted median. Medians are found by narrowing histograms over all points; one row per node and pass
+leaves the cluster. A heavy point, such as a group of copies, crosses the median if its own side has no
+room for it, and the nearest light ones make up the difference. Only DataFrame functions are used.
 """
 
+import heapq
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -18,24 +19,23 @@ from pyspark.sql import types as T
 from tierhouse.functions.general import pinned
 from tierhouse.llm.corpus import constant
 from tierhouse.operators.joins import spread_join
-from tierhouse.runtime import materialize, release
+from tierhouse.runtime import figure, local_rows, materialize, temporary_stages
 
 # What a row takes besides its text.
 ROW_BYTES = 8
 DEFAULT_DIMENSIONS = ("lang", "source", "n_chars")
 HISTOGRAM_BINS = 1024
-# A point is heavy if it fills more than this share of a shard.
+# A point is heavy if it fills more than this share of a shard. So there are fewer than fifty for each shard.
 HEAVY_SHARE = 0.02
 # A sort key is a coordinate followed by a hash, by which a median can cut through equal metadata.
 COORDINATE_BITS, TIE_BITS = 28, 34
 
 
 class _Split(NamedTuple):
-    """Points whose key in ``dimension`` is above ``cut``, or ``heavy_cut`` if they are heavy, move to ``upper``."""
+    """Light points whose key in ``dimension`` is above ``cut`` move to the node ``upper``."""
 
     dimension: int
     cut: int
-    heavy_cut: int
     upper: int
 
 
@@ -48,32 +48,12 @@ class _Search(NamedTuple):
     wanted: int
 
 
-class _Median(NamedTuple):
-    """The point in which a median falls, and its bytes on either side of the median."""
-
-    key: int
-    below: int
-    above: int
-    is_heavy: bool
-
-    @property
-    def cut(self) -> int:
-        """The nearer end of the point."""
-        return self.key - (self.below < self.above)
-
-    @property
-    def miss(self) -> int:
-        """The bytes between that end and the median."""
-        return min(self.below, self.above)
-
-
 def assign_shards(
     docs: DataFrame,
     shards: int | None = None,
     target_bytes: int | None = None,
     dimensions: Sequence[str] = DEFAULT_DIMENSIONS,
     carry: Sequence[str] = ("doc_id",),
-    max_group_share: float = 0.5,
 ) -> DataFrame:
     """``(*carry, size, shard, slot)`` for every row, in ``shards`` shards or in enough of ``target_bytes`` each.
 
@@ -81,11 +61,11 @@ def assign_shards(
     shuffled order. Carried columns with one of these three names are replaced. Numeric and time
     dimensions keep their order and others are hashed; null is the lowest value or one of its own.
 
-    Equal texts, null and empty ones among them, are one point and share a shard, unless they fill over
-    ``max_group_share`` of one; then only rows equal in id too stay together. Points with equal metadata
-    are ordered by a hash. Each cut misses its median by at most 1% of a shard, or by half a point where
-    light points run out. So a text longer than a shard makes its shard larger, and with fewer points
-    than shards some shards are empty.
+    Equal texts, null and empty ones among them, are one point and always share a shard. A group or a text
+    that exceeds a shard gets one of its own, which is then as large as it is, and the other shards share
+    the rest evenly. Points with equal metadata are ordered by a hash. Each cut misses its median by at most
+    1% of a shard, unless light points run out. With fewer points than shards some shards are empty, and no
+    documents give no rows.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("give at least one dimension, and a positive number of either shards or target bytes")
@@ -98,27 +78,30 @@ def assign_shards(
         F.xxhash64(text, "doc_id").alias("row_hash"),
         F.array(*(_as_number(docs, name) for name in dimensions)).alias("place"),
     )
-    narrow = materialize(rows.drop("carried"))
-    ranges = (f"array(min(place[{axis}]), max(place[{axis}]))" for axis in range(len(dimensions)))
-    total, *ranges = narrow.selectExpr("coalesce(sum(size), 0)", *ranges).first()
-    shards = shards or max(1, math.ceil(total / target_bytes))
-
-    copies = narrow.groupBy("text_hash").agg(
-        F.count("*").alias("rows"), F.sum("size").alias("bytes"), F.min("place").alias("shared_place")
-    )
-    copies = copies.where((F.col("rows") > 1) & (F.col("bytes") <= max_group_share * total / shards))
-    copies = materialize(copies.select("text_hash", "bytes", "shared_place"))
-    weighed = {"keys": _sort_keys(ranges), "is_heavy": F.coalesce("bytes", "size") > HEAVY_SHARE * total / shards}
-
-    def placed(some: DataFrame) -> DataFrame:
-        joined = spread_join(some, copies, "text_hash", row_key="row_hash", keys_from=narrow)
-        return joined.withColumns(weighed).drop("text_hash", "bytes", "place", "shared_place")
-
-    points = materialize(placed(narrow))
-    levels = _grow_tree(points, shards, len(dimensions))
-    numbered = _with_slots(_routed(placed(rows), levels), _routed(points, levels), shards)
-    release(narrow, points)
-    return numbered.select("carried.*", "size", "shard", "slot")
+    ranges = ", ".join(f"array(min(place[{axis}]), max(place[{axis}]))" for axis in range(len(dimensions)))
+    with temporary_stages() as keep:
+        narrow = materialize(rows.drop("carried"), total="coalesce(sum(size), 0)", ranges=f"array({ranges})")
+        total, keys = figure(narrow, "total"), _sort_keys(figure(narrow, "ranges"))
+        shards = shards or max(1, math.ceil(total / target_bytes))
+        sums = F.count("*").alias("rows"), F.sum("size").alias("size"), F.min("place").alias("place")
+        points = materialize(narrow.groupBy("text_hash").agg(*sums).withColumn("keys", keys))
+        levels, heavy = _grow_tree(points, shards, _even_share(points, total, shards), len(dimensions))
+
+        # Only copies and heavy points are listed with their shard; any other row finds its own down the tree.
+        given = heavy.selectExpr("text_hash", "shard AS given")
+        listed = spread_join(_routed(points, levels), given, "text_hash", row_key="text_hash")
+        listed = listed.where("rows > 1 OR given IS NOT NULL").selectExpr("text_hash", "nvl(given, shard) AS given")
+        listed = keep(materialize(listed))
+
+        def placed(some: DataFrame) -> DataFrame:
+            joined = spread_join(some, listed, "text_hash", row_key="row_hash", keys_from=narrow)
+            return _routed(joined.withColumn("keys", keys), levels).withColumn("shard", F.coalesce("given", "shard"))
+
+        starts = keep(_first_slots(placed(narrow), shards))
+        ranged = placed(rows).withColumn("hash_range", _hash_range(rows, shards))
+    within = F.row_number().over(Window.partitionBy("shard", "hash_range").orderBy("row_hash"))
+    slot = (F.col("first_slot") + within - 1).alias("slot")
+    return ranged.join(starts, ["shard", "hash_range"], "left").select("carried.*", "size", "shard", slot)
 
 
 def write_shards(docs: DataFrame, location: str, **options) -> None:
@@ -138,14 +121,10 @@ def _as_number(docs: DataFrame, name: str) -> Column:
 
 
 def _sort_keys(ranges: Sequence[Sequence[float | None]]) -> Column:
-    """A point's key in each dimension. Copies that stay together all take their group's place and hash."""
-    is_grouped = F.col("shared_place").isNotNull()
-    tie = F.shiftrightunsigned(F.when(is_grouped, F.col("text_hash")).otherwise(F.xxhash64("row_hash")), 64 - TIE_BITS)
-    keys = []
+    """A point's key in each dimension."""
+    tie, keys = F.shiftrightunsigned("text_hash", 64 - TIE_BITS), []
     for axis, (low, high) in enumerate(ranges):
-        share = F.try_divide(
-            F.coalesce("shared_place", "place")[axis] - (low or 0.0), F.lit((high or 0.0) - (low or 0.0))
-        )
+        share = F.try_divide(F.col("place")[axis] - (low or 0.0), F.lit((high or 0.0) - (low or 0.0)))
         coordinate = (F.coalesce(share, F.lit(0.0)) * (2**COORDINATE_BITS - 1)).cast("bigint")
         keys.append(F.shiftleft(coordinate, TIE_BITS) + tie)
     return F.array(*keys)
@@ -160,35 +139,58 @@ def _routed(points: DataFrame, levels: Sequence[dict[int, _Split]]) -> DataFrame
 
     def descend(node: Column, level: Column) -> Column:
         split = F.get(level, node)
-        cut = F.when(F.col("is_heavy"), split["heavy_cut"]).otherwise(split["cut"])
-        return F.when(F.col("keys")[split["dimension"]] > cut, split["upper"]).otherwise(node)
+        return F.when(F.col("keys")[split["dimension"]] > split["cut"], split["upper"]).otherwise(node)
 
-    split_type = "struct<dimension: int, cut: bigint, heavy_cut: bigint, upper: int>"
+    split_type = "struct<dimension: int, cut: bigint, upper: int>"
     tree = constant(list(map(_by_node, levels)), f"array<array<{split_type}>>")
     return points.withColumn("shard", pinned(F.aggregate(tree, F.lit(0), descend)))
 
 
-def _grow_tree(points: DataFrame, shards: int, dimensions: int) -> list[dict[int, _Split]]:
-    """The splits of each level. A node with an odd number of leaves is cut in their proportion."""
-    levels, leaves, whole = [], {0: shards}, None
+def _even_share(points: DataFrame, total: int, shards: int) -> int:
+    """The bytes of a shard, once every point that exceeds that has been given one of its own."""
+    for (size,) in points.select("size").orderBy(F.desc("size")).take(shards - 1):
+        if size * shards <= total:
+            break
+        total, shards = total - size, shards - 1
+    return max(1, math.ceil(total / shards))
+
+
+def _grow_tree(points: DataFrame, shards: int, share: int, dimensions: int) -> tuple[list[dict[int, _Split]], DataFrame]:
+    """The splits of each level, and the heavy points with their ``shard``.
+
+    A node with an odd number of leaves is cut in their proportion. No point weighs more than a shard.
+    """
+
+    def placed_heavy() -> DataFrame:
+        listed = [(*point, node) for node, own in heavy.items() for point in own]
+        return local_rows(points.sparkSession, listed, "text_hash bigint, size bigint, keys array<bigint>, shard int")
+
+    points = points.selectExpr("text_hash", f"least(size, {share}L) AS size", "keys")
+    is_heavy = F.col("size") > HEAVY_SHARE * share
+    levels, leaves, heavy, whole = [], {0: shards}, {0: points.where(is_heavy).collect()}, None
     extent = "struct(min(keys[{0}]) AS low, max(keys[{0}]) AS high, stddev_pop(shiftright(keys[{0}], {1})) AS spread)"
     extents = F.array(*(F.expr(extent.format(axis, TIE_BITS)) for axis in range(dimensions)))
     for _ in range((shards - 1).bit_length()):
-        routed, searches = _routed(points, levels), {}
-        for node, size, axes in routed.groupBy("shard").agg(F.sum("size"), extents).collect():
+        light, searches, rooms = _routed(points.where(~is_heavy), levels), {}, {}
+        every = light.union(placed_heavy())
+        for node, size, axes in every.groupBy("shard").agg(F.sum("size"), extents).collect():
             whole = whole or axes
             if leaves[node] > 1:
                 axis, wanted = _widest(axes, whole), size * (leaves[node] // 2) // leaves[node]
-                searches[node] = _Search(axis, axes[axis].low, axes[axis].high, wanted)
+                searches[node], rooms[node] = _Search(axis, axes[axis].low, axes[axis].high, wanted), size / leaves[node]
         if not searches:
             break
-        splits = {}
-        for node, cuts in _balanced_cuts(routed, searches).items():
-            lower = leaves[node] // 2
-            splits[node] = _Split(searches[node].dimension, *cuts, node + lower)
-            leaves[node], leaves[node + lower] = lower, leaves[node] - lower
-        levels.append(splits)
-    return levels
+
+        cuts, uppers, refills = _median_cuts(every, searches), {}, {}
+        for node, search in searches.items():
+            upper = uppers[node] = node + leaves[node] // 2
+            leaves[node], leaves[upper] = halves = upper - node, node + leaves[node] - upper
+            if heavy.get(node):
+                heavy[node], heavy[upper] = _deal_heavy(heavy[node], search.dimension, cuts[node], halves, rooms[node])
+                refills[node] = search._replace(wanted=max(0, search.wanted - sum(one.size for one in heavy[node])))
+        cuts |= _median_cuts(light, refills)
+        levels.append({node: _Split(search.dimension, cuts[node], uppers[node]) for node, search in searches.items()})
+    return levels, placed_heavy()
 
 
 def _widest(axes: Sequence[Row], whole: Sequence[Row]) -> int:
@@ -197,59 +199,52 @@ def _widest(axes: Sequence[Row], whole: Sequence[Row]) -> int:
     return widths.index(max(widths))
 
 
-def _balanced_cuts(routed: DataFrame, searches: dict[int, _Search]) -> dict[int, tuple[int, int]]:
-    """For each node, the keys up to which its light and its heavy points weigh most nearly the wanted bytes.
-
-    A heavy point across the median goes to the upper side, and the light points that follow it fill the gap.
-    """
-    medians = _weighted_medians(routed, searches)
-    cuts = {node: (median.cut, median.cut) for node, median in medians.items()}
-    gaps = {
-        node: searches[node]._replace(low=median.key + 1, wanted=median.below)
-        for node, median in medians.items()
-        if median.is_heavy and median.miss
-    }
-    for node, filled in _weighted_medians(routed.where("NOT is_heavy"), gaps).items():
-        if filled.miss < medians[node].miss:
-            cuts[node] = filled.cut, medians[node].key - 1
-    return cuts
+def _deal_heavy(
+    points: Sequence[Row], dimension: int, cut: int, leaves: tuple[int, int], room: float
+) -> tuple[list[Row], list[Row]]:
+    """The heavy points of a node's two halves. Largest first, each stays on its side of the cut while it fits a leaf."""
+    halves, loads = ([], []), [[0] * count for count in leaves]
+    for point in sorted(points, key=lambda one: (-one.size, one.text_hash)):
+        side = point.keys[dimension] > cut
+        if loads[side][0] + point.size > room and loads[not side][0] < loads[side][0]:
+            side = not side
+        heapq.heapreplace(loads[side], loads[side][0] + point.size)
+        halves[side].append(point)
+    return halves
 
 
-def _weighted_medians(routed: DataFrame, searches: dict[int, _Search]) -> dict[int, _Median]:
-    """The median of each node that has more than the wanted bytes among the keys searched."""
-    medians = {}
+def _median_cuts(routed: DataFrame, searches: dict[int, _Search]) -> dict[int, int]:
+    """For each node, the key up to which its points weigh most nearly the wanted bytes."""
+    cuts = {node: search.high for node, search in searches.items()}
     while searches:
         sought = constant(_by_node(searches), "array<struct<dimension: int, low: long, high: long, wanted: long>>")
         inside = (
             routed.withColumn("search", F.get(sought, "shard"))
-            .selectExpr("shard", "size", "is_heavy", "search.*", "keys[search.dimension] AS key")
+            .selectExpr("shard", "size", "search.*", "keys[search.dimension] AS key")
             .where("key BETWEEN low AND high")
             .withColumn("bin", F.expr(f"(key - low) DIV ((high - low) DIV {HISTOGRAM_BINS} + 1)"))
         )
         bins = inside.groupBy("shard", "dimension", "wanted", "bin").agg(
-            F.min("key").alias("low"),
-            F.max("key").alias("high"),
-            F.sum("size").alias("size"),
-            F.bool_and("is_heavy").alias("is_heavy"),
+            F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size")
         )
         before = F.sum("size").over(Window.partitionBy("shard").orderBy("bin")) - F.col("size")
         middle = bins.withColumn("wanted", F.col("wanted") - before).where("wanted >= 0 AND wanted < size")
         searches = {}
         for found in middle.collect():
             if found.low == found.high:
-                medians[found.shard] = _Median(found.low, found.wanted, found.size - found.wanted, found.is_heavy)
+                cuts[found.shard] = found.low - (2 * found.wanted < found.size)
             else:
                 searches[found.shard] = _Search(found.dimension, found.low, found.high, found.wanted)
-    return medians
+    return cuts
 
 
-def _with_slots(rows: DataFrame, points: DataFrame, shards: int) -> DataFrame:
-    """Number each shard's rows by their hash. Ranges of hashes are numbered apart, so no task sorts a shard."""
+def _hash_range(rows: DataFrame, shards: int) -> Column:
+    """A shard's rows are numbered by their hash, and ranges of hashes apart, so that no task sorts a whole shard."""
     ranges = math.ceil(8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
-    hash_range = F.shiftright("row_hash", 64 - ranges.bit_length())
-    counts = points.groupBy("shard", hash_range.alias("hash_range")).count()
+    return F.shiftright("row_hash", 64 - ranges.bit_length())
+
+
+def _first_slots(placed: DataFrame, shards: int) -> DataFrame:
+    counts = placed.groupBy("shard", _hash_range(placed, shards).alias("hash_range")).count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("hash_range")) - F.col("count")
-    starts = materialize(counts.select("shard", "hash_range", before.alias("first_slot")))
-    within = F.row_number().over(Window.partitionBy("shard", "hash_range").orderBy("row_hash"))
-    ranged = rows.withColumn("hash_range", hash_range).join(starts, ["shard", "hash_range"], "left")
-    return ranged.withColumn("slot", F.col("first_slot") + within - 1)
+    return materialize(counts.select("shard", "hash_range", before.alias("first_slot")))
