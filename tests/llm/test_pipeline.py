@@ -1,13 +1,14 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
 import hashlib
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import rows
-from tierhouse.runtime import materialize
+from tierhouse.runtime import materialize, shared_folder
 
 COLUMNS = "doc_id bigint, text string, lang string"
 ITEM = prose(99, 25)
@@ -30,7 +31,9 @@ def source(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_case_and_a_second_run_goes_on_from_a_stop(spark, source, tmp_path):
+    before = set(Path(shared_folder(spark)).rglob("part-*"))
     encoded = corpus_pipeline.run(spark, source, str(tmp_path))
+    assert set(Path(shared_folder(spark)).rglob("part-*")) <= before
     expected = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, _ in CLEAN]
     assert rows(encoded.select("doc_id", "decoded_sha256")) == expected
     left = [spark.read.parquet(f"{tmp_path}/{name}/0").where("doc_id >= 120") for name, _ in corpus_pipeline.STAGES]
@@ -51,3 +54,15 @@ def test_all_but_the_last_stage_return_the_columns_that_they_were_given(spark, s
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, source))
     assert docs.count() == left
+
+
+def test_large_groups_over_many_partitions_are_removed_without_any_measured_broadcast(spark, source, without_broadcasts):
+    """Exact copies, near copies and quotes of an item are each almost a third of the rows."""
+    groups = [prose(1, 60)] * 1500 + [f"{prose(2, 20)} " * 200 + f"tail{n}" for n in range(1500)]
+    groups += [f"{prose(n, 40)} {ITEM}" for n in range(2000, 3500)]
+    texts = [prose(n, 60) for n in range(200, 400)] + groups
+    docs = materialize(documents(spark, [(n, text, "xx") for n, text in enumerate(texts)], COLUMNS).repartition(23))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, source))
+    left = [doc_id for (doc_id,) in rows(docs.select("doc_id"))]
+    assert left[:202] == [*range(201), 1700] and all(1700 < doc_id < 3200 for doc_id in left[202:]) and len(left) < 210

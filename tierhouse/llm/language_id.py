@@ -42,7 +42,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is read, all of it, in windows. A text that is null or has no letter is ``und`` with
     the score 0, and so is every text if the model knows no language. Of equally likely languages the
-    first by name wins. Repeated rows and null ids get their own rows; other columns are ignored.
+    first by name wins. Repeated rows and null ids get their own rows; other columns are ignored. No
+    documents give no rows.
     """
     return docs.select(document_id(), _prediction(model).alias("found")).select("doc_id", "found.*")
 

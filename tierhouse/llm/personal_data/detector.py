@@ -96,7 +96,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     Spans are ordered by start and then by kind. Certain spans of different kinds may overlap, and
     share one mark if they do. Of overlapping proposals the likeliest wins, then the first, then the
     longest. A null text is an empty one, and time is linear in a text's length. Repeated rows and null
-    ids get their own rows; other columns are ignored.
+    ids get their own rows; other columns are ignored. No documents give no rows.
     """
     kinds = pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.bool_()
     findings_type = pa.list_(pa.struct(list(zip(Finding._fields, kinds))))

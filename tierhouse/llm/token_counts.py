@@ -55,7 +55,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, max_nodes: int
     A text is cut at every space, and each part gets a leading word mark. Null and empty texts have
     no tokens and the log probability 0. Of equally likely segmentations the shortest counts. A task
     starts a new trie once it has over ``max_nodes`` nodes, which bounds memory and changes no
-    result. Repeated rows and null ids get their own rows; other columns are ignored.
+    result. Repeated rows and null ids get their own rows; other columns are ignored. Texts of any length
+    count whole, and no documents give no rows.
     """
     fields = "n_pre_tokens bigint, n_tokens bigint, log_prob double"
     counts = over_texts(whole_text(), lambda: PrefixTrie(vocabulary, max_nodes).count, fields)
