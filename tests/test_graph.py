@@ -11,7 +11,8 @@ from tests.support import in_order, rows
 from tierhouse import runtime
 from tierhouse.catalog.lineage import change_impact, related_clusters
 from tierhouse.operators import graph
-from tierhouse.operators.graph import connected_components, depth_and_cycles, nearest_seeds, shortest_paths
+from tierhouse.operators.components import connected_components
+from tierhouse.operators.graph import depth_and_cycles, nearest_seeds, shortest_paths
 from tierhouse.runtime import run_together
 
 

@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.graph import name_components, with_both_ends
+from tierhouse.operators.components import name_components, with_both_ends
 from tierhouse.operators.joins import join_dimension
 from tierhouse.runtime import figure, materialize, release, row_count, temporary_stages
 
@@ -26,7 +26,7 @@ _REMAINS = "src_fate IS NULL AND dst_fate IS NULL AND src IS DISTINCT FROM dst"
 
 
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``, the smallest node that it both reaches and is reached by, and its ``size``."""
+    """Add ``component``, the smallest node that each ``node`` both reaches and is reached by, and its ``size``."""
     with temporary_stages() as keep:
         edges = materialize(edges.where("src != dst").selectExpr("src", "dst", "1 AS hops"))
         rounds, found, left = [], [edges.selectExpr("src AS node", "src AS label").limit(0)], row_count(edges)
@@ -96,14 +96,15 @@ def _shrink(edges: DataFrame, seed: int) -> DataFrame:
 
 def _bypassed_members(shrunk: DataFrame, labels: DataFrame) -> DataFrame:
     """``(node, label)`` for each bypassed node that one component both leads into and is reached from."""
-    ends = shrunk.selectExpr("stack(2, src, src_fate, dst, true, dst, dst_fate, src, false) AS (node, fate, other, leaves)")
-    around = join_dimension(ends.where("fate = 'bypassed'"), labels, {"other": "node"}, ["label"], row_key="node")
+    both_ends = "stack(2, src, src_fate, dst, true, dst, dst_fate, src, false) AS (node, fate, other, leaves)"
+    ends = shrunk.selectExpr(both_ends).where("fate = 'bypassed'")
+    around = join_dimension(ends, labels, {"other": "node"}, ["label"], row_key="node")
     sides = around.groupBy("node", F.coalesce("label", "other").alias("label"))
     return sides.agg(F.expr("min(leaves) != max(leaves) AS is_on_both")).where("is_on_both").drop("is_on_both")
 
 
 def _split_by_colours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """``(node, label)`` for some whole components of a dense graph, and a stage of the edges that may lie within others.
+    """``(node, label)`` for some whole components of a dense graph, and the edges that may lie within others.
 
     A node's two colours are the lowest-ranked nodes that it reaches and that reach it. Members of a
     component agree in both, and those whose two colours are one node are that node's component.
