@@ -2,7 +2,6 @@
 
 import hashlib
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents
@@ -51,8 +50,8 @@ def siblings(path: list[tuple]) -> list[str]:
 
 
 def assert_is_manifest_of(manifest, table: list[tuple]) -> None:
-    proof = F.col("proof")
-    found = manifest.select("doc_id", "leaf", "subroot", "root", sibling_digests(proof), fold_proof(F.col("leaf"), proof))
+    from_proof = sibling_digests(F.col("proof")), fold_proof(F.col("leaf"), F.col("proof"))
+    found = manifest.select("doc_id", "leaf", "subroot", "root", *from_proof)
     assert rows(found) == in_order(
         (row[0], leaf(row), subroot, root, siblings(path), root) for row, subroot, root, path in plain_manifest(table)
     )
@@ -86,7 +85,8 @@ def test_every_kind_of_tampering_is_told_and_nothing_else_fails(spark, tmp_path)
         return f"{tmp_path}/{name}"
 
     before = corpus("before", [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (4, "e"), (5, None), (None, "f"), (None, "g")])
-    after = corpus("after", [(1, "a"), (1, "a"), (2, "B"), (4, "d"), (4, "E"), (5, ""), (None, "f"), (None, "G"), (6, "h")])
+    untouched = [(1, "a"), (1, "a"), (4, "d"), (None, "f")]
+    after = corpus("after", [*untouched, (2, "B"), (4, "E"), (5, ""), (None, "G"), (6, "h")])
     jobs.corpus_manifest(spark, before).write.parquet(f"{tmp_path}/manifest")
     assert rows(jobs.manifest_violations(spark, before, f"{tmp_path}/manifest")) == []
     violations = jobs.manifest_violations(spark, after, f"{tmp_path}/manifest")

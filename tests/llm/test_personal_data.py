@@ -15,7 +15,7 @@ from tests.support import in_order, rows
 from tierhouse.llm import jobs
 from tierhouse.llm.personal_data.boosting import fit_trees
 from tierhouse.llm.personal_data.candidates import WORTH_READING, certain_spans, proposals
-from tierhouse.llm.personal_data.detector import find_personal_data, redact, train_detector
+from tierhouse.llm.personal_data.detector import Detector, Finding, find_personal_data, redact, train_detector
 from tierhouse.llm.personal_data.examples import made_up_examples
 
 PLAIN_RULES = {
@@ -133,3 +133,10 @@ def test_the_job_counts_and_digests_the_certain_spans(spark, medium_dir):
         assert row[1:5] == tuple(sum(span[2] == kind for span in spans) for kind in PLAIN_RULES)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_of_overlapping_proposals_the_likeliest_wins_then_the_first_then_the_longest(monkeypatch):
+    spans = [(4, 8, 1.0), (10, 14, 0.6), (13, 16, 0.9), (22, 29, 0.7), (20, 23, 0.7), (30, 32, 0.8), (30, 35, 0.8)]
+    monkeypatch.setattr(Detector, "_accepted", lambda *_: [Finding("phone", *span, False) for span in spans])
+    found = Detector(None, 1, 0, {}).find("a@b.cd".ljust(40))
+    assert [one[:3] for one in found] == [("email", 0, 6), ("phone", 13, 16), ("phone", 20, 23), ("phone", 30, 35)]

@@ -56,7 +56,7 @@ def test_all_but_the_last_stage_return_the_columns_that_they_were_given(spark, s
     assert docs.count() == left
 
 
-def test_large_groups_over_many_partitions_are_removed_without_any_measured_broadcast(spark, source, without_broadcasts):
+def test_large_groups_over_many_partitions_are_removed_by_shuffled_joins(spark, source, without_broadcasts):
     """Exact copies, near copies and quotes of an item are each almost a third of the rows."""
     groups = [prose(1, 60)] * 1500 + [f"{prose(2, 20)} " * 200 + f"tail{n}" for n in range(1500)]
     groups += [f"{prose(n, 40)} {ITEM}" for n in range(2000, 3500)]

@@ -9,9 +9,10 @@ import pytest
 from tests.llm.corpora import ODD_ROWS, documents, prose, read_column
 from tests.support import rows
 from tierhouse.llm import jobs
-from tierhouse.llm.toxicity.classifier import fit_to_patterns, score_toxicity, train_toxicity_model
+from tierhouse.llm.toxicity.classifier import ToxicityModel, fit_to_patterns, score_toxicity, train_toxicity_model
 from tierhouse.llm.toxicity.label_model import UNLABELLED
 from tierhouse.llm.toxicity.terms import count_terms
+from tierhouse.llm.toxicity.voters import Lexicon, Pattern
 from tierhouse.runtime import local_rows
 
 
@@ -40,6 +41,19 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels(spark, m
     assert model.posterior(np.array([[False] * 4 + [True] * 2])) < 0.2
 
 
+def test_scores_are_those_of_a_plain_linear_model_over_votes_and_terms(spark):
+    def score(text: str) -> float:
+        words = text.split()
+        shares = [sum(word.startswith("ko") for word in words) / len(words), words.count("the") / len(words)]
+        features = [shares[0] > 0.1, "mal ba" in text, *(min(1, 50 * share) for share in shares)]
+        return 1 / (1 + np.exp(1 - np.dot(features, [0.5, 2, -1, 0.25])))
+
+    voters = [Lexicon("stem", ["ko*"], min_share=0.1), Pattern("phrase", "mal ba")]
+    model = ToxicityModel(voters, None, ["ko*", "the"], np.array([0.5, 2]), np.array([-1, 0.25]), -1.0)
+    texts = [(n, prose(n, 1 + 3 * n)) for n in range(100)]
+    assert rows(score_toxicity(documents(spark, texts), model)) == [(n, pytest.approx(score(t))) for n, t in texts]
+
+
 def test_held_out_documents_are_told_apart(spark, medium_dir):
     labels, found = read_column(medium_dir, "labels", "toxic"), jobs.toxicity_scores(spark, medium_dir).collect()
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in found if row.held_out and row.doc_id in labels)

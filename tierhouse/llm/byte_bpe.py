@@ -186,7 +186,8 @@ def _rank_map(vocabulary: ByteVocabulary, mask: int) -> Column:
         return F.transform(lists["buckets"], lambda ranks: F.map_from_entries(F.transform(ranks, entry)))
 
     packed = F.lit(json.dumps({"lefts": lefts, "buckets": buckets}, separators=(",", ":")))
-    return _let(packed, lambda text: _let(F.from_json(text, "lefts array<bigint>, buckets array<array<int>>"), unpacked))
+    layout = "lefts array<bigint>, buckets array<array<int>>"
+    return _let(packed, lambda text: _let(F.from_json(text, layout), unpacked))
 
 
 def _cells(ids: Column, cell_of: CellOf) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.operators.graph import component_labels
+from tierhouse.operators.components import component_labels
 from tierhouse.operators.joins import spread_join
 from tierhouse.runtime import materialize, temporary_stages
 

@@ -39,6 +39,9 @@ class _Split(NamedTuple):
     upper: int
 
 
+_Level = dict[int, _Split]
+
+
 class _Search(NamedTuple):
     """The median lies among the keys from ``low`` to ``high``, after ``wanted`` more bytes."""
 
@@ -134,7 +137,7 @@ def _by_node(entries: dict[int, NamedTuple]) -> list[dict | None]:
     return [entries[node]._asdict() if node in entries else None for node in range(max(entries) + 1)]
 
 
-def _routed(points: DataFrame, levels: Sequence[dict[int, _Split]]) -> DataFrame:
+def _routed(points: DataFrame, levels: Sequence[_Level]) -> DataFrame:
     """Add ``shard``, the node that the levels lead each point to. A node is named after its first leaf."""
 
     def descend(node: Column, level: Column) -> Column:
@@ -155,7 +158,7 @@ def _even_share(points: DataFrame, total: int, shards: int) -> int:
     return max(1, math.ceil(total / shards))
 
 
-def _grow_tree(points: DataFrame, shards: int, share: int, dimensions: int) -> tuple[list[dict[int, _Split]], DataFrame]:
+def _grow_tree(points: DataFrame, shards: int, share: int, dimensions: int) -> tuple[list[_Level], DataFrame]:
     """The splits of each level, and the heavy points with their ``shard``.
 
     A node with an odd number of leaves is cut in their proportion. No point weighs more than a shard.
@@ -177,7 +180,8 @@ def _grow_tree(points: DataFrame, shards: int, share: int, dimensions: int) -> t
             whole = whole or axes
             if leaves[node] > 1:
                 axis, wanted = _widest(axes, whole), size * (leaves[node] // 2) // leaves[node]
-                searches[node], rooms[node] = _Search(axis, axes[axis].low, axes[axis].high, wanted), size / leaves[node]
+                searches[node] = _Search(axis, axes[axis].low, axes[axis].high, wanted)
+                rooms[node] = size / leaves[node]
         if not searches:
             break
 
@@ -202,7 +206,7 @@ def _widest(axes: Sequence[Row], whole: Sequence[Row]) -> int:
 def _deal_heavy(
     points: Sequence[Row], dimension: int, cut: int, leaves: tuple[int, int], room: float
 ) -> tuple[list[Row], list[Row]]:
-    """The heavy points of a node's two halves. Largest first, each stays on its side of the cut while it fits a leaf."""
+    """The heavy points of a node's two halves. Largest first, each stays on its side while it fits a leaf."""
     halves, loads = ([], []), [[0] * count for count in leaves]
     for point in sorted(points, key=lambda one: (-one.size, one.text_hash)):
         side = point.keys[dimension] > cut
