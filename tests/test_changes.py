@@ -29,10 +29,13 @@ from tierhouse.operators.projection import conform_types
 from tierhouse.operators.range_sync import RangeSync
 from tierhouse.operators.rollup import roll_up, summarize_mergeably
 from tierhouse.operators.skipping import narrowed_to
+from tierhouse.plans.landing.changes import sync_table_changes
+from tierhouse.plans.landing.sync import read_landed, sync_tables
 from tierhouse.plans.models import periods, sql, status_sales
 from tierhouse.plans.models.sales import SALES_WIDE
 from tierhouse.runtime import local_rows
 from tierhouse.sources.endpoints import WarehouseTarget, write_target
+from tierhouse.sources.purchasing import USERS
 from tierhouse.sources.totals import TotalsMismatch, control_totals
 
 COLUMNS = "id bigint, note string, memo string, price decimal(8,2)"
@@ -82,7 +85,7 @@ class TestRangeSync:
         with pytest.raises(ValueError, match="ranges of 20"):
             RangeSync(warehouse, LANDED, "id", range_width=20)
 
-    def test_a_restart_after_the_ranges_were_written_still_tells_what_changed(self, warehouse, copy, source, monkeypatch):
+    def test_a_restart_after_the_rewrite_still_tells_what_changed(self, warehouse, copy, source, monkeypatch):
         changed = source(ITEMS | {9: (9, "A", None, Decimal(1)), 25: None})
         monkeypatch.setattr(warehouse, "drop_partitions", fail)
         with pytest.raises(RuntimeError, match="made-up"):
@@ -107,6 +110,14 @@ class TestRangeSync:
         assert copy.synced_on() == WEDNESDAY
 
 
+def test_a_table_landed_in_ranges_serves_the_jobs_that_land_tables_whole(spark, warehouse, awkward_dir, small_dir):
+    first = sync_table_changes(spark, awkward_dir, USERS.name, warehouse.location, MONDAY)
+    assert rows(first.select("range_id", "inserted_rows")) == [(0, 40)]
+    assert sync_tables(warehouse, small_dir, [USERS.name]) == {USERS.name: "EXISTING"}
+    sync_tables(warehouse, small_dir, [USERS.name], again=True)
+    assert_same_rows(read_landed(warehouse, USERS), conform_types(USERS.read(spark, small_dir)))
+
+
 def test_a_target_tallies_its_rows_in_one_scan_and_a_mismatch_leaves_no_load_marker(spark, warehouse):
     scans, items = spark.sparkContext.accumulator(0), local_rows(spark, list(ITEMS.values()), COLUMNS)
     counted = items.coalesce(1).mapInArrow(lambda batches: scans.add(1) or batches, items.schema)
@@ -180,7 +191,8 @@ class TestMaintainedSummary:
 
     def test_one_changed_order_moves_its_figures_and_little_else(self, spark, warehouse, without_broadcasts):
         def orders(ids, version: int, status: str):
-            return ids.selectExpr("id AS order_id", f"{version} AS version", "0 AS pt", f"{status} AS order_status_desc")
+            versions = ids.selectExpr("id AS order_id", f"{version} AS version", "0 AS pt", f"{status} AS status")
+            return versions.withColumnRenamed("status", "order_status_desc")
 
         summary = status_sales.status_sales(warehouse)
         lines = spark.range(30_000).selectExpr("if(id < 10000, 5, id DIV 2) AS order_id", "'7' AS pur_id")
@@ -202,7 +214,7 @@ class TestMaintainedSummary:
 class TestRollup:
     def test_any_ids_are_counted_exactly_at_every_level(self, spark):
         draw, ids = random.Random(0), [None, -(2**63), -(2**63) + 63, -65, -64, -1, 0, 1, 63, 64, 2**32, 2**63 - 1]
-        listed = [(draw.randrange(9), draw.choice([None, 1]), draw.choice(ids), draw.randrange(-99, 99)) for _ in range(300)]
+        listed = [tuple(map(draw.choice, (range(9), [None, 1], ids, range(-99, 99)))) for _ in range(300)]
         lines = local_rows(spark, [*listed, (9, 2, None, None)], "day int, shop int, buyer bigint, item tinyint")
         metrics = {"buyers": Metric.distinct("buyer"), "items": Metric.distinct("item"), "lines": Metric.rows()}
         metrics |= {"total": Metric.total("item"), "least": Metric.least("buyer")}

@@ -63,7 +63,8 @@ def test_clashes_that_no_single_batch_shows_are_found(spark):
     }
     expected = plain_keys("spread", names, spread, 4) + plain_keys("odd", tables["odd"].columns, odd, 4)
     assert ("spread", names[:4], False, False) in expected
-    assert rows(find_keys(tables, 4)) == in_order(expected + [("lone", ["x"], True, False), ("lone", ["y"], False, True)])
+    expected += [("lone", ["x"], True, False), ("lone", ["y"], False, True)]
+    assert rows(find_keys(tables, 4)) == in_order(expected)
 
 
 def test_undeclared_links_and_the_false_one_to_one_are_found_and_recorded_on_both_ends(spark, warehouse, medium_dir):

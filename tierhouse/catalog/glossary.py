@@ -44,7 +44,7 @@ def mine_glossary(
     their ``strength`` is the Dice coefficient of the entries that have each. Equal entries, which most
     are, are counted before they are cut into terms.
     """
-    columns = F.transform("columns", lambda column: F.struct(column["name"].alias("name"), column.comment.alias("about")))
+    columns = F.expr("transform(columns, one -> struct(one.name AS name, one.comment AS about))")
     own = F.array(F.struct(F.col("table_name").alias("name"), summary().alias("about")))
     distinct = catalog.select(F.inline(F.concat(own, F.coalesce(columns, F.array())))).groupBy("name", "about").count()
     terms, keywords = (F.array_distinct(search_terms(F.col(text))) for text in ("about", "name"))

@@ -17,7 +17,7 @@ SMELLS = {
 
 
 def read_scripts(files: DataFrame, escapes: bool = False) -> DataFrame:
-    """``(path, code, marked_code)`` for each load script, with its comments and strings blanked or the latter marked."""
+    """``(path, code, marked_code)`` for each load script: comments are blanked, and strings blanked or marked."""
     scripts = files.where(F.col("path").startswith(SCRIPT_FOLDER) & F.col("path").endswith(".sql"))
     marked = script_text.code_of("content", escapes, mark_strings=True).alias("marked_code")
     return scripts.select("path", script_text.code_of("content", escapes).alias("code"), marked)

@@ -82,7 +82,7 @@ def _unrefuted(rows: DataFrame, columns: Sequence[ColumnProfile], max_columns: i
 
 
 def _rows_with_repeated_anchors(tables: Tables, candidates: Sequence[_Candidate]) -> tuple[DataFrame, DataFrame]:
-    """Each row's hashed cells once for every ``anchor`` that it may share with another row; and the stage behind that."""
+    """Each row's hashed cells once for every ``anchor`` that it may share with another; and the stage behind that."""
 
     def anchored(table: str) -> DataFrame:
         cells = [f"{comparable(field)} IS NULL, {comparable(field)}" for field in tables[table].schema]
@@ -106,5 +106,6 @@ def _without_clashes(suspects: DataFrame, candidates: Sequence[_Candidate]) -> l
     places = range(len(candidates[0].positions))
     values = (f"xxhash64({', '.join(f'lane{seed}[positions[{place}]]' for place in places)})" for seed in (1, 2))
     groups = suspects.join(F.broadcast(tried), ["table", "anchor"]).groupBy("number", *map(F.expr, values))
-    clashing = {row.number for row in groups.agg(F.expr(_HAS_CLASH)).where("has_clash")[["number"]].distinct().collect()}
+    clashes = groups.agg(F.expr(_HAS_CLASH)).where("has_clash")
+    clashing = {row.number for row in clashes.select("number").distinct().collect()}
     return [candidate for number, candidate in enumerate(candidates) if number not in clashing]

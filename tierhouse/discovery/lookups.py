@@ -50,7 +50,8 @@ def find_lookups(tables: Tables, min_containment: float = MIN_CONTAINMENT) -> Da
     listed = [(column.number, column.table, column.field.name) for column in columns]
     names = local_rows(found.sparkSession, listed, "number int, table_name string, column_name string")
     for end in ("child", "parent"):
-        found = join_dimension(found, names, {end: "number"}, {f"{end}_{of}": f"{of}_name" for of in ("table", "column")})
+        of_end = {f"{end}_table": "table_name", f"{end}_column": "column_name"}
+        found = join_dimension(found, names, {end: "number"}, of_end)
     return found.selectExpr(
         *("child_table", "child_column", "parent_table", "parent_column", "distinct_values", "matched_values"),
         "matched_values / distinct_values AS containment",
@@ -112,11 +113,11 @@ def _overlaps(children: DataFrame, keys: DataFrame) -> DataFrame:
         .groupBy("child", "parents")
         .agg(F.count("*").alias("values"), F.sum("rows").alias("rows"))
     )
-    totals = by_parents.groupBy("child").agg(F.sum("values").alias("distinct_values"), F.sum("rows").alias("child_rows"))
+    totals = F.sum("values").alias("distinct_values"), F.sum("rows").alias("child_rows")
     return (
         by_parents.withColumn("parent", F.explode("parents"))
         .where("child != parent")
         .groupBy("child", "parent")
         .agg(F.sum("values").alias("matched_values"), F.sum("rows").alias("matched_rows"))
-        .join(totals, "child")
+        .join(by_parents.groupBy("child").agg(*totals), "child")
     )

@@ -46,9 +46,9 @@ class MaintainedSummary:
     metrics: Metrics
 
     def __post_init__(self):
-        sums = [one for one in self.metrics.values() if one.kind in ("rows", "total") or one == Metric.distinct(self.key)]
-        if len(sums) < len(self.metrics) or Metric.rows() not in sums:
-            raise ValueError("the metrics must count the lines, and otherwise be counts, totals or the number of headers")
+        others = {metric for metric in self.metrics.values() if metric.kind not in ("rows", "total")}
+        if others - {Metric.distinct(self.key)} or Metric.rows() not in self.metrics.values():
+            raise ValueError("one metric must count the lines; others may be counts, totals or the number of headers")
 
     def last_date(self) -> date | None:
         """The latest date whose delivery has been applied to its end."""

@@ -64,7 +64,7 @@ class KeyedTable:
         return rows.drop(GENERATION)
 
     def last_changes(self, tracked: Sequence[str]) -> DataFrame:
-        """``(*keys, old, new)`` wherever the last upsert altered a ``tracked`` column; ``old`` is null for a new key."""
+        """``(*keys, old, new)`` where the last upsert altered a ``tracked`` column. A new key has no ``old``."""
         rows, is_last = self._warehouse.read(self._model.name), F.col(GENERATION) == _generation_of(self.last_batch())
         versions = rows.join(rows.where(is_last).hint("shuffle_hash"), self._keys, "left_semi")
         version = F.struct(*self._order_by, F.struct(*tracked).alias("values"))

@@ -13,7 +13,7 @@ classes. The result is exact for any graph, with or without cycles.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import join_dimension, spread_join
@@ -154,8 +154,8 @@ def _paths_between_hubs(edges: DataFrame, pairs_per_path: float) -> tuple[DataFr
         if not figure(junctions, "passable"):
             break
         heads = paths.where(f"steps = {stride}").selectExpr("src", "dst AS via", "hops AS before")
-        tails = spread_join(paths.withColumnRenamed("src", "via"), hubs, {"via": "node"}, "left_anti", part_of=junctions)
-        longer = spread_join(heads, tails, "via", "inner", part_of=paths)
+        tails = spread_join(paths, hubs, {"src": "node"}, "left_anti", part_of=junctions)
+        longer = spread_join(heads, tails, {"via": "src"}, "inner", part_of=paths)
         best = paths.union(longer.selectExpr("src", "dst", "before + hops", f"steps + {stride}")).groupBy("src", "dst")
         best = best.agg(F.min(F.struct("hops", "steps")).alias("best")).select("src", "dst", "best.*")
         earlier, paths, stride = paths, materialize(best), 2 * stride
@@ -172,12 +172,14 @@ def _classes(nodes: DataFrame, paths: DataFrame, hubs: DataFrame) -> tuple[DataF
     inward = paths.where("from_hub AND NOT to_hub").selectExpr("dst", "false", "src", "hops")
     labels = outward.union(inward).union(hubs.selectExpr("node", "explode(array(true, false))", "node", "0"))
     labels = materialize(labels.groupBy("node", "is_src", "hub").agg(F.min("hops").alias("hops")))
-    named = "struct(bit_xor(xxhash64(1, hub, hops)) FILTER (WHERE {0}), bit_xor(xxhash64(2, hub, hops)) FILTER (WHERE {0}))"
-    classes = labels.groupBy("node").agg(
-        F.expr(named.format("is_src")).alias("src_class"), F.expr(named.format("NOT is_src")).alias("dst_class")
-    )
+
+    def class_of(side: str) -> Column:
+        return F.struct(*(F.expr(f"bit_xor(xxhash64({seed}, hub, hops)) FILTER (WHERE {side})") for seed in (1, 2)))
+
+    names = class_of("is_src").alias("src_class"), class_of("NOT is_src").alias("dst_class")
+    classes = labels.groupBy("node").agg(*names)
     nodes = materialize(nodes.join(classes, "node", "left"))
-    sides = nodes.selectExpr("node", "weight", "marks", "stack(2, true, src_class, false, dst_class) AS (is_src, class)")
+    sides = nodes.selectExpr("*", "stack(2, true, src_class, false, dst_class) AS (is_src, class)")
     sums = (F.sum(name).alias(name) for name in ("weight", "marks"))
     examples = sides.groupBy("is_src", "class").agg(F.min("node").alias("node"), *sums)
     return nodes, materialize(examples.join(labels, ["node", "is_src"]).drop("node"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tierhouse.conventions import landed_name
 from tierhouse.operators.landing import NO_SCHEMA, land_export, ods_sync
 from tierhouse.operators.projection import conform_types
+from tierhouse.operators.range_sync import RANGE
 from tierhouse.operators.scalars import cast_columns
 from tierhouse.operators.unions import union_group
 from tierhouse.runtime import estimated_bytes
@@ -70,7 +71,7 @@ def sync_tables(warehouse: Warehouse, source_dir: str, tables: Sequence[str], ag
 
 def read_landed(warehouse: Warehouse, table: SourceTable) -> DataFrame:
     """The raw copy of a platform table."""
-    return warehouse.read(landed_name(DATABASE, table.name))
+    return warehouse.read(landed_name(DATABASE, table.name)).drop(RANGE)
 
 
 def ods_sync_tables(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:

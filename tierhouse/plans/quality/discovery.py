@@ -40,9 +40,9 @@ def discover_table_keys(
 
     Every table gets a record in the stored catalog ``meta_discovered_keys``, with that key's columns marked.
     """
-    sources = [_described(spark, source_dir, name) for name in dict.fromkeys(tables)]
+    sources = _described(spark, source_dir, tables)
     keys = find_keys({table.name: table.read(spark, source_dir) for table in sources}, max_columns)
-    chosen = {table.name: [] for table in sources} | dict(keys.where("chosen").select("table_name", "columns").collect())
+    chosen = dict.fromkeys(tables, ()) | dict(keys.where("chosen").select("table_name", "columns").collect())
     files = describe_sources(spark, database, sources, relations=[], primary_keys=chosen)
     store_catalog(Warehouse(spark, location), file_records(files), KEY_CATALOG)
     return keys.selectExpr(
@@ -62,7 +62,7 @@ def discover_lookups(
 
     Every table gets a record in the stored catalog ``meta_discovered_lookups``, with each link on both its ends.
     """
-    sources = [_described(spark, source_dir, name) for name in dict.fromkeys(tables)]
+    sources = _described(spark, source_dir, tables)
     links = find_lookups({table.name: table.read(spark, source_dir) for table in sources}, min_containment)
     ends = links.select("child_table", "child_column", "cardinality", "parent_table", "parent_column")
     files = describe_sources(spark, database, sources, [Relation(*link) for link in sorted(ends.collect())])
@@ -76,12 +76,8 @@ def discover_lookups(
     return spread_join(stated, declared, ["table_name", "on"], row_key="on").drop("table_name", "on")
 
 
-def _described(spark: SparkSession, source_dir: str, name: str) -> SourceTable:
-    """A platform table as it is declared, and any other as its files have it, without a key."""
-    if name in BUSINESS_TABLES:
-        return BUSINESS_TABLES[name]
-    columns = spark.read.parquet(f"{source_dir}/{name}.parquet").dtypes
-    return SourceTable(name, name, [(column, kind, "") for column, kind in columns], key="")
+def _described(spark: SparkSession, source_dir: str, names: Sequence[str]) -> list[SourceTable]:
+    return [BUSINESS_TABLES.get(name) or SourceTable.inferred(spark, source_dir, name) for name in dict.fromkeys(names)]
 
 
 def _declared_cardinalities(files: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def rebuild_keyword_index(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
 
 
 def expand_terms(queries: DataFrame, glossary: DataFrame) -> DataFrame:
-    """``(text, term, weight, is_added)`` for each distinct ``text``: its own terms and the keywords that they stand for.
+    """``(text, term, weight, is_added)`` for each distinct ``text``: its own terms and their keywords.
 
     An own term weighs 1, and an added keyword its highest strength with any of them.
     """
@@ -73,7 +73,7 @@ def keyword_search(index: DataFrame, terms: DataFrame, k: int) -> DataFrame:
     reads only the parts of a stored index that hold them.
     """
     postings = narrowed_to(index.select("term", "table_name", "impact"), terms, "term")
-    matches = spread_join(postings, terms.select("text", "term", "weight"), "term", "inner", "table_name", part_of=terms)
+    matches = spread_join(postings, terms, "term", "inner", row_key="table_name")
     scores = matches.groupBy("text", "table_name").agg(F.sum(F.col("weight") * F.col("impact")).alias("score"))
     best_first = [F.round("score", SCORE_DECIMALS).desc(), "table_name"]
     return top_n(scores, best_first, k, per=["text"], rank="hit_rank")

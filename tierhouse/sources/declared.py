@@ -54,6 +54,12 @@ class SourceTable:
     formats: Mapping[str, str] = field(default_factory=dict)
     split_bytes: int = 2 * MEGABYTE
 
+    @classmethod
+    def inferred(cls, spark: SparkSession, folder: str, name: str) -> "SourceTable":
+        """An undeclared table as its files have it: without a key, and with its names for comments."""
+        columns = spark.read.parquet(f"{folder}/{name}.parquet").dtypes
+        return cls(name, name, [(column, kind, column) for column, kind in columns], key="")
+
     @property
     def ddl(self) -> str:
         """The schema, comments included, in the form that Spark's readers take."""

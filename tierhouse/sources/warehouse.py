@@ -248,7 +248,8 @@ class Warehouse:
         layout = f"PARTITIONED BY ({sql_identifier(record['partition_by'])})" if record["partition_by"] else ""
         if key := record.get("bucket_by"):
             options += f", {_BLOOM_OPTIONS.format(key=key)}"
-            layout += " CLUSTERED BY ({0}) SORTED BY ({0}) INTO {1} BUCKETS".format(sql_identifier(key), record["buckets"])
+            column = sql_identifier(key)
+            layout += f" CLUSTERED BY ({column}) SORTED BY ({column}) INTO {record['buckets']} BUCKETS"
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({_definitions(record["columns"])})
             USING {record["format"]} OPTIONS ({options}) {layout}
