@@ -29,5 +29,5 @@ def corpora(spark, tmp_path_factory) -> list[str]:
 @pytest.mark.parametrize("job", [jobs.language_predictions, jobs.toxicity_scores], ids=lambda job: job.__name__)
 def test_changing_held_out_labels_changes_no_prediction(spark, corpora, job):
     honest, misled = (rows(job(spark, folder)) for folder in corpora)
-    assert honest == [pytest.approx(row, rel=1e-6) for row in misled]
+    assert honest == [tuple(pytest.approx(one) if isinstance(one, float) else one for one in row) for row in misled]
     assert [row[:2] for row in honest] == [(n, is_held_out(n)) for n in range(120)]

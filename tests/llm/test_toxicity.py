@@ -44,8 +44,9 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels(spark, m
 def test_scores_are_those_of_a_plain_linear_model_over_votes_and_terms(spark):
     def score(text: str) -> float:
         words = text.split()
-        shares = [sum(word.startswith("ko") for word in words) / len(words), words.count("the") / len(words)]
-        features = [shares[0] > 0.1, "mal ba" in text, *(min(1, 50 * share) for share in shares)]
+        counts = [sum(word.startswith("ko") for word in words), words.count("the")]
+        votes = [counts[0] / (len(words) + 50) > 0.1, "mal ba" in text]
+        features = [*votes, *(min(1, 50 * count / len(words)) for count in counts)]
         return 1 / (1 + np.exp(1 - np.dot(features, [0.5, 2, -1, 0.25])))
 
     voters = [Lexicon("stem", ["ko*"], min_share=0.1), Pattern("phrase", "mal ba")]

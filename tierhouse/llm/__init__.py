@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Every operator takes a DataFrame of documents with the columns ``doc_id`` and ``text`` and reads
-each text whole, however long. Unless its own description says otherwise:
+Every operator but the repair of conversations takes a DataFrame of documents with the columns ``doc_id``
+and ``text``, and all read each text whole, however long. Unless its own description says otherwise:
 
 - a null text counts as empty, and bytes that are not UTF-8 count as U+FFFD;
 - a null or repeated ``doc_id`` is carried along, and each repeated row gets its own result row;
