@@ -1,10 +1,10 @@
 """The cycles of a directed graph and the order of its parts, without listing which nodes reach which.
 
-Both rest on shrinking the graph in rounds. A round drops the nodes that nothing enters or nothing
+Both rest on shrinking the graph in passes. A pass drops the nodes that nothing enters or nothing
 leaves, and *bypasses* a random set of others, no two of them neighbours, by joining their few incoming
 edges to their few outgoing ones. That keeps all paths between the remaining nodes and takes a third
-off any chain or ring, so the rounds grow with the logarithm of its length. The answer for a removed
-node then follows from those of its neighbours, going through the rounds backwards.
+off any chain or ring, so the passes grow with the logarithm of its length. The answer for a removed
+node then follows from those of its neighbours, going through the passes backwards.
 """
 
 from functools import reduce
@@ -19,7 +19,7 @@ from tierhouse.runtime import figure, materialize, release, row_count, temporary
 
 # A node is bypassed only if that takes at most this many new edges. So hubs stay until their spokes are gone.
 MAX_SHORTCUTS = 64
-# A round that leaves more than this share of the edges has met a densely knit core.
+# A pass that leaves more than this share of the edges has met a densely knit core.
 STALLED_SHARE = 0.95
 
 _REMAINS = "src_fate IS NULL AND dst_fate IS NULL AND src IS DISTINCT FROM dst"
@@ -29,18 +29,18 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component``, the smallest node that each ``node`` both reaches and is reached by, and its ``size``."""
     with temporary_stages() as keep:
         edges = materialize(edges.where("src != dst").selectExpr("src", "dst", "1 AS hops"))
-        rounds, found, left = [], [edges.selectExpr("src AS node", "src AS label").limit(0)], row_count(edges)
+        passes, found, left = [], [edges.selectExpr("src AS node", "src AS label").limit(0)], row_count(edges)
         for seed in count():
             if not left:
                 break
-            rounds.append(_shrink(edges, seed))
-            earlier, edges, left = left, rounds[-1].where(_REMAINS), figure(rounds[-1], "remaining")
+            passes.append(_shrink(edges, seed))
+            earlier, edges, left = left, passes[-1].where(_REMAINS), figure(passes[-1], "remaining")
             if left > STALLED_SHARE * earlier:
                 members, edges = _split_by_colours(edges, seed)
                 found, left = [*found, members], row_count(edges)
 
         labels = materialize(reduce(DataFrame.union, found))
-        for shrunk in reversed(rounds):
+        for shrunk in reversed(passes):
             if figure(shrunk, "bypassing"):
                 earlier, labels = labels, materialize(labels.union(_bypassed_members(shrunk, labels)))
                 release(earlier)
@@ -59,12 +59,12 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     with temporary_stages() as keep:
         # An edge to null lets a path end anywhere. Its length comes to stand for the removed nodes beyond.
         steps = edges.selectExpr("src", "dst", "1 AS hops").union(nodes.selectExpr("node", "NULL", "0"))
-        rounds = [_shrink(materialize(steps), seed=0)]
-        while figure(rounds[-1], "remaining"):
-            rounds.append(_shrink(rounds[-1].where(_REMAINS), seed=len(rounds)))
+        passes = [_shrink(materialize(steps), seed=0)]
+        while figure(passes[-1], "remaining"):
+            passes.append(_shrink(passes[-1].where(_REMAINS), seed=len(passes)))
 
         depths = nodes.selectExpr("node", "0 AS depth").limit(0)
-        for shrunk in reversed(rounds):
+        for shrunk in reversed(passes):
             onward = shrunk.where("src_fate IS NOT NULL AND dst_fate IS NULL")
             onward = join_dimension(onward, depths, {"dst": "node"}, ["depth"])
             settled = onward.groupBy("src").agg(F.expr("max(hops + coalesce(depth, 0))"))
