@@ -1,5 +1,5 @@
-"""What tables don't declare, found from their rows: the columns that identify a row, and those that refer to one.
+"""What tables don't declare, found from their rows: keys, lookups, dependencies and the grain of amounts.
 
-Names and declarations decide nothing here. Both searches first rule out what they can at little cost,
+Names and declarations decide nothing here. The searches first rule out what they can at little cost,
 and then test the remaining candidates against every row.
 """

@@ -2,40 +2,24 @@
 
 A table of two dozen columns has thousands of candidates. Most fall without a shuffle, to two rows in
 one batch that agree in them. The others are tested against all rows level by level, single columns
-first, so that no superset of a key is tried. A candidate can clash only where its most varied column,
-its *anchor*, repeats; a Bloom filter of those values keeps all other rows out of the tests.
+first, so that no superset of a key is tried. Only rows that repeat a candidate's anchor are shuffled.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.discovery.anchors import AGREEMENT, HAS_CLASH, ColumnSet, rows_with_repeated_anchors, with_set_values
 from tierhouse.discovery.columns import ColumnProfile, Tables, comparable, profile_columns
 from tierhouse.discovery.witnesses import refuted_candidates
-from tierhouse.operators.membership import possible_matches
-from tierhouse.runtime import local_rows, materialize, release, run_together
+from tierhouse.runtime import local_rows, release, run_together
 
 MAX_KEY_COLUMNS = 3
 
-_HAS_CLASH = "min(row_hash) != max(row_hash) AS has_clash"
-
-
-class _Candidate(NamedTuple):
-    """Some columns of a table, by their positions in it."""
-
-    table: str
-    positions: tuple[int, ...]
-    anchor: int
-
-    def lies_within(self, other: "_Candidate") -> bool:
-        """Whether the other has all these columns."""
-        return self.table == other.table and set(self.positions) <= set(other.positions)
-
 
 def find_keys(tables: Tables, max_columns: int = MAX_KEY_COLUMNS) -> DataFrame:
     """``(table_name, columns, has_nulls, chosen)`` for every key of up to ``max_columns`` that holds no smaller one.
@@ -51,14 +35,14 @@ def find_keys(tables: Tables, max_columns: int = MAX_KEY_COLUMNS) -> DataFrame:
     steps = [partial(_unrefuted, tables[name], own, max_columns) for name, own in columns.items() if own[0].rows]
     candidates = [candidate for standing in run_together(spark, steps) for candidate in standing]
 
-    suspects, repeated = _rows_with_repeated_anchors(tables, candidates)
+    suspects, repeated = rows_with_repeated_anchors(tables, candidates)
     keys = []
     for size in range(1, max_columns + 1):
         level = [one for one in candidates if len(one.positions) == size]
         keys += _without_clashes(suspects, [one for one in level if not any(key.lies_within(one) for key in keys)])
     release(repeated)
 
-    def described(key: _Candidate) -> tuple:
+    def described(key: ColumnSet) -> tuple:
         own = [columns[key.table][position] for position in key.positions]
         return key.table, [one.field.name for one in own], any(one.has_nulls for one in own), key.positions
 
@@ -68,44 +52,20 @@ def find_keys(tables: Tables, max_columns: int = MAX_KEY_COLUMNS) -> DataFrame:
     return local_rows(spark, list(map(described, keys)), schema).withColumn("chosen", chosen).drop("positions")
 
 
-def _unrefuted(rows: DataFrame, columns: Sequence[ColumnProfile], max_columns: int) -> list[_Candidate]:
+def _unrefuted(rows: DataFrame, columns: Sequence[ColumnProfile], max_columns: int) -> list[ColumnSet]:
     """The candidates of a table that no batch of its rows rules out."""
     sets = [chosen for size in range(1, max_columns + 1) for chosen in combinations(range(len(columns)), size)]
     holds = np.array([[position in chosen for position in range(len(columns))] for chosen in sets])
     values = rows.selectExpr(*(f"{comparable(column.field)} AS c{column.number}" for column in columns))
     refuted = values.mapInArrow(partial(refuted_candidates, holds), "number bigint").distinct()
     standing = np.setdiff1d(np.arange(len(sets)), refuted.toArrow()["number"].to_numpy())
-    return [
-        _Candidate(columns[0].table, sets[number], max(sets[number], key=lambda position: columns[position].distinct))
-        for number in standing
-    ]
-
-
-def _rows_with_repeated_anchors(tables: Tables, candidates: Sequence[_Candidate]) -> tuple[DataFrame, DataFrame]:
-    """Each row's hashed cells once for every ``anchor`` that it may share with another; and the stage behind that."""
-
-    def anchored(table: str) -> DataFrame:
-        cells = [f"{comparable(field)} IS NULL, {comparable(field)}" for field in tables[table].schema]
-        lanes = (f"array({', '.join(f'xxhash64({seed}, {cell})' for cell in cells)}) AS lane{seed}" for seed in (1, 2))
-        anchors = sorted({candidate.anchor for candidate in candidates if candidate.table == table})
-        hashed = tables[table].selectExpr(*lanes).withColumns({"table": F.lit(table), "row_hash": F.xxhash64("lane1")})
-        return hashed.withColumn("anchor", F.explode(F.lit(anchors).cast("array<int>")))
-
-    rows = reduce(DataFrame.union, map(anchored, tables))
-    rows = rows.withColumn("anchor_value", F.expr("xxhash64(`table`, anchor, lane1[anchor])"))
-    repeated = materialize(rows.groupBy("anchor_value").agg(F.expr(_HAS_CLASH)).where("has_clash").drop("has_clash"))
-    return possible_matches(rows, repeated, ["anchor_value"]), repeated
+    return [ColumnSet.of(columns, sets[number]) for number in standing]
 
 
-def _without_clashes(suspects: DataFrame, candidates: Sequence[_Candidate]) -> list[_Candidate]:
-    """The candidates in which no two different rows agree. Their number depends on the columns, not on the rows."""
+def _without_clashes(suspects: DataFrame, candidates: Sequence[ColumnSet]) -> list[ColumnSet]:
+    """The candidates in which no two different rows agree."""
     if not candidates:
         return []
-    numbered = [(number, *candidate) for number, candidate in enumerate(candidates)]
-    tried = local_rows(suspects.sparkSession, numbered, "number int, `table` string, positions array<int>, anchor int")
-    places = range(len(candidates[0].positions))
-    values = (f"xxhash64({', '.join(f'lane{seed}[positions[{place}]]' for place in places)})" for seed in (1, 2))
-    groups = suspects.join(F.broadcast(tried), ["table", "anchor"]).groupBy("number", *map(F.expr, values))
-    clashes = groups.agg(F.expr(_HAS_CLASH)).where("has_clash")
+    clashes = with_set_values(suspects, candidates).groupBy(AGREEMENT).agg(F.expr(HAS_CLASH)).where("has_clash")
     clashing = {row.number for row in clashes.select("number").distinct().collect()}
     return [candidate for number, candidate in enumerate(candidates) if number not in clashing]

@@ -1,4 +1,4 @@
-"""Ruling out candidate keys within a task, by pairs of rows that agree in them."""
+"""Ruling out candidate keys and dependencies within a task, by pairs of rows that agree in them."""
 
 import sys
 from collections.abc import Iterator
@@ -20,9 +20,7 @@ def refuted_candidates(holds: np.ndarray, batches: Iterator[pa.RecordBatch]) ->
     """
     is_standing = np.ones(len(holds), bool)
     for batch in batches:
-        codes = np.stack([pc.dictionary_encode(column, "encode").indices.to_numpy() for column in batch.columns])
-        codes = codes[:, _distinct_rows(codes)]
-        repeats = np.stack([np.bincount(column)[column] > 1 for column in codes])
+        codes, repeats = _coded(batch)
         is_untried = is_standing.copy()
         while is_untried.any():
             columns = holds[is_untried.argmax()]
@@ -38,6 +36,37 @@ def refuted_candidates(holds: np.ndarray, batches: Iterator[pa.RecordBatch]) ->
     yield pa.record_batch([np.flatnonzero(~is_standing)], ["number"])
 
 
+def refuted_dependencies(holds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(number, dependent)`` wherever two rows of one batch agree in a set of columns but not in that other one.
+
+    ``holds`` tells the sets as in ``refuted_candidates``. A column that a set determines within the
+    batch is not tried with any larger set.
+    """
+    is_standing = ~holds
+    for batch in batches:
+        codes, repeats = _coded(batch)
+        is_untried = is_standing.copy()
+        while is_untried.any():
+            columns = holds[is_untried.any(axis=1).argmax()]
+            suspects = codes[:, repeats[columns].all(axis=0)]
+            differs = np.diff(suspects[:, np.lexsort(suspects[columns])]) != 0
+            differs = differs[:, ~differs[columns].any(axis=0)]
+            is_broken = differs.any(axis=1)
+            for pair in {pairs.argmax() for pairs in differs[is_broken]}:
+                differing = differs[:, pair]
+                is_standing[np.ix_(~holds[:, differing].any(axis=1), differing)] = False
+            is_untried[np.ix_(holds[:, columns].all(axis=1), ~is_broken)] = False
+            is_untried &= is_standing
+    yield pa.record_batch(list(np.nonzero(~is_standing & ~holds)), ["number", "dependent"])
+
+
+def _coded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each column and distinct row, a number that stands for the value, and whether another row has it too."""
+    codes = np.stack([pc.dictionary_encode(column, "encode").indices.to_numpy() for column in batch.columns])
+    codes = codes[:, _distinct_rows(codes)]
+    return codes, np.stack([np.bincount(column)[column] > 1 for column in codes])
+
+
 def _distinct_rows(codes: np.ndarray) -> np.ndarray:
     order = np.lexsort(codes)
     return order[np.diff(codes[:, order], prepend=-1).any(axis=0)]

@@ -62,6 +62,12 @@ def new_order_detail_report(
     The wide table and the report each get a catalog record with their columns and lineage.
     """
     warehouse = Warehouse(spark, location)
+    publish_order_wide(warehouse, source_dir, bizdate, land_again)
+    return _publish_report(warehouse, ORDER_DETAIL, bizdate)
+
+
+def publish_order_wide(warehouse: Warehouse, source_dir: str, bizdate: Day, land_again: bool = False) -> None:
+    """Land orders and their lines, and store every live line with all fields of its header."""
     sync_tables(warehouse, source_dir, [ORDER_LINES.name, ORDERS.name], land_again)
     lines = decode_enums(drop_deleted(read_landed(warehouse, ORDER_LINES)), {"status": ORDER_STATUS})
     orders = decode_enums(read_landed(warehouse, ORDERS), {"status": ORDER_STATUS})
@@ -73,7 +79,6 @@ def new_order_detail_report(
         row_key="line_id",
     )
     load_snapshot(warehouse, ORDER_WIDE, with_tenant(wide, "line_purchaser_id"), bizdate)
-    return _publish_report(warehouse, ORDER_DETAIL, bizdate)
 
 
 def _creator_lines(lines: DataFrame, orders: DataFrame, bizdate: date) -> DataFrame:

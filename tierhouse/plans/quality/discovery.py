@@ -1,6 +1,6 @@
-"""Finding the keys and lookups of source tables from their rows, and recording them as a catalog.
+"""Finding the keys, lookups and dependencies of tables from their rows.
 
-The folder of such a stored catalog can be given to any metadata or request job as its workspace.
+Keys and lookups are recorded as a catalog, whose folder can be given to any metadata or request job as its workspace.
 """
 
 from collections.abc import Sequence
@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 from tierhouse.catalog.declarations import describe_sources
 from tierhouse.catalog.records import file_records, read_catalog
 from tierhouse.catalog.store import store_catalog
+from tierhouse.conventions import Day, as_date
+from tierhouse.discovery.dependencies import MAX_DETERMINANT_COLUMNS, find_dependencies
+from tierhouse.discovery.grain import measure_grains
 from tierhouse.discovery.keys import MAX_KEY_COLUMNS, find_keys
 from tierhouse.discovery.lookups import MIN_CONTAINMENT, find_lookups
 from tierhouse.functions.text import landed_name_of
 from tierhouse.operators.joins import spread_join
+from tierhouse.plans.models.order_reports import ORDER_WIDE, publish_order_wide
 from tierhouse.sources.declared import Relation, SourceTable
 from tierhouse.sources.folder import Folder
-from tierhouse.sources.purchasing import DATABASE, ORDER_EXTRACTS, TABLES
+from tierhouse.sources.purchasing import DATABASE, FULL_COPY_DATE, ORDER_EXTRACTS, TABLES
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import PURCHASING_FILES
 
-__all__ = ["discover_lookups", "discover_table_keys"]
+__all__ = ["audit_measure_grain", "discover_dependencies", "discover_lookups", "discover_table_keys"]
 
 BUSINESS_TABLES = TABLES | {ORDER_EXTRACTS.name: ORDER_EXTRACTS}
 KEY_CATALOG = "meta_discovered_keys"
@@ -76,6 +80,47 @@ def discover_lookups(
     return spread_join(stated, declared, ["table_name", "on"], row_key="on").drop("table_name", "on")
 
 
+def discover_dependencies(
+    spark: SparkSession,
+    source_dir: str,
+    tables: Sequence[str] = tuple(BUSINESS_TABLES),
+    max_columns: int = MAX_DETERMINANT_COLUMNS,
+) -> DataFrame:
+    """Find the columns that follow from others which are no key, such as those that no version of an order changes.
+
+    The more ``shared_values`` bear a dependency out, the less likely it is chance.
+    """
+    sources = {table.name: table.read(spark, source_dir) for table in _described(spark, source_dir, tables)}
+    return find_dependencies(sources, max_columns).selectExpr(
+        "table_name",
+        "array_join(determinant, ',') AS determinant_columns",
+        "size(determinant) AS column_count",
+        "dependent AS dependent_column",
+        "shared_values",
+    )
+
+
+def audit_measure_grain(
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    table: str = ORDER_WIDE.name,
+    bizdate: Day = FULL_COPY_DATE,
+) -> DataFrame:
+    """Find the amounts that a join has repeated in a wide table, and by how much a plain sum would overstate them.
+
+    One date of any stored ``table`` can be checked; that of orders with their lines is built if it is absent.
+    Its decimal columns are the amounts, and those named ``id`` or ``..._id`` the possible grains.
+    """
+    warehouse = Warehouse(spark, location)
+    if table == ORDER_WIDE.name and not warehouse.is_loaded(table, as_date(bizdate)):
+        publish_order_wide(warehouse, source_dir, bizdate)
+    rows = warehouse.scan_partition(table, bizdate)
+    amounts = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    ids = [name for name in rows.columns if name.rpartition("_")[2] == "id" and name not in amounts]
+    return measure_grains(rows, amounts, ids).select(F.lit(table).alias("table_name"), "*")
+
+
 def _described(spark: SparkSession, source_dir: str, names: Sequence[str]) -> list[SourceTable]:
     return [BUSINESS_TABLES.get(name) or SourceTable.inferred(spark, source_dir, name) for name in dict.fromkeys(names)]
 
