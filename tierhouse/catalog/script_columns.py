@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.catalog.records import list_columns
 from tierhouse.catalog.scripts import script_tables
+from tierhouse.operators.graph import shortest_paths
 from tierhouse.operators.joins import spread_join
 from tierhouse.runtime import materialize
 
@@ -63,6 +64,38 @@ def output_columns(scripts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def output_inputs(scripts: DataFrame) -> DataFrame:
+    """``(path, column_name, input)``: every name that each written column is made from, or null if there is none.
+
+    A name that the script itself defines with ``AS``, in any of its select lists, is followed to what
+    it is made from and is listed too, since it may as well be a column of a table read.
+    """
+    written = _output_items(scripts).where("column_name IS NOT NULL")
+    defined = _definitions(scripts).selectExpr("array(path, name) AS src", "array(path, mention) AS dst")
+    behind = shortest_paths(defined).selectExpr("src[0] AS path", "src[1] AS column_name", "dst[1] AS input")
+    outputs = materialize(written.selectExpr("path", "column_name", "plain_column AS input"))
+    return outputs.union(behind.join(outputs, ["path", "column_name"], "left_semi")).distinct()
+
+
+def _definitions(scripts: DataFrame) -> DataFrame:
+    """``(path, name, mention)`` for each alias in a select list and each column that its expression mentions."""
+    word, at_this_depth = F.col("word"), Window.partitionBy("path", "depth").orderBy("place")
+    # Only within a select list does AS give a name; directly within brackets it gives a type.
+    clause = F.last(F.when(word.isin("SELECT", "FROM", "("), word), ignorenulls=True).over(at_this_depth)
+    marks = {
+        "is_alias": (clause == "SELECT") & (F.lag("word").over(_in_order()) == "AS"),
+        "item_start": F.max(F.when(word.isin("SELECT", ","), F.col("place"))).over(at_this_depth),
+        "is_mention": _may_name_a_column()
+        & ~F.lead("word", default="").over(_in_order()).isin("(", ".")
+        & (F.lag("word").over(_in_order()) != "AS"),
+    }
+    depth = F.count_if(word == "(").over(_in_order()) - F.count_if(word == ")").over(_in_order())
+    names = materialize(_tokens(scripts).withColumn("depth", depth).withColumns(marks).where("is_alias OR is_mention"))
+    spans = names.where("is_alias").selectExpr("path", "name", "explode(sequence(item_start, place)) AS place")
+    mentions = names.where("is_mention").selectExpr("path", "place", "name AS mention")
+    return spans.dropna().join(mentions, ["path", "place"]).drop("place").distinct()
+
+
 def _tokens(scripts: DataFrame) -> DataFrame:
     """``(path, place, word, name, is_keyword)``: each token in upper case, and without backticks if it is a name."""
     tokens = F.regexp_extract_all("marked_code", F.lit(r"`[^`]*+`|\w++|\S"), 0)

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.catalog import lineage, scripts
-from tierhouse.plans.metadata.catalog import load_catalog, load_outline
+from tierhouse.catalog import column_lineage, lineage, scripts
+from tierhouse.catalog.records import read_catalog
+from tierhouse.plans.metadata.catalog import catalog_schema_drift, load_catalog, load_outline
+from tierhouse.runtime import temporary_stages
 from tierhouse.sources.workspace import read_workspace
 
 __all__ = [
     "field_origin_trace",
     "lineage_build_order",
+    "lineage_column_impact",
+    "lineage_column_sources",
     "lineage_cycles",
+    "lineage_drift_impact",
     "lineage_impact",
     "lineage_upstream_closure",
     "model_source_scope",
@@ -34,6 +39,25 @@ def lineage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.change_impact(load_outline(spark, source_dir))
 
 
+def lineage_column_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The columns that each column of a model is directly made from."""
+    with temporary_stages() as keep:
+        return keep(_traced_columns(spark, source_dir).sources)
+
+
+def lineage_column_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many columns of models and reports a change to each column would reach."""
+    with temporary_stages() as keep:
+        return keep(column_lineage.column_impact(_traced_columns(spark, source_dir)))
+
+
+def lineage_drift_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The columns of models and reports whose source has been dropped or retyped on its server."""
+    with temporary_stages() as keep:
+        drift = catalog_schema_drift(spark, source_dir)
+        return keep(column_lineage.drifted_columns(_traced_columns(spark, source_dir), drift))
+
+
 def lineage_build_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """The waves in which tables can be rebuilt, and the cycles that prevent it."""
     return lineage.build_order(load_outline(spark, source_dir))
@@ -62,3 +86,8 @@ def relation_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def model_source_scope(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source tables and columns that each wide-table model may read."""
     return lineage.scope_sources(load_catalog(spark, source_dir))
+
+
+def _traced_columns(spark: SparkSession, source_dir: str) -> column_lineage.ColumnLineage:
+    files = read_workspace(spark, source_dir)
+    return column_lineage.trace_columns(read_catalog(files), scripts.read_scripts(files, escapes=True))
