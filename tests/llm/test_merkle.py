@@ -99,3 +99,18 @@ def test_every_kind_of_tampering_is_told_and_nothing_else_fails(spark, tmp_path)
         (5, "changed", True),
         (6, "unlisted", None),
     ]
+
+
+def test_a_manifest_made_anew_after_a_change_fails_against_the_trusted_root(spark, tmp_path):
+    def sealed(name: str, last_text: str) -> tuple[str, str]:
+        source, manifest = str(tmp_path / name), str(tmp_path / f"{name}-manifest")
+        docs = [(number, text, "en", "web", len(text)) for number, text in enumerate(["one", "two", last_text])]
+        spark.createDataFrame(docs, jobs.DOCUMENTS.ddl).write.parquet(f"{source}/documents.parquet")
+        jobs.corpus_manifest(spark, source).write.parquet(manifest)
+        return source, manifest
+
+    honest, forged = sealed("honest", "three"), sealed("forged", "seven")
+    root = spark.read.parquet(honest[1]).first().root
+    assert jobs.manifest_violations(spark, *honest, root.upper()).count() == 0
+    assert jobs.manifest_violations(spark, *forged).count() == 0
+    assert jobs.manifest_violations(spark, *forged, root).count() == 3

@@ -152,9 +152,16 @@ def corpus_manifest(spark: SparkSession, source: str) -> DataFrame:
     return build_manifest(DOCUMENTS.read(spark, source))
 
 
-def manifest_violations(spark: SparkSession, source: str, manifest: str) -> DataFrame:
-    """List the documents that have been changed, removed or added since a stored manifest was made."""
-    checked = verify_documents(DOCUMENTS.read(spark, source), spark.read.parquet(manifest))
+def manifest_violations(spark: SparkSession, source: str, manifest: str, trusted_root: str | None = None) -> DataFrame:
+    """List the documents that have been changed, removed or added since a stored manifest was made.
+
+    Whoever can change the documents may also have made the manifest anew. Against that, keep its root
+    elsewhere and give it as ``trusted_root``; every proof must then lead there.
+    """
+    entries = spark.read.parquet(manifest)
+    if trusted_root is not None:
+        entries = entries.withColumn("root", F.lit(trusted_root.lower()))
+    checked = verify_documents(DOCUMENTS.read(spark, source), entries)
     return checked.where("NOT verified").select("doc_id", "status", "leaf", "root", "folded_root")
 
 
