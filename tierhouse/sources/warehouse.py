@@ -170,6 +170,9 @@ class Warehouse:
         checked = rows.withColumn(model.partition_by, F.when(column.isin(*values), column).otherwise(refusal))
         for value in self._swap_in(model.name, checked, [] if created else values, tally):
             self._empty(model.name, value)
+        # Spark registers only partitions that get rows, but a date on which nothing came is loaded all the same.
+        if bare := [self._clause(model.name, value) for value in values if not self._first_file(model.name, value)]:
+            self.spark.sql(f"ALTER TABLE {self.sql_name(model.name)} ADD IF NOT EXISTS {' '.join(bare)}")
         for value in values:
             self._mark_loaded(model.name, value)
 
