@@ -22,6 +22,8 @@ REPORT_LAYERS = ("DWS", "ADS")
 REPORT_INPUT_LAYERS = (*WIDE_LAYERS, "DIM")
 MODEL_LAYERS = (*REPORT_INPUT_LAYERS, *REPORT_LAYERS)
 UNKNOWN_LAYER = "UNKNOWN"
+# How far each layer stands above the sources. Dimensions and scratch tables have no fixed place.
+LAYER_HEIGHTS = {SOURCE_LAYER: 0, LANDED_LAYER: 1, "DWD": 2, "DWM": 2, "DWS": 3, "ADS": 4}
 SOURCE_PREFIXES = ("ods_", "src_")
 WIDE_PREFIXES = ("dwd_", "dwm_")
 DEFAULT_GROUP_ID = "default"

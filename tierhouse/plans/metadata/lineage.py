@@ -13,6 +13,7 @@ __all__ = [
     "lineage_build_order",
     "lineage_column_impact",
     "lineage_column_sources",
+    "lineage_cycle_cuts",
     "lineage_cycles",
     "lineage_drift_impact",
     "lineage_impact",
@@ -68,6 +69,11 @@ def lineage_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.cycle_units(load_outline(spark, source_dir))
 
 
+def lineage_cycle_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reads to give up so that no cycle is left, preferring joins and reads against the layers."""
+    return lineage.cycle_cuts(load_outline(spark, source_dir))
+
+
 def field_origin_trace(spark: SparkSession, source_dir: str, field: str = "creator") -> DataFrame:
     """For a field wanted in reports, the nearest table in each report's lineage that has it."""
     return lineage.trace_field(load_catalog(spark, source_dir), field)
