@@ -3,6 +3,7 @@
 Keys and lookups are recorded as a catalog, whose folder can be given to any metadata or request job as its workspace.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,37 @@ from tierhouse.discovery.dependencies import MAX_DETERMINANT_COLUMNS, find_depen
 from tierhouse.discovery.grain import measure_grains
 from tierhouse.discovery.keys import MAX_KEY_COLUMNS, find_keys
 from tierhouse.discovery.lookups import MIN_CONTAINMENT, find_lookups
+from tierhouse.discovery.references import (
+    TOLERANCE,
+    chosen_references,
+    follow_references,
+    lookup_distances,
+    rank_lookups,
+)
 from tierhouse.functions.text import landed_name_of
 from tierhouse.operators.joins import spread_join
 from tierhouse.plans.models.order_reports import ORDER_WIDE, publish_order_wide
 from tierhouse.sources.declared import Relation, SourceTable
 from tierhouse.sources.folder import Folder
-from tierhouse.sources.purchasing import DATABASE, FULL_COPY_DATE, ORDER_EXTRACTS, TABLES
+from tierhouse.sources.purchasing import DATABASE, FULL_COPY_DATE, ORDER_EXTRACTS, SHIPMENT_LINES, TABLES
 from tierhouse.sources.warehouse import Warehouse
 from tierhouse.sources.workspace import PURCHASING_FILES
 
-__all__ = ["audit_measure_grain", "discover_dependencies", "discover_lookups", "discover_table_keys"]
+__all__ = [
+    "audit_measure_grain",
+    "discover_dependencies",
+    "discover_lookups",
+    "discover_references",
+    "discover_table_keys",
+    "resolve_discovered_names",
+]
+
+log = logging.getLogger(__name__)
 
 BUSINESS_TABLES = TABLES | {ORDER_EXTRACTS.name: ORDER_EXTRACTS}
 KEY_CATALOG = "meta_discovered_keys"
 LOOKUP_CATALOG = "meta_discovered_lookups"
+REFERENCE_CATALOG = "meta_discovered_references"
 
 
 def discover_table_keys(
@@ -80,6 +98,51 @@ def discover_lookups(
     return spread_join(stated, declared, ["table_name", "on"], row_key="on").drop("table_name", "on")
 
 
+def discover_references(
+    spark: SparkSession,
+    source_dir: str,
+    tables: Sequence[str] = tuple(BUSINESS_TABLES),
+    location: str | None = None,
+    min_containment: float = MIN_CONTAINMENT,
+    tolerance: float = TOLERANCE,
+    database: str = DATABASE,
+) -> DataFrame:
+    """Choose the one key that each column really refers to, among all that happen to contain its values.
+
+    Every table gets a record in the stored catalog ``meta_discovered_references``, with the chosen links alone.
+    """
+    sources = _described(spark, source_dir, tables)
+    rows = {table.name: table.read(spark, source_dir) for table in sources}
+    ranked = rank_lookups(rows, find_lookups(rows, min_containment), tolerance)
+    files = describe_sources(spark, database, sources, chosen_references(ranked))
+    store_catalog(Warehouse(spark, location), file_records(files), REFERENCE_CATALOG)
+    return ranked
+
+
+def resolve_discovered_names(
+    spark: SparkSession,
+    source_dir: str,
+    base: str = SHIPMENT_LINES.name,
+    fields: Sequence[str] = ("platform_user.name", "mall_product.product_name", "po_order.code", "shipments.code"),
+    tables: Sequence[str] = tuple(TABLES),
+    min_containment: float = MIN_CONTAINMENT,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Add fields of other tables to every row of one, through references that nobody has declared.
+
+    The way may lead through any of ``tables``: a shipped line gets the name of the user who created its
+    order by way of the order line and the order. A field that no reference leads to is logged and left out.
+    """
+    owners = {field: field.partition(".")[0] for field in fields}
+    sources = _described(spark, source_dir, [base, *tables, *owners.values()])
+    rows = {table.name: table.read(spark, source_dir) for table in sources}
+    references = chosen_references(rank_lookups(rows, find_lookups(rows, min_containment), tolerance))
+    reached = lookup_distances(references, base)
+    if lacking := [field for field in fields if owners[field] not in reached]:
+        log.warning("no reference leads from %s to %s", base, ", ".join(lacking))
+    return follow_references(rows, references, base, [field for field in fields if field not in lacking])
+
+
 def discover_dependencies(
     spark: SparkSession,
     source_dir: str,
