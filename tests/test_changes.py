@@ -27,7 +27,7 @@ from tierhouse.operators.keyed_table import KeyedTable
 from tierhouse.operators.loading import check_model, load_snapshot
 from tierhouse.operators.projection import conform_types
 from tierhouse.operators.range_sync import RangeSync
-from tierhouse.operators.rollup import roll_up, summarize_mergeably
+from tierhouse.operators.rollup import count_turnover, roll_up, summarize_mergeably
 from tierhouse.operators.skipping import narrowed_to
 from tierhouse.plans.landing.changes import sync_table_changes
 from tierhouse.plans.landing.sync import read_landed, sync_tables
@@ -210,6 +210,18 @@ class TestMaintainedSummary:
         assert "Exchange" not in plan and re.findall(r"SelectedBucketsCount: (\d+) out of 8", plan) == ["1"] * 3
         assert "Exchange" not in plan_of(summary.differences(orders(spark.range(15_000), 2, "'new'")))
 
+    def test_a_night_without_deliveries_does_not_hold_up_the_next(self, spark, warehouse):
+        def order(version: int, status: str):
+            return spark.sql(f"SELECT 1L AS order_id, {version} AS version, 0 AS pt, '{status}' AS order_status_desc")
+
+        summary = status_sales.status_sales(warehouse)
+        summary.store_lines(spark.sql("SELECT 1L AS order_id, '7' AS pur_id, 2 AS item_total_amount"))
+        summary.apply(order(1, "new"), MONDAY)
+        summary.apply(order(1, "new").limit(0), TUESDAY)
+        summary.apply(order(2, "done"), WEDNESDAY)
+        assert rows(warehouse.scan_partition(summary.summary.name, WEDNESDAY).drop("_pt")) == [("7", "done", 1, 1, 2)]
+        assert warehouse.partitions(summary.history.name) == reopened(warehouse).partitions(summary.history.name)
+
 
 class TestRollup:
     def test_any_ids_are_counted_exactly_at_every_level(self, spark):
@@ -230,3 +242,25 @@ class TestRollup:
         warehouse.drop_partitions(SALES_WIDE.name, ["2024-06-30"])
         published = periods.publish_sales_periods(warehouse, "2024-06-30").drop("_pt")
         assert_matches_sql(published, awkward_dir, sql.SALES_BY_PERIOD)
+
+    def test_turnover_equals_the_differences_of_plain_sets(self, spark):
+        draw, ids = random.Random(1), [None, -(2**63), -65, -1, 0, 1, 63, 64, 127, 2**63 - 1]
+        weeks = [None, -1, 0, 1, 2, 5, 6, 8, 9]
+        listed = [(draw.choice([None, 1, 2]), draw.choice(weeks), n % 3, draw.choice(ids)) for n in range(150)]
+        lines = local_rows(spark, listed, "shop int, week int, day int, buyer bigint")
+        days = summarize_mergeably(lines, ["shop", "week", "day"], {"buyers": Metric.distinct("buyer")})
+
+        def buyers(shop, among) -> set[int]:
+            return {row[3] for row in listed if row[0] == shop and row[1] in among} - {None}
+
+        def turnover(shop, week) -> tuple:
+            now, before, ever = buyers(shop, [week]), buyers(shop, [week - 1]), buyers(shop, range(-1, week))
+            return tuple(map(len, (now, now - ever, now & before, now & ever - before, before - now)))
+
+        expected = [(shop, "buyers", week, *turnover(shop, week)) for shop in (None, 1, 2) for week in range(-1, 9)]
+        assert rows(count_turnover(days, ["shop"], "week", ["buyers"], 8)) == [row for row in expected if any(row[3:])]
+
+    def test_turnover_reads_no_source_once_the_days_are_stored(self, spark, warehouse, awkward_dir, tmp_path):
+        periods.summary_rollup_from_days(spark, awkward_dir, warehouse.location)
+        published = periods.summary_turnover_from_days(spark, str(tmp_path / "absent"), warehouse.location)
+        assert_matches_sql(published, awkward_dir, sql.WEEKLY_TURNOVER)

@@ -16,7 +16,7 @@ from tierhouse.conventions import Day
 from tierhouse.plans.history import orders, partitions
 from tierhouse.plans.landing import changes, sync
 from tierhouse.plans.metadata import audits, catalog, imports, lineage
-from tierhouse.plans.models import daily_run, groups, nightly, order_reports, periods, sales, status_sales
+from tierhouse.plans.models import daily_run, groups, live_sales, nightly, order_reports, periods, sales, status_sales
 from tierhouse.plans.quality import checks, discovery
 from tierhouse.plans.reports import details, fulfilment, summaries
 from tierhouse.plans.requests import delivery, forms
@@ -29,8 +29,8 @@ from tierhouse.streaming import sales as sales_stream
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(daily_run, nightly, sync, changes, sales, periods, status_sales, groups, order_reports, forms, delivery),
-    *(partitions, orders, details, summaries, fulfilment, checks, discovery),
+    *(daily_run, nightly, sync, changes, sales, periods, status_sales, live_sales, groups, order_reports),
+    *(forms, delivery, partitions, orders, details, summaries, fulfilment, checks, discovery),
     *(catalog, imports, lineage, audits, vectors, keywords, context),
     *(order_streams, sales_stream, catalog_stream),
 )

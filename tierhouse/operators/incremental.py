@@ -1,9 +1,11 @@
-"""A summary of lines by the state of their headers, kept current from each day's changed headers alone.
+"""A summary of lines by the state of their headers, kept current from each day's changes alone.
 
 Lines and headers are stored in the same buckets of the header's key, so joining them shuffles neither.
 Lines are stored summed per header, which makes a header with any number of them a few rows. A header
 whose grouping columns change takes its figures out of its old groups and adds them to its new ones;
 only these differences are shuffled, and they are added to the summary of the day before.
+
+``MaintainedSummary`` takes the lines as fixed, and ``TwoSidedSummary`` follows their changes too.
 """
 
 from collections.abc import Sequence
@@ -14,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.conventions import Day, as_date
+from tierhouse.conventions import DELETED_FLAG, Day, as_date
 from tierhouse.operators.aggregation import Metric, Metrics, aggregate_metrics
 from tierhouse.operators.keyed_table import KeyedTable
 from tierhouse.operators.loading import publish_table
@@ -24,9 +26,11 @@ from tierhouse.runtime import materialize, run_together, temporary_stages
 from tierhouse.sources.model import Model, buckets_for
 from tierhouse.sources.warehouse import Warehouse
 
+LINE_TOTALS = "line_totals"
+
 
 @dataclass(frozen=True)
-class MaintainedSummary:
+class _CarriedSummary:
     """What is summed, and the four tables that keep it.
 
     ``summary`` holds all groups with lines as of the last two dates. ``history`` holds, for every date,
@@ -55,46 +59,30 @@ class MaintainedSummary:
         dates = map(as_date, self.warehouse.loaded_partitions(self.summary.name))
         return max((day for day in dates if self.warehouse.is_loaded(self.history.name, day)), default=None)
 
-    def store_lines(self, lines: DataFrame, buckets: int | None = None) -> None:
-        """Store the lines unless that has been done, by default in as many buckets as their size calls for."""
-        if not self.warehouse.is_loaded(self.lines.name):
-            totals = aggregate_metrics(lines.dropna(subset=self.key), [self.key, *self.line_dims], self.metrics)
-            self.warehouse.replace(self.lines.bucketed(self.key, buckets or buckets_for(lines)), conform_types(totals))
-
-    def apply(self, delivery: DataFrame, bizdate: Day) -> None:
-        """Merge one date's header versions, which for the first date are all, and publish the summary and its changes.
-
-        A date that is finished is left as it is, and one that was stopped is done again from its start.
-        """
-        day, previous = as_date(bizdate), self.last_date()
+    def _merge_headers(self, delivery: DataFrame, day: date) -> bool:
+        """Store a date's header versions and tell so, unless that date is finished."""
+        previous = self.last_date()
         if previous and day <= previous and self.warehouse.is_loaded(self.history.name, day):
-            return
+            return False
         headers = self._headers()
         if headers.last_batch() not in (day.toordinal(), previous.toordinal() if previous else 0):
             raise ValueError(f"the delivery of {date.fromordinal(headers.last_batch())} must be finished first")
         if previous and day < previous:
             raise ValueError(f"the summary is already past {day}")
         headers.upsert(conform_types(delivery.select(self.key, *self.newest_by, *self.header_dims)), day.toordinal())
+        return True
 
-        dims = [*self.line_dims, *self.header_dims]
+    def _publish(self, differences: DataFrame, day: date) -> None:
+        dims, previous = [*self.line_dims, *self.header_dims], self.last_date()
         with temporary_stages():
-            figures = materialize(self._added_to(previous, self.differences(delivery)))
+            figures = materialize(self._added_to(previous, differences))
             has_lines = F.greatest(F.lit(False), *(F.col(name) != 0 for name in self.metrics))
             parts = (self.summary, figures.where(has_lines)), (self.history, figures.where("has_changed"))
             stamped = ((model, with_standard_columns(rows.select(*dims, *self.metrics), day)) for model, rows in parts)
-            run_together(delivery.sparkSession, [partial(publish_table, self.warehouse, *one, day) for one in stamped])
+            run_together(self.warehouse.spark, [partial(publish_table, self.warehouse, *one, day) for one in stamped])
         stored = map(as_date, self.warehouse.partitions(self.summary.name))
         self.warehouse.drop_partitions(self.summary.name, [older for older in stored if older < (previous or day)])
 
-    def differences(self, delivery: DataFrame) -> DataFrame:
-        """The figures that the last merged delivery moves: negative under the old groups, positive under the new."""
-        is_delivered = is_among(delivery, self.key)
-        changes = self._headers().last_changes(self.header_dims).where(is_delivered)
-        moved = self.warehouse.read(self.lines.name).where(is_delivered).join(changes.hint("shuffle_hash"), self.key)
-        signed = moved.selectExpr("*", "stack(2, -1, old, 1, new) AS (_sign, _state)").where("_state IS NOT NULL")
-        amounts = (f"if(_sign < 0, -`{name}`, `{name}`) AS `{name}`" for name in self.metrics)
-        return signed.selectExpr(*self.line_dims, "_state.*", *amounts)
-
     def _headers(self) -> KeyedTable:
         colocated = self.headers.bucketed(self.key, self.warehouse.record(self.lines.name)["buckets"])
         return KeyedTable(self.warehouse, colocated, [self.key], self.newest_by)
@@ -108,3 +96,80 @@ class MaintainedSummary:
         sums = (F.sum(name).alias(name) for name in self.metrics)
         groups = rows.groupBy(*self.line_dims, *self.header_dims)
         return groups.agg(*sums, F.greatest(F.lit(False), *moves).alias("has_changed"))
+
+
+class MaintainedSummary(_CarriedSummary):
+    """A summary whose lines are stored once, and whose headers change."""
+
+    def store_lines(self, lines: DataFrame, buckets: int | None = None) -> None:
+        """Store the lines unless that has been done, by default in as many buckets as their size calls for."""
+        if not self.warehouse.is_loaded(self.lines.name):
+            totals = aggregate_metrics(lines.dropna(subset=self.key), [self.key, *self.line_dims], self.metrics)
+            self.warehouse.replace(self.lines.bucketed(self.key, buckets or buckets_for(lines)), conform_types(totals))
+
+    def apply(self, delivery: DataFrame, bizdate: Day) -> None:
+        """Merge one date's header versions, which for the first date are all, and publish the summary and its changes.
+
+        A date that is finished is left as it is, and one that was stopped is done again from its start.
+        """
+        if self._merge_headers(delivery, as_date(bizdate)):
+            self._publish(self.differences(delivery), as_date(bizdate))
+
+    def differences(self, delivery: DataFrame) -> DataFrame:
+        """The figures that the last merged delivery moves: negative under the old groups, positive under the new."""
+        is_delivered = is_among(delivery, self.key)
+        changes = self._headers().last_changes(self.header_dims).where(is_delivered)
+        moved = self.warehouse.read(self.lines.name).where(is_delivered).join(changes.hint("shuffle_hash"), self.key)
+        signed = moved.selectExpr("*", "stack(2, -1, old, 1, new) AS (_sign, _state)").where("_state IS NOT NULL")
+        amounts = (f"if(_sign < 0, -`{name}`, `{name}`) AS `{name}`" for name in self.metrics)
+        return signed.selectExpr(*self.line_dims, "_state.*", *amounts)
+
+
+class TwoSidedSummary(_CarriedSummary):
+    """A summary whose lines are added, edited and deleted while their headers change.
+
+    The totals of a header's lines, however many, are one row with an entry for each combination of
+    ``line_dims`` among them, so those should be few. It is replaced whenever any of the lines changes.
+    The summary then moves by the changed totals under the old headers, plus the new totals under the
+    changed headers, so a header that changes in both ways on one date is counted once.
+    """
+
+    def apply(self, delivery: DataFrame, lines: DataFrame, bizdate: Day, buckets: int | None = None) -> None:
+        """Merge one date's header versions and lines, and publish the summary and its changes.
+
+        ``lines`` are all lines, deleted ones too, of the headers in which any line has changed. A line that
+        moved or vanished must also come as a deleted one of its old header. The first date brings
+        everything, and fixes the ``buckets``, by default as many as the size of its lines calls for. A date
+        that is finished is left as it is, and one that was stopped is done again from its start.
+        """
+        day, totals = as_date(bizdate), self._totals_per_header(lines)
+        if not self.warehouse.exists(self.lines.name):
+            self._line_totals(buckets or buckets_for(lines)).create(totals)
+        if self._merge_headers(delivery, day):
+            self._line_totals().upsert(totals, day.toordinal())
+            self._publish(self.differences(), day)
+
+    def differences(self) -> DataFrame:
+        """The figures that the last merged date moves: negative under the old groups, positive under the new."""
+        headers, totals = self._headers(), self._line_totals()
+        by_lines = self._moved(totals, [LINE_TOTALS], headers.read_before_last())
+        return by_lines.union(self._moved(headers, self.header_dims, totals.read()))
+
+    def _moved(self, changing: KeyedTable, tracked: Sequence[str], other: DataFrame) -> DataFrame:
+        is_written = is_among(changing.last_written(), self.key)
+        changes = changing.last_changes(tracked).where(is_written)
+        joined = other.where(is_written).join(changes.hint("shuffle_hash"), self.key)
+        signed = joined.selectExpr("*", "stack(2, -1, old, 1, new) AS (_sign, _state)").where("_state IS NOT NULL")
+        groups = signed.select("*", "_state.*").select("_sign", *self.header_dims, F.inline(LINE_TOTALS))
+        amounts = (f"if(_sign < 0, -`{name}`, `{name}`) AS `{name}`" for name in self.metrics)
+        return groups.selectExpr(*self.line_dims, *self.header_dims, *amounts)
+
+    def _totals_per_header(self, lines: DataFrame) -> DataFrame:
+        flagged = lines.dropna(subset=self.key).withColumn("_is_live", F.col(DELETED_FLAG) == 0)
+        groups = conform_types(aggregate_metrics(flagged, [self.key, "_is_live", *self.line_dims], self.metrics))
+        live = F.when(F.col("_is_live"), F.struct(*self.line_dims, *self.metrics))
+        return groups.groupBy(self.key).agg(F.sort_array(F.collect_list(live)).alias(LINE_TOTALS))
+
+    def _line_totals(self, buckets: int | None = None) -> KeyedTable:
+        buckets = buckets or self.warehouse.record(self.lines.name)["buckets"]
+        return KeyedTable(self.warehouse, self.lines.bucketed(self.key, buckets), [self.key])

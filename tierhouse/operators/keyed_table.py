@@ -63,6 +63,16 @@ class KeyedTable:
             rows = latest_per_key(rows, self._keys, self._order_by)
         return rows.drop(GENERATION)
 
+    def read_before_last(self) -> DataFrame:
+        """One row per key, as the table stood before its last upsert."""
+        rows = self._warehouse.read(self._model.name).where(F.col(GENERATION) < _generation_of(self.last_batch()))
+        return latest_per_key(rows, self._keys, self._order_by).drop(GENERATION)
+
+    def last_written(self) -> DataFrame:
+        """The rows that the last upsert stored, whether or not they won. No other partition is read."""
+        rows = self._warehouse.read(self._model.name)
+        return rows.where(F.col(GENERATION) == _generation_of(self.last_batch())).drop(GENERATION)
+
     def last_changes(self, tracked: Sequence[str]) -> DataFrame:
         """``(*keys, old, new)`` where the last upsert altered a ``tracked`` column. A new key has no ``old``."""
         rows, is_last = self._warehouse.read(self._model.name), F.col(GENERATION) == _generation_of(self.last_batch())

@@ -8,7 +8,7 @@ tasks, while a lone id takes 16 bytes instead of the 4 KB of one of Spark's own
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,14 @@ from tierhouse.operators.unions import union_group
 
 WORD = "word"
 
+_TURNOVER = {
+    "active": "_bits",
+    "new": "_bits & ~_ever",
+    "retained": "_bits & _before",
+    "returned": "_bits & _ever & ~_before",
+    "lost": "_before & ~_bits",
+}
+
 
 def summarize_mergeably(df: DataFrame, dims: Sequence[str], metrics: Metrics) -> DataFrame:
     """``(*dims, word, *metrics)``: parts of the metrics per group, for ``roll_up`` to finish.
@@ -48,3 +56,28 @@ def roll_up(parts: DataFrame, dims: Sequence[str], metrics: Metrics) -> DataFram
         merged.append((F.bit_or(name) if is_bitmap else metric.combine(name)).alias(name))
         finished.append((or_zero(F.sum(F.bit_count(name))) if is_bitmap else metric.combine(name)).alias(name))
     return parts.groupBy(*dims, WORD).agg(*merged).groupBy(*dims).agg(*finished)
+
+
+def count_turnover(parts: DataFrame, dims: Sequence[str], period: str, bitmaps: Sequence[str], last: int) -> DataFrame:
+    """``(*dims, metric, period, active, new, retained, returned, lost)``: which ids come and go from period to period.
+
+    ``bitmaps`` name distinct counts of ``summarize_mergeably``, and ``period`` a column that numbers
+    consecutive periods; those that are null or after the ``last`` are left out. An ``active`` id is
+    ``retained`` if the period before had it, else ``returned`` if any earlier one had, else ``new``.
+    ``lost`` ids were in the period before and are not in this one. All counts are exact, and a period
+    with none but zeros has no row. Periods are compared word by word, so no task holds a whole group.
+    """
+    group = [*dims, "metric"]
+    words = parts.where(F.col(period) <= last).unpivot([*dims, period, WORD], list(bitmaps), "metric", "_bits")
+    # The next period gets an empty word, so that it counts what it has lost even if it has nothing itself.
+    with_next = F.expr(f"stack(2, `{period}`, _bits, `{period}` + 1, 0L) AS (`{period}`, _bits)")
+    words = words.where("_bits IS NOT NULL").select(*group, WORD, with_next).where(F.col(period) <= last)
+    words = words.groupBy(*group, WORD, period).agg(F.bit_or("_bits").alias("_bits"))
+
+    history, now = Window.partitionBy(*group, WORD).orderBy(period), F.col("_bits")
+    before = F.lag(now, 1, 0).over(history)
+    ever = F.zeroifnull(F.bit_or(now).over(history.rowsBetween(Window.unboundedPreceding, -1)))
+    compared = words.withColumns({"_before": before, "_ever": ever})
+    return compared.groupBy(*group, period).agg(
+        *(F.expr(f"sum(bit_count({ids})) AS `{name}`") for name, ids in _TURNOVER.items())
+    )

@@ -1,6 +1,7 @@
 """Sales by day, week, month and overall, all served from one stored summary of the days."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,20 @@ from tierhouse.conventions import PARTITION_COLUMN, TENANT_COLUMN, Day, as_date
 from tierhouse.operators.aggregation import Metric
 from tierhouse.operators.loading import load_snapshot
 from tierhouse.operators.projection import conform_types
-from tierhouse.operators.rollup import WORD, roll_up, summarize_mergeably
+from tierhouse.operators.rollup import WORD, count_turnover, roll_up, summarize_mergeably
 from tierhouse.plans.models.sales import MALL_GROUP, SALES_WIDE, load_sales_wide
 from tierhouse.sources.model import Model
 from tierhouse.sources.purchasing import FULL_COPY_DATE
 from tierhouse.sources.warehouse import Warehouse
 
-__all__ = ["summary_rollup_from_days"]
+__all__ = ["summary_rollup_from_days", "summary_turnover_from_days"]
 
 ORDER_DAY = "order_day"
 # The partition of the lines whose order has no time.
 UNDATED = "undated"
+_DAY = f"date(nullif({ORDER_DAY}, '{UNDATED}'))"
+# Weeks are numbered from this Monday.
+_FIRST_WEEK = date(1970, 1, 5)
 
 PERIOD_METRICS = {
     "line_count": Metric.rows(),
@@ -52,6 +56,15 @@ SALES_PERIODS = Model(
     base_table=SALES_DAYS.name,
     also_reads=[SALES_DAYS.layer],
 )
+SALES_TURNOVER = Model(
+    "ads_mall_sales_turnover_df",
+    "每周客户与产品的新增、留存、回流和流失",
+    {"metric": "统计对象", "week_start": "周首日", "active": "本周活跃数", "new": "新增数"}
+    | {"retained": "留存数", "returned": "回流数", "lost": "流失数"},
+    group=MALL_GROUP,
+    base_table=SALES_DAYS.name,
+    also_reads=[SALES_DAYS.layer],
+)
 
 
 def load_sales_days(warehouse: Warehouse, bizdate: Day, days: Sequence[Day] | None = None) -> None:
@@ -71,13 +84,25 @@ def load_sales_days(warehouse: Warehouse, bizdate: Day, days: Sequence[Day] | No
 
 def publish_sales_periods(warehouse: Warehouse, bizdate: Day) -> DataFrame:
     """Publish every tenant's days, weeks from Monday, months and overall figures from the stored days alone."""
-    day = f"date(nullif({ORDER_DAY}, '{UNDATED}'))"
-    starts = f"'day', {day}, 'week', trunc({day}, 'week'), 'month', trunc({day}, 'month'), 'all', NULL"
+    starts = f"'day', {_DAY}, 'week', trunc({_DAY}, 'week'), 'month', trunc({_DAY}, 'month'), 'all', NULL"
     parts = warehouse.read(SALES_DAYS.name).selectExpr("*", f"stack(4, {starts}) AS (period, period_start)")
     periods = roll_up(parts, [TENANT_COLUMN, "period", "period_start"], PERIOD_METRICS)
     return load_snapshot(warehouse, SALES_PERIODS, periods, bizdate)
 
 
+def publish_sales_turnover(warehouse: Warehouse, bizdate: Day) -> DataFrame:
+    """Publish the customers and products that each tenant gained, kept and lost each week, from the stored days alone.
+
+    Weeks start on Monday and go up to that of ``bizdate``. Undated lines are in none.
+    """
+    monday = f"DATE '{_FIRST_WEEK}'"
+    parts = warehouse.read(SALES_DAYS.name).selectExpr("*", f"int(floor(datediff({_DAY}, {monday}) / 7)) AS week")
+    last = (as_date(bizdate) - _FIRST_WEEK).days // 7
+    weeks = count_turnover(parts, [TENANT_COLUMN], "week", ["customer_count", "product_count"], last)
+    dated = weeks.withColumn("week", F.expr(f"date_add({monday}, 7 * week)")).withColumnRenamed("week", "week_start")
+    return load_snapshot(warehouse, SALES_TURNOVER, dated, bizdate)
+
+
 def summary_rollup_from_days(
     spark: SparkSession,
     source_dir: str,
@@ -93,3 +118,20 @@ def summary_rollup_from_days(
     warehouse = load_sales_wide(Warehouse(spark, location), source_dir, bizdate, rebuild)
     load_sales_days(warehouse, bizdate, None if day is None else [day])
     return publish_sales_periods(warehouse, bizdate).drop(PARTITION_COLUMN)
+
+
+def summary_turnover_from_days(
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    bizdate: Day = FULL_COPY_DATE,
+    rebuild: bool = False,
+) -> DataFrame:
+    """Publish each week's new, retained, returned and lost customers and products per tenant.
+
+    The stored days are taken as they are. They are loaded first only if there are none, or with ``rebuild``.
+    """
+    warehouse = Warehouse(spark, location)
+    if rebuild or not (warehouse.is_loaded(SALES_DAYS.name) or warehouse.loaded_partitions(SALES_DAYS.name)):
+        load_sales_days(load_sales_wide(warehouse, source_dir, bizdate, rebuild), bizdate)
+    return publish_sales_turnover(warehouse, bizdate).drop(PARTITION_COLUMN)

@@ -132,8 +132,9 @@ SELECT * EXCLUDE (is_changed), min(_pt) OVER line + TIME '23:59:59' AS create_ti
 FROM compared WINDOW line AS (PARTITION BY order_item_id ORDER BY _pt) QUALIFY _pt > DATE '2024-07-07'
 """
 
-STATUS_SALES_CHANGES = f"""{WITH_LINES}, nights AS (
-    SELECT DATE '2024-06-30' + n::INT AS _pt FROM range(15) AS numbers(n)
+# The summary is rebuilt for every night here, and compared with that of the night before.
+_STATUS_CHANGES = f""", nights AS (
+    SELECT DATE '{{first}}' + n::INT AS _pt FROM range({{nights}}) AS numbers(n)
 ), states AS (
     SELECT _pt, id, {STATUS_LABEL.format("status")} AS order_status_desc
     FROM nights JOIN (FROM po_order UNION ALL BY NAME FROM po_order_extract) ON pt IS NULL OR pt <= _pt
@@ -141,7 +142,7 @@ STATUS_SALES_CHANGES = f"""{WITH_LINES}, nights AS (
 ), rebuilt AS MATERIALIZED (
     SELECT _pt, pur_id, order_status_desc, count(*) AS line_count, count(DISTINCT order_id) AS total_orders,
            sum(amount) AS total_sales_amount
-    FROM live_lines JOIN states ON states.id = order_id GROUP BY ALL
+    FROM states JOIN {{lines}} GROUP BY ALL
 ), every_night AS (
     SELECT _pt, pur_id, order_status_desc, sum(line_count)::BIGINT AS line_count,
            sum(total_orders)::BIGINT AS total_orders, sum(total_sales_amount)::DECIMAL(30,10) AS total_sales_amount
@@ -153,6 +154,17 @@ QUALIFY [line_count, total_orders, total_sales_amount] != coalesce(lag([line_cou
     OVER (PARTITION BY pur_id, order_status_desc ORDER BY _pt), [0, 0, 0])
 """
 
+STATUS_SALES_CHANGES = WITH_LINES + _STATUS_CHANGES.format(
+    first="2024-06-30", nights=15, lines="live_lines ON states.id = order_id"
+)
+
+LIVE_SALES_CHANGES = WITH_LINES.replace(" WHERE is_deleted = 0", "") + _STATUS_CHANGES.format(
+    first="2024-06-28",
+    nights=4,
+    lines="""live_lines ON states.id = order_id AND (create_time IS NULL OR create_time::DATE <= _pt)
+        AND (is_deleted = 0 OR modify_time::DATE > _pt)""",
+)
+
 SALES_BY_PERIOD = f"""{WITH_SALES}
 SELECT pur_id, period, date_trunc(nullif(period, 'all'), order_time)::DATE AS period_start, count(*) AS line_count,
        sum(item_total_amount)::DECIMAL(30,10) AS total_sales_amount, count(DISTINCT order_id) AS total_orders,
@@ -160,3 +172,22 @@ SELECT pur_id, period, date_trunc(nullif(period, 'all'), order_time)::DATE AS pe
        max(order_time) AS latest_order_time
 FROM (SELECT *, unnest(['day', 'week', 'month', 'all']) AS period FROM sales) GROUP BY ALL
 """
+
+WEEKLY_TURNOVER = f"""{WITH_SALES}, seen AS (
+    SELECT DISTINCT pur_id, date_trunc('week', order_time)::DATE AS week_start,
+           unnest(['customer_count', 'product_count']) AS metric, unnest([customer_id, product_id]) AS id
+    FROM sales
+), visits AS (
+    SELECT *, week_start - lag(week_start) OVER own AS since, lead(week_start) OVER own - week_start AS until
+    FROM seen WHERE id IS NOT NULL AND week_start IS NOT NULL
+    WINDOW own AS (PARTITION BY pur_id, metric, id ORDER BY week_start)
+), fates AS (
+    SELECT pur_id, metric, week_start, if(since IS NULL, 'new', if(since = 7, 'retained', 'returned')) AS fate
+    FROM visits
+    UNION ALL SELECT pur_id, metric, week_start + 7, 'lost' FROM visits WHERE until IS DISTINCT FROM 7
+)
+SELECT pur_id, metric, week_start, count(*) FILTER (fate != 'lost') AS active, count(*) FILTER (fate = 'new') AS new,
+       count(*) FILTER (fate = 'retained') AS retained, count(*) FILTER (fate = 'returned') AS returned,
+       count(*) FILTER (fate = 'lost') AS lost
+FROM fates WHERE week_start <= DATE '2024-06-30' GROUP BY ALL
+"""

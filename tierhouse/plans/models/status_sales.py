@@ -85,14 +85,20 @@ def summary_incremental_refresh(
     return warehouse.read(STATUS_SALES_CHANGES.name)
 
 
-def _apply(summary: MaintainedSummary, source_dir: str, night: date) -> None:
-    spark, previous = summary.warehouse.spark, summary.last_date()
+def delivered_statuses(spark: SparkSession, source_dir: str, previous: date | None, night: date) -> DataFrame:
+    """The status of each order version delivered after one night and up to another; at first, the full copy too."""
     versions = ORDER_EXTRACTS.read(spark, source_dir).where(F.col("pt") <= night)
     if previous:
         versions = versions.where(F.col("pt") > previous)
     else:
         versions = union_group([ORDERS.read(spark, source_dir), versions])
+    labelled = decode_enums(versions, {"status": ORDER_STATUS})
+    return labelled.selectExpr("id AS order_id", "version", "pt", "status_desc AS order_status_desc")
+
+
+def _apply(summary: MaintainedSummary, source_dir: str, night: date) -> None:
+    spark, previous = summary.warehouse.spark, summary.last_date()
+    if not previous:
         lines = with_tenant(drop_deleted(ORDER_LINES.read(spark, source_dir)))
         summary.store_lines(line_amount(lines, "price", "quantity", "item_total_amount"))
-    labelled = decode_enums(versions, {"status": ORDER_STATUS})
-    summary.apply(labelled.selectExpr("id AS order_id", "version", "pt", "status_desc AS order_status_desc"), night)
+    summary.apply(delivered_statuses(spark, source_dir, previous, night), night)
