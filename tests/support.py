@@ -3,6 +3,8 @@
 import contextlib
 import io
 import json
+import uuid
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -94,3 +96,23 @@ def workspace(spark: SparkSession, files: dict[str, object]) -> DataFrame:
     """Workspace files from their paths and contents; anything but text is written as JSON."""
     contents = [(path, body if isinstance(body, str) else json.dumps(body)) for path, body in files.items()]
     return spark.createDataFrame(contents, "path string, content string")
+
+
+@contextlib.contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's figures of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    attempts = map(core.statusStore().lastStageAttempt, sorted({stage for job in jobs for stage in job.stageIds}))
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
+def shuffled_rows(stages: list) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import plan_of, rows, workspace
+from tests.support import plan_of, rows, shuffled_rows, stages_run, workspace
 from tierhouse.catalog.glossary import mine_glossary
 from tierhouse.catalog.records import read_catalog
 from tierhouse.functions.text import search_terms
@@ -101,3 +101,13 @@ def test_chinese_terms_find_latin_names_and_a_stored_index_is_searched_without_t
     assert rows(jobs.hybrid_table_search(spark, changed, warehouse.location)) == rows(found)
     jobs.keyword_index_rebuild(spark, changed, warehouse.location)
     assert rows(jobs.find_tables_by_keyword(spark, warehouse.location, "厂商").select("table_name")) == [("makers",)]
+
+
+def test_more_matches_are_scored_by_more_tasks_and_only_the_best_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("tierhouse.retrieval.keywords.MATCHES_PER_TASK", 5000, raising=False)
+    index = spark.range(2000).selectExpr("'common' AS term", "string(id) AS table_name", "double(id) AS impact")
+    terms = local_rows(spark, [(str(n), "common", 1.0) for n in range(50)], "text string, term string, weight double")
+    with stages_run(spark) as stages:
+        hits = rows(keyword_search(index, terms, k=2).select("hit_rank", "table_name"))
+    assert hits == [(1, "1999")] * 50 + [(2, "1998")] * 50
+    assert shuffled_rows(stages) < 5000 and max(stage.numTasks() for stage in stages) >= 20

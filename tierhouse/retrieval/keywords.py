@@ -13,7 +13,7 @@ from tierhouse.functions.text import search_terms
 from tierhouse.operators.joins import spread_join
 from tierhouse.operators.reports import top_n
 from tierhouse.operators.skipping import narrowed_to
-from tierhouse.runtime import figure, materialize, row_count, temporary_stages
+from tierhouse.runtime import figure, fits_broadcast, materialize, row_count, temporary_stages
 from tierhouse.sources.model import Model
 from tierhouse.sources.warehouse import Warehouse
 
@@ -21,6 +21,8 @@ from tierhouse.sources.warehouse import Warehouse
 SATURATION, LENGTH_EFFECT = 1.2, 0.75
 # Scores are compared at this many decimals, so that the order of adding them up decides no rank.
 SCORE_DECIMALS = 6
+# Texts and postings multiply far beyond the size of their files, so tasks are counted by what they must add up.
+TEXT_BYTES_PER_TASK, MATCHES_PER_TASK = 2 * 2**20, 500_000
 
 KEYWORD_INDEX = Model(
     "meta_keyword_index",
@@ -36,7 +38,8 @@ def rebuild_keyword_index(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
     with temporary_stages():
         texts = materialize(texts.select("table_name", "search_text"))
         counts = (
-            texts.select("table_name", pinned(search_terms(F.col("search_text"))).alias("terms"))
+            texts.repartition(figure(texts, "bytes") // TEXT_BYTES_PER_TASK + 1, "table_name")
+            .select("table_name", pinned(search_terms(F.col("search_text"))).alias("terms"))
             .select("table_name", length_of("terms").alias("length"), "terms")
             .select("table_name", "length", F.explode("terms").alias("term"))
             .groupBy("table_name", "length", "term")
@@ -70,10 +73,17 @@ def keyword_search(index: DataFrame, terms: DataFrame, k: int) -> DataFrame:
     """``(text, table_name, score, hit_rank)`` for the ``k`` best tables of each text of ``(text, term, weight)`` rows.
 
     Ties go to the smaller name, and a table that has none of the terms is no hit. A search for few terms
-    reads only the parts of a stored index that hold them.
+    reads only the parts of a stored index that hold them. Each score is summed whole by one task, which
+    passes on only its best, and more matches make more tasks instead of larger ones.
     """
     postings = narrowed_to(index.select("term", "table_name", "impact"), terms, "term")
-    matches = spread_join(postings, terms, "term", "inner", row_key="table_name")
+    match_count = postings.groupBy("term").count().join(terms.select("term"), "term").agg(F.sum("count")).first()[0]
+    tasks = (match_count or 0) // MATCHES_PER_TASK + 1
+    if fits_broadcast(terms):
+        matches = postings.repartition(tasks, "table_name").join(F.broadcast(terms), "term")
+    else:
+        matches = spread_join(postings, terms, "term", "inner", row_key="table_name")
+        matches = matches.repartition(tasks, "text", "table_name")
     scores = matches.groupBy("text", "table_name").agg(F.sum(F.col("weight") * F.col("impact")).alias("score"))
     best_first = [F.round("score", SCORE_DECIMALS).desc(), "table_name"]
     return top_n(scores, best_first, k, per=["text"], rank="hit_rank")
