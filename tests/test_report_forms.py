@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward
-from tests.support import data_files, in_order, rows, run_sql
+from tests.support import data_files, in_order, rows, run_sql, shuffled_rows, stages_run
 from tierhouse.catalog.audits import audit_comments, audit_layering
 from tierhouse.catalog.records import read_catalog
 from tierhouse.operators import reports
 from tierhouse.plans.models.sql import SALES_WIDE, SHIPPING_FACTS
 from tierhouse.plans.requests import forms
-from tierhouse.reporting.desk import REFUSED_FORMS
+from tierhouse.reporting.desk import REFUSED_FORMS, Report, entry_column
 from tierhouse.sources.workspace import FORMS
 
 EVE, DAY = date(2024, 6, 29), date(2024, 6, 30)
@@ -223,3 +223,22 @@ def test_a_large_group_is_numbered_by_many_tasks(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert rows(reports.number_rows(session.createDataFrame(table.toArrow()), *arguments[1:])) == at_once
+
+
+def test_added_fields_do_not_shuffle_the_lines_again(spark, warehouse, tmp_path, without_broadcasts):
+    tables = {
+        "po_order_item": [dict(id=n, order_id=n % 10, product_id=1, serial_code=-n, is_deleted=0) for n in range(1000)],
+        "po_order": [dict(id=n, creator=5) for n in range(10)],
+        "mall_product": [dict(id=1, brand="b")],
+        "platform_user": [dict(id=5, name="u")],
+    }
+    folder = awkward.write_tables(tmp_path, tables)
+    awkward.write_rows(tmp_path / f"{FORMS.name}.parquet", FORMS, [form("DETAIL", "sales", ["order_id"], form_id=1)])
+    added = "po_order_item.serial_code", "mall_product.brand", "platform_user.name"
+    report = Report(forms.read_forms(spark, folder)[0], added)
+    with stages_run(spark) as stages:
+        forms.purchasing_desk(warehouse, folder).load([report], DAY)
+    stored = warehouse.read(report.name).select("order_item_id", *map(entry_column, added))
+    assert rows(stored) == [(n, -n, "b", "u") for n in range(1000)]
+    # Once to meet their orders and once to meet their products.
+    assert shuffled_rows(stages) // 1000 == 2
