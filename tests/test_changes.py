@@ -19,6 +19,8 @@ from tests.support import (
     reopened,
     rows,
     scanned,
+    shuffled_rows,
+    stages_run,
 )
 from tierhouse import Model
 from tierhouse.operators import incremental
@@ -264,3 +266,15 @@ class TestRollup:
         periods.summary_rollup_from_days(spark, awkward_dir, warehouse.location)
         published = periods.summary_turnover_from_days(spark, str(tmp_path / "absent"), warehouse.location)
         assert_matches_sql(published, awkward_dir, sql.WEEKLY_TURNOVER)
+
+
+def test_stored_days_are_dealt_out_once_before_they_are_repeated_for_each_period(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(periods, "DAY_ROWS_PER_TASK", 250, raising=False)
+    ids = "id * 64 AS order_id", "(id + 1000) * 64 AS customer_id", "(id + 2000) * 64 AS product_id"
+    others = "'7' AS pur_id", "1.0 AS item_total_amount", "TIMESTAMP_NTZ '2024-07-01' AS order_time"
+    load_snapshot(warehouse, SALES_WIDE, spark.range(1000).selectExpr(*ids, *others), MONDAY)
+    periods.load_sales_days(warehouse, MONDAY)
+    with stages_run(spark) as stages:
+        published = periods.publish_sales_periods(warehouse, MONDAY)
+    assert rows(published.select("line_count", "total_orders", "customer_count", "product_count")) == [(1000,) * 4] * 4
+    assert shuffled_rows(stages) < 3500 and max(stage.numTasks() for stage in stages) >= 12

@@ -24,6 +24,8 @@ UNDATED = "undated"
 _DAY = f"date(nullif({ORDER_DAY}, '{UNDATED}'))"
 # Weeks are numbered from this Monday.
 _FIRST_WEEK = date(1970, 1, 5)
+# A stored row of a few bytes becomes up to four entries of a task's hash table, so tasks are counted by rows.
+DAY_ROWS_PER_TASK = 100_000
 
 PERIOD_METRICS = {
     "line_count": Metric.rows(),
@@ -85,7 +87,10 @@ def load_sales_days(warehouse: Warehouse, bizdate: Day, days: Sequence[Day] | No
 def publish_sales_periods(warehouse: Warehouse, bizdate: Day) -> DataFrame:
     """Publish every tenant's days, weeks from Monday, months and overall figures from the stored days alone."""
     starts = f"'day', {_DAY}, 'week', trunc({_DAY}, 'week'), 'month', trunc({_DAY}, 'month'), 'all', NULL"
-    parts = warehouse.read(SALES_DAYS.name).selectExpr("*", f"stack(4, {starts}) AS (period, period_start)")
+    # All days of a word meet before they are repeated for each period, so a task merges only its own few words.
+    days = warehouse.read(SALES_DAYS.name)
+    by_word = days.repartition(days.count() // DAY_ROWS_PER_TASK + 1, TENANT_COLUMN, WORD)
+    parts = by_word.selectExpr("*", f"stack(4, {starts}) AS (period, period_start)")
     periods = roll_up(parts, [TENANT_COLUMN, "period", "period_start"], PERIOD_METRICS)
     return load_snapshot(warehouse, SALES_PERIODS, periods, bizdate)
 
