@@ -249,3 +249,11 @@ class TestKnowledgeBase:
         assert rows(warehouse.read(f"{KNOWLEDGE_BASE}_skipped").select("path")) == [("huge",), ("metadata/b.json",)]
         best = context.find_tables(spark, warehouse.location, "订单", k=1).first()
         assert json.loads(best.metadata_json) == {"orders": orders}
+
+
+def test_vectors_reach_python_a_few_megabytes_at_a_time(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    points = spark.range(3000, numPartitions=1).selectExpr("id", "array_repeat(float(id), 768) AS embedding")
+    placed = build_ivf_index(points, centroids=np.zeros((1, 768))).vectors
+    first_of_each_batch = placed.mapInArrow(lambda batches: (batch[:1] for batch in batches), placed.schema)
+    assert len(first_of_each_batch.collect()) == 3

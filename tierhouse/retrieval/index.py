@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierhouse.functions.vectors import as_matrix, as_vectors, nearest, seed_centres, squared_distances
-from tierhouse.runtime import estimated_bytes
+from tierhouse.runtime import estimated_bytes, limit_python_batches
 from tierhouse.sources.model import Model
 from tierhouse.sources.warehouse import Warehouse
 
@@ -46,6 +46,7 @@ def build_ivf_index(vectors: DataFrame, nlist: int = LIST_COUNT, centroids: np.n
 
 def with_nearest_lists(df: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     """Add ``list_ids`` and ``list_distances``: the ``count`` centres nearest to each row's ``embedding``."""
+    limit_python_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("list_ids array<int>, list_distances array<double>")
@@ -70,6 +71,7 @@ def learn_centres(
     later pass moves the centres to the means of their vectors and draws new ones for lists that are empty,
     until one improves the fit by less than ``min_gain``.
     """
+    limit_python_batches(vectors.sparkSession)
     candidates = []
     for pass_number in range(seed_passes):
         candidates.extend(_draw_far_vectors(vectors, np.array(candidates), DRAWS_PER_CENTRE * count, pass_number))
