@@ -3,8 +3,9 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from tierhouse.functions.vectors import nearest
+from tierhouse.functions.vectors import as_matrix, as_vectors, nearest
 
 
 def random_vectors(count: int, dimension: int = 768) -> np.ndarray:
@@ -24,3 +25,11 @@ def test_placing_a_full_batch_in_lists_takes_less_memory_than_the_batch():
     (lists, _), peak = with_peak_bytes(lambda: nearest(points, points[:128], np.arange(128), 1))
     assert lists[:128, 0].tolist() == list(range(128)) and len(lists) == len(points)
     assert peak < points.nbytes
+
+
+def test_a_column_of_one_chunk_is_searched_where_it_lies():
+    points = random_vectors(10)
+    column = as_vectors(points)
+    assert np.shares_memory(as_matrix(pa.chunked_array([column[3:]])), points)
+    assert np.array_equal(as_matrix(pa.chunked_array([column[3:]])), points[3:])
+    assert np.array_equal(as_matrix(pa.chunked_array([column[:3], column[3:]])), points)
