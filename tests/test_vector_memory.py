@@ -5,7 +5,9 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from tests.support import rows
 from tierhouse.functions.vectors import as_matrix, as_vectors, nearest
+from tierhouse.retrieval.embedding import embed_texts
 
 
 def random_vectors(count: int, dimension: int = 768) -> np.ndarray:
@@ -33,3 +35,11 @@ def test_a_column_of_one_chunk_is_searched_where_it_lies():
     assert np.shares_memory(as_matrix(pa.chunked_array([column[3:]])), points)
     assert np.array_equal(as_matrix(pa.chunked_array([column[3:]])), points[3:])
     assert np.array_equal(as_matrix(pa.chunked_array([column[:3], column[3:]])), points)
+
+
+def test_the_encoder_gets_few_texts_at_once_and_each_keeps_its_own_vector(spark):
+    texts = spark.range(3000, numPartitions=1).selectExpr("id", "if(id % 7 = 0, ' ', string(id)) AS text")
+    embedded = embed_texts(texts, "text", dim=2, encoder=lambda some: [[int(text), len(some)] for text in some])
+    found = [vector for _, _, vector in rows(embedded)]
+    assert [vector and vector[0] for vector in found] == [n if n % 7 else None for n in range(3000)]
+    assert max(vector[1] for vector in found if vector) <= 512

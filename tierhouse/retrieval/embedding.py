@@ -3,14 +3,18 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.text import is_blank
 from tierhouse.functions.word_hashing import hash_words
+from tierhouse.runtime import limit_python_batches
 
 DIMENSION = 768
+# The encoder gets at most this many texts at once, so that its memory does not grow with Spark's batches.
+TEXTS_PER_CALL = 512
 
 # Maps a batch of non-blank texts to one vector each. It runs on the executors.
 Encoder = Callable[[list[str]], Sequence[Sequence[float]]]
@@ -21,16 +25,21 @@ def embed_texts(df: DataFrame, text_col: str, dim: int = DIMENSION, encoder: Enc
 
     The default encoder works offline and matches wording, not meaning.
     """
+    limit_python_batches(df.sparkSession)
     encode = encoder or partial(hash_words, dimension=dim)
 
     @F.arrow_udf("array<float>")
     def embed(texts: pa.Array) -> pa.Array:
-        present = texts.drop_null().to_pylist()
-        vectors = encode(present) if present else []
-        if len(vectors) != len(present) or any(len(vector) != dim for vector in vectors):
-            raise ValueError(f"the encoder must return one vector of length {dim} for each text")
-        remaining = iter(vectors)
-        return pa.array([next(remaining) if text.is_valid else None for text in texts], pa.list_(pa.float32()))
+        present = texts.drop_null()
+        matrix = np.empty((len(present), dim), np.float32)
+        for start in range(0, len(present), TEXTS_PER_CALL):
+            some = present.slice(start, TEXTS_PER_CALL).to_pylist()
+            vectors = encode(some)
+            if len(vectors) != len(some) or any(len(vector) != dim for vector in vectors):
+                raise ValueError(f"the encoder must return one vector of length {dim} for each text")
+            matrix[start : start + len(some)] = vectors
+        offsets = dim * np.append(0, texts.is_valid().to_numpy(zero_copy_only=False)).cumsum()
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel(), mask=texts.is_null())
 
     text = F.col(text_col)
     return df.withColumn("embedding", embed(F.when(~is_blank(text), text)))
