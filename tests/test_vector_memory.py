@@ -43,3 +43,12 @@ def test_the_encoder_gets_few_texts_at_once_and_each_keeps_its_own_vector(spark)
     found = [vector for _, _, vector in rows(embedded)]
     assert [vector and vector[0] for vector in found] == [n if n % 7 else None for n in range(3000)]
     assert max(vector[1] for vector in found if vector) <= 512
+
+
+def test_searching_a_full_batch_takes_less_memory_than_the_batch_and_ties_span_its_blocks():
+    points, ids = random_vectors(10_000), np.arange(10_000)[::-1]
+    points[::1000] = points[0]
+    (found, distances), peak = with_peak_bytes(lambda: nearest(points[:120], points, ids, 5))
+    assert found[0].tolist() == [9000, 8000, 7000, 6000, 5000] and not distances[0].any()
+    assert found[1].tolist() == np.linalg.norm(points - points[1].astype(float), axis=1).argsort()[:5].tolist()
+    assert peak < points.nbytes
