@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from tests.support import rows
 from tierhouse.functions.vectors import as_matrix, as_vectors, nearest
+from tierhouse.retrieval import index
 from tierhouse.retrieval.embedding import embed_texts
 
 
@@ -52,3 +53,14 @@ def test_searching_a_full_batch_takes_less_memory_than_the_batch_and_ties_span_i
     assert found[0].tolist() == [9000, 8000, 7000, 6000, 5000] and not distances[0].any()
     assert found[1].tolist() == np.linalg.norm(points - points[1].astype(float), axis=1).argsort()[:5].tolist()
     assert peak < points.nbytes
+
+
+def test_centres_are_learned_from_all_vectors_a_slice_at_a_time(spark, monkeypatch):
+    def small_matrix(vectors):
+        if len(vectors) > 1024:
+            raise MemoryError("too many vectors at once")
+        return as_matrix(vectors)
+
+    monkeypatch.setattr(index, "as_matrix", small_matrix)
+    points = spark.range(5000, numPartitions=1).selectExpr("array(float(id % 2 * 1e6), float(id)) AS embedding")
+    assert sorted(index.learn_centres(points, 2).tolist()) == [[0, 2499], [1e6, 2500]]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierhouse.functions.vectors import as_matrix, as_vectors, nearest, seed_centres, squared_distances
+from tierhouse.functions.vectors import as_matrix, as_vectors, in_slices, nearest, seed_centres, squared_distances
 from tierhouse.runtime import estimated_bytes, limit_python_batches
 from tierhouse.sources.model import Model
 from tierhouse.sources.warehouse import Warehouse
@@ -100,7 +100,7 @@ def _draw_far_vectors(vectors: DataFrame, taken: np.ndarray, count: int, seed: i
 
     def keep_earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = []
-        for batch in batches:
+        for batch in in_slices(batches):
             kept = earliest(pa.Table.from_batches([*kept, batch])).to_batches()
         yield from kept
 
@@ -112,7 +112,7 @@ def _draw_far_vectors(vectors: DataFrame, taken: np.ndarray, count: int, seed: i
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "embedding"), 12) + 0.5) / 2**52
     schema = vectors.select("embedding", F.lit(0.0).alias("wait")).schema
     drawn = vectors.select("embedding", luck.alias("luck")).mapInArrow(
-        lambda some: keep_earliest(map(with_waits, some)), schema
+        lambda some: keep_earliest(map(with_waits, in_slices(some))), schema
     )
     if estimated_bytes(vectors) > MAX_DIRECT_DRAW_BYTES:
         drawn = drawn.repartition(DRAW_MERGERS, "wait").mapInArrow(keep_earliest, schema)
@@ -136,7 +136,7 @@ def _move_centres(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
 
     def sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
+        for batch in in_slices(batches):
             points = as_matrix(batch["embedding"]).astype(np.float64)
             scores = (shared.value**2).sum(axis=1) - 2 * (points @ shared.value.T)
             squared = scores.min(axis=1) + np.einsum("ij,ij->i", points, points)
