@@ -31,7 +31,8 @@ from tierhouse.operators.projection import conform_types
 from tierhouse.operators.range_sync import RangeSync
 from tierhouse.operators.rollup import count_turnover, roll_up, summarize_mergeably
 from tierhouse.operators.skipping import narrowed_to
-from tierhouse.plans.landing.changes import sync_table_changes
+from tierhouse.plans.landing.changes import ods_sync_changes, sync_table_changes
+from tierhouse.plans.landing.sql import RANGE_CHANGES
 from tierhouse.plans.landing.sync import read_landed, sync_tables
 from tierhouse.plans.models import periods, sql, status_sales
 from tierhouse.plans.models.sales import SALES_WIDE
@@ -278,3 +279,7 @@ def test_stored_days_are_dealt_out_once_before_they_are_repeated_for_each_period
         published = periods.publish_sales_periods(warehouse, MONDAY)
     assert rows(published.select("line_count", "total_orders", "customer_count", "product_count")) == [(1000,) * 4] * 4
     assert shuffled_rows(stages) < 3500 and max(stage.numTasks() for stage in stages) >= 12
+
+
+def test_nightly_changes_equal_their_sql_when_the_orders_count_as_large(spark, awkward_dir, without_broadcasts):
+    assert_matches_sql(ods_sync_changes(spark, awkward_dir), awkward_dir, RANGE_CHANGES)

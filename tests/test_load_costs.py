@@ -1,5 +1,8 @@
 """What loads shuffle and how they are cut into tasks, on tables that are made up for these tests."""
 
+import threading
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -50,3 +53,20 @@ def test_scanning_a_state_does_not_shuffle_its_unchanged_rows(spark, without_bro
     known = union_group([base, changes.where("id != 4")])
     assert found == rows(latest_per_key(known, ["id"], ["version", "pt"]))
     assert shuffled_rows(stages) < 100
+
+
+def test_many_partitions_are_marked_side_by_side_and_one_without_rows_is_emptied(spark, warehouse, monkeypatch):
+    model = Model("ods_shop_part", "分区", {"id": "编号", "part": "分区"}, partition_by="part", order_by=["id"])
+    parts, threads, touch = spark.range(40).selectExpr("id", "id AS part"), set(), warehouse._folder.touch
+    warehouse.overwrite_partitions(model, parts.where("id < 2"), [0, 1])
+
+    def slow_touch(path: str) -> None:
+        threads.add(threading.get_ident())
+        time.sleep(0.02)
+        touch(path)
+
+    monkeypatch.setattr(warehouse._folder, "touch", slow_touch)
+    warehouse.overwrite_partitions(model, parts.where("id > 0"), list(range(41)))
+    assert_same_rows(warehouse.read(model.name), parts.where("id > 0"))
+    assert sorted(map(int, warehouse.loaded_partitions(model.name))) == list(range(41))
+    assert len(threads) > 1
